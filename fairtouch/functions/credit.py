@@ -13,9 +13,11 @@ _LONGEST_SEARCHED_PATH = 48
 
 # `transform(array(x), name -> ...)[0]` evaluates x once and calls it name.
 _BY_SEARCH = """
-transform(array(size(array_distinct({channels}))), _k ->
+transform(array(size(array_distinct({channels}))), _k -> IF(
+  _k = size({channels}),
+  array_repeat(try_divide(1D, _k), _k),
   transform({channels}, _c -> 1D / _k / (size({channels}) - size(array_remove({channels}, _c))))
-)[0]"""
+))[0]"""
 
 # Sorting brings equal channels together: there are k runs, and a touch's run has length f.
 _BY_SORTING = """

@@ -11,13 +11,16 @@ NO_TOUCH_TIME = 0
 TIME_PATTERN = "[0-9]{1,13}"
 
 # The repeats are possessive, which keeps matching linear and off the stack on very long paths.
+_ONLY_SEPARATORS = rf"\A(?:{PATH_SEPARATOR})++\z"
 _TRAILING_SEPARATORS = rf"(?<!{PATH_SEPARATOR})(?:{PATH_SEPARATOR})++\z"
 _TIMELINE = rf"\A{TIME_PATTERN}(?:{PATH_SEPARATOR}{TIME_PATTERN})*+(?:{PATH_SEPARATOR})*+\z"
 
 
 def has_items(column: str) -> Column:
     """Whether a joined string holds anything but separators; false for null."""
-    return F.isnotnull(column) & (F.replace(column, F.lit(PATH_SEPARATOR)) != "")
+    text = F.col(column)
+    only_separators = text.startswith(PATH_SEPARATOR) & text.rlike(_ONLY_SEPARATORS)
+    return text.isNotNull() & (text != "") & ~only_separators
 
 
 def split_items(column: str) -> Column:

@@ -5,8 +5,7 @@ from pyspark.sql import SparkSession
 from fairtouch.functions.credit import touch_credits_sql
 from fairtouch.functions.paths import TIME_PATTERN
 from fairtouch.functions.times import UTC
-
-_ZONE_SETTING = "spark.sql.session.timeZone"
+from fairtouch.runtime import configured
 
 # Evaluates a body over `items`: the text split at `sep`, up to its last non-empty item.
 _OVER_ITEMS = """
@@ -37,13 +36,9 @@ def register_sql_functions(spark: SparkSession, zone: str = UTC) -> None:
         f"RETURNS ARRAY<DOUBLE> RETURN {credits}"
     )
     # A SQL function keeps the time zone that the session had when it was defined.
-    session_zone = spark.conf.get(_ZONE_SETTING)
-    spark.conf.set(_ZONE_SETTING, zone)
-    try:
+    with configured(spark, {"spark.sql.session.timeZone": zone}):
         spark.sql(
             "CREATE OR REPLACE TEMPORARY FUNCTION "
             "unix_to_date_udf(timeline STRING, sep STRING, pattern STRING) "
             f"RETURNS ARRAY<STRING> RETURN {labels}"
         )
-    finally:
-        spark.conf.set(_ZONE_SETTING, session_zone)

@@ -101,6 +101,11 @@ def time_label(ms: Column, grain: str, zone: str = UTC) -> Column:
     return bucket_label(time_bucket(ms, grain, zone), grain)
 
 
+def month_of_label(label: str) -> Column:
+    """The year and month that a label begins with."""
+    return F.substring(label, 1, len("yyyy-MM"))
+
+
 def _wall_clock(ms: Column, zone: str) -> Column:
     if zone == UTC:
         return ms

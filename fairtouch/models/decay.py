@@ -4,7 +4,7 @@ Users convert at a base rate, and every touch adds to that rate an effect that f
 until the journey ends (Zhang, Wei and Ren, "Multi-touch Attribution in Online Advertising with
 Survival Theory", 2014). Open journeys are evidence too: their touches acted and brought nothing.
 The fit alternates between sharing each conversion by the current effects, on the cluster, and
-refitting two numbers per source to its share.
+refitting a few numbers per source to its share.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +20,7 @@ from fairtouch.functions.times import HOUR_MS, MINUTE_MS, epoch_ms_floor
 from fairtouch.models.vocabulary import source_vocabulary
 from fairtouch.operators.events import CONTRACT, attributable, flag_conversions, repair_clocks
 from fairtouch.operators.journeys import link_conversions
-from fairtouch.operators.running import after
+from fairtouch.operators.running import overall
 from fairtouch.runtime import local_frame, materialize, materialize_with
 
 BASE_RATE = "(base rate)"
@@ -29,21 +29,84 @@ BASE_RATE = "(base rate)"
 _BINS_PER_DOUBLING = 3
 _BINS = 24 * _BINS_PER_DOUBLING
 _BIN_AGE_HOURS = (2 ** ((np.arange(_BINS) + 0.5) / _BINS_PER_DOUBLING) - 1) / 60
-# The half-lives tried: from a quarter of an hour to about three months.
-_HALF_LIFE_HOURS = 2 ** np.linspace(-2, 11, 105)
+# Most conversions come minutes after the visit's last page. That immediate effect is fitted apart,
+# or it would hide the lasting one, whose half-life is sought between an hour and three months.
+_IMMEDIATE_HALF_LIFE_HOURS = np.array([0.1])
+_HALF_LIFE_HOURS = 2 ** np.linspace(0, 11, 89)
+# Robots and shared ids are not one person. In the fit, no id weighs more than this many events.
+_MOST_EVENTS_PER_USER = 100
+_LOCAL_STEPS = 100
+_TINY = 1e-100
 
-_RESULT = "source string, touches long, strength double, half_life_hours double, credit double"
+_RESULT = (
+    "source string, touches long, immediate_strength double, strength double, "
+    "half_life_hours double, credit double"
+)
 
 
 @dataclass(frozen=True)
 class _Effects:
     base_rate: float
+    immediate_strength: np.ndarray
     strength: np.ndarray
     half_life_hours: np.ndarray
 
-    def hourly_rates(self) -> np.ndarray:
-        """What one touch adds to the conversion rate, per source and age bin."""
-        return self.strength[:, None] * _density(self.half_life_hours)
+    def hourly_rates(self) -> tuple[np.ndarray, np.ndarray]:
+        """What a touch adds to the rate at once and lastingly, per source and age bin."""
+        return (
+            self.immediate_strength[:, None] * _density(_IMMEDIATE_HALF_LIFE_HOURS),
+            self.strength[:, None] * _density(self.half_life_hours),
+        )
+
+    def share(self, journeys: pa.ListArray, weight: np.ndarray) -> np.ndarray:
+        """Credit per source and age bin, by what each cell added to the rate of its conversion."""
+        rates = sum(self.hourly_rates())
+        journey = journeys.value_parent_indices().to_numpy()
+        cell, touches = (field.to_numpy() for field in journeys.flatten().flatten())
+        effect = rates.ravel()[cell] * touches
+        per_effect = weight / (self.base_rate + np.bincount(journey, effect))
+        return np.bincount(cell, effect * per_effect[journey], rates.size).reshape(rates.shape)
+
+
+@dataclass(frozen=True)
+class _Evidence:
+    """Weighted totals over all journeys, the touches per source and age bin."""
+
+    touches: np.ndarray
+    conversions: float
+    user_hours: float
+
+    def first_guess(self) -> _Effects:
+        """Half the conversions for the base rate, and half for equal sources that fade in a day."""
+        ones = np.ones(len(self.touches))
+        strength = ones * self.conversions / 4 / max(self.touches.sum(), 1)
+        return _Effects(self.conversions / 2 / self.user_hours, strength, strength, ones * 24)
+
+    def refit(self, effects: _Effects, credit: np.ndarray) -> _Effects:
+        """Likelier effects, given each cell's credit under the present ones."""
+        immediate, lasting = effects.hourly_rates()
+        lasting_credit = credit * lasting / np.maximum(immediate + lasting, _TINY)
+        immediate_strength, _ = self._likeliest(credit - lasting_credit, _IMMEDIATE_HALF_LIFE_HOURS)
+        return _Effects(
+            max(self.conversions - credit.sum(), _TINY) / self.user_hours,
+            immediate_strength,
+            *self._likeliest(lasting_credit, _HALF_LIFE_HOURS),
+        )
+
+    def _likeliest(self, credit: np.ndarray, half_lives: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each source's strength and the best of ``half_lives`` for one kind of effect.
+
+        Every source also gets the evidence of one average conversion, which holds rare ones near
+        the common values.
+        """
+        total = max(credit.sum(), 1)
+        credit, touches = (cells + cells.sum(axis=0) / total for cells in (credit, self.touches))
+        fade = np.log(2) / half_lives
+        acted = touches @ -np.expm1(-np.outer(_BIN_AGE_HOURS, fade))
+        earned = credit.sum(axis=1, keepdims=True)
+        likelihood = earned * np.log(fade / acted) - np.outer(credit @ _BIN_AGE_HOURS, fade)
+        best = likelihood.argmax(axis=1)
+        return earned[:, 0] / acted[np.arange(len(best)), best], half_lives[best]
 
 
 def learned_decay(
@@ -52,105 +115,100 @@ def learned_decay(
     tolerance: float = 1e-3,
     max_passes: int = 40,
 ) -> DataFrame:
-    """Per source: ``touches``, ``strength``, ``half_life_hours`` and ``credit``.
+    """Per source: its touches, its fitted effects and the conversions credited by them.
 
-    Strength is the number of conversions that one touch brings if it is left to fade. A last row
-    holds the credit of the base rate, so that all credit adds up to the number of conversions.
+    A touch brings ``immediate_strength`` conversions within minutes, and ``strength`` more if its
+    lasting effect is left to fade. A last row holds the credit of the base rate, so that all credit
+    adds up to the number of conversions.
     Fitting ends when less than ``tolerance`` of the credit changes hands in a pass.
     """
     spark = events.sparkSession
-    cells, conversions, user_hours = _journey_cells(events, goals)
-    sources = source_vocabulary(cells)
-    if not conversions:
+    cells, total = _journey_cells(events, goals)
+    if not total["conversions"]:
         return local_frame(spark, [], _RESULT)
+    sources = source_vocabulary(cells)
     numbers = local_frame(spark, enumerate(sources), "number int, source string")
-    cells = cells.join(F.broadcast(numbers), "source").selectExpr(
-        "conversion", f"number * {_BINS} + bin AS cell", "double(touches) AS amount"
+    cells = cells.join(F.broadcast(numbers), "source").withColumn(
+        "cell", F.col("number") * _BINS + F.col("bin")
     )
-    touches = _cell_totals(cells, len(sources))
+    exposure = cells.selectExpr("cell", "touches", "touches * weight AS weighted")
+    touches, weighted_touches = _cell_totals(exposure, len(sources))
+    evidence = _Evidence(weighted_touches, total["weighted_conversions"], total["user_hours"])
     journeys = materialize(
-        cells.dropna().groupBy("conversion").agg(F.collect_list(F.struct("cell", "amount")))
-    ).drop("conversion")
-
-    effects = _Effects(
-        conversions / 2 / user_hours,
-        np.full(len(sources), conversions / 2 / max(touches.sum(), 1)),
-        np.full(len(sources), 24.0),
+        cells.filter(F.isnotnull("conversion"))
+        .groupBy("conversion", "weight")
+        .agg(F.collect_list(F.struct("cell", "touches")).alias("cells"))
     )
-    credit = np.zeros_like(touches)
-    for _ in range(max_passes):
-        previous, credit = credit, _cell_totals(_share(journeys, effects), len(sources))
-        effects = _refit(credit, touches, max(conversions - credit.sum(), 1e-9) / user_hours)
-        if np.abs(credit - previous).sum() / 2 < tolerance * conversions:
+
+    effects, weighted_credit = evidence.first_guess(), 0
+    for number in range(max_passes):
+        previous = weighted_credit
+        shared = _share(journeys, effects, evidence, warm_up_steps=0 if number else _LOCAL_STEPS)
+        credit, weighted_credit = _cell_totals(shared, len(sources))
+        for _ in range(_LOCAL_STEPS):
+            effects = evidence.refit(effects, weighted_credit)
+        if np.abs(weighted_credit - previous).sum() / 2 < tolerance * evidence.conversions:
             break
 
-    columns = (touches.sum(axis=1).astype(int), effects.strength, effects.half_life_hours)
-    rows = list(zip(sources, *columns, credit.sum(axis=1)))
-    return local_frame(spark, [*rows, (BASE_RATE, 0, None, None, conversions - credit.sum())], _RESULT)
+    fitted = (effects.immediate_strength, effects.strength, effects.half_life_hours)
+    rows = zip(sources, touches.sum(axis=1).astype(int), *fitted, credit.sum(axis=1))
+    unexplained = (BASE_RATE, 0, None, None, None, max(total["conversions"] - credit.sum(), 0))
+    return local_frame(spark, [*rows, unexplained], _RESULT)
 
 
-def _journey_cells(events: DataFrame, goals: Iterable[str]) -> tuple[DataFrame, int, float]:
-    """Touches per conversion (null if open), source and age at the journey's end, with totals."""
+def _journey_cells(events: DataFrame, goals: Iterable[str]) -> tuple[DataFrame, dict]:
+    """Touches per conversion (null if open), source and age at the journey's end, and totals."""
     arrival = epoch_ms_floor("received_at")
     begin_ms, end_ms = (ms or 0 for ms in events.select(F.min(arrival), F.max(arrival)).first())
     source = or_null_text("utm_source").alias("source")
     flagged = flag_conversions(repair_clocks(attributable(events)), source, goals=goals)
     age_minutes = F.expr(f"greatest(coalesce(terminal.ts_ms, {end_ms}) - ts_ms, 0) / {MINUTE_MS}")
     age_bin = F.least(F.floor(F.log2(1 + age_minutes) * _BINS_PER_DOUBLING), F.lit(_BINS - 1))
-    cells, total = materialize_with(
-        link_conversions(flagged, followed=after(F.max, F.lit(True)))
+    return materialize_with(
+        link_conversions(flagged, user_events=overall(F.sum, F.lit(1)))
         .groupBy(
             F.col("terminal.event_id").alias("conversion"),
             F.expr("IF(is_touch, source, NULL) AS source"),
             age_bin.alias("bin"),
+            F.expr(f"least({_MOST_EVENTS_PER_USER} / user_events, 1) AS weight"),
         )
-        .agg(F.count("*").alias("touches"), F.count_if(F.isnull("followed")).alias("users")),
-        conversions=F.count_if(F.isnull("source")),
-        users=F.sum("users"),
+        .agg(F.count("*").alias("touches"), F.expr("sum(1 / user_events) AS users")),
+        conversions=F.expr("count_if(source IS NULL)"),
+        weighted_conversions=F.expr("sum(IF(source IS NULL, weight, 0))"),
+        user_hours=F.expr("sum(users * weight)") * max((end_ms - begin_ms) / HOUR_MS, 1),
     )
-    return cells, total["conversions"], (total["users"] or 0) * max((end_ms - begin_ms) / HOUR_MS, 1)
 
 
 def _cell_totals(rows: DataFrame, sources: int) -> np.ndarray:
-    summed = rows.groupBy("cell").agg(F.sum("amount")).toArrow()
-    totals = np.zeros(sources * _BINS)
-    totals[summed.column(0).to_numpy()] = summed.column(1).to_numpy()
-    return totals.reshape(sources, _BINS)
+    """The sums of two value columns, each as a matrix of source and age bin."""
+    summed = rows.groupBy("cell").sum(*rows.columns[1:]).toArrow()
+    cell, *sums = (column.to_numpy() for column in summed.columns)
+    totals = np.zeros((len(sums), sources * _BINS))
+    totals[:, cell] = sums
+    return totals.reshape(len(sums), sources, _BINS)
 
 
-def _share(journeys: DataFrame, effects: _Effects) -> DataFrame:
-    """Share each conversion among its cells and the base rate, by what each added to the rate."""
-    rates, base_rate = effects.hourly_rates().ravel(), effects.base_rate
+def _share(
+    journeys: DataFrame, effects: _Effects, evidence: _Evidence, warm_up_steps: int
+) -> DataFrame:
+    """Each task's credit per cell, plain and weighted.
+
+    Warming up fits the model to each batch as if it stood for all, which saves most later passes.
+    """
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        credit = np.zeros(len(rates))
+        plain, weighted = np.zeros((2, evidence.touches.size))
         for batch in batches:
-            journey = batch.column(0).value_parent_indices().to_numpy()
-            cell, touches = (field.to_numpy() for field in batch.column(0).flatten().flatten())
-            effect = rates[cell] * touches
-            rate = base_rate + np.bincount(journey, effect)
-            credit += np.bincount(cell, effect / rate[journey], len(rates))
-        earning = credit.nonzero()[0]
-        yield pa.record_batch({"cell": earning, "amount": credit[earning]})
-
-    return journeys.mapInArrow(share, "cell long, amount double")
-
-
-def _refit(credit: np.ndarray, touches: np.ndarray, base_rate: float) -> _Effects:
-    """The likeliest effects given each cell's credit.
-
-    Every source also gets the evidence of one average conversion, which holds rare ones near the
-    common values.
-    """
-    total = max(credit.sum(), 1)
-    credit, touches = (cells + cells.sum(axis=0) / total for cells in (credit, touches))
-    fade = np.log(2) / _HALF_LIFE_HOURS
-    acted = touches @ -np.expm1(-np.outer(_BIN_AGE_HOURS, fade))
-    earned = credit.sum(axis=1, keepdims=True)
-    likelihood = earned * np.log(fade / acted) - np.outer(credit @ _BIN_AGE_HOURS, fade)
-    best = likelihood.argmax(axis=1)
-    strength = earned[:, 0] / acted[np.arange(len(best)), best]
-    return _Effects(base_rate, strength, _HALF_LIFE_HOURS[best])
+            cells, weight, fitted = batch["cells"], batch["weight"].to_numpy(), effects
+            scaled = weight * evidence.conversions / weight.sum()
+            for _ in range(warm_up_steps):
+                fitted = evidence.refit(fitted, fitted.share(cells, scaled))
+            plain += fitted.share(cells, np.ones_like(weight)).ravel()
+            weighted += fitted.share(cells, weight).ravel()
+        cell = plain.nonzero()[0]
+        yield pa.record_batch({"cell": cell, "plain": plain[cell], "weighted": weighted[cell]})
+
+    return journeys.mapInArrow(share, "cell long, plain double, weighted double")
 
 
 def _density(half_life_hours: np.ndarray) -> np.ndarray:

@@ -70,7 +70,9 @@ def exposure_lift(
         )
         .withColumn("lift", F.expr("exposed_rate - control_rate"))
     )
-    margin = f"{_Z_95} * sqrt(variance + matched_users * exposed_rate * (1 - exposed_rate))"
+    # Smoothing keeps a handful of users who all did the same from looking certain.
+    smoothed = "((exposed_rate * matched_users + 1) / (matched_users + 2))"
+    margin = f"{_Z_95} * sqrt(variance + matched_users * {smoothed} * (1 - {smoothed}))"
     return (
         exposures.groupBy("campaign")
         .agg(F.count("*").alias("exposed_users"))

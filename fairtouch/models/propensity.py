@@ -13,7 +13,7 @@ from fairtouch.operators.paths import with_sources
 from fairtouch.runtime import local_frame, materialize
 from fairtouch.sources.files import Folder
 
-_SLOTS = 2**15
+_SLOTS = 2**12
 _MODEL_FILE = "model.json"
 _SCORE_MARGIN = 1e-6
 _SCORE_BINS = 10_000

@@ -6,6 +6,7 @@ order and source, and a running total along the order, give the worth of all its
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairtouch.operators.paths import paths_per_source, source_sets
-from fairtouch.runtime import materialize_with, parallelism
+from fairtouch.runtime import materialize, materialize_with, parallelism
 
 _ORDERS_PER_BLOCK = 512
 _FIRST_BLOCKS = 8
@@ -28,12 +29,19 @@ def sampled_rate_shapley(pooled: DataFrame, standard_error: float = 0.002) -> Da
     """
     sets, size = materialize_with(source_sets(pooled), sets=F.count("*"))
     buckets = size["sets"] // _SETS_PER_BUCKET + 1
-    blocks = _FIRST_BLOCKS
-    while True:
-        values, worst = materialize_with(_estimate(sets, buckets, blocks), error=F.max("error"))
-        if (worst["error"] or 0) <= standard_error:
-            break
-        blocks = math.ceil(1.2 * blocks * (worst["error"] / standard_error) ** 2)
+    draws, blocks = [], range(_FIRST_BLOCKS)
+    while blocks:
+        draws.append(materialize(_changes(sets, buckets, blocks)))
+        values = (
+            reduce(DataFrame.unionByName, draws)
+            .groupBy("player")
+            .agg(
+                F.expr("sum(total) / sum(orders) AS shapley_value"),
+                F.expr("sum(squares) / sum(orders) - pow(sum(total) / sum(orders), 2) AS variance"),
+            )
+        )
+        variance = values.agg(F.max("variance")).collect()[0][0] or 0
+        blocks = range(blocks.stop, math.ceil(variance / standard_error**2 / _ORDERS_PER_BLOCK))
     return (
         paths_per_source(sets)
         .join(values, F.xxhash64("source") == F.col("player"))
@@ -41,14 +49,15 @@ def sampled_rate_shapley(pooled: DataFrame, standard_error: float = 0.002) -> Da
     )
 
 
-def _estimate(sets: DataFrame, buckets: int, blocks: int) -> DataFrame:
+def _changes(sets: DataFrame, buckets: int, blocks: range) -> DataFrame:
+    """Per player, the moments of the change in worth it makes in some blocks of orders."""
     completed = (
         sets.select(
             F.transform("sources", lambda source: F.xxhash64(source)).alias("players"),
             "paths",
             "conversions",
             F.pmod(F.xxhash64("sources"), buckets).alias("bucket"),
-            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+            F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))).alias("block"),
         )
         .repartition(parallelism(sets.sparkSession), "bucket", "block")
         .groupBy("bucket", "block")
@@ -65,8 +74,9 @@ def _estimate(sets: DataFrame, buckets: int, blocks: int) -> DataFrame:
         .withColumn("change", F.col("worth") - F.lag("worth", default=0.0).over(order))
         .groupBy("player")
         .agg(
-            F.avg("change").alias("shapley_value"),
-            F.expr("stddev(change) / sqrt(count(*)) AS error"),
+            F.count("*").alias("orders"),
+            F.sum("change").alias("total"),
+            F.expr("sum(change * change) AS squares"),
         )
     )
 

@@ -17,6 +17,7 @@ from fairtouch.operators.ranking import top_per_group
 from fairtouch.runtime import local_frame, materialize, materialize_with, run_together
 
 _MIXES_PER_PARTITION = 50_000
+_CENTRE_TOLERANCE = 0.01
 
 
 class Segmentation(NamedTuple):
@@ -40,7 +41,7 @@ def segment_paths(paths: DataFrame, segments: int = 8, restarts: int = 2) -> Seg
     mixes = _distinct_mixes(mixed)
 
     fits = [
-        partial(KMeans(k=segments, seed=seed, weightCol="paths").fit, mixes)
+        partial(KMeans(k=segments, seed=seed, weightCol="paths", tol=_CENTRE_TOLERANCE).fit, mixes)
         for seed in range(restarts)
     ]
     model = min(run_together(spark, fits), key=lambda fit: round(fit.summary.trainingCost, 3))

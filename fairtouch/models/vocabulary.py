@@ -1,14 +1,22 @@
 """The list of sources that a model has parameters for."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Every task gets a copy of a model's parameters, so their number needs a bound.
-MOST_SOURCES = 200_000
+from fairtouch.runtime import materialize_with
+from fairtouch.settings import VOCABULARY_BYTES
 
 
 def source_vocabulary(rows: DataFrame) -> list[str]:
     """The distinct values of ``source``, sorted. Fails rather than leave any out."""
-    found = rows.select("source").dropna().distinct().head(MOST_SOURCES + 1)
-    if len(found) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources; normalize the tags before modelling")
-    return sorted(row.source for row in found)
+    sources, size = materialize_with(
+        rows.select("source").dropna().distinct(),
+        count=F.count("*"),
+        bytes=F.sum(F.octet_length("source") + 16),
+    )
+    if (size["bytes"] or 0) > VOCABULARY_BYTES.get(rows.sparkSession):
+        raise ValueError(
+            f"{size['count']} sources are too many to model; "
+            f"normalize the tags or raise {VOCABULARY_BYTES.key}"
+        )
+    return sorted(row.source for row in sources.collect())

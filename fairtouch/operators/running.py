@@ -6,6 +6,8 @@ slice is a window of its own, and one summary row per slice carries the totals a
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from fairtouch.operators.skew import SLICE, Slicing
 
 Aggregate = Callable[[Column], Column]
 
+_COPY = "_copy"
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -89,33 +93,32 @@ def _fold_groups(
     looks_ahead = any(fold.span in ("onward", "after") for fold in folds.values())
     main = backward if looks_ahead else forward
 
-    position = F.struct(*order)
-    return (
-        rows.repartition(*group)
-        .withColumn("_copy", F.lag(position).over(main).eqNullSafe(position))
-        .filter("NOT _copy")
-        .select(
-            *rows.columns,
-            *(
-                fold.aggregate(fold.value)
-                .over(_frame(fold.span, forward, backward, main))
-                .alias(name)
-                for name, fold in folds.items()
-            ),
-        )
-    )
+    is_copy = reduce(and_, (F.lag(name).over(main).eqNullSafe(F.col(name)) for name in order))
+    columns = {
+        name: fold.aggregate(fold.value).over(_frame(fold.span, forward, backward, main))
+        for name, fold in folds.items()
+    }
+    rows = rows.repartition(*group)
+    if _counts_rows(folds):
+        return rows.withColumn(_COPY, is_copy).filter(~F.col(_COPY)).withColumns(columns).drop(_COPY)
+    # Copies change no minimum or maximum, so here one window pass does everything.
+    return rows.withColumns(columns | {_COPY: is_copy}).filter(~F.col(_COPY)).drop(_COPY)
 
 
 def _other_slices(rows: DataFrame, slicing: Slicing, folds: dict[str, Fold]) -> DataFrame:
     """Per slice of a hot key and fold, what the rest of the key adds to the fold."""
     group = [*slicing.keys, SLICE]
-    values = slicing.split(rows, hot_only=True).select(
+    relevant = rows.filter(reduce(or_, (fold.value.isNotNull() for fold in folds.values())))
+    values = slicing.split(relevant, hot_only=True).select(
         *group, *slicing.order, *(fold.value.alias(f"_{name}") for name, fold in folds.items())
     )
-    if any(fold.aggregate is F.sum for fold in folds.values()):
+    if _counts_rows(folds):
         values = values.distinct()
-    summaries = values.groupBy(*group).agg(
-        *(fold.aggregate(F.col(f"_{name}")).alias(name) for name, fold in folds.items())
+    # A slice without values of its own still needs those of the others.
+    summaries = (
+        values.unionByName(slicing.hot_slices(), allowMissingColumns=True)
+        .groupBy(*group)
+        .agg(*(fold.aggregate(F.col(f"_{name}")).alias(name) for name, fold in folds.items()))
     )
 
     forward = Window.partitionBy(*slicing.keys).orderBy(SLICE)
@@ -128,6 +131,10 @@ def _other_slices(rows: DataFrame, slicing: Slicing, folds: dict[str, Fold]) ->
     return summaries.select(*group, *carried)
 
 
+def _counts_rows(folds: dict[str, Fold]) -> bool:
+    return any(fold.aggregate is F.sum for fold in folds.values())
+
+
 def _frame(span: str, forward: WindowSpec, backward: WindowSpec, main: WindowSpec) -> WindowSpec:
     window, end = {
         "before": (forward, -1),

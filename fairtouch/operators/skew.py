@@ -19,6 +19,7 @@ from fairtouch.runtime import local_frame, materialize, materialize_with, parall
 SLICE = "_slice"
 
 _CUTS = "_cuts"
+_KEY_HASH = "_key_hash"
 _SALT = "_salt"
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
@@ -80,14 +81,10 @@ class Slicing:
             rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF({passed}, {2**power}, 0)"))
         return rows.drop(_CUTS)
 
-    def replicate(self, table: DataFrame) -> DataFrame:
-        """Repeat each row of ``table`` for every slice of its key."""
-        last_slice = F.coalesce(F.array_size(_CUTS), F.lit(0))
-        return (
-            table.join(F.broadcast(self.cuts), list(self.keys), "left")
-            .withColumn(SLICE, F.explode(F.sequence(F.lit(0), last_slice)))
-            .drop(_CUTS)
-        )
+    def hot_slices(self) -> DataFrame:
+        """The keys and number of every slice of a hot key."""
+        numbers = F.explode(F.sequence(F.lit(0), F.size(_CUTS)))
+        return self.cuts.select(*self.keys, numbers.alias(SLICE))
 
 
 class Lookup:
@@ -107,12 +104,18 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        salted = rows.withColumn(_SALT, F.xxhash64(*rows.columns))
-        slicing = Slicing.measure(salted, on, [_SALT])
+        key_hash = {_KEY_HASH: F.xxhash64(*on)}
+        salted = rows.withColumns(key_hash | {_SALT: F.xxhash64(*rows.columns)})
+        slicing = Slicing.measure(salted, [_KEY_HASH], [_SALT])
         if slicing.cuts is None:
             return materialize(rows.join(self.table, list(on), how))
-        joined = slicing.split(salted).join(slicing.replicate(self.table), [*on, SLICE], how)
-        return materialize(joined.drop(_SALT, SLICE))
+        replicated = (
+            self.table.withColumns(key_hash)
+            .join(F.broadcast(slicing.hot_slices()), _KEY_HASH, "left")
+            .fillna({SLICE: 0})
+        )
+        joined = slicing.split(salted).join(replicated, [*on, _KEY_HASH, SLICE], how)
+        return materialize(joined.drop(_KEY_HASH, _SALT, SLICE))
 
 
 def _width(field: StructField) -> Column:

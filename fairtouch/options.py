@@ -92,9 +92,10 @@ class PathOptions:
         if converting is None:
             raise ValueError(f"mode must be true or false, not {mode!r}")
         window = ReportWindow.parse(hold, start, finish, zone)
-        return cls(window, _listed(goals), _listed(products), _listed(platforms), converting, depth)
+        return cls(window, listed(goals), listed(products), listed(platforms), converting, depth)
 
 
-def _listed(values: str | Iterable[str] | None) -> tuple[str, ...]:
+def listed(values: str | Iterable[str] | None) -> tuple[str, ...]:
+    """The trimmed, non-empty items of a list or of comma-separated text."""
     items = values.split(",") if isinstance(values, str) else values or ()
     return tuple(filter(None, (str(item).strip() for item in items)))

@@ -1,12 +1,12 @@
-"""Tables that are kept current load by load, without recomputing what earlier loads brought.
+"""Tables that are kept current load by load, without recomputing what earlier loads brought."""
 
-Each ``apply`` takes an id for its load. A load counts once however often it is applied, and one
-that was stopped leaves no trace and can be applied again.
-"""
+from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairtouch.functions.times import month_of_label
 from fairtouch.operators.credit import date_path_touches, path_shares
 from fairtouch.operators.events import key_events
 from fairtouch.operators.journeys import EVENT_ORDER, USER, conversion_paths, converting_events
@@ -16,56 +16,79 @@ from fairtouch.operators.running import before
 from fairtouch.operators.skew import Lookup
 from fairtouch.runtime import materialize
 from fairtouch.sources.deliveries import delivered_records, unusable_deliveries, usable_deliveries
-from fairtouch.sources.ledger import Ledger
+from fairtouch.sources.ledger import Ledger, Load
+from fairtouch.sources.replay import DEFAULT_LOADS, split_by_arrival
 from fairtouch.sources.tables import QUARANTINE
 
 
-class TouchDateReport:
-    """The daily touch-date report. A load rewrites only the months that its touches fall in."""
+class IncrementalTable(ABC):
+    """A result under ``root`` that takes in loads of one input ``table``."""
+
+    table: ClassVar[str]
+    arrival_column: ClassVar[str]
 
     def __init__(self, spark: SparkSession, root: str):
         self.ledger = Ledger(spark, root)
 
-    def apply(self, paths: DataFrame, load_id: str) -> None:
-        """Add the credit of newly exported paths."""
+    def apply(self, rows: DataFrame, load_id: str) -> None:
+        """Apply a load. Its id counts once, and a stopped attempt leaves no trace."""
         load = self.ledger.begin(load_id)
-        if load is None:
-            return
+        if load is not None:
+            self._stage(rows, load)
+            load.commit()
+
+    def replay(self, rows: DataFrame, loads: int = DEFAULT_LOADS) -> None:
+        """Backfill from a stored table, in arrival order."""
+        for load_id, load in split_by_arrival(rows, self.arrival_column, loads):
+            self.apply(load, load_id)
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result of all loads so far."""
+
+    @abstractmethod
+    def _stage(self, rows: DataFrame, load: Load) -> None:
+        """Declare what a load changes."""
+
+
+class TouchDateReport(IncrementalTable):
+    """The daily touch-date report. A load rewrites only the months that its touches fall in."""
+
+    table = "conversion_paths"
+    arrival_column = "exported_at"
+
+    def _stage(self, paths: DataFrame, load: Load) -> None:
         exported = decode_paths(paths).withColumn("last_export", F.col("exported_at").cast("date"))
-        gained = self._summed(date_path_touches(exported, "day", "last_export"))
-        month = F.substring_index("date_touch", "-", 2)
-        load.merge("report", gained, month, lambda old, new: self._summed(old.unionByName(new)))
+        keys = ("channels", "date_touch")
+        gained = (
+            date_path_touches(exported, "day", "last_export")
+            .groupBy(*keys)
+            .agg(
+                F.sum("shapley_value").alias("shapley_value"),
+                F.max("last_export").alias("last_export"),
+            )
+        )
+        load.add("report", gained, keys, month_of_label("date_touch"), last_export=F.max)
         load.append(QUARANTINE, rejected_paths(paths))
-        load.commit()
 
     def read(self) -> DataFrame:
         """Credit per channel and touch day, with the day of the latest export that added to it."""
         return self.ledger.read("report")
 
-    @staticmethod
-    def _summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("channels", "date_touch").agg(
-            F.sum("shapley_value").alias("shapley_value"), F.max("last_export").alias("last_export")
-        )
-
 
-class DeliveredCredit:
+class DeliveredCredit(IncrementalTable):
     """The channel report over delivered files, of which only each name's latest delivery counts.
 
     What each delivery contributed is kept, so that a resent file can take it back. Amounts are
     stored as decimals, which makes that exact however many loads pass.
     """
 
+    table = "path_files"
+    arrival_column = "delivered_at"
     _AMOUNT = "decimal(38, 18)"
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.ledger = Ledger(spark, root)
-
-    def apply(self, deliveries: DataFrame, load_id: str) -> None:
+    def _stage(self, deliveries: DataFrame, load: Load) -> None:
         """Count new deliveries in, and those they supersede out. Their order doesn't matter."""
-        load = self.ledger.begin(load_id)
-        if load is None:
-            return
         arrived = usable_deliveries(deliveries).select(
             "file_name", F.struct("delivered_at", "file_id").alias("version")
         )
@@ -95,7 +118,6 @@ class DeliveredCredit:
         load.append("contributions", gained)
         load.replace("report", report.filter("files > 0"))
         load.append(QUARANTINE, unusable_deliveries(deliveries))
-        load.commit()
 
     def read(self) -> DataFrame:
         """Credit per channel, and the number of files that contribute to it."""
@@ -110,21 +132,17 @@ class DeliveredCredit:
         )
 
 
-class ConversionPathTable:
+class ConversionPathTable(IncrementalTable):
     """One path per conversion, cut anew whenever an event arrives inside it, however late.
 
     Events and path versions are only ever appended. A load recuts each user's history from the last
     conversion before their earliest new event, and writes just the paths that changed.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.ledger = Ledger(spark, root)
+    table = "touch_events"
+    arrival_column = "received_at"
 
-    def apply(self, events: DataFrame, load_id: str) -> None:
-        """Take in newly received raw events."""
-        load = self.ledger.begin(load_id)
-        if load is None:
-            return
+    def _stage(self, events: DataFrame, load: Load) -> None:
         new = key_events(events).withColumn("load", F.lit(load.number))
         history = load.stored("events", like=new).unionByName(new)
         reopened = self._reopened(history, new)
@@ -135,7 +153,6 @@ class ConversionPathTable:
         paths = conversion_paths(converting_events(reopened, opener=opener), changed_by)
         load.append("events", new)
         load.append("paths", paths.filter(F.col("load") == load.number))
-        load.commit()
 
     def compact(self, load_id: str) -> None:
         """Rewrite the paths without their outdated versions, which speeds up reading."""

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairtouch.functions.channels import TAGS_ONLY, WEB_ANALYTICS
 from fairtouch.options import PathOptions
-from fairtouch.plans import attribution, publishing
+from fairtouch.plans import attribution, incremental, publishing
 from fairtouch.plans.backfill import WeeklyReports, consecutive_weeks
-from fairtouch.plans.incremental import ConversionPathTable, DeliveredCredit, TouchDateReport
 from fairtouch.plans.ingest import EventStore
 from fairtouch.plans.path_export import export_event_paths, export_history_paths
 from fairtouch.plans.requests import run_requests
@@ -23,7 +22,6 @@ from fairtouch.queries.presets import (
 )
 from fairtouch.runtime import new_work_folder
 from fairtouch.sources.csv_files import read_paths, read_reports, write_paths, write_reports
-from fairtouch.sources.replay import split_by_arrival
 from fairtouch.sources.tables import read_table, table_path
 
 
@@ -135,20 +133,17 @@ def weekly_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_report_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The touch-date report, built up export by export."""
-    report = TouchDateReport(spark, new_work_folder(spark, "touch-date-report"))
-    return _applied_in_loads(report, converting_paths(spark, data_dir), "exported_at")
+    return _replayed(incremental.TouchDateReport, spark, data_dir)
 
 
 def redelivered_files_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel report of the delivered files, built up as they arrive and are corrected."""
-    report = DeliveredCredit(spark, new_work_folder(spark, "delivered-credit"))
-    return _applied_in_loads(report, read_table(spark, data_dir, "path_files"), "delivered_at")
+    return _replayed(incremental.DeliveredCredit, spark, data_dir)
 
 
 def incremental_journey_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path of every contract, built up as events arrive."""
-    table = ConversionPathTable(spark, new_work_folder(spark, "conversion-paths"))
-    return _applied_in_loads(table, touch_events(spark, data_dir), "received_at")
+    return _replayed(incremental.ConversionPathTable, spark, data_dir)
 
 
 def _exported_paths(spark: SparkSession, data_dir: str, options: PathOptions) -> DataFrame:
@@ -157,9 +152,7 @@ def _exported_paths(spark: SparkSession, data_dir: str, options: PathOptions) ->
     return read_paths(spark, folder)
 
 
-def _applied_in_loads(
-    target: TouchDateReport | DeliveredCredit | ConversionPathTable, rows: DataFrame, arrival: str
-) -> DataFrame:
-    for load_id, load in split_by_arrival(rows, arrival):
-        target.apply(load, load_id)
+def _replayed(kind: type[incremental.IncrementalTable], spark: SparkSession, data_dir: str):
+    target = kind(spark, new_work_folder(spark, kind.__name__))
+    target.replay(read_table(spark, data_dir, kind.table))
     return target.read()

@@ -8,13 +8,14 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_ACTIONS = 8
+_METRICS = "materialized"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,11 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Row]:
-    """Materialize ``rows``, and evaluate aggregates over the stored result."""
-    stored = materialize(rows)
-    (values,) = stored.agg(*(metric.alias(name) for name, metric in metrics.items())).collect()
-    return stored, values
+def materialize_with(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows``, and evaluate numeric aggregates over them in the same pass."""
+    observed = rows.observe(_METRICS, *(metric.alias(name) for name, metric in metrics.items()))
+    stored = materialize(observed)
+    # Not through an Observation: in Spark 4.1 using one makes the session unserializable, after
+    # which fitted MLlib models fail in it.
+    values = observed._jdf.queryExecution().observedMetrics().apply(_METRICS)
+    return stored, {name: values.get(index) for index, name in enumerate(metrics)}
 
 
 def local_frame(
@@ -63,13 +67,19 @@ def local_frame(
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the executors' cache for the length of a ``with`` block."""
-    rows.persist()
+def configured(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    previous = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

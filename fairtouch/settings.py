@@ -1,4 +1,4 @@
-"""Size limits that choose between two ways to the same result, set as Spark configuration."""
+"""Size limits, set as Spark configuration. They choose how work is done, never its result."""
 
 from dataclasses import dataclass
 
@@ -28,3 +28,6 @@ LOCAL_EDGES = Setting("spark.fairtouch.localEdges", 500_000)
 
 # A Markov chain is solved as a matrix up to this many states, and by repeated joins beyond it.
 DENSE_STATES = Setting("spark.fairtouch.denseStates", 4_000)
+
+# Every task gets a copy of a fitted model, so the names of its sources may take up at most this.
+VOCABULARY_BYTES = Setting("spark.fairtouch.vocabularyBytes", 8 * 2**20)

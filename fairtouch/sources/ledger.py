@@ -9,7 +9,7 @@ writer at a time is assumed.
 import copy
 import json
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import Any
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairtouch.runtime import cached, local_frame, run_together
+from fairtouch.runtime import local_frame, materialize, run_together
 from fairtouch.sources.files import Folder
 
 _COMMITS = "_commits"
@@ -25,7 +25,7 @@ _PART = "part"
 # Readers of an earlier state keep their files for this many further loads.
 _RETAINED_COMMITS = 10
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Aggregate = Callable[[str], Column]
 
 
 class Ledger:
@@ -99,12 +99,15 @@ class Load:
         """Replace all rows of a table."""
         self._writes.append(partial(self._write, table, rows, {}))
 
-    def merge(self, table: str, changes: DataFrame, part: Column, merge: Merge) -> None:
-        """Replace the parts that ``changes`` fall into by ``merge(their stored rows, changes)``.
+    def add(
+        self, table: str, rows: DataFrame, keys: Sequence[str], part: Column, **merge: Aggregate
+    ) -> None:
+        """Add the values of ``rows`` to the stored rows with equal ``keys``, or insert them.
 
-        ``part`` is a coarse label such as a month. Other parts are neither read nor written.
+        ``merge`` names another aggregate than the sum for a column. ``part`` is a coarse label made
+        from the keys, such as a month; parts that ``rows`` don't touch are neither read nor written.
         """
-        self._writes.append(partial(self._merge, table, changes, part, merge))
+        self._writes.append(partial(self._add, table, rows, keys, part, merge))
 
     def commit(self) -> None:
         """Run all writes side by side, then make them visible at once."""
@@ -125,16 +128,26 @@ class Load:
         rows.write.parquet(self._ledger.folder.child(folder))
         self._record(table, rows, kept | {str(self.number): folder})
 
-    def _merge(self, table: str, changes: DataFrame, part: Column, merge: Merge) -> None:
+    def _add(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        part: Column,
+        merge: dict[str, Aggregate],
+    ) -> None:
         label = F.coalesce(part.cast("string"), F.lit("none"))
-        folder, parts = self._new_folder(table), self._parts(table)
-        with cached(changes):
-            touched = [f"{_PART}={row[0]}" for row in changes.select(label).distinct().collect()]
-            stored = self._ledger.scan(filter(None, map(parts.get, touched)), changes.schema)
-            merged = merge(stored, changes)
-            merged.withColumn(_PART, label).write.partitionBy(_PART).parquet(
-                self._ledger.folder.child(folder)
-            )
+        rows, folder, parts = materialize(rows), self._new_folder(table), self._parts(table)
+        touched = [f"{_PART}={row[0]}" for row in rows.select(label).distinct().collect()]
+        stored = self._ledger.scan(filter(None, map(parts.get, touched)), rows.schema)
+        values = [name for name in rows.columns if name not in keys]
+        merged = (
+            stored.unionByName(rows)
+            .groupBy(*keys)
+            .agg(*(merge.get(name, F.sum)(name).alias(name) for name in values))
+        )
+        writer = merged.withColumn(_PART, label).write.partitionBy(_PART)
+        writer.parquet(self._ledger.folder.child(folder))
         self._record(table, merged, parts | {name: f"{folder}/{name}" for name in touched})
 
 

@@ -6,23 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LOADS = 3
-_QUANTILE_ACCURACY = 100
 
 
 def split_by_arrival(
     rows: DataFrame, arrival: str, loads: int = DEFAULT_LOADS
 ) -> Iterator[tuple[str, DataFrame]]:
-    """Cut all rows into ``loads`` consecutive spans of the timestamp ``arrival``, each with an id.
+    """Cut all rows into ``loads`` equally long spans of the timestamp ``arrival``, each with an id.
 
-    The spans hold about equally many rows and are plain filters, which reach the scan.
+    The same table always gives the same spans and ids, so a replay can be resumed. The spans are
+    plain filters, which reach the scan.
     """
-    shares = [number / loads for number in range(1, loads)]
-    quantiles = F.percentile_approx(arrival, shares, _QUANTILE_ACCURACY).cast("array<string>")
-    borders = (rows.select(quantiles).first()[0] if shares else None) or []
+    first, last = rows.select(F.min(arrival), F.max(arrival)).first()
+    borders = [first + (last - first) * part / loads for part in range(1, loads)] if first else []
     for begin, end in zip([None, *borders], [*borders, None]):
         span = rows
         if begin:
-            span = span.filter(F.col(arrival) >= F.lit(begin).cast("timestamp_ntz"))
+            span = span.filter(F.col(arrival) >= F.lit(str(begin)).cast("timestamp_ntz"))
         if end:
-            span = span.filter(F.col(arrival) < F.lit(end).cast("timestamp_ntz"))
+            span = span.filter(F.col(arrival) < F.lit(str(end)).cast("timestamp_ntz"))
         yield f"{begin or ''}..{end or ''}", span

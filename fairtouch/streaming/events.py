@@ -1,29 +1,27 @@
 """Jobs on the raw event stream that need no order: keying events, and counting them by hour."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fairtouch.functions.channels import AD_SERVERS, TAGS_ONLY, comes_from, or_null_text
-from fairtouch.functions.times import HOUR_MS, epoch_ms_floor, time_label
-from fairtouch.operators.events import (
-    CONTRACT,
-    key_events,
-    reaches,
-    received_late,
-    unattributable_reason,
+from fairtouch.functions.channels import (
+    AD_SERVERS,
+    TAGS_ONLY,
+    channel_key,
+    comes_from,
+    or_null_text,
 )
+from fairtouch.functions.times import HOUR_MS, epoch_micros, month_of_label, time_label
+from fairtouch.operators.events import CONTRACT, reaches, received_late, unattributable_reason
 from fairtouch.sources.ledger import Load
 from fairtouch.sources.tables import SCHEMAS
 from fairtouch.streaming.job import StreamJob
 
 _SET_ASIDE = "set_aside"
 # How far files may arrive out of the order in which their events were received.
-_DELIVERY_SLACK_HOURS = 24
+_DELIVERY_SLACK = "24 hours"
 
 
 class EventStreamJob(StreamJob):
@@ -68,29 +66,38 @@ class EventStreamJob(StreamJob):
     def _usable(self, events: DataFrame) -> DataFrame:
         return events.filter(self._reason().isNull())
 
-    def _keyed(self, events: DataFrame, *columns: str | Column) -> DataFrame:
-        return key_events(events, *columns, goals=self._goals, depth=self._depth)
+    def _once_each(self, stream: DataFrame, *columns: str | Column) -> DataFrame:
+        """``event_id`` and ``columns`` of each usable event, in the first micro-batch that has it.
 
-    def _once_each(self, events: DataFrame) -> DataFrame:
-        """Drop copies from a stream with a :func:`_clock`, forgetting ids too old to come again."""
-        hours = self._lateness_ms // HOUR_MS + _DELIVERY_SLACK_HOURS
+        This needs update mode. It is an aggregation because that merges copies before the shuffle,
+        where ``dropDuplicates`` would send a flood of them to one task. Copies share their arrival
+        time, so the watermark on it lets Spark forget old ids and still drop their late copies.
+        """
+        arrival = F.timestamp_micros(epoch_micros("received_at")).alias("arrival")
+        events = self._usable(stream).select("event_id", *columns, arrival)
         return (
-            events.mapInArrow(_drop_nearby_copies, events.schema)
-            .withWatermark("clock", f"{hours} hours")
-            .dropDuplicates(["event_id", "clock"])
+            events.withWatermark("arrival", _DELIVERY_SLACK)
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*events.columns)
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+            .filter("is_new")
+            .drop("arrival", "is_new")
         )
 
 
 class KeyedEventStream(EventStreamJob):
     """Appends every usable event exactly once, with its channel and whether it converts."""
 
+    output_mode = "update"
+
     def read(self) -> DataFrame:
         """All events so far."""
         return self.ledger.read("events")
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        events = self._once_each(self._keyed(self._usable(stream), _clock()))
-        return events.select("event_id", "user_id", "ts_ms", "channel", "is_conversion")
+        channel = channel_key(self._depth).alias("channel")
+        is_conversion = reaches(self._goals).alias("is_conversion")
+        return self._once_each(stream, "user_id", "ts_ms", channel, is_conversion)
 
     def _stage(self, batch: DataFrame, load: Load) -> None:
         load.append("events", batch)
@@ -100,47 +107,24 @@ class HourlyActivityStream(EventStreamJob):
     """Counts events, ad views, ad clicks and conversions per source and UTC hour of event time."""
 
     output_mode = "update"
-    _KEY = ("utm_source", "hour", "clock_hour")
-    _COUNTS = ("events", "ad_views", "ad_clicks", "conversions")
 
     def read(self) -> DataFrame:
         """The counts so far, those of hours still filling included."""
-        by_hour = self.ledger.read("activity").groupBy("utm_source", "hour")
-        return by_hour.agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+        return self.ledger.read("activity")
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        ad_contact = F.when(comes_from(AD_SERVERS), F.col("interaction_type"))
-        counted = [F.lit(True), ad_contact == "view", ad_contact == "click", reaches(self._goals)]
-        events = self._usable(stream).select(
-            "event_id",
-            _clock(),
+        ad_contact = F.when(comes_from(AD_SERVERS), F.col("interaction_type")).alias("ad_contact")
+        is_conversion = reaches(self._goals).alias("is_conversion")
+        return self._once_each(stream, "utm_source", "ts_ms", ad_contact, is_conversion)
+
+    def _stage(self, batch: DataFrame, load: Load) -> None:
+        counts = batch.groupBy(
             or_null_text("utm_source").alias("utm_source"),
             time_label(F.col("ts_ms"), "hour").alias("hour"),
-            *(condition.alias(name) for name, condition in zip(self._COUNTS, counted)),
+        ).agg(
+            F.count("*").alias("events"),
+            F.expr("count_if(ad_contact = 'view') AS ad_views"),
+            F.expr("count_if(ad_contact = 'click') AS ad_clicks"),
+            F.count_if("is_conversion").alias("conversions"),
         )
-        return (
-            self._once_each(events)
-            .groupBy(F.window("clock", "1 hour"), "utm_source", "hour")
-            .agg(*(F.count_if(name).alias(name) for name in self._COUNTS))
-            .withColumn("clock_hour", F.col("window.start"))
-            .select(*self._KEY, *self._COUNTS)
-        )
-
-    def _stage(self, batch: DataFrame, load: Load) -> None:
-        load.merge("activity", batch, F.substring_index("hour", "-", 2), self._newest)
-
-    def _newest(self, stored: DataFrame, updated: DataFrame) -> DataFrame:
-        """Counts only grow, so the greater is the newer."""
-        both = stored.unionByName(updated).groupBy(*self._KEY)
-        return both.agg(*(F.max(name).alias(name) for name in self._COUNTS))
-
-
-def _clock() -> Column:
-    """An event's time, but not beyond its arrival, so a fast clock can't drag the watermark."""
-    return F.timestamp_millis(F.least("ts_ms", epoch_ms_floor("received_at"))).alias("clock")
-
-
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out a flood of copies, all of which a stream would otherwise shuffle to one task."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+        load.add("activity", counts, ["utm_source", "hour"], month_of_label("hour"))

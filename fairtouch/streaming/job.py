@@ -6,6 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fairtouch.runtime import configured
 from fairtouch.sources.ledger import Ledger, Load
 from fairtouch.sources.replay import DEFAULT_LOADS, split_by_arrival
 from fairtouch.sources.tables import SCHEMAS
@@ -31,12 +32,15 @@ class StreamJob(ABC):
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job's queries with a trigger such as ``processingTime="10 minutes"``."""
         reader = self.spark.readStream.schema(SCHEMAS[self.table]).options(**self._reader_options)
-        return [
-            writer.option("checkpointLocation", self.ledger.folder.child(f"_checkpoints/{name}"))
-            .trigger(**trigger)
-            .start()
-            for name, writer in self._writers(reader.parquet(self._input_folder)).items()
-        ]
+        writers = self._writers(reader.parquet(self._input_folder))
+        # No result here waits for a watermark, so a batch without data would be wasted.
+        with configured(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False}):
+            return [
+                writer.trigger(**trigger).start(
+                    checkpointLocation=self.ledger.folder.child(f"_checkpoints/{name}")
+                )
+                for name, writer in writers.items()
+            ]
 
     def catch_up(self) -> None:
         """Process the files that have arrived, then stop."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fairtouch.functions.channels import AD_SERVERS, WEB_ANALYTICS, comes_from
 from fairtouch.functions.times import DAY_MS, WEEK_MS, day_of, epoch_ms_ceiling
 from fairtouch.operators.credit import journey_shares
-from fairtouch.operators.events import flag_conversions, reaches
+from fairtouch.operators.events import flag_conversions, key_events, reaches
 from fairtouch.operators.journeys import (
     EVENT_ORDER,
     JOURNEY,
@@ -80,7 +80,7 @@ class JourneyPathStream(OrderedEventJob):
     """The path of every conversion. Open journeys stay pending for as long as they are open."""
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        return self._keyed(events)
+        return key_events(events, goals=self._goals, depth=self._depth)
 
     def _advance(self, pending: DataFrame, watermark_ms: int, load: Load) -> DataFrame:
         linked = materialize(link_conversions(pending))
@@ -96,7 +96,7 @@ class DailyCreditStream(OrderedEventJob):
     lookback_ms = WEEK_MS
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        return self._keyed(events)
+        return key_events(events, goals=self._goals, depth=self._depth)
 
     def _advance(self, pending: DataFrame, watermark_ms: int, load: Load) -> DataFrame:
         # Days settle whole, so each row of the report is appended once and never added to.

@@ -1,9 +1,8 @@
 """The three credit reports, kept current while path files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fairtouch.functions.times import UTC, grain_named
+from fairtouch.functions.times import UTC, grain_named, month_of_label
 from fairtouch.operators.credit import REPORT_KEY
 from fairtouch.operators.paths import rejected_paths
 from fairtouch.plans.attribution import path_reports
@@ -11,8 +10,6 @@ from fairtouch.sources.ledger import Load
 from fairtouch.sources.tables import QUARANTINE
 from fairtouch.streaming.job import StreamJob
 
-_MONTH_LABEL_LENGTH = len("yyyy-MM")
-
 
 class PathReportStream(StreamJob):
     """No path is ever too late, so the sums live in the stored reports, not in stream state.
@@ -45,11 +42,6 @@ class PathReportStream(StreamJob):
         return self.ledger.read(QUARANTINE)
 
     def _stage(self, batch: DataFrame, load: Load) -> None:
-        month = F.substring("bucket", 1, _MONTH_LABEL_LENGTH)
-        load.merge("reports", path_reports(batch, self._grain, self._zone), month, _add)
+        gained = path_reports(batch, self._grain, self._zone)
+        load.add("reports", gained, REPORT_KEY, month_of_label("bucket"))
         load.append(QUARANTINE, rejected_paths(batch))
-
-
-def _add(stored: DataFrame, gained: DataFrame) -> DataFrame:
-    both = stored.unionByName(gained)
-    return both.groupBy(*REPORT_KEY).agg(F.sum("shapley_value").alias("shapley_value"))
