@@ -4,18 +4,29 @@ import math
 import os
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fairtouch import settings
 from fairtouch.runtime import local_frame
+from fairtouch.sources.ledger import Ledger
 from fairtouch.sources.tables import SCHEMAS, table_path
 
 # Midnight UTC on 1 January 2024.
 T0 = 1_704_067_200_000
 
+LARGE_DATA_WAYS = {
+    settings.MIN_SLICE_ROWS.key: 2,
+    settings.BROADCAST_BYTES.key: 0,
+    settings.LOCAL_EDGES.key: 3,
+    settings.DENSE_STATES.key: 0,
+}
+
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -64,16 +75,17 @@ def pooled_frame(spark: SparkSession, converted: list[str], unconverted: list[st
 
 
 @contextmanager
-def configured(spark: SparkSession, values: dict[str, object]):
-    """Change Spark settings for the length of a block."""
-    previous = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
+def stopping_at_commit(published: bool):
+    """Expect the block to be stopped just after, or just before, a load becomes visible."""
+    publish = Ledger.publish
+
+    def stop(*arguments):
+        if published:
+            publish(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(Ledger, "publish", stop), pytest.raises(Exception, match="stopped by the test"):
         yield
-    finally:
-        for key, value in previous.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
@@ -100,11 +112,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
-    rows = actual.toArrow()
-    assert rows.schema.names == expected.schema.names, (rows.schema.names, expected.schema.names)
-    assert rows.schema.types == expected.schema.types, (rows.schema.types, expected.schema.types)
-    assert_same_rows(rows, expected)
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    got, wanted = (list(zip(table.schema.names, table.schema.types)) for table in (actual, expected))
+    assert got == wanted, f"{got} != {wanted}"
+    assert_same_rows(actual, expected)
 
 
 def physical_plan(rows: DataFrame) -> str:
