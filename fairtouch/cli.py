@@ -179,5 +179,6 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--goals", type=listed, default=CONTRACT, help=_PATH_OPTIONS["goals"])
     live.add_argument("--depth", default=TAGS_ONLY, help=_PATH_OPTIONS["depth"])
     query = command("query", _query)
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
+    names = sorted(ready_made_queries())
+    query.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
     return parser

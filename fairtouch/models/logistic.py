@@ -41,7 +41,8 @@ class SourceModel:
         contribution = pd.Series(None, weights.index, object)
         for size, alike in weights.groupby(weights.map(len)):
             solve = self._exact_values if size <= _LARGEST_EXACT_SET else self._sampled_values
-            contribution[alike.index] = pd.Series(list(solve(np.array(alike.to_list()))), alike.index)
+            values = solve(np.array(alike.to_list()))
+            contribution[alike.index] = pd.Series(list(values), alike.index)
         score = _sigmoid(self.intercept + weights.map(sum).astype(float))
         return pd.DataFrame({"score": score, "contribution": contribution})
 
@@ -54,14 +55,21 @@ class SourceModel:
         return worth @ ((2 * is_member - 1) * chance[others])
 
     def _sampled_values(self, weights: np.ndarray) -> np.ndarray:
-        """Average over random orders and their reverses. Each order's changes add up exactly."""
-        random, values = np.random.default_rng(0), np.zeros_like(weights)
-        for _ in range(_SAMPLED_ORDERS // 2):
-            drawn = random.permutation(weights.shape[1])
-            for order in (drawn, drawn[::-1]):
-                worth = _sigmoid(self.intercept + weights[:, order].cumsum(axis=1))
-                values[:, order] += np.diff(worth, prepend=self.baseline)
-        return values / _SAMPLED_ORDERS
+        """Average over random orders. Each order's changes add up exactly.
+
+        Rotating and reversing an order gives every member its share of early and late turns.
+        """
+        size, random = weights.shape[1], np.random.default_rng(0)
+        shifts = range(0, size, math.ceil(2 * size / _SAMPLED_ORDERS))
+        orders = []
+        while len(orders) < _SAMPLED_ORDERS:
+            drawn = random.permutation(size)
+            orders += [np.roll(drawn, shift)[::way] for shift in shifts for way in (1, -1)]
+        values = np.zeros_like(weights)
+        for order in orders:
+            worth = _sigmoid(self.intercept + weights[:, order].cumsum(axis=1))
+            values[:, order] += np.diff(worth, prepend=self.baseline)
+        return values / len(orders)
 
 
 def fit_source_model(pooled: DataFrame, penalty: float = 0.0005) -> tuple[SourceModel, DataFrame]:
@@ -106,7 +114,7 @@ def source_effects(pooled: DataFrame) -> DataFrame:
 
 
 def model_attribution(pooled: DataFrame) -> DataFrame:
-    """For each set of sources that occurs, how much each member adds to its modelled probability."""
+    """For each set of sources that occurs, what each member adds to its modelled probability."""
     model, sets = fit_source_model(pooled)
     explained = sets.withColumn("fit", F.pandas_udf(model.explain, _EXPLANATION)("sources"))
     members = F.arrays_zip(F.col("sources").alias("source"), "fit.contribution")

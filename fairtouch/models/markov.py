@@ -1,9 +1,11 @@
 """First-order Markov chains over journeys, which end in conversion or drop-out.
 
 See Anderl et al., "Mapping the customer journey" (2016). Spark reduces the paths to a table of
-moves. A chain with few states is then solved as a matrix, and a larger one by repeated joins.
+moves. A chain measured to be small is then solved in memory, and any other by repeated joins.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +14,9 @@ from fairtouch import settings
 from fairtouch.functions.arrays import items_after
 from fairtouch.operators.paths import count_outcomes, with_channels, with_sources
 from fairtouch.operators.skew import Lookup
-from fairtouch.runtime import local_frame, materialize
+from fairtouch.runtime import local_frame, materialize, materialize_with
 
-# Joining stops once one more move adds no more than this to any value.
+# Iteration stops once one more move adds no more than this to any value.
 _TOLERANCE = 1e-11
 _ROUND_OFF = 1e-14
 _NEGLIGIBLE_EFFECT = 1e-9
@@ -48,9 +50,8 @@ class _Chain:
     def __init__(self, pooled: DataFrame, column: str):
         successors = items_after(F.col(column), F.lit(1))
         steps = F.arrays_zip(F.col(column).alias("state"), successors.alias("successor"))
-        self._moves = materialize(
-            count_outcomes(pooled.select("converted", F.inline(steps)), "state", "successor")
-        )
+        moves = count_outcomes(pooled.select("converted", F.inline(steps)), "state", "successor")
+        self._moves, self._size = materialize_with(moves, moves=F.count("*"))
         self._states = Lookup(
             self._moves.groupBy("state").agg(
                 F.sum("paths").alias("touches"),
@@ -64,9 +65,12 @@ class _Chain:
 
         ``visits`` is how often a walk that starts in the state is expected to be there.
         """
-        states = self._states
-        if states.is_small and states.row_count <= settings.DENSE_STATES.get(self._moves.sparkSession):
-            return self._solve_as_matrix()
+        spark, states = self._moves.sparkSession, self._states
+        fits = states.is_small and self._size["moves"] <= settings.LOCAL_MOVES.get(spark)
+        if fits and states.row_count <= settings.DENSE_STATES.get(spark):
+            return self._solve_in_memory(_by_inversion)
+        if fits and not with_visits:
+            return self._solve_in_memory(_by_iteration)
         # Staying in a state changes no outcome, so the walks below only ever move on.
         onward = materialize(
             states.join(self._moves.filter("successor != state"), ["state"]).selectExpr(
@@ -80,7 +84,7 @@ class _Chain:
             "visits", F.expr("arrivals * touches / departures")
         )
 
-    def _solve_as_matrix(self) -> DataFrame:
+    def _solve_in_memory(self, solver: Callable) -> DataFrame:
         spark = self._moves.sparkSession
         states = sorted(self._states.table.select("state", "touches", "conversions").collect())
         index = local_frame(spark, enumerate(row.state for row in states), "row int, state string")
@@ -92,14 +96,12 @@ class _Chain:
         )
         rows, columns, counts = (column.to_numpy() for column in moves.columns)
         touches = np.array([row.touches for row in states], float)
-        system = np.eye(len(states))
-        system[rows, columns] -= counts / touches[rows]
-        visits = np.linalg.inv(system)
-        chance = visits @ (np.array([row.conversions for row in states]) / touches)
+        direct = np.array([row.conversions for row in states]) / touches
+        chance, visits = solver(rows, columns, counts / touches[rows], direct)
         chance = np.where(chance < _ROUND_OFF, 0, np.minimum(chance, 1))
         return local_frame(
             spark,
-            ((*row, *values) for row, *values in zip(states, chance, visits.diagonal())),
+            ((*row, *values) for row, *values in zip(states, chance, visits)),
             "state string, touches long, conversions long, conversion_probability double, "
             "visits double",
         )
@@ -108,7 +110,8 @@ class _Chain:
         direct = self._states.table.selectExpr(
             "state", "'' AS target", "conversions / departures AS value"
         )
-        return _expected_total(direct, onward).selectExpr("state", "value AS conversion_probability")
+        absorbed = _expected_total(direct, onward)
+        return absorbed.selectExpr("state", "value AS conversion_probability")
 
     def _arrivals(self, onward: DataFrame) -> DataFrame:
         present = self._states.table.selectExpr("state", "state AS target", "1D AS value")
@@ -116,19 +119,39 @@ class _Chain:
         return returns.selectExpr("state", "value AS arrivals")
 
 
+def _by_inversion(
+    rows: np.ndarray, columns: np.ndarray, chances: np.ndarray, direct: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    system = np.eye(len(direct))
+    system[rows, columns] -= chances
+    visits = np.linalg.inv(system)
+    return visits @ direct, visits.diagonal()
+
+
+def _by_iteration(
+    rows: np.ndarray, columns: np.ndarray, chances: np.ndarray, direct: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    total, gain = direct, direct
+    while gain.max(initial=0) > _TOLERANCE:
+        gain = np.bincount(rows, chances * gain[columns], len(direct))
+        total = total + gain
+    return total, np.full(len(direct), None)
+
+
 def _expected_total(rewards: DataFrame, onward: DataFrame) -> DataFrame:
     """Per ``state`` and ``target``, the ``value`` that a walk from the state gathers in all.
 
     Each step looks one move further ahead and passes on only what the step before gained.
     """
-    known = Lookup(rewards.withColumn("gain", F.col("value")))
-    while not known.table.filter(F.col("gain") > _TOLERANCE).isEmpty():
+    known = Lookup(rewards.withColumn("gain", F.col("value")), gain=F.max("gain"))
+    while (known.metrics["gain"] or 0) > _TOLERANCE:
         passed_on = known.join(onward.toDF("predecessor", "state", "chance"), ["state"]).selectExpr(
             "predecessor AS state", "target", "chance * gain AS value", "chance * gain AS gain"
         )
         known = Lookup(
             passed_on.unionByName(known.table.withColumn("gain", F.lit(0.0)))
             .groupBy("state", "target")
-            .agg(F.sum("value").alias("value"), F.sum("gain").alias("gain"))
+            .agg(F.sum("value").alias("value"), F.sum("gain").alias("gain")),
+            gain=F.max("gain"),
         )
     return known.table

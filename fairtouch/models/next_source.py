@@ -32,7 +32,7 @@ class NextSourceModel:
         self._commonest = [row.actual for row in commonest]
 
     def predict(self, paths: DataFrame, *columns: str) -> DataFrame:
-        """For each touch from the second on: its ``position``, ``actual`` source and the guesses."""
+        """For each touch from the second on: its ``position``, ``actual`` source and guesses."""
         steps = _steps(paths, *columns).filter("position > 1")
         for context, followers in self._followers.items():
             steps = followers.join(steps, [context], "left")
@@ -40,7 +40,7 @@ class NextSourceModel:
             *(F.coalesce(f"after_{context}", F.array()) for context in _CONTEXTS),
             F.lit(self._commonest).cast("array<string>"),
         )
-        guesses = (F.get("ranked", rank).alias(f"guess_{rank + 1}") for rank in range(self._guesses))
+        guesses = (F.get("ranked", at).alias(f"guess_{at + 1}") for at in range(self._guesses))
         return steps.withColumn("ranked", F.array_distinct(ranked)).select(
             *columns, "position", "actual", *guesses
         )

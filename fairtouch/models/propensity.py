@@ -64,7 +64,8 @@ class PropensityModel:
     def score(self, paths: DataFrame, *columns: str) -> DataFrame:
         """``columns`` and a ``score`` strictly between 0 and 1, for every path with a channel."""
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
-        log_odds = F.aggregate("slots", F.lit(self.intercept), lambda sum_, slot: sum_ + weights[slot])
+        intercept = F.lit(self.intercept)
+        log_odds = F.aggregate("slots", intercept, lambda total, slot: total + weights[slot])
         score = _SCORE_MARGIN + (1 - 2 * _SCORE_MARGIN) / (1 + F.exp(-log_odds))
         return _with_slots(paths).select(*columns, score.alias("score"))
 

@@ -6,8 +6,9 @@ A path's mix is each source's share of its touches. Equal mixes are one weighted
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml import Transformer
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from fairtouch.operators.ranking import top_per_group
 from fairtouch.runtime import local_frame, materialize, materialize_with, run_together
 
 _MIXES_PER_PARTITION = 50_000
+_FEW_MIXES = 1_000
 _CENTRE_TOLERANCE = 0.01
 
 
@@ -38,13 +40,10 @@ def segment_paths(paths: DataFrame, segments: int = 8, restarts: int = 2) -> Seg
         )
     counted = CountVectorizerModel.from_vocabulary(sources, "sources", "counts").transform(paths)
     mixed = Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counted)
-    mixes = _distinct_mixes(mixed)
-
-    fits = [
-        partial(KMeans(k=segments, seed=seed, weightCol="paths", tol=_CENTRE_TOLERANCE).fit, mixes)
-        for seed in range(restarts)
-    ]
-    model = min(run_together(spark, fits), key=lambda fit: round(fit.summary.trainingCost, 3))
+    mixes, size = materialize_with(
+        mixed.groupBy("features").agg(F.count("*").alias("paths")), mixes=F.count("*")
+    )
+    model = _cluster(mixes, size["mixes"], segments, restarts)
     segment = _fill_unused_segments(model, mixes, segments).cast("long").alias("segment")
 
     touches = F.size("sources").cast("long").alias("touches")
@@ -52,16 +51,25 @@ def segment_paths(paths: DataFrame, segments: int = 8, restarts: int = 2) -> Seg
     return Segmentation(members, _profiles(model.transform(mixes).select("*", segment), sources))
 
 
-def _distinct_mixes(mixed: DataFrame) -> DataFrame:
-    """Seeding draws by position, so the layout is made to depend on nothing but the mixes."""
-    counted = mixed.groupBy("features").agg(F.count("*").alias("paths"))
-    counted, size = materialize_with(counted, mixes=F.count("*"))
-    partitions = size["mixes"] // _MIXES_PER_PARTITION + 1
-    return materialize(counted.repartition(partitions, _mix_id()).sortWithinPartitions(_mix_id()))
+def _cluster(mixes: DataFrame, count: int, segments: int, restarts: int) -> Transformer:
+    if count <= segments:
+        return SQLTransformer(statement="SELECT *, 0 AS prediction FROM __THIS__")
+    # Seeding draws by position, so the layout is made to depend on nothing but the mixes. Among few
+    # of them it takes more steps to draw enough distinct ones.
+    partitions = count // _MIXES_PER_PARTITION + 1
+    mixes = materialize(mixes.repartition(partitions, _mix_id()).sortWithinPartitions(_mix_id()))
+    steps = 2 if count > _FEW_MIXES else segments
+    estimator = partial(
+        KMeans, k=segments, weightCol="paths", initSteps=steps, tol=_CENTRE_TOLERANCE
+    )
+    fits = [partial(estimator(seed=seed).fit, mixes) for seed in range(restarts)]
+    return min(
+        run_together(mixes.sparkSession, fits), key=lambda fit: round(fit.summary.trainingCost, 3)
+    )
 
 
-def _fill_unused_segments(model: KMeansModel, mixes: DataFrame, segments: int) -> Column:
-    """The predicted segment, except that each one k-means left empty gets a mix to itself."""
+def _fill_unused_segments(model: Transformer, mixes: DataFrame, segments: int) -> Column:
+    """The predicted segment, except that each one left empty gets a mix to itself."""
     predicted = model.transform(mixes).select("prediction", "paths", _mix_id().alias("mix"))
     leading = top_per_group(predicted, ["prediction"], [F.desc("paths"), "mix"], segments).collect()
     unused = sorted(set(range(segments)) - {row.prediction for row in leading})

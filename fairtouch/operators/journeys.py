@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fairtouch.functions.paths import NO_TOUCH_CHANNEL, path_columns
 from fairtouch.operators.events import key_events, within_scope, within_window
-from fairtouch.operators.running import Fold, after, before, onward, overall, running
+from fairtouch.operators.running import Fold, before, onward, overall, running
 from fairtouch.options import PathOptions
 
 USER = ("user_id",)

@@ -100,7 +100,8 @@ def _fold_groups(
     }
     rows = rows.repartition(*group)
     if _counts_rows(folds):
-        return rows.withColumn(_COPY, is_copy).filter(~F.col(_COPY)).withColumns(columns).drop(_COPY)
+        originals = rows.withColumn(_COPY, is_copy).filter(~F.col(_COPY)).drop(_COPY)
+        return originals.withColumns(columns)
     # Copies change no minimum or maximum, so here one window pass does everything.
     return rows.withColumns(columns | {_COPY: is_copy}).filter(~F.col(_COPY)).drop(_COPY)
 

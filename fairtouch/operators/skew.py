@@ -88,13 +88,13 @@ class Slicing:
 
 
 class Lookup:
-    """A table with few rows per key, stored and measured so that skewed rows can be joined to it."""
+    """A table with few rows per key, stored and measured so that skewed rows can join it."""
 
-    def __init__(self, table: DataFrame):
-        row_bytes = sum((_width(field) for field in table.schema), F.lit(16))
-        self.table, size = materialize_with(table, rows=F.count("*"), bytes=F.sum(row_bytes))
-        self.row_count = size["rows"]
-        self.is_small = (size["bytes"] or 0) <= settings.BROADCAST_BYTES.get(table.sparkSession)
+    def __init__(self, table: DataFrame, **metrics: Column):
+        size = F.expr(f"zeroifnull(sum(16L + {' + '.join(map(_width, table.schema))}))")
+        self.table, self.metrics = materialize_with(table, rows=F.count("*"), size=size, **metrics)
+        self.row_count = self.metrics["rows"]
+        self.is_small = self.metrics["size"] <= settings.BROADCAST_BYTES.get(table.sparkSession)
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
@@ -118,11 +118,10 @@ class Lookup:
         return materialize(joined.drop(_KEY_HASH, _SALT, SLICE))
 
 
-def _width(field: StructField) -> Column:
+def _width(field: StructField) -> str:
+    """SQL for about the bytes that a column takes in a row."""
     if isinstance(field.dataType, StringType):
-        text = F.col(field.name)
-    elif isinstance(field.dataType, AtomicType):
-        return F.lit(8)
-    else:
-        text = F.to_json(field.name)
-    return F.coalesce(F.octet_length(text), F.lit(0)) + 8
+        return f"8 + zeroifnull(octet_length(`{field.name}`))"
+    if isinstance(field.dataType, AtomicType):
+        return "8"
+    return f"16 + zeroifnull(octet_length(to_json(`{field.name}`)))"

@@ -20,7 +20,9 @@ def path_reports(paths: DataFrame, grain: str, zone: str = UTC) -> DataFrame:
     return credit_reports(date_path_touches(decode_paths(paths), grain, zone=zone))
 
 
-def event_reports(events: DataFrame, options: PathOptions, grain: str, zone: str = UTC) -> DataFrame:
+def event_reports(
+    events: DataFrame, options: PathOptions, grain: str, zone: str = UTC
+) -> DataFrame:
     """The three reports of the journeys in a raw event log, stacked."""
     journeys = window_journeys(events, options)
     return credit_reports(date_journey_touches(journeys, JOURNEY, grain, zone))

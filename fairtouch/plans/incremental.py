@@ -185,5 +185,6 @@ class ConversionPathTable(IncrementalTable):
             )
             .filter(F.isnotnull("until_ms"))
         )
-        in_range = (F.isnull("settled") | (position > F.col("settled"))) & F.expr("ts_ms <= until_ms")
+        unsettled = F.isnull("settled") | (position > F.col("settled"))
+        in_range = unsettled & F.expr("ts_ms <= until_ms")
         return materialize(Lookup(ranges).join(history, USER).filter(in_range).select(new.columns))

@@ -17,7 +17,8 @@ from fairtouch.runtime import materialize, materialize_with, run_together
 from fairtouch.sources.csv_files import csv_writer
 from fairtouch.sources.files import Folder
 
-_OPTIONS = ("hold_ms", "start_ms", "finish_ms", "goals", "products", "platforms", "converting", "depth")
+_WINDOW = ("hold_ms", "start_ms", "finish_ms")
+_OPTIONS = (*_WINDOW, "goals", "products", "platforms", "converting", "depth")
 
 
 def parse_requests(requests: DataFrame, zone: str = ADVERTISER_ZONE) -> DataFrame:

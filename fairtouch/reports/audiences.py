@@ -59,7 +59,8 @@ def daily_reach_sketches(events: DataFrame) -> DataFrame:
     """A mergeable HyperLogLog ``sketch`` of the users per ``utm_source`` and UTC ``day``."""
     return (
         events.filter(F.isnotnull("user_id"))
-        .groupBy(or_null_text("utm_source").alias("utm_source"), day_of(F.col("ts_ms")).alias("day"))
+        .withColumns({"utm_source": or_null_text("utm_source"), "day": day_of(F.col("ts_ms"))})
+        .groupBy("utm_source", "day")
         .agg(F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"))
     )
 

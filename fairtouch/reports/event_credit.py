@@ -40,7 +40,7 @@ from fairtouch.operators.skew import Lookup
 
 
 def event_type_credit(log: DataFrame, conversion_type: str = "purchase") -> DataFrame:
-    """Credit per event type, in a plain log of ``user_id``, ``ts``, ``event_id``, ``event_type``."""
+    """Credit in a plain log of typed events, with the type as the channel."""
     events = log.dropna(subset=["user_id", "ts", "event_type"]).select(
         "user_id",
         epoch_micros("ts").alias("micros"),
@@ -94,7 +94,7 @@ def find_robots(events: DataFrame, events_per_hour: int = 60) -> DataFrame:
 def human_and_robot_credit(
     events: DataFrame, robots: DataFrame, goals: Iterable[str] = CONTRACT
 ) -> DataFrame:
-    """Each channel's credit from the conversions of the distinct ``robots``, and from all others."""
+    """Each channel's credit from the conversions of the distinct ``robots``, and from the rest."""
     shares = journey_shares(converting_events(key_events(events, goals=goals)), JOURNEY)
     flagged = Lookup(robots.withColumn("robot", F.lit(True))).join(shares, ["user_id"], "left")
     return flagged.groupBy("channel").agg(

@@ -23,7 +23,9 @@ def compact_paths(pooled: DataFrame) -> DataFrame:
 def top_routes(paths: DataFrame, places: int = 20) -> DataFrame:
     """Per product, the most frequent orders of sources and their share of its paths."""
     route = F.array_join(collapse_runs(F.col("sources")), PATH_SEPARATOR).alias("route")
-    routes = with_sources(paths).groupBy("product_name", route).agg(F.count("*").alias("conversions"))
+    routes = (
+        with_sources(paths).groupBy("product_name", route).agg(F.count("*").alias("conversions"))
+    )
     totals = routes.groupBy(F.col("product_name").alias("product")).agg(
         F.sum("conversions").alias("total")
     )
@@ -102,7 +104,7 @@ def frequent_sets(pooled: DataFrame, min_support: float = 0.01) -> DataFrame:
 def frequent_sequences(
     paths: DataFrame, min_support: float = 0.01, max_length: int = 3
 ) -> DataFrame:
-    """Every order of two or more sources, gaps allowed, in at least ``min_support`` of the paths."""
+    """Every order of two or more sources, gaps allowed, in ``min_support`` of the paths or more."""
     sequences = with_sources(paths).selectExpr("sources AS items", "1 AS paths")
     return (
         frequent_subsequences(sequences, min_support, max_length)

@@ -38,7 +38,7 @@ def time_decay(paths: DataFrame, half_life_days: float = 7) -> DataFrame:
     half_life_ms = half_life_days * DAY_MS
     weights = bind(
         F.array_max("times"),
-        lambda latest: F.transform("times", lambda time: F.pow(0.5, (latest - time) / half_life_ms)),
+        lambda latest: F.transform("times", lambda ms: F.pow(0.5, (latest - ms) / half_life_ms)),
     )
     total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
     touches = path_touches(

@@ -15,8 +15,9 @@ _NEGLIGIBLE_SLOPE = 1e-9
 
 def current_costs(costs: DataFrame) -> DataFrame:
     """The latest version of each billing line, with its campaign spelled as in channel keys."""
-    line = F.struct(*campaign_columns(), "spend_date", F.zeroifnull("cost_cents").alias("cost_cents"))
-    return costs.groupBy("cost_id").agg(F.max_by(line, "reported_at").alias("line")).select("line.*")
+    cost = F.zeroifnull("cost_cents").alias("cost_cents")
+    latest = F.max_by(F.struct(*campaign_columns(), "spend_date", cost), "reported_at")
+    return costs.groupBy("cost_id").agg(latest.alias("line")).select("line.*")
 
 
 def return_on_spend(events: DataFrame, costs: DataFrame) -> DataFrame:

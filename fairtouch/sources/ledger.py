@@ -105,7 +105,7 @@ class Load:
         """Add the values of ``rows`` to the stored rows with equal ``keys``, or insert them.
 
         ``merge`` names another aggregate than the sum for a column. ``part`` is a coarse label made
-        from the keys, such as a month; parts that ``rows`` don't touch are neither read nor written.
+        from the keys, such as a month. Only the parts that ``rows`` touch are read and written.
         """
         self._writes.append(partial(self._add, table, rows, keys, part, merge))
 

@@ -46,7 +46,8 @@ def write_tables(folder: Path, **records: list[dict]) -> str:
     """Write every input table; those not given are empty."""
     for table, columns in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(columns))
-        pq.write_table(pa.Table.from_pylist(records.get(table, []), schema), table_path(folder, table))
+        rows = pa.Table.from_pylist(records.get(table, []), schema)
+        pq.write_table(rows, table_path(folder, table))
     return str(folder)
 
 
@@ -102,7 +103,8 @@ def _touch_events(pick: random.Random) -> list[dict]:
 
 def _channel(pick: random.Random) -> str:
     fields = [_mostly(pick, PLAIN_SOURCES, rate=0.2), pick.choice(["cpc", "video"]), "winter", None]
-    return "_>>_".join("null" if text is None else text for text in fields[: pick.choice([1, 4, 4])])
+    kept = fields[: pick.choice([1, 4, 4])]
+    return "_>>_".join("null" if text is None else text for text in kept)
 
 
 def _path_strings(pick: random.Random) -> tuple[str | None, str | None]:
@@ -113,7 +115,10 @@ def _path_strings(pick: random.Random) -> tuple[str | None, str | None]:
     odd_paths = [None, "", "=>", "=>=>", f"{path}=>", f"=>{path}", f"{path}=>=>x", f"{path}=>\n"]
     odd_times = [None, "", "=>", f"{timeline}=>=>", f"{timeline}\n", f"=>{timeline}", "0", "007"]
     odd_times += ["9" * 13, "1" * 14, "-5", "1e3", " 1", "٣"]
-    return _mostly(pick, [path] * 9 + ["singleGoal"], odd_paths), _mostly(pick, [timeline], odd_times, 0.2)
+    return (
+        _mostly(pick, [path] * 9 + ["singleGoal"], odd_paths),
+        _mostly(pick, [timeline], odd_times, 0.2),
+    )
 
 
 def _paths(pick: random.Random, count: int) -> list[dict]:
@@ -146,12 +151,14 @@ def _path_files(pick: random.Random) -> list[dict]:
         return '"' + text.replace('"', '\\"') + '"' if needs_quotes else text
 
     def file_text() -> str:
-        odd_headers = ["timeline,user_pathR", 'x,"USER_PATHR",Timeline,timeline', "user_path,timeline"]
-        header = _mostly(pick, ["user_pathR,timeline"], [*odd_headers, " user_pathR,timeline", ""], 0.5)
+        odd_headers = ["timeline,user_pathR", 'x,"USER_PATHR",Timeline,timeline']
+        odd_headers += ["user_path,timeline", " user_pathR,timeline", ""]
+        header = _mostly(pick, ["user_pathR,timeline"], odd_headers, 0.5)
         lines = [""] * pick.randrange(2) + [header]
         for _ in range(pick.randrange(6)):
             line = ",".join(map(field, _path_strings(pick)))
-            lines.append(_mostly(pick, [line], [f"v,{line}", f"{line},,z", "", "lone", " ", ","], 0.4))
+            odd_lines = [f"v,{line}", f"{line},,z", "", "lone", " ", ","]
+            lines.append(_mostly(pick, [line], odd_lines, 0.4))
         ending = pick.choice(["\n", "\r\n"])
         return ending.join(lines) + pick.choice([ending, ""])
 

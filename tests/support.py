@@ -24,7 +24,7 @@ LARGE_DATA_WAYS = {
     settings.MIN_SLICE_ROWS.key: 2,
     settings.BROADCAST_BYTES.key: 0,
     settings.LOCAL_EDGES.key: 3,
-    settings.DENSE_STATES.key: 0,
+    settings.LOCAL_MOVES.key: 0,
 }
 
 
@@ -36,7 +36,9 @@ def moment(ms: float) -> datetime:
     return datetime(1970, 1, 1) + timedelta(milliseconds=ms)
 
 
-def event(event_id: int, user_id: int | None, ts_ms: int, source: str | None = "s", **fields) -> dict:
+def event(
+    event_id: int, user_id: int | None, ts_ms: int, source: str | None = "s", **fields
+) -> dict:
     """A web event without a goal that arrived on time, unless ``fields`` say otherwise."""
     return {
         "event_id": event_id,
@@ -84,7 +86,7 @@ def stopping_at_commit(published: bool):
             publish(*arguments)
         raise RuntimeError("stopped by the test")
 
-    with patch.object(Ledger, "publish", stop), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(Ledger, "publish", stop), pytest.raises(Exception, match="stopped by the"):
         yield
 
 
@@ -113,7 +115,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    got, wanted = (list(zip(table.schema.names, table.schema.types)) for table in (actual, expected))
+    got, wanted = (list(zip(rows.schema.names, rows.schema.types)) for rows in (actual, expected))
     assert got == wanted, f"{got} != {wanted}"
     assert_same_rows(actual, expected)
 

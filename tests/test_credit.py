@@ -78,7 +78,8 @@ def test_channel_credit_is_the_shapley_value_over_all_orderings(spark):
     orderings, value = list(permutations("ABCDE")), Counter()
     for ordering in orderings:
         for turn, channel in enumerate(ordering):
-            value[channel] += (worth(ordering[: turn + 1]) - worth(ordering[:turn])) / len(orderings)
+            change = worth(ordering[: turn + 1]) - worth(ordering[:turn])
+            value[channel] += change / len(orderings)
     reports = path_reports(path_frame(spark, [("=>".join(path), "0") for path in paths]), "year")
     general = reports.filter("report = 'general'").select("channels", "shapley_value")
     assert_same_rows(general, list(value.items()))

@@ -54,7 +54,8 @@ def plain_credits(path):
 )
 def test_channel_key(spark, src, depth, key):
     events = frame(spark, "touch_events", [event(1, 1, 0, src=src, **ATTRIBUTES)])
-    assert events.select(channel_key(depth, strict=True), channel_key(F.lit(depth))).first() == (key, key)
+    fixed, by_row = channel_key(depth, strict=True), channel_key(F.lit(depth))
+    assert events.select(fixed, by_row).first() == (key, key)
 
 
 @pytest.mark.parametrize("src", ["GA", "dcm ", None])
@@ -74,7 +75,8 @@ def test_only_null_empty_and_lower_case_null_are_missing(spark):
 
 def test_goal_zero_never_converts(spark):
     rows = local_frame(spark, [[goal] for goal in ("0", "1", "01", None)], "goal string")
-    assert [row[0] for row in rows.select(reaches(["0", "1"])).collect()] == [False, True, False, False]
+    converts = [row[0] for row in rows.select(reaches(["0", "1"])).collect()]
+    assert converts == [False, True, False, False]
 
 
 @pytest.mark.parametrize(
@@ -122,7 +124,7 @@ def test_array_functions_agree_with_plain_python(spark, paths):
 
 
 def test_credit_of_a_very_long_path_is_not_quadratic(spark):
-    path = spark.range(1).selectExpr("transform(sequence(id, 299999), i -> string(i % 100000)) AS c")
+    path = spark.range(1).selectExpr("transform(sequence(id, 299999), i -> string(i % 100000)) c")
     credits = path.select(F.array_distinct(touch_credits("c"))).first()[0]
     assert credits == [1 / 100_000 / 3]
 

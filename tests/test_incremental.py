@@ -60,7 +60,7 @@ def test_late_events_recut_only_the_paths_they_change(spark, tmp_path):
     table.apply(frame(spark, "touch_events", touches + contracts[1:]), "on time")
     table.apply(frame(spark, "touch_events", contracts[:1]), "late")
 
-    expected = [(ms + 10, 1, 1, channel(s), str(ms)) for ms, s in {10: "a", 30: "b", 50: "c"}.items()]
+    expected = [(ms + 10, 1, 1, channel(s), str(ms)) for ms, s in zip((10, 30, 50), "abc")]
     assert_same_rows(table.read(), expected)
     assert_same_rows(table.ledger.read("paths").filter("load = 2").select("event_id"), [[20], [40]])
     table.compact("compaction")

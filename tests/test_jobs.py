@@ -41,7 +41,11 @@ def test_main_job_writes_quarantines_and_replaces(spark, tmp_path):
 
     assert_same_rows(
         read_reports(spark, str(out)),
-        [("general", "A", None, 1.0), ("date_touch", "A", "1970", 1.0), ("date_conv", "A", "1970", 1.0)],
+        [
+            ("general", "A", None, 1.0),
+            ("date_touch", "A", "1970", 1.0),
+            ("date_conv", "A", "1970", 1.0),
+        ],
     )
     assert headers(out / "general") == {"channels,shapley_value"}
     assert headers(out / "date_touch") == {"channels,date_touch,shapley_value"}
@@ -110,7 +114,8 @@ def test_history_export_separates_outcomes_and_faults(spark, tmp_path):
 
 
 def test_deliveries_are_read_by_their_own_headers(spark, tmp_path):
-    texts = ['\r\nv,TIMELINE,"user_pathR"\r\n1,2," a,\\"b",z\r\n\r\n1,""', "user_path,timeline\nA,1", ""]
+    untidy = '\r\nv,TIMELINE,"user_pathR"\r\n1,2," a,\\"b",z\r\n\r\n1,""'
+    texts = [untidy, "user_path,timeline\nA,1", ""]
     rows = [{"file_id": number, "csv_text": text} for number, text in enumerate(texts)]
     paths = publishing.publish_delivered_paths(frame(spark, "path_files", rows), str(tmp_path))
 
@@ -170,7 +175,8 @@ def test_audience_lists_are_replaced_and_keep_any_product_name(spark, tmp_path):
     current = list(enumerate(["cards", "Cards", "007", "../x", " ", "я" * 400]))
     with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for rows in ([(9, "loans")], current):
-            stored = publishing.publish_audiences(local_frame(spark, rows, columns), str(tmp_path / "a"))
+            audience = local_frame(spark, rows, columns)
+            stored = publishing.publish_audiences(audience, str(tmp_path / "a"))
     assert_same_rows(stored, current)
     assert len(list(tmp_path.glob("a/list=*"))) == len(current)
     assert (tmp_path / "a" / "list=cards").is_dir()

@@ -50,7 +50,8 @@ def events(spark):
 
 def test_trim_drops_only_journeys_closed_before_the_start(events, either_size):
     kept = trim_carry_in(events, START)
-    assert_same_rows(events.subtract(kept.drop("carried_in")).select("event_id"), [[100], [101], [400], [401]])
+    dropped = events.subtract(kept.drop("carried_in"))
+    assert_same_rows(dropped.select("event_id"), [[100], [101], [400], [401]])
     assert_same_rows(trim_carry_in(kept.drop("carried_in"), START), kept)
 
 

@@ -32,7 +32,8 @@ def results(request, spark, folders):
         with configured(session, LARGE_DATA_WAYS if tables == "awkward" else {}):
             return QUERIES[name](session, folders[tables]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

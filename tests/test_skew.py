@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, physical_plan
 @pytest.fixture
 def one_third_hot(spark):
     with configured(spark, {settings.MIN_SLICE_ROWS.key: 100}):
-        yield spark.range(90_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) AS key", "0 AS time", "id")
+        key = "IF(id % 3 = 0, -1, id % 5000) AS key"
+        yield spark.range(90_000).selectExpr(key, "0 AS time", "id")
 
 
 def test_every_fold_agrees_with_plain_python(spark, either_size):
@@ -84,7 +85,8 @@ def test_a_flood_of_copies_is_noticed(one_third_hot):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join(spark, either_size, how):
-    rows = spark.range(300).selectExpr("nullif(IF(id % 2 = 0, 1, id % 20), 3) AS key", "id % 70 AS x")
+    key = "nullif(IF(id % 2 = 0, 1, id % 20), 3) AS key"
+    rows = spark.range(300).selectExpr(key, "id % 70 AS x")
     table = spark.range(24).selectExpr("id % 12 AS key", "string(id) AS y")
     assert_same_rows(Lookup(table).join(rows, ["key"], how), rows.join(table, "key", how))
 

@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, frame, path_frame
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path, breaks, largest_unsplit_file):
     # Made-up noise out of the characters that CSV treats specially.
     pick, pieces = random.Random(5), ["a", " ", "\t", '"', "\\", ",", "#", "я", "null", *breaks]
-    texts = [None, ""] * 20 + ["".join(pick.choices(pieces, k=pick.randint(1, 5))) for _ in range(600)]
+    texts = ["".join(pick.choices(pieces, k=pick.randint(1, 5))) for _ in range(600)]
+    texts += [None, ""] * 20
     paths = [(pick.choice(texts), pick.choice(texts)) for _ in range(1500)]
     write_paths(path_frame(spark, paths), str(tmp_path / "paths"))
     assert_same_rows(read_paths(spark, str(tmp_path / "paths"), largest_unsplit_file), paths)

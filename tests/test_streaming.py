@@ -90,7 +90,8 @@ def test_a_path_stays_provisional_while_a_late_touch_may_come(spark, folders, de
     assert_same_rows(job.read(), [(1, 1, 0, "singleGoal", "0")])
     assert job.read_final().isEmpty()
 
-    deliver(job, event(2, 1, T0 - 5, "a", received_at=moment(T0 + DAY_MS)), event(3, 2, T0 + 4 * DAY_MS))
+    late_touch = event(2, 1, T0 - 5, "a", received_at=moment(T0 + DAY_MS))
+    deliver(job, late_touch, event(3, 2, T0 + 4 * DAY_MS))
     assert_same_rows(job.read_final(), [(1, 1, 1, channel("a"), str(T0 - 5))])
     assert_same_rows(job.ledger.read("pending").select("event_id"), [[3]])
 
