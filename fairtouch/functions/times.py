@@ -13,19 +13,29 @@ UTC = "UTC"
 # The zone in which report windows and business days begin unless a caller names another.
 ADVERTISER_ZONE = "+03:00"
 
-# Per grain, a span within which its label cannot change. The comments label one moment.
-GRAINS = {
-    "year": DAY_MS,  # 2024
-    "month": DAY_MS,  # 2024-01
-    "day": DAY_MS,  # 2024-01-02
-    "hour": HOUR_MS,  # 2024-01-02:03
-    "minute": MINUTE_MS,  # 2024-01-02:03-04
-    "second": SECOND_MS,  # 2024-01-02:03-04-05
-    "milisecond": SECOND_MS,  # 2024-01-02:03-04-05=45, a legacy label that repeats minute, second
-    "millisecond": 1,  # 2024-01-02:03-04-05=678
-    "raw": 1,  # 1704164645678
+# The pattern of each grain's label. The legacy spelling "milisecond" repeats minute and second.
+LABELLED_GRAINS = {
+    "year": "yyyy",
+    "month": "yyyy-MM",
+    "day": "yyyy-MM-dd",
+    "hour": "yyyy-MM-dd:HH",
+    "minute": "yyyy-MM-dd:HH-mm",
+    "second": "yyyy-MM-dd:HH-mm-ss",
+    "milisecond": "yyyy-MM-dd:HH-mm-ss=ms",
+    "millisecond": "yyyy-MM-dd:HH-mm-ss=SSS",
+}
+# This grain leaves times as epoch milliseconds.
+RAW = "raw"
+GRAINS = (*LABELLED_GRAINS, RAW)
+
+_SPANS_MS = {
+    "day": DAY_MS,
+    "hour": HOUR_MS,
+    "minute": MINUTE_MS,
+    "second": SECOND_MS,
+    "milisecond": SECOND_MS,
+    "millisecond": 1,
 }
-LABELLED_GRAINS = tuple(grain for grain in GRAINS if grain != "raw")
 
 
 def grain_named(name: str) -> str:
@@ -62,38 +72,24 @@ def monday_of(day: str | Column) -> Column:
 
 
 def time_bucket(ms: Column, grain: str, zone: str = UTC) -> Column:
-    """A number that rises with time and fixes the label, for grouping before labelling."""
+    """The start of a time's span on the zone's clock, a number to group by before labelling."""
     grain = grain_named(grain)
-    if grain == "raw":
+    if grain == RAW:
         return ms
+    if grain in ("year", "month"):
+        return F.unix_date(F.trunc(day_of(ms, zone), grain)).cast("long") * DAY_MS
     local = _wall_clock(ms, zone)
-    return local - F.pmod(local, GRAINS[grain])
+    return local - F.pmod(local, _SPANS_MS[grain])
 
 
 def bucket_label(bucket: Column, grain: str) -> Column:
     """The report label of a :func:`time_bucket`."""
     grain = grain_named(grain)
-    if grain == "raw":
+    if grain == RAW:
         return bucket.cast("string")
-    day = day_of(bucket).cast("string")
-    if grain in ("year", "month"):
-        return F.substring_index(day, "-", 1 if grain == "year" else 2)
-
-    def field(unit: int, within: int) -> Column:
-        return F.floor(F.pmod(bucket, within) / unit).cast("string")
-
-    parts = [day]
-    for mark, unit, within, digits in (
-        (":", HOUR_MS, DAY_MS, 2),
-        ("-", MINUTE_MS, HOUR_MS, 2),
-        ("-", SECOND_MS, MINUTE_MS, 2),
-        ("=", 1, SECOND_MS, 3),
-    ):
-        if unit >= GRAINS[grain]:
-            parts += [F.lit(mark), F.lpad(field(unit, within), digits, "0")]
-    if grain == "milisecond":
-        parts += [F.lit("="), field(MINUTE_MS, HOUR_MS), field(SECOND_MS, MINUTE_MS)]
-    return F.concat(*parts)
+    # The CSV writer formats in a zone of our choice, where date_format would use the session's.
+    options = {"timestampFormat": LABELLED_GRAINS[grain], "timeZone": UTC}
+    return F.when(bucket.isNotNull(), F.to_csv(F.struct(F.timestamp_millis(bucket)), options))
 
 
 def time_label(ms: Column, grain: str, zone: str = UTC) -> Column:

@@ -5,6 +5,8 @@ moves. A chain measured to be small is then solved in memory, and any other by r
 """
 
 from collections.abc import Callable
+from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +20,6 @@ from fairtouch.runtime import local_frame, materialize, materialize_with
 
 # Iteration stops once one more move adds no more than this to any value.
 _TOLERANCE = 1e-11
-_ROUND_OFF = 1e-14
 _NEGLIGIBLE_EFFECT = 1e-9
 
 
@@ -44,6 +45,12 @@ def removal_effect(pooled: DataFrame) -> DataFrame:
     return effects.withColumn("credit", F.zeroifnull(share) * conversions)
 
 
+class _Moves(NamedTuple):
+    state: np.ndarray
+    successor: np.ndarray
+    chance: np.ndarray
+
+
 class _Chain:
     """The moves between the items of an array column. A null ``successor`` ends the walk."""
 
@@ -68,9 +75,9 @@ class _Chain:
         spark, states = self._moves.sparkSession, self._states
         fits = states.is_small and self._size["moves"] <= settings.LOCAL_MOVES.get(spark)
         if fits and states.row_count <= settings.DENSE_STATES.get(spark):
-            return self._solve_in_memory(_by_inversion)
+            return self._solve_in_memory(_by_squaring, with_visits)
         if fits and not with_visits:
-            return self._solve_in_memory(_by_iteration)
+            return self._solve_in_memory(_by_iteration, with_visits)
         # Staying in a state changes no outcome, so the walks below only ever move on.
         onward = materialize(
             states.join(self._moves.filter("successor != state"), ["state"]).selectExpr(
@@ -84,21 +91,21 @@ class _Chain:
             "visits", F.expr("arrivals * touches / departures")
         )
 
-    def _solve_in_memory(self, solver: Callable) -> DataFrame:
+    def _solve_in_memory(self, gather: Callable, with_visits: bool) -> DataFrame:
         spark = self._moves.sparkSession
         states = sorted(self._states.table.select("state", "touches", "conversions").collect())
         index = local_frame(spark, enumerate(row.state for row in states), "row int, state string")
-        moves = (
+        numbered = (
             self._moves.join(F.broadcast(index), "state")
             .join(F.broadcast(index.toDF("column", "successor")), "successor")
             .select("row", "column", "paths")
             .toArrow()
         )
-        rows, columns, counts = (column.to_numpy() for column in moves.columns)
+        state, successor, count = (column.to_numpy() for column in numbered.columns)
         touches = np.array([row.touches for row in states], float)
-        direct = np.array([row.conversions for row in states]) / touches
-        chance, visits = solver(rows, columns, counts / touches[rows], direct)
-        chance = np.where(chance < _ROUND_OFF, 0, np.minimum(chance, 1))
+        moves = _Moves(state, successor, count / touches[state])
+        chance = gather(moves, np.array([row.conversions for row in states]) / touches).clip(max=1)
+        visits = gather(moves, np.eye(len(states))).diagonal() if with_visits else repeat(None)
         return local_frame(
             spark,
             ((*row, *values) for row, *values in zip(states, chance, visits)),
@@ -119,23 +126,26 @@ class _Chain:
         return returns.selectExpr("state", "value AS arrivals")
 
 
-def _by_inversion(
-    rows: np.ndarray, columns: np.ndarray, chances: np.ndarray, direct: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    system = np.eye(len(direct))
-    system[rows, columns] -= chances
-    visits = np.linalg.inv(system)
-    return visits @ direct, visits.diagonal()
+def _by_squaring(moves: _Moves, rewards: np.ndarray) -> np.ndarray:
+    """Per state, the rewards that a walk gathers. Each step doubles the moves looked ahead.
+
+    Unlike inversion this never subtracts, so what can't be reached stays exactly 0. It also keeps
+    clear of LU factorization, which deadlocks in some OpenBLAS builds once the process has forked.
+    """
+    reach = np.zeros((len(rewards), len(rewards)))
+    reach[moves.state, moves.successor] = moves.chance
+    while reach.sum(axis=1).max(initial=0) > _TOLERANCE:
+        rewards, reach = rewards + reach @ rewards, reach @ reach
+    return rewards
 
 
-def _by_iteration(
-    rows: np.ndarray, columns: np.ndarray, chances: np.ndarray, direct: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    total, gain = direct, direct
+def _by_iteration(moves: _Moves, rewards: np.ndarray) -> np.ndarray:
+    """The same for one reward per state, move by move and without a matrix."""
+    gain = rewards
     while gain.max(initial=0) > _TOLERANCE:
-        gain = np.bincount(rows, chances * gain[columns], len(direct))
-        total = total + gain
-    return total, np.full(len(direct), None)
+        gain = np.bincount(moves.state, moves.chance * gain[moves.successor], len(rewards))
+        rewards = rewards + gain
+    return rewards
 
 
 def _expected_total(rewards: DataFrame, onward: DataFrame) -> DataFrame:

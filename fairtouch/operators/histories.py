@@ -1,6 +1,6 @@
 """Archived histories: per user, a list of one-entry maps from a tagged channel to its time.
 
-The position in the list is the order. A history is already one row, so nothing here shuffles.
+The position in the list is the order. A history is already one row, so nothing is sorted or grouped.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fairtouch.functions.arrays import bind, items_after
 from fairtouch.functions.paths import path_columns
+from fairtouch.runtime import spread
 
 # The endings that mark an item as a conversion or as a plain touch.
 CONVERSION_TAG = "::_get@conv"
@@ -34,7 +35,7 @@ def history_journeys(histories: DataFrame, start_ms: int) -> DataFrame:
     events = F.transform("history", lambda item: F.struct(*_event_fields(item)))
     journeys = bind(bind(events, lambda own: _trim(own, start_ms)), _cut_after_conversions)
     return (
-        histories.filter(_well_formed())
+        spread(histories.filter(_well_formed()))
         .select("user_id", F.posexplode(journeys).alias("journey_no", "events"))
         .select(
             "user_id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtouch.functions.sql import register_sql_functions
-from fairtouch.functions.times import LABELLED_GRAINS, time_label
+from fairtouch.functions.times import LABELLED_GRAINS, RAW, time_label
 from fairtouch.operators import paths
 from fairtouch.operators.credit import credit_report, date_path_touches, path_touches
 from fairtouch.queries.presets import converting_paths, pooled_paths
@@ -43,7 +43,7 @@ def conversion_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_touches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every credited touch with its own time and its path's last, as epoch milliseconds."""
-    return date_path_touches(_decoded(spark, data_dir), "raw", "path_id")
+    return date_path_touches(_decoded(spark, data_dir), RAW, "path_id")
 
 
 def credit_by_touch_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The credit of exported paths, broken down by time, position and campaign hierarchy."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,24 +8,29 @@ from pyspark.sql import functions as F
 from fairtouch.functions.channels import CAMPAIGN_TAGS, campaign_of, or_null_text, source_of
 from fairtouch.functions.credit import touch_credits
 from fairtouch.functions.spelling import normalized_channels
-from fairtouch.functions.times import day_of, time_label
+from fairtouch.functions.times import bucket_label, day_of, time_bucket
 from fairtouch.operators.credit import credit_where, path_shares, path_touches
 from fairtouch.operators.paths import aligned_paths, decode_paths, last_listed_time, with_channels
+from fairtouch.runtime import spread
 
 
-def credit_by_grain(paths: DataFrame, grains: Sequence[str], zone: str) -> DataFrame:
-    """The touch-date report at several grains, from one pass over the paths."""
-    labels = [
-        F.struct(
-            F.lit(grain).alias("grain"), time_label(F.col("ts_ms"), grain, zone).alias("date_touch")
-        )
-        for grain in grains
-    ]
+def credit_by_grain(paths: DataFrame, grains: Iterable[str], zone: str) -> DataFrame:
+    """The touch-date report at several grains, from one pass. Only the sums are labelled."""
+    grains = list(grains)
+    buckets = F.array(*(time_bucket(F.col("ts_ms"), grain, zone) for grain in grains))
+    number, bucket = F.col("number"), F.col("bucket")
+    labels = (F.when(number == at, bucket_label(bucket, grain)) for at, grain in enumerate(grains))
     return (
-        path_touches(decode_paths(paths), timed=True)
-        .select(F.col("channel").alias("channels"), "credit", F.inline(F.array(*labels)))
-        .groupBy("grain", "channels", "date_touch")
+        path_touches(decode_paths(spread(paths)), timed=True)
+        .select("channel", "credit", F.posexplode(buckets).alias("number", "bucket"))
+        .groupBy("number", "channel", "bucket")
         .agg(F.sum("credit").alias("shapley_value"))
+        .select(
+            F.lit(grains)[number].alias("grain"),
+            F.col("channel").alias("channels"),
+            F.coalesce(*labels).alias("date_touch"),
+            "shapley_value",
+        )
     )
 
 

@@ -93,3 +93,14 @@ def parallelism(spark: SparkSession) -> int:
     """How many tasks a shuffle stage of this session can keep busy."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to unpack, if they come from too few files to be sure of tasks.
+
+    A file is read by one task per row group at most, and writers size those by rows, however large.
+    """
+    spark = rows.sparkSession
+    if len(rows._jdf.inputFiles()) >= spark.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(parallelism(spark))

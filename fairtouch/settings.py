@@ -30,7 +30,7 @@ LOCAL_EDGES = Setting("spark.fairtouch.localEdges", 500_000)
 LOCAL_MOVES = Setting("spark.fairtouch.localMoves", 2_000_000)
 
 # In memory, it is solved as a matrix up to this many states, and by iteration beyond it.
-DENSE_STATES = Setting("spark.fairtouch.denseStates", 3_000)
+DENSE_STATES = Setting("spark.fairtouch.denseStates", 2_000)
 
 # Every task gets a copy of a fitted model, so the names of its sources may take up at most this.
 VOCABULARY_BYTES = Setting("spark.fairtouch.vocabularyBytes", 8 * 2**20)

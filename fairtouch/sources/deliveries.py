@@ -6,7 +6,8 @@ Each file has a header of its own, which Spark's CSV reader cannot follow from f
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairtouch.functions.arrays import items_after
+from fairtouch.functions.arrays import bind, items_after
+from fairtouch.runtime import spread
 from fairtouch.sources.csv_files import PATH_HEADER
 
 _FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
@@ -30,15 +31,23 @@ def delivered_records(deliveries: DataFrame, *columns: str) -> DataFrame:
     Empty lines are skipped and surplus fields ignored. Empty and absent fields are null.
     """
     places = [_place_of(header).alias(f"_{name}") for name, header in PATH_HEADER.items()]
-    lines = F.array_remove(F.split("csv_text", r"\r?\n"), "").alias("_lines")
-    records = (
-        usable_deliveries(deliveries)
+    text = F.replace("csv_text", F.lit("\r\n"), F.lit("\n"))
+    lines = F.array_remove(F.split(text, "\n"), "").alias("_lines")
+
+    def pick(fields: Column) -> Column:
+        return F.struct(*(F.get(fields, F.col(f"_{name}") - 1).alias(name) for name in PATH_HEADER))
+
+    is_usable = F.least(*(f"_{name}" for name in PATH_HEADER)) > 0
+    # Lines are parsed before they become rows, or a filter on a value would parse them again.
+    records = F.transform(
+        items_after(F.col("_lines"), F.lit(1)), lambda line: bind(_fields(line), pick)
+    )
+    return (
+        spread(deliveries)
         .select(*columns, *places, lines)
-        .withColumn("_line", F.explode(items_after(F.col("_lines"), F.lit(1))))
-        .withColumn("_fields", _fields(F.col("_line")))
+        .select(*columns, F.inline(F.when(is_usable, records)))
+        .withColumns({name: _unquote(F.col(name)) for name in PATH_HEADER})
     )
-    values = (_unquote(F.expr(f"get(_fields, _{name} - 1)")).alias(name) for name in PATH_HEADER)
-    return records.select(*columns, *values)
 
 
 def _fault() -> Column:
