@@ -125,7 +125,7 @@ def _stream_events(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query over a folder of tables, and write its result as Parquet."""
+    """Run a ready-made query over a folder of tables, into a new Parquet table."""
     write_table(ready_made_queries()[args.name](spark, args.input), args.output)
 
 

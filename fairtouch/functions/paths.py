@@ -38,17 +38,28 @@ def is_timeline(column: str) -> Column:
 def path_columns(touches: Column) -> dict[str, Column]:
     """Encode an ordered array of ``(channel, ts_ms)`` structs as ``user_pathr`` and ``timeline``.
 
-    The format has no escapes, so ``ambiguous`` tells when a channel holds the separator and the
-    path would not split back into its touches.
+    ``touches`` counts them. The format has no escapes, so ``ambiguous`` tells when a channel holds
+    the separator and the path would not split back into its touches.
     """
     channels, times = touches["channel"], touches["ts_ms"].cast("array<string>")
-    untouched = F.size(touches) == 0
+    return {
+        "touches": F.size(touches).cast("long"),
+        "user_pathr": _joined(channels, NO_TOUCH_CHANNEL),
+        "timeline": _joined(times, NO_TOUCH_TIME),
+        "ambiguous": F.exists(channels, lambda channel: channel.contains(PATH_SEPARATOR)),
+    }
 
-    def joined(items: Column, placeholder: object) -> Column:
-        return F.when(untouched, str(placeholder)).otherwise(F.array_join(items, PATH_SEPARATOR))
 
+def join_path_pieces(pieces: Column) -> dict[str, Column]:
+    """The :func:`path_columns` of a journey from an array of those of its non-empty pieces."""
     return {
-        "user_pathr": joined(channels, NO_TOUCH_CHANNEL),
-        "timeline": joined(times, NO_TOUCH_TIME),
-        "ambiguous": F.exists(channels, lambda channel: channel.contains(PATH_SEPARATOR)),
+        "touches": F.aggregate(pieces["touches"], F.expr("0L"), lambda total, more: total + more),
+        "user_pathr": _joined(pieces["user_pathr"], NO_TOUCH_CHANNEL),
+        "timeline": _joined(pieces["timeline"], NO_TOUCH_TIME),
+        "ambiguous": F.array_contains(pieces["ambiguous"], True),
     }
+
+
+def _joined(items: Column, placeholder: object) -> Column:
+    joined = F.array_join(items, PATH_SEPARATOR)
+    return F.when(F.size(items) > 0, joined).otherwise(str(placeholder))

@@ -98,8 +98,8 @@ def time_label(ms: Column, grain: str, zone: str = UTC) -> Column:
 
 
 def month_of_label(label: str) -> Column:
-    """The year and month that a label begins with."""
-    return F.substring(label, 1, len("yyyy-MM"))
+    """The year and month that a label begins with; null if it has none."""
+    return F.regexp_substr(label, F.lit(r"\A\d{4}-\d\d"))
 
 
 def _wall_clock(ms: Column, zone: str) -> Column:

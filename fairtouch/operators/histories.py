@@ -1,6 +1,6 @@
 """Archived histories: per user, a list of one-entry maps from a tagged channel to its time.
 
-The position in the list is the order. A history is already one row, so nothing is sorted or grouped.
+The position in the list is the order. A history is one row already, so nothing is grouped.
 """
 
 from pyspark.sql import Column, DataFrame

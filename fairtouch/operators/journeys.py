@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairtouch.functions.paths import NO_TOUCH_CHANNEL, path_columns
+from fairtouch.functions.paths import NO_TOUCH_CHANNEL, join_path_pieces, path_columns
 from fairtouch.operators.events import key_events, within_scope, within_window
-from fairtouch.operators.running import Fold, before, onward, overall, running
+from fairtouch.operators.running import Fold, before, onward, overall, running, running_by_slice
+from fairtouch.operators.skew import SLICE
 from fairtouch.options import PathOptions
 
 USER = ("user_id",)
@@ -38,7 +39,7 @@ def link_conversions(
     journey. It is null in an open journey. Further ``folds`` are evaluated in the same pass.
     """
     terminal = next_terminal(F.col("is_conversion"), [*order, *carry])
-    linked = running(events, keys, order, terminal=terminal, **folds)
+    linked = running_by_slice(events, keys, order, terminal=terminal, **folds)
     return linked.withColumn("is_touch", ~F.col("is_conversion"))
 
 
@@ -90,23 +91,20 @@ def window_journeys(events: DataFrame, options: PathOptions) -> DataFrame:
 def number_journeys(events: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
     """Add ``seq`` from 1, ``journey_no`` from 0, the journey's ``converted``, and ``is_touch``."""
     conversions, position = F.col("is_conversion").cast("long"), F.struct(*EVENT_ORDER)
-    counted = running(
-        events,
-        keys,
-        EVENT_ORDER,
-        earlier_events=before(F.sum, F.lit(1)),
-        earlier_conversions=before(F.sum, conversions),
-        all_conversions=overall(F.sum, conversions),
-        last_event=overall(F.max, position),
-    )
+    folds = {
+        "earlier_events": before(F.sum, F.lit(1)),
+        "earlier_conversions": before(F.sum, conversions),
+        "all_conversions": overall(F.sum, conversions),
+        "last_event": overall(F.max, position),
+    }
     journey_no = F.zeroifnull("earlier_conversions")
-    return counted.select(
-        *events.columns,
-        (F.zeroifnull("earlier_events") + 1).alias("seq"),
-        journey_no.alias("journey_no"),
-        (journey_no < F.col("all_conversions")).alias("converted"),
-        (~F.col("is_conversion") & (position != F.col("last_event"))).alias("is_touch"),
-    )
+    numbers = {
+        "seq": F.zeroifnull("earlier_events") + 1,
+        "journey_no": journey_no,
+        "converted": journey_no < F.col("all_conversions"),
+        "is_touch": ~F.col("is_conversion") & (position != F.col("last_event")),
+    }
+    return running_by_slice(events, keys, EVENT_ORDER, **folds).withColumns(numbers).drop(*folds)
 
 
 def trim_carry_in(events: DataFrame, start_ms: int) -> DataFrame:
@@ -120,25 +118,32 @@ def trim_carry_in(events: DataFrame, start_ms: int) -> DataFrame:
     )
 
 
-def encode_journeys(events: DataFrame, journey: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per journey with ``touches``, ``user_pathr``, ``timeline`` and ``ambiguous``.
+def encode_journeys(
+    events: DataFrame, journey: Sequence[str], greatest: Sequence[str] = ()
+) -> DataFrame:
+    """One row per journey with its path columns, and the maximum of each column in ``greatest``.
 
-    The text format puts a whole journey into one value, so this alone gathers its touches in one
-    place. Credit is computed from event rows and never passes through here.
+    The text format puts a whole journey into one value. A hot user's slices are sorted and encoded
+    where they are, and only the finished pieces of text meet. Credit never passes through here.
     """
-    touch = F.when(F.col("is_touch"), F.struct(*EVENT_ORDER, "channel"))
-    return (
-        events.groupBy(*journey)
-        .agg(F.sort_array(F.collect_list(touch)).alias("_touches"), *aggregates)
-        .withColumns({"touches": F.size("_touches").cast("long")} | path_columns(F.col("_touches")))
-        .drop("_touches")
-    )
 
+    def gather(rows: DataFrame, keys: Sequence[str], item: Column) -> DataFrame:
+        maxima = (F.max(name).alias(name) for name in greatest)
+        return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias("_items"), *maxima)
 
-def conversion_paths(linked: DataFrame, *aggregates: Column) -> DataFrame:
-    """Encode converted journeys, each under its conversion's ``event_id`` and ``ts_ms``."""
-    encoded = encode_journeys(linked, JOURNEY, *aggregates)
-    return encoded.select("terminal.event_id", "terminal.ts_ms", "*").drop("terminal", "ambiguous")
+    touch = F.when(F.col("is_touch"), F.struct(*EVENT_ORDER, "channel"))
+    encoded = path_columns(F.col("_items"))
+    if SLICE not in events.columns:
+        return gather(events, journey, touch).withColumns(encoded).drop("_items")
+    pieces = gather(events, [*journey, SLICE], touch).withColumns(encoded)
+    whole = gather(pieces, journey, F.when(F.col("touches") > 0, F.struct(SLICE, *encoded)))
+    return whole.withColumns(join_path_pieces(F.col("_items"))).drop("_items")
+
+
+def conversion_paths(linked: DataFrame, greatest: Sequence[str] = ()) -> DataFrame:
+    """Encode converted journeys, each under its conversion's ``event_id``."""
+    encoded = encode_journeys(linked, JOURNEY, greatest)
+    return encoded.select("terminal.event_id", "*").drop("terminal", "ambiguous")
 
 
 def summarize_journeys(numbered: DataFrame) -> DataFrame:

@@ -65,6 +65,13 @@ def running(
     over no values is null. ``rows`` is scanned a few times for its key and order columns, so it
     should be a table or a filter on one.
     """
+    return running_by_slice(rows, keys, order, **folds).drop(SLICE)
+
+
+def running_by_slice(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **folds: Fold
+) -> DataFrame:
+    """:func:`running`, but if a key was hot the rows keep their slice number for later steps."""
     slicing = Slicing.measure(rows, keys, order)
     if slicing.cuts is None:
         return _fold_groups(rows, keys, order, folds)
@@ -74,11 +81,12 @@ def running(
     group = [*keys, SLICE]
     folded = _fold_groups(slicing.split(rows), group, order, folds)
     if not folds:
-        return folded.drop(SLICE)
+        return folded
     # One row per slice of a hot key, which the slicing bounds.
     carried = F.broadcast(_other_slices(rows, slicing, folds))
     return folded.join(carried, group, "left").select(
         *rows.columns,
+        SLICE,
         *(fold.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, fold in folds.items()),
     )
 

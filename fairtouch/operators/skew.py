@@ -21,8 +21,10 @@ SLICE = "_slice"
 _CUTS = "_cuts"
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
-_SLICES_PER_TASK = 8
-_SAMPLES_PER_SLICE = 32
+# Slices are hashed to tasks, so it takes many per task to even out.
+_SLICES_PER_TASK = 32
+_SLICES_OF_A_HOT_KEY = 4
+_SAMPLES_PER_SLICE = 12
 # Whatever the input, this bounds the broadcast cut points and, times the above, the sample.
 _MOST_SLICES = 16_384
 
@@ -35,7 +37,7 @@ class Slicing:
     order: tuple[str, ...]
     cuts: DataFrame | None = None
     most_cuts: int = 0
-    # Whether the copies of a single row fill a slice. No cut can separate those.
+    # Whether the copies of a single row make a hot key by themselves. No cut can separate those.
     heavy_copies: bool = False
 
     @classmethod
@@ -56,18 +58,19 @@ class Slicing:
         sampled = defaultdict(list)
         for row in rows.select(*keys, *order).sample(step / slice_rows, seed=0).collect():
             sampled[row[: len(keys)]].append(row[len(keys) :])
-        hot = {key: sorted(points) for key, points in sampled.items() if len(points) > step}
+        too_many = _SLICES_OF_A_HOT_KEY * step
+        hot = {key: sorted(own) for key, own in sampled.items() if len(own) >= too_many}
         if not hot:
             return cls(keys, order)
 
-        cuts = [(*key, points[step::step]) for key, points in hot.items()]
+        cuts = [(*key, own[step::step]) for key, own in hot.items()]
         schema = rows.select(*keys, F.array(F.struct(*order)).alias(_CUTS)).schema
         return cls(
             keys,
             order,
             cuts=local_frame(spark, cuts, schema),
             most_cuts=max(len(row[-1]) for row in cuts),
-            heavy_copies=any(max(Counter(points).values()) > step for points in hot.values()),
+            heavy_copies=any(max(Counter(own).values()) >= too_many for own in hot.values()),
         )
 
     def split(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:

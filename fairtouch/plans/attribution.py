@@ -7,11 +7,17 @@ touch) and ``date_conv`` (per channel and time of the path's last touch) under t
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtouch.functions.times import UTC, grain_named
-from fairtouch.operators.credit import credit_reports, date_journey_touches, date_path_touches
+from fairtouch.operators.credit import (
+    REPORTS,
+    credit_reports,
+    date_journey_touches,
+    date_path_touches,
+)
 from fairtouch.operators.journeys import JOURNEY, window_journeys
 from fairtouch.operators.paths import decode_paths, rejected_paths
 from fairtouch.options import PathOptions
 from fairtouch.sources.csv_files import read_paths, write_reports
+from fairtouch.sources.files import require_apart
 from fairtouch.sources.tables import QUARANTINE, read_as, write_table
 
 
@@ -32,10 +38,10 @@ def attribute_path_files(
     spark: SparkSession, input_path: str, output_root: str, grain: str, zone: str = UTC
 ) -> None:
     """Report on a CSV file or folder of paths. Unreadable rows go to ``quarantine``."""
-    grain = grain_named(grain)
+    _check(spark, input_path, output_root, grain)
     paths = read_paths(spark, input_path)
     write_reports(path_reports(paths, grain, zone), output_root)
-    write_table(rejected_paths(paths), f"{output_root}/{QUARANTINE}")
+    write_table(rejected_paths(paths), f"{output_root}/{QUARANTINE}", replace=True)
 
 
 def attribute_events(
@@ -47,6 +53,11 @@ def attribute_events(
     zone: str = UTC,
 ) -> None:
     """Report on a Parquet table of raw events, without building path strings in between."""
-    grain = grain_named(grain)
+    _check(spark, input_path, output_root, grain)
     events = read_as(spark, input_path, "touch_events")
     write_reports(event_reports(events, options, grain, zone), output_root)
+
+
+def _check(spark: SparkSession, input_path: str, output_root: str, grain: str) -> None:
+    grain_named(grain)
+    require_apart(spark, input_path, *(f"{output_root}/{name}" for name in (*REPORTS, QUARANTINE)))

@@ -149,8 +149,9 @@ class ConversionPathTable(IncrementalTable):
 
         # A path changes if it gains an event, or if a new conversion cuts off its beginning.
         opener = before(F.max, F.when(F.col("is_conversion"), F.struct(*EVENT_ORDER, "load")))
-        changed_by = F.max(F.greatest("load", "opener.load")).alias("load")
-        paths = conversion_paths(converting_events(reopened, opener=opener), changed_by)
+        linked = converting_events(reopened, opener=opener)
+        dated = linked.withColumn("load", F.greatest("load", "opener.load"))
+        paths = conversion_paths(dated, greatest=["load"])
         load.append("events", new)
         load.append("paths", paths.filter(F.col("load") == load.number))
 

@@ -10,6 +10,7 @@ from fairtouch.operators.journeys import JOURNEY, encode_journeys, window_journe
 from fairtouch.options import PathOptions
 from fairtouch.runtime import materialize, run_together
 from fairtouch.sources.csv_files import write_paths
+from fairtouch.sources.files import require_apart
 from fairtouch.sources.tables import QUARANTINE, read_as, write_table
 
 
@@ -21,6 +22,7 @@ def export_event_paths(
     Paths with the separator inside a channel go to its subfolder ``_quarantine``, which readers of
     the folder pass over.
     """
+    require_apart(spark, input_path, output_path)
     events = window_journeys(read_as(spark, input_path, "touch_events"), options)
     paths = materialize(encode_journeys(events, JOURNEY))
     write_paths(_unambiguous(paths), output_path)
@@ -35,11 +37,12 @@ def export_history_paths(histories: DataFrame, output_root: str, start_ms: int)
     """
     journeys = materialize(history_journeys(histories, start_ms))
     paths, quarantine = _unambiguous(journeys), f"{output_root}/{QUARANTINE}"
+    replace = partial(write_table, replace=True)
     writes = [
         partial(write_paths, paths.filter("converted"), f"{output_root}/converting"),
         partial(write_paths, paths.filter("NOT converted"), f"{output_root}/open"),
-        partial(write_table, rejected_histories(histories), f"{quarantine}/histories"),
-        partial(write_table, journeys.filter("ambiguous"), f"{quarantine}/journeys"),
+        partial(replace, rejected_histories(histories), f"{quarantine}/histories"),
+        partial(replace, journeys.filter("ambiguous"), f"{quarantine}/journeys"),
     ]
     run_together(histories.sparkSession, writes)
     return paths

@@ -1,4 +1,4 @@
-"""Jobs that replace a derived table, with the input they set aside, and return it as stored."""
+"""Jobs that write a derived table, with the input they set aside, and return it as stored."""
 
 from pyspark.sql import DataFrame
 

@@ -17,8 +17,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with fewer rows than this is never worth splitting over several tasks.
-MIN_SLICE_ROWS = Setting("spark.fairtouch.minSliceRows", 40_000)
+# Hot keys are cut into slices of no fewer rows than this.
+MIN_SLICE_ROWS = Setting("spark.fairtouch.minSliceRows", 10_000)
 
 # A lookup table is broadcast up to this measured size, and joined by salted shuffle beyond it.
 BROADCAST_BYTES = Setting("spark.fairtouch.broadcastBytes", 32 * 2**20)

@@ -11,8 +11,8 @@ class Folder:
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = str(uri).rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._new_path(self.uri).getFileSystem(configuration)
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._new_path(self.uri).getFileSystem(self._configuration)
         self._own_children: set[str] = set()
 
     def child(self, name: str) -> str:
@@ -23,6 +23,10 @@ class Folder:
         """Whether an entry exists, or without a name the folder itself."""
         return self._system.exists(self._path(name))
 
+    def holds(self, uri: str) -> bool:
+        """Whether ``uri`` is this folder or lies inside it."""
+        return self._qualified(uri).startswith(self._qualified(self.uri))
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder; none if it doesn't exist."""
         if not self.has(name):
@@ -63,5 +67,17 @@ class Folder:
             self._system.delete(self._path(name), True)
             self._own_children.remove(name)
 
+    def _qualified(self, uri: str) -> str:
+        path = self._new_path(uri)
+        qualified = path.getFileSystem(self._configuration).makeQualified(path)
+        return qualified.toString().rstrip("/") + "/"
+
     def _path(self, name: str):
         return self._new_path(self.child(name))
+
+
+def require_apart(spark: SparkSession, input_path: str, *replaced: str) -> None:
+    """Fail if replacing one of the folders would destroy the input."""
+    for folder in replaced:
+        if Folder(spark, folder).holds(input_path):
+            raise ValueError(f"the input {input_path} lies inside the output {folder}")

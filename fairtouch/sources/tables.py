@@ -37,23 +37,34 @@ SCHEMAS = {
 }
 SCHEMAS["open_paths"] = SCHEMAS["conversion_paths"]
 
+# The types that other writers use for the same values, and how to convert them.
+_LOSSLESS = {
+    ("int", "bigint"): "bigint({})",
+    ("timestamp", "timestamp_ntz"): (
+        "timestampadd(MICROSECOND, unix_micros({}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    ),
+}
+
 # The table in which a job keeps the input that it could not use.
 QUARANTINE = "quarantine"
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
-    """The columns of ``table`` out of ``rows``. Fails if one is absent or has another type."""
+    """The columns of ``table`` out of ``rows``. Fails if one is absent or of an unfit type."""
     found = {name.lower(): kind for name, kind in rows.dtypes}
-    expected = StructType.fromDDL(SCHEMAS[table])
-    faults = [
-        f"{field.name} must be {field.dataType.simpleString()} "
-        f"but is {found.get(field.name, 'absent')}"
-        for field in expected
-        if found.get(field.name) != field.dataType.simpleString()
-    ]
+    columns, faults = [], []
+    for field in StructType.fromDDL(SCHEMAS[table]):
+        name, wanted = field.name, field.dataType.simpleString()
+        kind = found.get(name, "absent")
+        if kind == wanted:
+            columns.append(name)
+        elif (kind, wanted) in _LOSSLESS:
+            columns.append(f"{_LOSSLESS[kind, wanted].format(name)} AS {name}")
+        else:
+            faults.append(f"{name} must be {wanted} but is {kind}")
     if faults:
         raise ValueError(f"not a {table} table: {'; '.join(faults)}")
-    return rows.selectExpr(*expected.names)
+    return rows.selectExpr(*columns)
 
 
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -71,14 +82,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, table), table)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``rows``, and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write a Parquet table and return it as stored. Only ``replace`` allows ``path`` to exist."""
+    rows.write.parquet(path, mode="overwrite" if replace else "errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_tables(root: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace several tables under ``root`` side by side, and return them as stored."""
+    """Write several new tables under ``root`` side by side, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
     writes = [partial(write_table, rows, f"{root}/{name}") for name, rows in tables.items()]
     return dict(zip(tables, run_together(spark, writes)))

@@ -85,8 +85,8 @@ class JourneyPathStream(OrderedEventJob):
     def _advance(self, pending: DataFrame, watermark_ms: int, load: Load) -> DataFrame:
         linked = materialize(link_conversions(pending))
         settled = F.col("terminal.ts_ms") < watermark_ms
-        load.append(_FINAL, conversion_paths(linked.filter(settled)).drop("ts_ms"))
-        load.replace(_PROVISIONAL, conversion_paths(linked.filter(~settled)).drop("ts_ms"))
+        load.append(_FINAL, conversion_paths(linked.filter(settled)))
+        load.replace(_PROVISIONAL, conversion_paths(linked.filter(~settled)))
         return linked.filter(F.isnull("terminal") | ~settled)
 
 

@@ -96,6 +96,14 @@ def test_export_quarantines_ambiguous_paths_and_replaces_its_folder(spark, tmp_p
     assert_same_rows(spark.read.parquet(str(out / "_quarantine")).select("user_id"), [[1]])
 
 
+def test_no_job_replaces_the_folder_of_its_own_input(spark, tmp_path):
+    source = csv_folder(tmp_path / "general", "user_pathR,timeline\nA,0\n")
+    with pytest.raises(ValueError, match="inside the output"):
+        attribute_path_files(spark, source, tmp_path.as_uri(), "day")
+    with pytest.raises(ValueError, match="inside the output"):
+        export_event_paths(spark, source, str(tmp_path), STANDARD_OPTIONS)
+
+
 def test_history_export_separates_outcomes_and_faults(spark, tmp_path):
     histories = {
         1: [{"A::_get@no_conv": 1}, {"X::_get@conv": 2}, {"B::_get@no_conv": 3}],

@@ -1,6 +1,7 @@
 """CSV folders, table checks, the ledger and scratch space."""
 
 import random
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -39,6 +40,13 @@ def test_conform_names_absent_and_mistyped_columns(spark):
         conform(events, "touch_events")
 
 
+def test_conform_takes_zoned_timestamps_and_narrow_integers(spark):
+    log = spark.sql("SELECT 1 event_id, timestamp_micros(1710037800000001) ts, 2 user_id")
+    conformed = conform(log.withColumn("event_type", F.lit("view")), "events")
+    assert conformed.dtypes == frame(spark, "events", []).dtypes
+    assert conformed.first().ts == datetime(2024, 3, 10, 2, 30, microsecond=1)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(conf):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
