@@ -9,9 +9,10 @@ from fairtouch.functions.channels import PLATFORMS, TAGS_ONLY, channel_key, come
 from fairtouch.functions.times import DAY_MS, HOUR_MS, epoch_ms_ceiling, epoch_ms_floor
 from fairtouch.options import ReportWindow
 
-# The goal of an event that reached none, and the goal of a signed contract.
+# The goal of an event that reached none, and the goals of a signed contract and an application.
 NO_GOAL = "0"
 CONTRACT = ("1",)
+APPLICATION = ("2",)
 
 # How far an event's own clock may lie before and after its arrival and still be believed.
 _OLDEST_MS = 30 * DAY_MS

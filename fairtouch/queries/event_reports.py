@@ -106,6 +106,11 @@ def conversion_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.survival_curve(touch_events(spark, data_dir))
 
 
+def goal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users that each source brought applied, and then signed."""
+    return timing.goal_funnel(touch_events(spark, data_dir))
+
+
 def approx_conversion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's percentiles of the time from touch to contract."""
     return timing.lag_percentiles(touch_events(spark, data_dir))

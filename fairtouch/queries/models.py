@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fairtouch.models import logistic, markov
 from fairtouch.models.bootstrap import credit_intervals
+from fairtouch.models.budget import reallocate_budget
 from fairtouch.models.decay import learned_decay
 from fairtouch.models.lift import exposure_lift
 from fairtouch.models.next_source import NextSourceModel
@@ -14,9 +15,10 @@ from fairtouch.models.propensity import PropensityModel, holdout_quality
 from fairtouch.models.sampled_shapley import sampled_rate_shapley
 from fairtouch.models.segments import segment_paths
 from fairtouch.queries.presets import converting_paths, pooled_paths, touch_events
+from fairtouch.reports.spend import response_curves
 from fairtouch.runtime import new_work_folder
 from fairtouch.sources.files import Folder
-from fairtouch.sources.tables import write_table
+from fairtouch.sources.tables import read_table, write_table
 
 _HELD_OUT_FROM = "2024-01-29"
 
@@ -87,6 +89,12 @@ def ad_exposure_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure_lift(touch_events(spark, data_dir))
 
 
+def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How to move the daily budget between campaigns to earn more credit for the same money."""
+    costs = read_table(spark, data_dir, "ad_costs")
+    return reallocate_budget(response_curves(converting_paths(spark, data_dir), costs))
+
+
 def _with_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.col("exported_at") >= F.lit(_HELD_OUT_FROM).cast("timestamp_ntz")
     return pooled_paths(spark, data_dir).withColumn("held_out", held_out)

@@ -40,6 +40,11 @@ def credit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return path_credit.credit_trend(converting_paths(spark, data_dir))
 
 
+def credit_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a source's credit jumped or collapsed against its last two weeks."""
+    return path_credit.credit_anomalies(converting_paths(spark, data_dir))
+
+
 def converted_versus_open_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's credit in converting against open journeys."""
     return path_credit.converted_versus_open(pooled_paths(spark, data_dir))

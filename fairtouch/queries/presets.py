@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtouch.functions.channels import PLATFORMS
-from fairtouch.operators.events import CONTRACT
+from fairtouch.operators.events import APPLICATION, CONTRACT
 from fairtouch.operators.paths import pool
 from fairtouch.options import PathOptions, ReportWindow
 from fairtouch.sources.tables import read_table
 
-CONTRACT_OR_APPLICATION = ("1", "2")
+CONTRACT_OR_APPLICATION = CONTRACT + APPLICATION
 BANKING_PRODUCTS = ("cards", "loans", "deposits")
 ALL_PRODUCTS = (*BANKING_PRODUCTS, "insurance", "leasing")
 

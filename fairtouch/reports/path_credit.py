@@ -11,7 +11,7 @@ from fairtouch.functions.spelling import normalized_channels
 from fairtouch.functions.times import bucket_label, day_of, time_bucket
 from fairtouch.operators.credit import credit_where, path_shares, path_touches
 from fairtouch.operators.paths import aligned_paths, decode_paths, last_listed_time, with_channels
-from fairtouch.runtime import spread
+from fairtouch.runtime import materialize, spread
 
 
 def credit_by_grain(paths: DataFrame, grains: Iterable[str], zone: str) -> DataFrame:
@@ -110,6 +110,35 @@ def credit_trend(paths: DataFrame) -> DataFrame:
     )
 
 
+def credit_anomalies(paths: DataFrame, baseline_days: int = 14, threshold: float = 3) -> DataFrame:
+    """The days on which a source's credit is ``threshold`` deviations off the days before.
+
+    Days without credit count as 0, so a feed that breaks shows up. The deviation is never taken to
+    be below that of pure chance, or below one conversion. A source needs a full baseline first.
+    """
+    daily = materialize(
+        path_shares(aligned_paths(paths), _conversion_day())
+        .groupBy(source_of("channel").alias("source"), "date_conv")
+        .agg(F.sum("share").alias("credit"))
+    )
+    variance = f"sum(IF(age > 0, credit * credit, 0)) / {baseline_days} - expected * expected"
+    return (
+        daily.withColumn("since", F.min("date_conv").over(Window.partitionBy("source")))
+        .withColumn("age", F.expr(f"explode(sequence(0, {baseline_days}))"))
+        .withColumn("date_conv", F.date_add("date_conv", "age"))
+        .filter(F.date_diff("date_conv", "since") >= baseline_days)
+        .filter(F.col("date_conv") <= daily.select(F.max("date_conv")).scalar())
+        .groupBy("source", "date_conv")
+        .agg(
+            F.expr("sum(IF(age = 0, credit, 0)) AS credit"),
+            F.expr(f"sum(IF(age > 0, credit, 0)) / {baseline_days} AS expected"),
+            F.expr(f"sqrt(greatest({variance}, expected, 1)) AS deviation"),
+        )
+        .withColumn("score", F.expr("(credit - expected) / deviation"))
+        .filter(F.round(F.abs("score"), 6) >= threshold)
+    )
+
+
 def converted_versus_open(pooled: DataFrame) -> DataFrame:
     """Each channel's credit in converting and open paths, and how its success compares to all."""
     credit = (

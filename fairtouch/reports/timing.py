@@ -1,4 +1,4 @@
-"""How long conversions take."""
+"""How far users get on the way to a conversion, and how long it takes."""
 
 from collections.abc import Iterable, Sequence
 
@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from fairtouch.functions.channels import or_null_text
 from fairtouch.functions.times import DAY_MS
-from fairtouch.operators.events import CONTRACT, attributable, flag_conversions
+from fairtouch.operators.events import (
+    APPLICATION,
+    CONTRACT,
+    attributable,
+    flag_conversions,
+    reaches,
+)
 from fairtouch.operators.journeys import (
     EVENT_ORDER,
     JOURNEY,
@@ -66,3 +72,33 @@ def lag_percentiles(
             *(f"lags[{index}] AS p{percent}_ms" for index, percent in enumerate(percents)),
         )
     )
+
+
+def goal_funnel(
+    events: DataFrame, first_step: Iterable[str] = APPLICATION, goals: Iterable[str] = CONTRACT
+) -> DataFrame:
+    """Per source that first brought a user: how many applied, and how many signed after that.
+
+    Only each user's earliest and latest events matter, so nothing is ordered and copies are free.
+    """
+    position = F.struct(*EVENT_ORDER)
+    opening = F.struct(*EVENT_ORDER, or_null_text("utm_source").alias("utm_source"))
+    users = (
+        attributable(events)
+        .groupBy("user_id")
+        .agg(
+            F.min(opening).alias("opening"),
+            F.min(F.when(reaches(first_step), position)).alias("applied"),
+            F.max(F.when(reaches(goals), position)).alias("signed"),
+        )
+    )
+    return (
+        users.groupBy("opening.utm_source")
+        .agg(
+            F.count("*").alias("users"),
+            F.count("applied").alias("applicants"),
+            F.count("signed").alias("customers"),
+            F.expr("count_if(signed > applied) AS signed_after_applying"),
+        )
+        .withColumn("close_rate", F.try_divide("signed_after_applying", "applicants"))
+    )

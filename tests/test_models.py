@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -14,6 +14,7 @@ from fairtouch import settings
 from fairtouch.functions.times import DAY_MS, HOUR_MS
 from fairtouch.models import logistic, markov
 from fairtouch.models.bootstrap import credit_intervals
+from fairtouch.models.budget import reallocate_budget
 from fairtouch.models.decay import BASE_RATE, learned_decay
 from fairtouch.models.lift import exposure_lift
 from fairtouch.models.next_source import NextSourceModel
@@ -22,7 +23,7 @@ from fairtouch.models.sampled_shapley import sampled_rate_shapley
 from fairtouch.models.segments import segment_paths
 from fairtouch.queries import models as queries
 from fairtouch.queries.presets import converting_paths, pooled_paths
-from fairtouch.runtime import configured
+from fairtouch.runtime import configured, local_frame
 from tests.awkward_tables import write_awkward_tables
 from tests.support import T0, assert_same_rows, data_dir, event, frame, pooled_frame
 
@@ -296,6 +297,26 @@ def test_lift_tells_a_working_campaign_from_one_that_only_targets_keen_users(spa
     assert 0 < working.extra_low < 0.2 * working.matched_users < working.extra_high
 
 
+def test_no_split_of_the_budget_on_a_fine_grid_beats_the_plan(spark):
+    fits = [("a", 0.8, 900.0, 7.0), ("", 0.6, 500.0, 5.0), ("null", -2.0, 300.0, 4.0)]
+    curves = local_frame(
+        spark,
+        [("s", "m", *fit) for fit in fits],
+        "utm_source string, utm_medium string, utm_campaign string, elasticity double, "
+        "typical_cost_cents double, typical_credit double",
+    )
+    plan = reallocate_budget(curves).toPandas()
+    cost, credit = plan.typical_cost_cents.to_numpy(), plan.typical_credit.to_numpy()
+    grid = np.array(list(product(np.linspace(0.7, 1.3, 601), repeat=2)))
+    factors = np.column_stack([(cost.sum() - grid @ cost[1:]) / cost[0], grid])
+    allowed = factors[abs(factors[:, 0] - 1) <= 0.3]
+
+    assert plan.planned_cost_cents.sum() == pytest.approx(cost.sum())
+    assert (plan.planned_cost_cents / cost).between(0.7, 1.3).all()
+    best = (allowed ** plan.elasticity.to_numpy() @ credit).max()
+    assert credit.sum() < best <= plan.planned_credit.sum() + 1e-9
+
+
 def test_event_models_cope_with_awkward_rows(spark, tmp_path):
     folder = write_awkward_tables(tmp_path)
     decay = queries.learned_decay_attribution(spark, folder).toPandas().set_index("source")
