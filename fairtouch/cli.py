@@ -53,7 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             args.options = PathOptions.parse(**typed, zone=args.window_zone)
         except ValueError as error:
             parser.error(str(error))
-    args.run(SparkSession.builder.appName(f"fairtouch {args.command}").getOrCreate(), args)
+    builder = SparkSession.builder.appName(f"fairtouch {args.command}")
+    # Without this, a stream would keep the intermediate results of every micro-batch.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    args.run(SparkSession.getActiveSession() or builder.getOrCreate(), args)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -35,7 +35,7 @@ class NextSourceModel:
         """For each touch from the second on: its ``position``, ``actual`` source and guesses."""
         steps = _steps(paths, *columns).filter("position > 1")
         for context, followers in self._followers.items():
-            steps = followers.join(steps, [context], "left")
+            steps = followers.join(steps, [context], "left", rescanned=True)
         ranked = F.concat(
             *(F.coalesce(f"after_{context}", F.array()) for context in _CONTEXTS),
             F.lit(self._commonest).cast("array<string>"),

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairtouch import settings
-from fairtouch.operators.skew import Lookup
-from fairtouch.runtime import materialize_with
+from fairtouch.operators.skew import Lookup, with_group_totals
+from fairtouch.runtime import materialize, materialize_with
 
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
@@ -22,13 +22,13 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
 
     A link to null or to itself connects nothing, but its id is listed.
     """
-    edges = _simple_edges(links.select(F.col(first).alias("a"), F.col(second).alias("b")))
+    edges = materialize(_simple_edges(links.select(first, second).toDF("a", "b")))
     ids = links.select(F.explode(F.array(first, second)).alias("id")).dropna().distinct()
     rooted = _follow(ids.withColumn("root", F.col("id")), "root", _roots(edges))
-    components = rooted.groupBy("root").agg(
-        F.min("id").alias("component"), F.count("*").alias("size")
+    sized = with_group_totals(
+        rooted, ["root"], may_be_hot=True, component=F.min("id"), size=F.count("*")
     )
-    return Lookup(components).join(rooted, ["root"]).select("id", "component", "size")
+    return sized.select("id", "component", "size")
 
 
 def _roots(edges: DataFrame) -> Lookup:
@@ -38,7 +38,8 @@ def _roots(edges: DataFrame) -> Lookup:
     while True:
         leaders = Lookup(_choose_leaders(edges, seed=len(steps)))
         steps.append(leaders)
-        contracted = _simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
+        half_moved = _follow(edges, "a", leaders, rescanned=True)
+        contracted = _simple_edges(_follow(half_moved, "b", leaders))
         edges, left = materialize_with(contracted, edges=F.count("*"))
         if left["edges"] <= local_edges:
             break
@@ -63,11 +64,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _follow(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: Lookup, rescanned: bool = False) -> DataFrame:
     """Replace the ids in ``column`` by their leaders, where they have one."""
     (other,) = (name for name in rows.columns if name != column)
     keyed = rows.select(F.col(column).alias("node"), F.col(other).alias("_other"))
-    return leaders.join(keyed, ["node"], "left").select(
+    return leaders.join(keyed, ["node"], "left", rescanned).select(
         F.col("_other").alias(other), F.coalesce("leader", "node").alias(column)
     )
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairtouch.functions.credit import touch_credits
 from fairtouch.functions.paths import NO_TOUCH_CHANNEL, NO_TOUCH_TIME
 from fairtouch.functions.times import UTC, bucket_label, time_bucket, time_label
 from fairtouch.operators.paths import last_listed_time
-from fairtouch.runtime import materialize
+from fairtouch.operators.skew import is_sliced, with_group_totals
 
 # The three reports, each with the column that dates it.
 REPORTS = {"date_touch": "date_touch", "date_conv": "date_conv", "general": None}
@@ -69,36 +69,33 @@ def journey_shares(
     channel. Rows are merged per player first, so the length of a journey doesn't matter.
     """
     players = events.select(*journey, _if_touch(player)).distinct()
-    return _share_equally(players, journey, player, untouched)
+    counted = with_group_totals(players, journey, is_sliced(events), _players=F.count(player))
+    return _share_equally(counted, player, untouched)
 
 
 def touch_shares(
-    events: DataFrame, journey: Sequence[str], detail: str, with_latest: bool = False
+    events: DataFrame, journey: Sequence[str], detail: str, **journey_totals: Column
 ) -> DataFrame:
     """The ``touches`` and their ``credit`` per journey, channel and value of ``detail``.
 
     A journey without touches has one row, with the placeholder channel and a null detail.
-    ``with_latest`` adds ``latest``, the greatest detail in the journey.
+    ``journey_totals`` are further aggregates over the details of the row's journey.
     """
-    grouped = events.groupBy(*journey, _if_touch("channel"), _if_touch(detail))
-    groups = materialize(grouped.agg(F.count("*").alias("touches")))
-    channels = groups.groupBy(*journey, "channel").agg(
-        F.sum("touches").alias("_frequency"), F.max(detail).alias("latest")
-    )
-    if with_latest:
-        channels = channels.withColumn("latest", F.max("latest").over(Window.partitionBy(*journey)))
-    else:
-        channels = channels.drop("latest")
-    # Wrapped in a struct, the null channel of the terminal event is an ordinary join key.
-    keyed = {"_channel": F.struct("channel")}
-    shares = _share_equally(channels.withColumns(keyed), journey, "channel", None)
-    return (
-        groups.withColumns(keyed)
-        .drop("channel")
-        .join(shares, [*journey, "_channel"])
-        .withColumn("credit", F.expr("share * touches / _frequency"))
-        .drop("_channel", "_frequency", "share")
+    may_be_hot = is_sliced(events)
+    groups = (
+        events.groupBy(*journey, _if_touch("channel"), _if_touch(detail))
+        .agg(F.count("*").alias("touches"))
+        # Wrapped in a struct, the null channel of the terminal event is a key like any other.
+        .withColumn("_channel", F.struct("channel"))
     )
+    parts = with_group_totals(
+        groups, [*journey, "_channel"], may_be_hot, _frequency=F.sum("touches")
+    ).select(*journey, "channel", detail, "touches", F.expr("touches / _frequency AS _part"))
+    # The parts of each channel add up to one, so together they count the channels.
+    channels = F.expr("sum(IF(channel IS NULL, 0, _part))")
+    counted = with_group_totals(parts, journey, may_be_hot, _players=channels, **journey_totals)
+    shares = _share_equally(counted.withColumn("_players", F.rint("_players")), "channel", None)
+    return shares.withColumn("credit", F.expr("share * _part")).drop("share", "_part")
 
 
 def date_journey_touches(
@@ -107,7 +104,7 @@ def date_journey_touches(
     """What :func:`date_path_touches` would give for the journeys' paths, without building them."""
     bucketed = events.withColumn("bucket", time_bucket(F.col("ts_ms"), grain, zone))
     no_touch = time_bucket(F.lit(NO_TOUCH_TIME).cast("long"), grain, zone)
-    return touch_shares(bucketed, journey, "bucket", with_latest=True).select(
+    return touch_shares(bucketed, journey, "bucket", latest=F.max("bucket")).select(
         F.col("channel").alias("channels"),
         bucket_label(F.coalesce("bucket", no_touch), grain).alias("date_touch"),
         bucket_label(F.coalesce("latest", no_touch), grain).alias("date_conv"),
@@ -146,16 +143,12 @@ def _if_touch(column: str) -> Column:
     return F.when(F.col("is_touch"), F.col(column)).alias(column)
 
 
-def _share_equally(
-    players: DataFrame, journey: Sequence[str], player: str, untouched: Column | None
-) -> DataFrame:
-    """Share among rows that are unique per journey and player; a null player is no touch."""
+def _share_equally(counted: DataFrame, player: str, untouched: Column | None) -> DataFrame:
+    """Turn each journey's count of ``_players`` into shares. A null player is no touch."""
     untouched = F.lit(NO_TOUCH_CHANNEL) if untouched is None else untouched
     return (
-        players.withColumn("_players", F.count(player).over(Window.partitionBy(*journey)))
-        .filter(F.isnotnull(player) | F.expr("_players = 0"))
-        .withColumns(
-            {player: F.coalesce(player, untouched), "share": F.expr("1D / greatest(_players, 1)")}
-        )
+        counted.filter(F.isnotnull(player) | F.expr("_players = 0"))
+        .withColumn(player, F.coalesce(player, untouched))
+        .withColumn("share", F.expr("1D / greatest(_players, 1)"))
         .drop("_players")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fairtouch.functions.paths import NO_TOUCH_CHANNEL, join_path_pieces, path_columns
 from fairtouch.operators.events import key_events, within_scope, within_window
 from fairtouch.operators.running import Fold, before, onward, overall, running, running_by_slice
-from fairtouch.operators.skew import SLICE
+from fairtouch.operators.skew import SLICE, is_sliced
 from fairtouch.options import PathOptions
 
 USER = ("user_id",)
@@ -133,7 +133,7 @@ def encode_journeys(
 
     touch = F.when(F.col("is_touch"), F.struct(*EVENT_ORDER, "channel"))
     encoded = path_columns(F.col("_items"))
-    if SLICE not in events.columns:
+    if not is_sliced(events):
         return gather(events, journey, touch).withColumns(encoded).drop("_items")
     pieces = gather(events, [*journey, SLICE], touch).withColumns(encoded)
     whole = gather(pieces, journey, F.when(F.col("touches") > 0, F.struct(SLICE, *encoded)))

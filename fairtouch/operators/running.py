@@ -75,11 +75,10 @@ def running_by_slice(
     slicing = Slicing.measure(rows, keys, order)
     if slicing.cuts is None:
         return _fold_groups(rows, keys, order, folds)
-    if slicing.heavy_copies:
-        rows = rows.distinct()
 
     group = [*keys, SLICE]
-    folded = _fold_groups(slicing.split(rows), group, order, folds)
+    thinned = rows.distinct() if slicing.heavy_copies else rows
+    folded = _fold_groups(slicing.split(thinned), group, order, folds)
     if not folds:
         return folded
     # One row per slice of a hot key, which the slicing bounds.
@@ -107,10 +106,11 @@ def _fold_groups(
         for name, fold in folds.items()
     }
     rows = rows.repartition(*group)
-    if _counts_rows(folds):
+    sorts_twice = looks_ahead and any(fold.span == "before" for fold in folds.values())
+    if _counts_rows(folds) or sorts_twice:
         originals = rows.withColumn(_COPY, is_copy).filter(~F.col(_COPY)).drop(_COPY)
         return originals.withColumns(columns)
-    # Copies change no minimum or maximum, so here one window pass does everything.
+    # Copies come behind the row kept and change no minimum or maximum, so one pass does it all.
     return rows.withColumns(columns | {_COPY: is_copy}).filter(~F.col(_COPY)).drop(_COPY)
 
 

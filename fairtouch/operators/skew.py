@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
@@ -51,7 +51,7 @@ class Slicing:
         total = rows.count()
         slices = min(_SLICES_PER_TASK * parallelism(spark), _MOST_SLICES)
         slice_rows = max(settings.MIN_SLICE_ROWS.get(spark), math.ceil(total / slices))
-        if total <= slice_rows:
+        if total < _SLICES_OF_A_HOT_KEY * slice_rows:
             return cls(keys, order)
 
         step = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -99,26 +99,51 @@ class Lookup:
         self.row_count = self.metrics["rows"]
         self.is_small = self.metrics["size"] <= settings.BROADCAST_BYTES.get(table.sparkSession)
 
-    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", rescanned: bool = False
+    ) -> DataFrame:
         """Join ``rows`` to the table; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
         A small table is broadcast. A large one is shuffled with the hot keys of ``rows`` salted,
-        and that join is stored, so the result is cheap to scan again either way.
+        and if the result is going to be ``rescanned``, it is stored to shuffle only once.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
+        joined = self._salted_join(rows, on, how)
+        return materialize(joined) if rescanned else joined
+
+    def _salted_join(self, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
         key_hash = {_KEY_HASH: F.xxhash64(*on)}
-        salted = rows.withColumns(key_hash | {_SALT: F.xxhash64(*rows.columns)})
+        # The partition parts copies of a row. A retried task gets the same rows, so the same salt.
+        salt = F.xxhash64(*rows.columns, F.spark_partition_id())
+        salted = rows.withColumns(key_hash | {_SALT: salt})
         slicing = Slicing.measure(salted, [_KEY_HASH], [_SALT])
         if slicing.cuts is None:
-            return materialize(rows.join(self.table, list(on), how))
+            return rows.join(self.table, list(on), how)
         replicated = (
             self.table.withColumns(key_hash)
             .join(F.broadcast(slicing.hot_slices()), _KEY_HASH, "left")
             .fillna({SLICE: 0})
         )
         joined = slicing.split(salted).join(replicated, [*on, _KEY_HASH, SLICE], how)
-        return materialize(joined.drop(_KEY_HASH, _SALT, SLICE))
+        return joined.drop(_KEY_HASH, _SALT, SLICE)
+
+
+def is_sliced(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from a step that found a hot key and cut it."""
+    return SLICE in rows.columns
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], may_be_hot: bool, **totals: Column
+) -> DataFrame:
+    """Give each row aggregates of its group: by a window, or by a join if groups ``may_be_hot``."""
+    if not may_be_hot:
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+    rows = materialize(rows)
+    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return Lookup(groups).join(rows, keys)
 
 
 def _width(field: StructField) -> str:

@@ -64,7 +64,7 @@ def request_credit(parsed: DataFrame, events: DataFrame) -> DataFrame:
     keys = ("user_id", "run")
     keyed = (
         Lookup(scopes)
-        .join(needed, ["product_name", "src"])
+        .join(needed, ["product_name", "src"], rescanned=True)
         .filter("ts_ms >= hold_ms AND ts_ms < finish_ms")
         .select(
             *keys,

@@ -152,7 +152,9 @@ def _exported_paths(spark: SparkSession, data_dir: str, options: PathOptions) ->
     return read_paths(spark, folder)
 
 
-def _replayed(kind: type[incremental.IncrementalTable], spark: SparkSession, data_dir: str):
+def _replayed(
+    kind: type[incremental.IncrementalTable], spark: SparkSession, data_dir: str
+) -> DataFrame:
     target = kind(spark, new_work_folder(spark, kind.__name__))
     target.replay(read_table(spark, data_dir, kind.table))
     return target.read()

@@ -36,7 +36,7 @@ def pair_interaction(paths: DataFrame) -> DataFrame:
     members = sets.select(F.explode("members").alias("channel"), "paths")
     holders = Lookup(members.groupBy("channel").agg(F.sum("paths").alias("holders")))
     for side in ("channel_a", "channel_b"):
-        joined = holders.join(pairs.withColumn("channel", F.col(side)), ["channel"])
+        joined = holders.join(pairs.withColumn("channel", F.col(side)), ["channel"], rescanned=True)
         pairs = joined.withColumn("lift", F.expr("lift / holders")).drop("channel", "holders")
     return pairs
 

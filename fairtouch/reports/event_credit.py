@@ -63,12 +63,11 @@ def restated_credit(
     on_time = (epoch_ms_floor("received_at") < cutoff_ms).alias("on_time")
     keyed = key_events(events.filter(F.col("ts_ms") < cutoff_ms), on_time, goals=goals)
     linked = converting_events(keyed, reported=next_terminal(F.expr("is_conversion AND on_time")))
-    both_runs = linked.selectExpr(
-        "user_id",
-        "channel",
-        "is_touch",
-        "stack(2, true, terminal, false, IF(on_time, reported, NULL)) AS (is_final, terminal)",
-    ).filter(F.isnotnull("terminal"))
+    both_runs = (
+        linked.withColumn("is_final", F.expr("explode(array(true, false))"))
+        .filter("is_final OR (on_time AND reported IS NOT NULL)")
+        .withColumn("terminal", F.expr("IF(is_final, terminal, reported)"))
+    )
     return (
         journey_shares(both_runs, [*JOURNEY, "is_final"])
         .groupBy("channel")
@@ -116,7 +115,7 @@ def product_goal_credit(events: DataFrame) -> DataFrame:
     )
     per_target = (
         Lookup(targets.distinct())
-        .join(keyed, ["user_id", "product_name"])
+        .join(keyed, ["user_id", "product_name"], rescanned=True)
         .withColumn("is_conversion", F.expr("reached <=> goal"))
         .drop("reached")
     )
@@ -231,7 +230,7 @@ def cross_device_credit(
     by_device = key_events(events, goals=goals)
     by_person = (
         Lookup(persons.filter("user_id != person_id").select("user_id", "person_id"))
-        .join(by_device, ["user_id"], "left")
+        .join(by_device, ["user_id"], "left", rescanned=True)
         .withColumn("user_id", F.coalesce("person_id", "user_id"))
         .drop("person_id")
     )

@@ -54,6 +54,7 @@ class Folder:
         self._system.mkdirs(target.getParent())
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(self.child(name))
+        self._own_children.add(name)
 
     def new_child(self, prefix: str) -> str:
         """A name for a subfolder that nobody else uses, and that :meth:`discard` may remove."""
@@ -62,7 +63,7 @@ class Folder:
         return name
 
     def discard(self, name: str) -> None:
-        """Remove a subfolder if this very object named it. Anything else is left alone."""
+        """Remove an entry if this very object made it. Anything else is left alone."""
         if name in self._own_children:
             self._system.delete(self._path(name), True)
             self._own_children.remove(name)

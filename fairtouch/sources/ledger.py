@@ -65,13 +65,13 @@ class Ledger:
         return None if load_id in state["loads"] else Load(self, load_id, state)
 
     def publish(self, previous: dict[str, Any], state: dict[str, Any]) -> None:
-        """Make ``state`` current, and drop long-superseded folders that this object wrote."""
-        name = f"{_COMMITS}/{len(state['loads']):010d}.json"
-        self.folder.publish_text(name, json.dumps(state))
-        self._superseded.append(_folders_in(previous) - _folders_in(state))
+        """Make ``state`` current, and drop the long-superseded files that this object wrote."""
+        self.folder.publish_text(_commit_name(state), json.dumps(state))
+        replaced = _folders_in(previous) - _folders_in(state)
+        self._superseded.append({_commit_name(previous), *replaced})
         if len(self._superseded) > _RETAINED_COMMITS:
-            for folder in self._superseded.popleft():
-                self.folder.discard(folder)
+            for name in self._superseded.popleft():
+                self.folder.discard(name)
 
 
 class Load:
@@ -151,6 +151,10 @@ class Load:
         self._record(table, merged, parts | {name: f"{folder}/{name}" for name in touched})
 
 
+def _commit_name(state: dict[str, Any]) -> str:
+    return f"{_COMMITS}/{len(state['loads']):010d}.json"
+
+
 def _folders_in(state: dict[str, Any]) -> set[str]:
     return {
         folder.partition(f"/{_PART}=")[0]

@@ -1,8 +1,9 @@
 """Jobs on the raw event stream that need no order: keying events, and counting them by hour."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,30 +25,20 @@ _SET_ASIDE = "set_aside"
 _DELIVERY_SLACK = "24 hours"
 
 
+@dataclass
 class EventStreamJob(StreamJob):
     """A job on raw events, which arrive in the order of ``received_at``.
 
-    Events without a user or a channel rule, and those received more than ``lateness_hours`` after
+    Events without a user or a channel rule, and those received more than ``lateness_ms`` after
     their own time, go to a side output.
     """
 
     table = "touch_events"
     arrival_column = "received_at"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        input_folder: str,
-        root: str,
-        goals: Iterable[str] = CONTRACT,
-        depth: str = TAGS_ONLY,
-        lateness_hours: int = 72,
-        **reader_options: str,
-    ):
-        super().__init__(spark, input_folder, root, **reader_options)
-        self._goals = tuple(goals)
-        self._depth = depth
-        self._lateness_ms = lateness_hours * HOUR_MS
+    goals: Sequence[str] = CONTRACT
+    depth: str = TAGS_ONLY
+    lateness_ms: int = 72 * HOUR_MS
 
     def set_aside(self) -> DataFrame:
         """The side output: the unusable rows as they came, with the ``reason``."""
@@ -61,7 +52,7 @@ class EventStreamJob(StreamJob):
         return super()._writers(stream) | {_SET_ASIDE: side}
 
     def _reason(self) -> Column:
-        return unattributable_reason().when(received_late(self._lateness_ms), "too_late")
+        return unattributable_reason().when(received_late(self.lateness_ms), "too_late")
 
     def _usable(self, events: DataFrame) -> DataFrame:
         return events.filter(self._reason().isNull())
@@ -95,8 +86,8 @@ class KeyedEventStream(EventStreamJob):
         return self.ledger.read("events")
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        channel = channel_key(self._depth).alias("channel")
-        is_conversion = reaches(self._goals).alias("is_conversion")
+        channel = channel_key(self.depth).alias("channel")
+        is_conversion = reaches(self.goals).alias("is_conversion")
         return self._once_each(stream, "user_id", "ts_ms", channel, is_conversion)
 
     def _stage(self, batch: DataFrame, load: Load) -> None:
@@ -114,7 +105,7 @@ class HourlyActivityStream(EventStreamJob):
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         ad_contact = F.when(comes_from(AD_SERVERS), F.col("interaction_type")).alias("ad_contact")
-        is_conversion = reaches(self._goals).alias("is_conversion")
+        is_conversion = reaches(self.goals).alias("is_conversion")
         return self._once_each(stream, "utm_source", "ts_ms", ad_contact, is_conversion)
 
     def _stage(self, batch: DataFrame, load: Load) -> None:

@@ -1,6 +1,8 @@
 """What all streaming jobs share: a folder of arriving files in, committed tables out."""
 
+import json
 from abc import ABC, abstractmethod
+from dataclasses import dataclass, field, fields
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,10 @@ from fairtouch.sources.ledger import Ledger, Load
 from fairtouch.sources.replay import DEFAULT_LOADS, split_by_arrival
 from fairtouch.sources.tables import SCHEMAS
 
+_SETTINGS = "settings"
 
+
+@dataclass
 class StreamJob(ABC):
     """Follows a folder of Parquet files and keeps its results and checkpoints under ``root``.
 
@@ -23,16 +28,22 @@ class StreamJob(ABC):
     arrival_column: ClassVar[str]
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, input_folder: str, root: str, **reader_options: str):
-        self.spark = spark
-        self.ledger = Ledger(spark, root)
-        self._input_folder = input_folder
-        self._reader_options = reader_options
+    spark: SparkSession
+    input_folder: str
+    root: str
+    # Options of Spark's file source, such as maxBytesPerTrigger.
+    reader_options: dict[str, str] = field(default_factory=dict, kw_only=True)
+
+    def __post_init__(self) -> None:
+        self.ledger = Ledger(self.spark, self.root)
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job's queries with a trigger such as ``processingTime="10 minutes"``."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.table]).options(**self._reader_options)
-        writers = self._writers(reader.parquet(self._input_folder))
+        earlier = self.ledger.state()["notes"].get(_SETTINGS, self._settings())
+        if earlier != self._settings():
+            raise ValueError(f"{self.root} holds results for other settings: {earlier}")
+        reader = self.spark.readStream.schema(SCHEMAS[self.table]).options(**self.reader_options)
+        writers = self._writers(reader.parquet(self.input_folder))
         # No result here waits for a watermark, so a batch without data would be wasted.
         with configured(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False}):
             return [
@@ -55,7 +66,7 @@ class StreamJob(ABC):
     def replay(self, rows: DataFrame, loads: int = DEFAULT_LOADS) -> None:
         """Backfill from a stored table, delivering it to the input folder in arrival order."""
         for _, load in split_by_arrival(rows, self.arrival_column, loads):
-            load.write.parquet(self._input_folder, mode="append")
+            load.write.parquet(self.input_folder, mode="append")
             self.catch_up()
 
     @abstractmethod
@@ -80,5 +91,11 @@ class StreamJob(ABC):
             # The stop came after this commit and before Spark's. Its operator state must catch up.
             batch.write.format("noop").mode("append").save()
             return
+        load.notes[_SETTINGS] = self._settings()
         self._stage(batch, load)
         load.commit()
+
+    def _settings(self) -> str:
+        """The job and the fields that it adds, which must not change under stored results."""
+        own = fields(self)[len(fields(StreamJob)) :]
+        return json.dumps({type(self).__name__: {f.name: getattr(self, f.name) for f in own}})

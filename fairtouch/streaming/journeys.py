@@ -6,6 +6,7 @@ operators over it. Results take days to become final, so triggers of minutes to
 """
 
 from abc import abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ class OrderedEventJob(EventStreamJob):
         previous = load.notes.get(_WATERMARK, _BEFORE_ANY_EVENT)
         is_overdue = F.col("ts_ms") < previous
         watermark, overdue = batch.select(
-            F.greatest(F.max(epoch_ms_ceiling("received_at")) - self._lateness_ms, F.lit(previous)),
+            F.greatest(F.max(epoch_ms_ceiling("received_at")) - self.lateness_ms, F.lit(previous)),
             F.count_if(is_overdue & self._reason().isNull()),
         ).first()
         load.notes[_WATERMARK] = watermark
@@ -80,7 +81,7 @@ class JourneyPathStream(OrderedEventJob):
     """The path of every conversion. Open journeys stay pending for as long as they are open."""
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        return key_events(events, goals=self._goals, depth=self._depth)
+        return key_events(events, goals=self.goals, depth=self.depth)
 
     def _advance(self, pending: DataFrame, watermark_ms: int, load: Load) -> DataFrame:
         linked = materialize(link_conversions(pending))
@@ -90,13 +91,14 @@ class JourneyPathStream(OrderedEventJob):
         return linked.filter(F.isnull("terminal") | ~settled)
 
 
+@dataclass
 class DailyCreditStream(OrderedEventJob):
     """Credit per channel and UTC day of the conversion, for touches within the look-back."""
 
-    lookback_ms = WEEK_MS
+    lookback_ms: int = WEEK_MS
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        return key_events(events, goals=self._goals, depth=self._depth)
+        return key_events(events, goals=self.goals, depth=self.depth)
 
     def _advance(self, pending: DataFrame, watermark_ms: int, load: Load) -> DataFrame:
         # Days settle whole, so each row of the report is appended once and never added to.
@@ -116,6 +118,7 @@ class DailyCreditStream(OrderedEventJob):
         )
 
 
+@dataclass
 class PostClickStream(OrderedEventJob):
     """Each web conversion with the user's latest ad click within the click window, if any.
 
@@ -123,10 +126,10 @@ class PostClickStream(OrderedEventJob):
     merged by time, and each conversion takes the last click before it.
     """
 
-    click_window_ms = WEEK_MS
+    click_window_ms: int = WEEK_MS
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        converts = comes_from(WEB_ANALYTICS) & reaches(self._goals)
+        converts = comes_from(WEB_ANALYTICS) & reaches(self.goals)
         clicks = comes_from(AD_SERVERS) & (F.col("interaction_type") == "click")
         return events.filter(converts | clicks).select(
             *USER, *EVENT_ORDER, converts.alias("is_conversion"), "utm_campaign"
@@ -157,17 +160,18 @@ class PostClickStream(OrderedEventJob):
         return pending.filter(F.when(F.col("is_conversion"), ~settled).otherwise(can_match))
 
 
+@dataclass
 class AbandonedJourneyStream(OrderedEventJob):
     """Signals each touch after which its user stayed silent, once the watermark proves it.
 
     Of the touches already ``judged``, a journey keeps one row, weighted by their number.
     """
 
-    silence_ms = WEEK_MS
+    silence_ms: int = WEEK_MS
 
     def _prepare(self, events: DataFrame) -> DataFrame:
         fresh = [F.lit(1).cast("long").alias("weight"), F.lit(False).alias("judged")]
-        return flag_conversions(events, *fresh, goals=self._goals)
+        return flag_conversions(events, *fresh, goals=self.goals)
 
     def _advance(self, pending: DataFrame, watermark_ms: int, load: Load) -> DataFrame:
         is_due = F.col("ts_ms") < watermark_ms - self.silence_ms

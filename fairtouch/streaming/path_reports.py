@@ -1,6 +1,8 @@
 """The three credit reports, kept current while path files arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 
 from fairtouch.functions.times import UTC, grain_named, month_of_label
 from fairtouch.operators.credit import REPORT_KEY
@@ -11,6 +13,7 @@ from fairtouch.sources.tables import QUARANTINE
 from fairtouch.streaming.job import StreamJob
 
 
+@dataclass
 class PathReportStream(StreamJob):
     """No path is ever too late, so the sums live in the stored reports, not in stream state.
 
@@ -20,18 +23,12 @@ class PathReportStream(StreamJob):
     table = "conversion_paths"
     arrival_column = "exported_at"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        input_folder: str,
-        root: str,
-        grain: str = "hour",
-        zone: str = UTC,
-        **reader_options: str,
-    ):
-        super().__init__(spark, input_folder, root, **reader_options)
-        self._grain = grain_named(grain)
-        self._zone = zone
+    grain: str = "hour"
+    zone: str = UTC
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self.grain = grain_named(self.grain)
 
     def read(self) -> DataFrame:
         """The stacked reports."""
@@ -42,6 +39,6 @@ class PathReportStream(StreamJob):
         return self.ledger.read(QUARANTINE)
 
     def _stage(self, batch: DataFrame, load: Load) -> None:
-        gained = path_reports(batch, self._grain, self._zone)
+        gained = path_reports(batch, self.grain, self.zone)
         load.add("reports", gained, REPORT_KEY, month_of_label("bucket"))
         load.append(QUARANTINE, rejected_paths(batch))

@@ -23,7 +23,9 @@ def one_third_hot(spark):
         yield spark.range(90_000).selectExpr(key, "0 AS time", "id")
 
 
-def test_every_fold_agrees_with_plain_python(spark, either_size):
+@pytest.mark.parametrize("aggregates", [{F.sum: sum}, {F.min: min, F.max: max}])
+@pytest.mark.parametrize("left_out", [(), (before,), (onward, after)])
+def test_every_fold_agrees_with_plain_python(spark, either_size, aggregates, left_out):
     pick = random.Random(1)
     values = [None] * 6 + [-3, 1, 8]
     rows = [(pick.choice([0, 0, 0, 1, time]), time, pick.choice(values)) for time in range(400)]
@@ -34,7 +36,7 @@ def test_every_fold_agrees_with_plain_python(spark, either_size):
         after: lambda at: slice(at + 1, None),
         overall: lambda at: slice(None),
     }
-    aggregates = {F.sum: sum, F.min: min, F.max: max}
+    spans = {span: part for span, part in spans.items() if span not in left_out}
     folds = {
         f"{span.__name__}_{aggregate.__name__}": span(aggregate, F.col("value"))
         for span in spans

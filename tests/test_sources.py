@@ -106,4 +106,4 @@ def test_a_long_run_does_not_pile_up_replaced_state(spark, tmp_path):
         load.replace("state", spark.range(number, number + 1, numPartitions=1))
         load.commit()
     assert_same_rows(ledger.read("state"), [[13]])
-    assert len(list(tmp_path.glob("state/*"))) == 11
+    assert len(list(tmp_path.glob("state/*"))) == len(list(tmp_path.glob("_commits/0*"))) == 11

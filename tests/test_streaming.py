@@ -104,7 +104,7 @@ def test_a_resumed_journey_is_signalled_again_with_all_its_touches(spark, folder
     assert_same_rows(job.read().select("event_id", "touches"), [(2, 2), (3, 3)])
 
 
-def test_a_running_job_updates_its_reports_and_quarantine(spark, folders):
+def test_a_running_job_updates_its_tables_and_keeps_its_settings(spark, folders):
     path_frame(spark, [("A", "0"), ("B", "x")]).coalesce(1).write.parquet(folders[0])
     job = PathReportStream(spark, *folders, grain="year")
     (query,) = job.start(processingTime="100 milliseconds")
@@ -117,3 +117,5 @@ def test_a_running_job_updates_its_reports_and_quarantine(spark, folders):
     general = job.read().filter("report = 'general'").select("channels", "shapley_value")
     assert_same_rows(general, [("A", 1.5), ("B", 0.5)])
     assert_same_rows(job.quarantined().select("reason"), [["bad_time"]])
+    with pytest.raises(ValueError, match="other settings"):
+        PathReportStream(spark, *folders, grain="day").catch_up()
