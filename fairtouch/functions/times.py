@@ -9,6 +9,7 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
 
+EPOCH_SQL = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 UTC = "UTC"
 # The zone in which report windows and business days begin unless a caller names another.
 ADVERTISER_ZONE = "+03:00"
@@ -48,7 +49,7 @@ def grain_named(name: str) -> str:
 
 def epoch_micros(column: str) -> Column:
     """Microseconds since 1970 of a timestamp without zone that means UTC."""
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), column)
+    return F.expr(f"(`{column}` - {EPOCH_SQL}) div INTERVAL 1 MICROSECOND")
 
 
 def epoch_ms_floor(column: str) -> Column:

@@ -103,14 +103,19 @@ def _leader_game(pooled: DataFrame, leaders: int) -> tuple[Column, DataFrame]:
     seen = sets.groupBy(F.aggregate("sources", F.lit(0), with_player).alias("mask")).agg(
         F.sum("paths").alias("paths"), F.sum("conversions").alias("conversions")
     )
-    coalitions = F.explode(F.sequence(F.lit(1), F.lit(2 ** len(names) - 1)))
+    supersets = F.expr(
+        f"aggregate(sequence(0, {len(names) - 1}), array(mask), (found, bit) -> "
+        "array_union(found, transform(found, subset -> subset | shiftleft(1, bit))))"
+    )
+    all_coalitions = pooled.sparkSession.range(1, 2 ** len(names), numPartitions=1)
     game = (
-        seen.withColumn("coalition", coalitions)
+        seen.withColumn("coalition", F.explode(supersets))
+        .unionByName(all_coalitions.toDF("coalition"), allowMissingColumns=True)
         .groupBy("coalition")
         .agg(
             F.expr("sum(IF(mask = coalition, paths, 0)) AS exact_paths"),
-            F.expr("sum(IF(mask & coalition = mask, paths, 0)) AS paths"),
-            F.expr("sum(IF(mask & coalition = mask, conversions, 0)) AS conversions"),
+            F.expr("zeroifnull(sum(paths)) AS paths"),
+            F.sum("conversions").alias("conversions"),
         )
     )
     return players, game

@@ -18,6 +18,11 @@ _CONCURRENT_ACTIONS = 8
 _METRICS = "materialized"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -27,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fairtouch-"))
     return context.getCheckpointDir()
@@ -100,7 +105,5 @@ def spread(rows: DataFrame) -> DataFrame:
 
     A file is read by one task per row group at most, and writers size those by rows, however large.
     """
-    spark = rows.sparkSession
-    if len(rows._jdf.inputFiles()) >= spark.sparkContext.defaultParallelism:
-        return rows
-    return rows.repartition(parallelism(spark))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows._jdf.inputFiles()) >= cores else rows.repartition(cores)

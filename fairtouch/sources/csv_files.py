@@ -18,6 +18,7 @@ _WHOLE_RECORD = rf'(?s)\A(?:(?:{_QUOTED_FIELD}|(?!"))[^,]*+(?:,|\z))*+\z'
 # With its default the reader also takes a quoted empty field for null. No real value is this one.
 _NEVER_A_VALUE = "\x00no value\x00"
 _LARGEST_UNSPLIT_FILE = 64 * 2**20
+_TOLERATED_IMBALANCE = 1.5
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -89,9 +90,11 @@ def read_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _must_and_can_split(spark: SparkSession, folder: str, largest_unsplit_file: int) -> bool:
-    """Whether to read by lines, which spreads a large file but cuts values with line breaks."""
-    files = spark.read.format("binaryFile").load(folder).select("length")
-    if files.filter(F.col("length") > largest_unsplit_file).isEmpty():
+    """Whether to read by lines, which spreads an outsize file but cuts values with line breaks."""
+    files = spark.read.format("binaryFile").load(folder)
+    ((largest, total),) = files.select(F.max("length"), F.sum("length")).fillna(0).collect()
+    fair_share = total / spark.sparkContext.defaultParallelism
+    if largest <= max(largest_unsplit_file, _TOLERATED_IMBALANCE * fair_share):
         return False
     quoted_lines = spark.read.text(folder).filter(F.col("value").contains('"'))
     return quoted_lines.filter(~F.col("value").rlike(_WHOLE_RECORD)).count() == 0

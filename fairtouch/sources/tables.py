@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fairtouch.functions.times import EPOCH_SQL
 from fairtouch.runtime import run_together
 
 SCHEMAS = {
@@ -40,9 +41,7 @@ SCHEMAS["open_paths"] = SCHEMAS["conversion_paths"]
 # The types that other writers use for the same values, and how to convert them.
 _LOSSLESS = {
     ("int", "bigint"): "bigint({})",
-    ("timestamp", "timestamp_ntz"): (
-        "timestampadd(MICROSECOND, unix_micros({}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-    ),
+    ("timestamp", "timestamp_ntz"): f"timestampadd(MICROSECOND, unix_micros({{}}), {EPOCH_SQL})",
 }
 
 # The table in which a job keeps the input that it could not use.

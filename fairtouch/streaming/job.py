@@ -8,12 +8,13 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fairtouch.runtime import configured
+from fairtouch.runtime import configured, is_single_machine
 from fairtouch.sources.ledger import Ledger, Load
 from fairtouch.sources.replay import DEFAULT_LOADS, split_by_arrival
 from fairtouch.sources.tables import SCHEMAS
 
 _SETTINGS = "settings"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass
@@ -44,8 +45,7 @@ class StreamJob(ABC):
             raise ValueError(f"{self.root} holds results for other settings: {earlier}")
         reader = self.spark.readStream.schema(SCHEMAS[self.table]).options(**self.reader_options)
         writers = self._writers(reader.parquet(self.input_folder))
-        # No result here waits for a watermark, so a batch without data would be wasted.
-        with configured(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False}):
+        with configured(self.spark, _stream_configuration(self.spark)):
             return [
                 writer.trigger(**trigger).start(
                     checkpointLocation=self.ledger.folder.child(f"_checkpoints/{name}")
@@ -99,3 +99,12 @@ class StreamJob(ABC):
         """The job and the fields that it adds, which must not change under stored results."""
         own = fields(self)[len(fields(StreamJob)) :]
         return json.dumps({type(self).__name__: {f.name: getattr(self, f.name) for f in own}})
+
+
+def _stream_configuration(spark: SparkSession) -> dict[str, object]:
+    # No result here waits for a watermark, so a batch without data would be wasted.
+    values = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+    # State partitions are never coalesced, and Spark's default of 200 swamps a single machine.
+    if is_single_machine(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        values[_PARTITIONS] = spark.sparkContext.defaultParallelism
+    return values

@@ -23,7 +23,7 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path, breaks, largest_uns
     texts = ["".join(pick.choices(pieces, k=pick.randint(1, 5))) for _ in range(600)]
     texts += [None, ""] * 20
     paths = [(pick.choice(texts), pick.choice(texts)) for _ in range(1500)]
-    write_paths(path_frame(spark, paths), str(tmp_path / "paths"))
+    write_paths(path_frame(spark, paths).coalesce(2), str(tmp_path / "paths"))
     assert_same_rows(read_paths(spark, str(tmp_path / "paths"), largest_unsplit_file), paths)
 
 
