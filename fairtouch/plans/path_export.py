@@ -26,7 +26,7 @@ def export_event_paths(
     events = window_journeys(read_as(spark, input_path, "touch_events"), options)
     paths = materialize(encode_journeys(events, JOURNEY))
     write_paths(_unambiguous(paths), output_path)
-    write_table(paths.filter("ambiguous"), f"{output_path}/_{QUARANTINE}")
+    paths.filter("ambiguous").write.parquet(f"{output_path}/_{QUARANTINE}")
 
 
 def export_history_paths(histories: DataFrame, output_root: str, start_ms: int) -> DataFrame:

@@ -105,22 +105,24 @@ def human_and_robot_credit(
 def product_goal_credit(events: DataFrame) -> DataFrame:
     """Credit per channel for every goal of every product, each cutting its own journeys.
 
-    An event is repeated only for the goals that its own user reached for its product.
+    An event is repeated only for the goals that its own user went on to reach for its product.
     """
     keyed = key_events(events, "product_name", F.col("goal").alias("reached"))
+    keys = ("user_id", "product_name", "goal")
     targets = (
         attributable(events)
         .filter(~is_missing("product_name") & ~is_missing("goal") & (F.col("goal") != NO_GOAL))
-        .select("user_id", "product_name", "goal")
+        .groupBy(*keys)
+        .agg(F.max("ts_ms").alias("last_reached_ms"))
     )
     per_target = (
-        Lookup(targets.distinct())
+        Lookup(targets)
         .join(keyed, ["user_id", "product_name"], rescanned=True)
+        .filter("ts_ms <= last_reached_ms")
         .withColumn("is_conversion", F.expr("reached <=> goal"))
-        .drop("reached")
+        .drop("reached", "last_reached_ms")
     )
-    linked = converting_events(per_target, keys=targets.columns)
-    shares = journey_shares(linked, [*targets.columns, "terminal"])
+    shares = journey_shares(converting_events(per_target, keys), [*keys, "terminal"])
     return shares.groupBy("product_name", "goal", "channel").agg(_total_credit())
 
 

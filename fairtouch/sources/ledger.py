@@ -87,6 +87,10 @@ class Load:
         # A few JSON values that are committed with the tables, such as a watermark.
         self.notes: dict[str, Any] = self._state["notes"]
 
+    def has(self, table: str) -> bool:
+        """Whether an earlier load wrote the table."""
+        return bool(self._parts(table))
+
     def stored(self, table: str, like: DataFrame) -> DataFrame:
         """The table before this load, in the columns of ``like``; empty before the first."""
         return self._ledger.scan(self._parts(table).values(), like.schema)

@@ -24,11 +24,13 @@ from fairtouch.operators.journeys import (
     touch_lag_ms,
 )
 from fairtouch.operators.running import after, before, running
+from fairtouch.operators.skew import Lookup
 from fairtouch.runtime import materialize
 from fairtouch.sources.ledger import Load
 from fairtouch.streaming.events import EventStreamJob
 
-_PENDING, _FINAL, _PROVISIONAL, _OVERDUE = "pending", "final", "provisional", "overdue"
+_PENDING, _PARKED, _OVERDUE = "pending", "parked", "overdue"
+_FINAL, _PROVISIONAL = "final", "provisional"
 _WATERMARK = "watermark_ms"
 _BEFORE_ANY_EVENT = -(2**62)
 
@@ -78,17 +80,34 @@ class OrderedEventJob(EventStreamJob):
 
 
 class JourneyPathStream(OrderedEventJob):
-    """The path of every conversion. Open journeys stay pending for as long as they are open."""
+    """The path of every conversion.
+
+    Most journeys stay open for ever. So their settled touches are parked, written once and fetched
+    only for users who convert, and just the events ahead of the watermark stay pending.
+    """
 
     def _prepare(self, events: DataFrame) -> DataFrame:
         return key_events(events, goals=self.goals, depth=self.depth)
 
     def _advance(self, pending: DataFrame, watermark_ms: int, load: Load) -> DataFrame:
-        linked = materialize(link_conversions(pending))
-        settled = F.col("terminal.ts_ms") < watermark_ms
-        load.append(_FINAL, conversion_paths(linked.filter(settled)))
-        load.replace(_PROVISIONAL, conversion_paths(linked.filter(~settled)))
-        return linked.filter(F.isnull("terminal") | ~settled)
+        events = pending.withColumn("parked", F.lit(False))
+        if load.has(_PARKED):
+            converting = Lookup(pending.filter("is_conversion").select(*USER).distinct())
+            fetched = materialize(converting.join(load.stored(_PARKED, like=pending), USER, "semi"))
+            events = events.unionByName(fetched.withColumn("parked", F.lit(True)))
+        linked = materialize(link_conversions(events, carry=["parked"]))
+
+        unreported = linked.filter("NOT terminal.parked")
+        closed = F.col("terminal.ts_ms") < watermark_ms
+        load.append(_FINAL, conversion_paths(unreported.filter(closed)))
+        load.replace(_PROVISIONAL, conversion_paths(unreported.filter(~closed)))
+
+        # Settled conversions are parked too, to fence off the touches that they used up.
+        settled = F.col("ts_ms") < watermark_ms
+        still_needed = F.col("is_conversion") | F.isnull("terminal") | ~closed
+        to_park = linked.filter(~F.col("parked") & settled & still_needed)
+        load.append(_PARKED, to_park.select(pending.columns))
+        return linked.filter(~settled)
 
 
 @dataclass

@@ -96,6 +96,16 @@ def test_a_path_stays_provisional_while_a_late_touch_may_come(spark, folders, de
     assert_same_rows(job.ledger.read("pending").select("event_id"), [[3]])
 
 
+def test_a_parked_touch_serves_exactly_one_conversion(spark, folders, deliver):
+    job = JourneyPathStream(spark, *folders)
+    deliver(job, event(1, 1, T0, "a"), event(2, None, T0 + 10 * DAY_MS))
+    assert job.ledger.read("pending").isEmpty()
+    for number in (3, 4, 5):
+        deliver(job, event(number, 1, T0 + 10 * number * DAY_MS, goal="1"))
+    paths = [(3, channel("a")), (4, "singleGoal"), (5, "singleGoal")]
+    assert_same_rows(job.read().select("event_id", "user_pathr"), paths)
+
+
 def test_a_resumed_journey_is_signalled_again_with_all_its_touches(spark, folders, deliver):
     job = AbandonedJourneyStream(spark, *folders)
     deliver(job, event(1, 1, T0), event(2, 1, T0 + 7 * DAY_MS), event(3, 1, T0 + 20 * DAY_MS))
