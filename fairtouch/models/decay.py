@@ -35,7 +35,8 @@ _IMMEDIATE_HALF_LIFE_HOURS = np.array([0.1])
 _HALF_LIFE_HOURS = 2 ** np.linspace(0, 11, 89)
 # Robots and shared ids are not one person. In the fit, no id weighs more than this many events.
 _MOST_EVENTS_PER_USER = 100
-_LOCAL_STEPS = 100
+_WARM_UP_STEPS = 100
+_REFITS_PER_PASS = 10
 _TINY = 1e-100
 
 _RESULT = (
@@ -143,9 +144,9 @@ def learned_decay(
     effects, weighted_credit = evidence.first_guess(), 0
     for number in range(max_passes):
         previous = weighted_credit
-        shared = _share(journeys, effects, evidence, warm_up_steps=0 if number else _LOCAL_STEPS)
+        shared = _share(journeys, effects, evidence, warm_up_steps=0 if number else _WARM_UP_STEPS)
         credit, weighted_credit = _cell_totals(shared, len(sources))
-        for _ in range(_LOCAL_STEPS):
+        for _ in range(_REFITS_PER_PASS):
             effects = evidence.refit(effects, weighted_credit)
         if np.abs(weighted_credit - previous).sum() / 2 < tolerance * evidence.conversions:
             break

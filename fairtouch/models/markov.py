@@ -4,11 +4,10 @@ See Anderl et al., "Mapping the customer journey" (2016). Spark reduces the path
 moves. A chain measured to be small is then solved in memory, and any other by repeated joins.
 """
 
-from collections.abc import Callable
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from fairtouch import settings
 from fairtouch.functions.arrays import items_after
 from fairtouch.operators.paths import count_outcomes, with_channels, with_sources
 from fairtouch.operators.skew import Lookup
-from fairtouch.runtime import local_frame, materialize, materialize_with
+from fairtouch.runtime import local_frame, materialize, materialize_with, parallelism
 
 # Iteration stops once one more move adds no more than this to any value.
 _TOLERANCE = 1e-11
@@ -25,8 +24,8 @@ _NEGLIGIBLE_EFFECT = 1e-9
 
 def conversion_probability(pooled: DataFrame) -> DataFrame:
     """Per channel, its touches and the chance that a walk from there ends in a conversion."""
-    chain = _Chain(with_channels(pooled), "channels")
-    return chain.solve().selectExpr("state AS channel", "touches", "conversion_probability")
+    solved = _solve(with_channels(pooled), "channels")
+    return solved.selectExpr("state AS channel", "touches", "conversion_probability")
 
 
 def removal_effect(pooled: DataFrame) -> DataFrame:
@@ -36,7 +35,7 @@ def removal_effect(pooled: DataFrame) -> DataFrame:
     as often as it has touches. Divided by the visits of a walk that gets there, that is the number
     of walks that do, and these lose their chance to convert.
     """
-    solved = materialize(_Chain(with_sources(pooled), "sources").solve(with_visits=True))
+    solved = materialize(_solve(with_sources(pooled), "sources", with_visits=True))
     conversions = solved.select(F.sum("conversions")).scalar()
     lost = F.try_divide(F.expr("touches / visits * conversion_probability"), conversions)
     effect = F.when(lost >= _NEGLIGIBLE_EFFECT, F.least(lost, F.lit(1.0))).otherwise(0.0)
@@ -45,117 +44,126 @@ def removal_effect(pooled: DataFrame) -> DataFrame:
     return effects.withColumn("credit", F.zeroifnull(share) * conversions)
 
 
-class _Moves(NamedTuple):
+def _solve(pooled: DataFrame, column: str, with_visits: bool = False) -> DataFrame:
+    """Per ``state``, an item of an array column: its counts and its ``conversion_probability``.
+
+    ``with_visits`` adds ``visits``, how often a walk from the state is expected to be there.
+    """
+    successors = items_after(F.col(column), F.lit(1))
+    steps = F.arrays_zip(F.col(column).alias("state"), successors.alias("successor"))
+    # A null successor ends the walk.
+    moves, size = materialize_with(
+        count_outcomes(pooled.select("converted", F.inline(steps)), "state", "successor"),
+        moves=F.count("*"),
+    )
+    states = Lookup(
+        moves.groupBy("state").agg(
+            F.sum("paths").alias("touches"),
+            F.expr("sum(IF(successor <=> state, 0, paths)) AS departures"),
+            F.expr("sum(IF(successor IS NULL, conversions, 0)) AS conversions"),
+        )
+    )
+    # Staying in a state changes no outcome, so the solvers' walks only ever move on.
+    onward = states.join(moves.filter("successor != state"), ["state"]).selectExpr(
+        "state", "successor", "paths / departures AS chance"
+    )
+    fits = states.is_small and size["moves"] <= settings.LOCAL_MOVES.get(pooled.sparkSession)
+    solved = (_solve_in_memory if fits else _solve_by_joins)(states.table, onward, with_visits)
+    if with_visits:
+        solved = solved.withColumn("visits", F.expr("arrivals * touches / departures"))
+    return solved
+
+
+class _Matrix(NamedTuple):
+    """The chances of all moves between numbered states."""
+
+    states: int
     state: np.ndarray
     successor: np.ndarray
     chance: np.ndarray
 
+    def gather_by_squaring(self, rewards: np.ndarray) -> np.ndarray:
+        """Per state, the rewards that a walk gathers. Each step doubles the moves looked ahead.
 
-class _Chain:
-    """The moves between the items of an array column. A null ``successor`` ends the walk."""
-
-    def __init__(self, pooled: DataFrame, column: str):
-        successors = items_after(F.col(column), F.lit(1))
-        steps = F.arrays_zip(F.col(column).alias("state"), successors.alias("successor"))
-        moves = count_outcomes(pooled.select("converted", F.inline(steps)), "state", "successor")
-        self._moves, self._size = materialize_with(moves, moves=F.count("*"))
-        self._states = Lookup(
-            self._moves.groupBy("state").agg(
-                F.sum("paths").alias("touches"),
-                F.expr("sum(IF(successor <=> state, 0, paths)) AS departures"),
-                F.expr("sum(IF(successor IS NULL, conversions, 0)) AS conversions"),
-            )
-        )
-
-    def solve(self, with_visits: bool = False) -> DataFrame:
-        """Per ``state``: its counts, ``conversion_probability`` and, on request, ``visits``.
-
-        ``visits`` is how often a walk that starts in the state is expected to be there.
+        Unlike inversion this never subtracts, so what can't be reached stays exactly 0. It also
+        avoids LU factorization, which deadlocks in some OpenBLAS builds after a fork.
         """
-        spark, states = self._moves.sparkSession, self._states
-        fits = states.is_small and self._size["moves"] <= settings.LOCAL_MOVES.get(spark)
-        if fits and states.row_count <= settings.DENSE_STATES.get(spark):
-            return self._solve_in_memory(_by_squaring, with_visits)
-        if fits and not with_visits:
-            return self._solve_in_memory(_by_iteration, with_visits)
-        # Staying in a state changes no outcome, so the walks below only ever move on.
-        onward = materialize(
-            states.join(self._moves.filter("successor != state"), ["state"]).selectExpr(
-                "state", "successor", "paths / departures AS chance"
-            )
-        )
-        solved = states.table.join(self._absorb(onward), "state")
-        if not with_visits:
-            return solved
-        return solved.join(self._arrivals(onward), "state").withColumn(
-            "visits", F.expr("arrivals * touches / departures")
-        )
-
-    def _solve_in_memory(self, gather: Callable, with_visits: bool) -> DataFrame:
-        spark = self._moves.sparkSession
-        states = sorted(self._states.table.select("state", "touches", "conversions").collect())
-        index = local_frame(spark, enumerate(row.state for row in states), "row int, state string")
-        numbered = (
-            self._moves.join(F.broadcast(index), "state")
-            .join(F.broadcast(index.toDF("column", "successor")), "successor")
-            .select("row", "column", "paths")
-            .toArrow()
-        )
-        state, successor, count = (column.to_numpy() for column in numbered.columns)
-        touches = np.array([row.touches for row in states], float)
-        moves = _Moves(state, successor, count / touches[state])
-        chance = gather(moves, np.array([row.conversions for row in states]) / touches).clip(max=1)
-        visits = gather(moves, np.eye(len(states))).diagonal() if with_visits else repeat(None)
-        return local_frame(
-            spark,
-            ((*row, *values) for row, *values in zip(states, chance, visits)),
-            "state string, touches long, conversions long, conversion_probability double, "
-            "visits double",
-        )
-
-    def _absorb(self, onward: DataFrame) -> DataFrame:
-        direct = self._states.table.selectExpr(
-            "state", "'' AS target", "conversions / departures AS value"
-        )
-        absorbed = _expected_total(direct, onward)
-        return absorbed.selectExpr("state", "value AS conversion_probability")
-
-    def _arrivals(self, onward: DataFrame) -> DataFrame:
-        present = self._states.table.selectExpr("state", "state AS target", "1D AS value")
-        returns = _expected_total(present, onward).filter("state = target")
-        return returns.selectExpr("state", "value AS arrivals")
-
-
-def _by_squaring(moves: _Moves, rewards: np.ndarray) -> np.ndarray:
-    """Per state, the rewards that a walk gathers. Each step doubles the moves looked ahead.
-
-    Unlike inversion this never subtracts, so what can't be reached stays exactly 0. It also keeps
-    clear of LU factorization, which deadlocks in some OpenBLAS builds once the process has forked.
-    """
-    reach = np.zeros((len(rewards), len(rewards)))
-    reach[moves.state, moves.successor] = moves.chance
-    while reach.sum(axis=1).max(initial=0) > _TOLERANCE:
-        rewards, reach = rewards + reach @ rewards, reach @ reach
-    return rewards
-
-
-def _by_iteration(moves: _Moves, rewards: np.ndarray) -> np.ndarray:
-    """The same for one reward per state, move by move and without a matrix."""
-    gain = rewards
-    while gain.max(initial=0) > _TOLERANCE:
-        gain = np.bincount(moves.state, moves.chance * gain[moves.successor], len(rewards))
-        rewards = rewards + gain
-    return rewards
-
-
-def _expected_total(rewards: DataFrame, onward: DataFrame) -> DataFrame:
+        reach = np.zeros((self.states, self.states))
+        reach[self.state, self.successor] = self.chance
+        while reach.sum(axis=1).max(initial=0) > _TOLERANCE:
+            rewards, reach = rewards + reach @ rewards, reach @ reach
+        return rewards
+
+    def gather_by_steps(self, rewards: np.ndarray) -> np.ndarray:
+        """The same for one reward per state, move by move and without a dense matrix."""
+        gain = rewards
+        while gain.max(initial=0) > _TOLERANCE:
+            gain = np.bincount(self.state, self.chance * gain[self.successor], self.states)
+            rewards = rewards + gain
+        return rewards
+
+    def arrivals(self, state: int) -> float:
+        """How often a walk from a state is expected to arrive there, its start included."""
+        return self.gather_by_steps(np.eye(1, self.states, state)[0])[state]
+
+
+def _solve_in_memory(states: DataFrame, onward: DataFrame, with_visits: bool) -> DataFrame:
+    spark, rows = states.sparkSession, sorted(states.collect())
+    numbers = local_frame(spark, enumerate(row.state for row in rows), "number int, state string")
+    moves = (
+        onward.join(F.broadcast(numbers), "state")
+        .join(F.broadcast(numbers.toDF("next_number", "successor")), "successor")
+        .select("number", "next_number", "chance")
+    )
+    matrix = _Matrix(len(rows), *(column.to_numpy() for column in moves.toArrow().columns))
+    is_dense = len(rows) <= settings.DENSE_STATES.get(spark)
+    gather = matrix.gather_by_squaring if is_dense else matrix.gather_by_steps
+
+    direct = np.array([row.conversions / row.departures for row in rows])
+    values = {
+        "number int": range(len(rows)),
+        "conversion_probability double": gather(direct).clip(max=1),
+    }
+    if with_visits and is_dense:
+        values["arrivals double"] = gather(np.eye(len(rows))).diagonal()
+    solved = local_frame(
+        spark,
+        ((*row, *own) for row, *own in zip(rows, *values.values())),
+        ", ".join([states.schema.toDDL(), *values]),
+    )
+    if is_dense or not with_visits:
+        return solved
+
+    # Each state needs a walk of its own, so the tasks share them out.
+    shared = spark.sparkContext.broadcast(tuple(matrix))
+
+    @F.pandas_udf("double")
+    def arrivals(numbers: pd.Series) -> pd.Series:
+        return numbers.map(_Matrix(*shared.value).arrivals)
+
+    return solved.repartition(parallelism(spark)).withColumn("arrivals", arrivals("number"))
+
+
+def _solve_by_joins(states: DataFrame, onward: DataFrame, with_visits: bool) -> DataFrame:
+    onward = materialize(onward.toDF("predecessor", "state", "chance"))
+    direct = states.selectExpr("state", "'' AS target", "conversions / departures AS value")
+    absorbed = _gather_by_joins(direct, onward)
+    solved = states.join(absorbed.selectExpr("state", "value AS conversion_probability"), "state")
+    if not with_visits:
+        return solved
+    present = states.selectExpr("state", "state AS target", "1D AS value")
+    returns = _gather_by_joins(present, onward).filter("state = target")
+    return solved.join(returns.selectExpr("state", "value AS arrivals"), "state")
+
+
+def _gather_by_joins(rewards: DataFrame, onward: DataFrame) -> DataFrame:
     """Per ``state`` and ``target``, the ``value`` that a walk from the state gathers in all.
 
     Each step looks one move further ahead and passes on only what the step before gained.
     """
     known = Lookup(rewards.withColumn("gain", F.col("value")), gain=F.max("gain"))
     while (known.metrics["gain"] or 0) > _TOLERANCE:
-        passed_on = known.join(onward.toDF("predecessor", "state", "chance"), ["state"]).selectExpr(
+        passed_on = known.join(onward, ["state"]).selectExpr(
             "predecessor AS state", "target", "chance * gain AS value", "chance * gain AS gain"
         )
         known = Lookup(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fairtouch.operators.paths import paths_per_source, source_sets
 from fairtouch.runtime import materialize, materialize_with, parallelism
 
-_ORDERS_PER_BLOCK = 512
+_ORDERS_PER_BLOCK = 256
 _FIRST_BLOCKS = 8
 _SETS_PER_BUCKET = 100_000
 

@@ -29,7 +29,7 @@ LOCAL_EDGES = Setting("spark.fairtouch.localEdges", 500_000)
 # A Markov chain is solved in memory up to this many distinct moves, and by joins beyond it.
 LOCAL_MOVES = Setting("spark.fairtouch.localMoves", 2_000_000)
 
-# In memory, it is solved as a matrix up to this many states, and by iteration beyond it.
+# In memory, it is solved as a dense matrix up to this many states, and by iteration beyond it.
 DENSE_STATES = Setting("spark.fairtouch.denseStates", 2_000)
 
 # Every task gets a copy of a fitted model, so the names of its sources may take up at most this.

@@ -84,7 +84,6 @@ def test_markov_conversion_probability(spark, each_solver):
     assert ("e", 1, 0.0) in result
 
 
-@pytest.mark.parametrize("each_solver", [None, settings.DENSE_STATES.key], indirect=True)
 def test_markov_removal_effect(spark, each_solver):
     pooled = pooled_frame(spark, WON, LOST)
     walks = [(sources, converted) for _, sources, converted in parsed(pooled)]
