@@ -31,6 +31,17 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     return sized.select("id", "component", "size")
 
 
+def merge_links(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Add links to an in-memory forest, in which every node points at the least of its tree."""
+    root = root.copy()
+    while (apart := root[first] != root[second]).any():
+        first, second = root[first[apart]], root[second[apart]]
+        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _roots(edges: DataFrame) -> Lookup:
     """Map every ``node`` of the edges to one ``leader`` per component."""
     local_edges = settings.LOCAL_EDGES.get(edges.sparkSession)
@@ -74,14 +85,10 @@ def _follow(rows: DataFrame, column: str, leaders: Lookup, rescanned: bool = Fal
 
 
 def _merge_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Finish a graph that was counted to be small, by hooking and pointer jumping."""
+    """Finish a graph that was counted to be small."""
     chunks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not chunks:
         return
     nodes, ends = np.unique(np.concatenate(chunks, axis=1), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
+    root = merge_links(np.arange(len(nodes)), *ends.reshape(2, -1))
     yield pa.record_batch({"node": nodes, "leader": nodes[root]})

@@ -5,6 +5,7 @@ other keys stay whole, so evenly spread data pays for nothing but the sample.
 """
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -115,7 +116,8 @@ class Lookup:
     def _salted_join(self, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
         key_hash = {_KEY_HASH: F.xxhash64(*on)}
         # The partition parts copies of a row. A retried task gets the same rows, so the same salt.
-        salt = F.xxhash64(*rows.columns, F.spark_partition_id())
+        hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+        salt = F.xxhash64(*hashable, F.spark_partition_id())
         salted = rows.withColumns(key_hash | {_SALT: salt})
         slicing = Slicing.measure(salted, [_KEY_HASH], [_SALT])
         if slicing.cuts is None:
