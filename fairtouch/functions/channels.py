@@ -27,7 +27,7 @@ TAGS_ONLY = "utm"
 
 def is_missing(column: str) -> Column:
     """Whether a value is null, empty or the text ``null``. Blanks and ``NULL`` are present."""
-    return or_null_text(column).isin("", NULL_TEXT)
+    return F.col(column).isNull() | F.col(column).isin("", NULL_TEXT)
 
 
 def or_null_text(column: str | Column) -> Column:

@@ -24,10 +24,8 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     """
     edges = materialize(_simple_edges(links.select(first, second).toDF("a", "b")))
     ids = links.select(F.explode(F.array(first, second)).alias("id")).dropna().distinct()
-    rooted = _follow(ids.withColumn("root", F.col("id")), "root", _roots(edges))
-    sized = with_group_totals(
-        rooted, ["root"], may_be_hot=True, component=F.min("id"), size=F.count("*")
-    )
+    rooted = materialize(_follow(ids.withColumn("root", F.col("id")), "root", _roots(edges)))
+    sized = with_group_totals(rooted, ["root"], component=F.min("id"), size=F.count("*"))
     return sized.select("id", "component", "size")
 
 

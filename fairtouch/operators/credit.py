@@ -1,15 +1,15 @@
 """Sharing one unit of credit per journey, for decoded paths and for rows of events."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairtouch.functions.credit import touch_credits
 from fairtouch.functions.paths import NO_TOUCH_CHANNEL, NO_TOUCH_TIME
-from fairtouch.functions.times import UTC, bucket_label, time_bucket, time_label
+from fairtouch.functions.times import UTC, bucket_label, time_bucket
 from fairtouch.operators.paths import last_listed_time
-from fairtouch.operators.skew import is_sliced, with_group_totals
+from fairtouch.operators.skew import per_group
 
 # The three reports, each with the column that dates it.
 REPORTS = {"date_touch": "date_touch", "date_conv": "date_conv", "general": None}
@@ -44,19 +44,32 @@ def path_touches(paths: DataFrame, *columns: str | Column, timed: bool = False)
     return touches.select(*kept, F.expr("_index + 1L AS position"), "_touch.*")
 
 
-def date_path_touches(decoded: DataFrame, grain: str, *columns: str, zone: str = UTC) -> DataFrame:
-    """The touches of decoded paths as the reports sum them, dated by touch and by path's end."""
-    date_conv = time_label(last_listed_time(), grain, zone).alias("date_conv")
+def bucket_path_touches(
+    decoded: DataFrame, grain: str, *columns: str, zone: str = UTC
+) -> DataFrame:
+    """The touches of decoded paths as the reports sum them, by time bucket of touch and path's end."""
+    date_conv = time_bucket(last_listed_time(), grain, zone).alias("date_conv")
     return path_touches(decoded, *columns, date_conv, timed=True).select(
         *columns,
         "position",
         F.col("channel").alias("channels"),
-        time_label(F.col("ts_ms"), grain, zone).alias("date_touch"),
+        time_bucket(F.col("ts_ms"), grain, zone).alias("date_touch"),
         "date_conv",
         F.col("credit").alias("shapley_value"),
     )
 
 
+def date_path_touches(decoded: DataFrame, grain: str, *columns: str, zone: str = UTC) -> DataFrame:
+    """:func:`bucket_path_touches` with labels. Labelling is slow, so sums are labelled instead."""
+    return label_dates(bucket_path_touches(decoded, grain, *columns, zone=zone), grain)
+
+
+def label_dates(rows: DataFrame, grain: str) -> DataFrame:
+    """Turn the time buckets in the date columns of a report into their labels."""
+    dated = [name for name in rows.columns if name in ("date_touch", "date_conv", "bucket")]
+    return rows.withColumns({name: bucket_label(F.col(name), grain) for name in dated})
+
+
 def journey_shares(
     events: DataFrame,
     journey: Sequence[str],
@@ -68,9 +81,12 @@ def journey_shares(
     A journey in which no row ``is_touch`` gives all to ``untouched``, by default the placeholder
     channel. Rows are merged per player first, so the length of a journey doesn't matter.
     """
-    players = events.select(*journey, _if_touch(player)).distinct()
-    counted = with_group_totals(players, journey, is_sliced(events), _players=F.count(player))
-    return _share_equally(counted, player, untouched)
+
+    def count_players(rows: DataFrame, keys: Sequence[str], with_totals: Callable) -> DataFrame:
+        players = rows.select(*keys, _if_touch(player)).distinct()
+        return with_totals(players, keys, _players=F.count(player))
+
+    return _share_equally(per_group(events, journey, count_players), player, untouched)
 
 
 def touch_shares(
@@ -81,44 +97,45 @@ def touch_shares(
     A journey without touches has one row, with the placeholder channel and a null detail.
     ``journey_totals`` are further aggregates over the details of the row's journey.
     """
-    may_be_hot = is_sliced(events)
-    groups = (
-        events.groupBy(*journey, _if_touch("channel"), _if_touch(detail))
-        .agg(F.count("*").alias("touches"))
-        # Wrapped in a struct, the null channel of the terminal event is a key like any other.
-        .withColumn("_channel", F.struct("channel"))
-    )
-    parts = with_group_totals(
-        groups, [*journey, "_channel"], may_be_hot, _frequency=F.sum("touches")
-    ).select(*journey, "channel", detail, "touches", F.expr("touches / _frequency AS _part"))
-    # The parts of each channel add up to one, so together they count the channels.
-    channels = F.expr("sum(IF(channel IS NULL, 0, _part))")
-    counted = with_group_totals(parts, journey, may_be_hot, _players=channels, **journey_totals)
+
+    def weigh(rows: DataFrame, keys: Sequence[str], with_totals: Callable) -> DataFrame:
+        groups = rows.groupBy(*keys, _if_touch("channel"), _if_touch(detail))
+        groups = groups.agg(F.count("*").alias("touches"))
+        parts = with_totals(groups, [*keys, "channel"], _frequency=F.sum("touches"))
+        parts = parts.withColumn("_part", F.expr("touches / _frequency")).drop("_frequency")
+        # The parts of each channel add up to one, so together they count the channels.
+        channels = F.expr("sum(IF(channel IS NULL, 0, _part))")
+        return with_totals(parts, keys, _players=channels, **journey_totals)
+
+    counted = per_group(events, journey, weigh)
     shares = _share_equally(counted.withColumn("_players", F.rint("_players")), "channel", None)
     return shares.withColumn("credit", F.expr("share * _part")).drop("share", "_part")
 
 
-def date_journey_touches(
+def bucket_journey_touches(
     events: DataFrame, journey: Sequence[str], grain: str, zone: str = UTC
 ) -> DataFrame:
-    """What :func:`date_path_touches` would give for the journeys' paths, without building them."""
-    bucketed = events.withColumn("bucket", time_bucket(F.col("ts_ms"), grain, zone))
-    no_touch = time_bucket(F.lit(NO_TOUCH_TIME).cast("long"), grain, zone)
-    return touch_shares(bucketed, journey, "bucket", latest=F.max("bucket")).select(
+    """What :func:`bucket_path_touches` would give for the journeys' paths, without building them."""
+
+    def bucket(ms: str) -> Column:
+        return time_bucket(F.coalesce(ms, F.lit(NO_TOUCH_TIME)), grain, zone)
+
+    return touch_shares(events, journey, "ts_ms", last_ms=F.max("ts_ms")).select(
         F.col("channel").alias("channels"),
-        bucket_label(F.coalesce("bucket", no_touch), grain).alias("date_touch"),
-        bucket_label(F.coalesce("latest", no_touch), grain).alias("date_conv"),
+        bucket("ts_ms").alias("date_touch"),
+        bucket("last_ms").alias("date_conv"),
         F.col("credit").alias("shapley_value"),
     )
 
 
-def credit_report(touches: DataFrame, report: str) -> DataFrame:
-    """One of the three reports over dated touches."""
+def credit_report(touches: DataFrame, report: str, grain: str) -> DataFrame:
+    """One of the three reports over touches that are bucketed at ``grain``."""
     keys = filter(None, ("channels", REPORTS[report]))
-    return touches.groupBy(*keys).agg(F.sum("shapley_value").alias("shapley_value"))
+    sums = touches.groupBy(*keys).agg(F.sum("shapley_value").alias("shapley_value"))
+    return label_dates(sums, grain)
 
 
-def credit_reports(touches: DataFrame) -> DataFrame:
+def credit_reports(touches: DataFrame, grain: str) -> DataFrame:
     """All three reports from one pass and one shuffle, as rows of :data:`REPORT_KEY`."""
     sets = [["channels", "date_touch"], ["channels", "date_conv"], ["channels"]]
     report = (
@@ -130,7 +147,7 @@ def credit_reports(touches: DataFrame) -> DataFrame:
         report.alias("report"), F.sum("shapley_value").alias("shapley_value")
     )
     bucket = F.coalesce("date_touch", "date_conv").alias("bucket")
-    return summed.select("report", "channels", bucket, "shapley_value")
+    return label_dates(summed.select("report", "channels", bucket, "shapley_value"), grain)
 
 
 def credit_where(condition: str | Column) -> Column:

@@ -1,18 +1,19 @@
 """Choosing, checking and labelling rows of the raw event log."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairtouch.functions.channels import PLATFORMS, TAGS_ONLY, channel_key, comes_from, is_missing
 from fairtouch.functions.times import DAY_MS, HOUR_MS, epoch_ms_ceiling, epoch_ms_floor
-from fairtouch.options import ReportWindow
+from fairtouch.options import ANY_PRODUCT, ReportWindow
 
-# The goal of an event that reached none, and the goals of a signed contract and an application.
+# The goal of an event that reached none, and the goals of a contract, an application and a call.
 NO_GOAL = "0"
 CONTRACT = ("1",)
 APPLICATION = ("2",)
+CALL = ("3",)
 
 # How far an event's own clock may lie before and after its arrival and still be believed.
 _OLDEST_MS = 30 * DAY_MS
@@ -31,9 +32,10 @@ def within_window(events: DataFrame, window: ReportWindow) -> DataFrame:
     return events.filter((F.col("ts_ms") >= window.hold_ms) & (F.col("ts_ms") < window.finish_ms))
 
 
-def within_scope(events: DataFrame, platforms: Iterable[str], products: Iterable[str]) -> DataFrame:
+def within_scope(events: DataFrame, platforms: Iterable[str], products: Sequence[str]) -> DataFrame:
     """Keep the events of the listed platforms and products."""
-    return events.filter(F.col("src").isin(*platforms) & F.col("product_name").isin(*products))
+    events = events.filter(F.col("src").isin(*platforms))
+    return events if ANY_PRODUCT in products else events.filter(F.col("product_name").isin(*products))
 
 
 def unknown_platform_events(events: DataFrame) -> DataFrame:

@@ -11,7 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairtouch.functions.paths import NO_TOUCH_CHANNEL, join_path_pieces, path_columns
-from fairtouch.operators.events import key_events, within_scope, within_window
+from fairtouch.operators.events import (
+    key_events,
+    require_known_platforms,
+    within_scope,
+    within_window,
+)
 from fairtouch.operators.running import Fold, before, onward, overall, running, running_by_slice
 from fairtouch.operators.skew import SLICE, is_sliced
 from fairtouch.options import PathOptions
@@ -31,15 +36,17 @@ def link_conversions(
     keys: Sequence[str] = USER,
     order: Sequence[str] = EVENT_ORDER,
     carry: Sequence[str] = (),
+    sure_end: str = "is_conversion",
     **folds: Fold,
 ) -> DataFrame:
     """Add ``terminal``, the conversion that closes each event's journey, and ``is_touch``.
 
     ``terminal`` is a struct of the conversion's ``order`` and ``carry`` columns, so it names the
-    journey. It is null in an open journey. Further ``folds`` are evaluated in the same pass.
+    journey. It is null in an open journey. Further ``folds`` are evaluated in the same pass. A
+    caller who goes on to ignore some conversions names the others by the condition ``sure_end``.
     """
     terminal = next_terminal(F.col("is_conversion"), [*order, *carry])
-    linked = running_by_slice(events, keys, order, terminal=terminal, **folds)
+    linked = running_by_slice(events, keys, order, F.expr(sure_end), terminal=terminal, **folds)
     return linked.withColumn("is_touch", ~F.col("is_conversion"))
 
 
@@ -48,10 +55,12 @@ def converting_events(
     keys: Sequence[str] = USER,
     order: Sequence[str] = EVENT_ORDER,
     carry: Sequence[str] = (),
+    sure_end: str = "is_conversion",
     **folds: Fold,
 ) -> DataFrame:
     """The rows of :func:`link_conversions` whose journey converted."""
-    return link_conversions(events, keys, order, carry, **folds).filter(F.isnotnull("terminal"))
+    linked = link_conversions(events, keys, order, carry, sure_end, **folds)
+    return linked.filter(F.isnotnull("terminal"))
 
 
 def touch_lag_ms() -> Column:
@@ -82,6 +91,8 @@ def reported_events(
 
 def window_journeys(events: DataFrame, options: PathOptions) -> DataFrame:
     """From the raw log, the keyed events of the journeys that ``options`` ask for."""
+    if options.strict:
+        require_known_platforms(events)
     scoped = within_scope(events, options.platforms, options.products)
     visible = within_window(scoped, options.window)
     keyed = key_events(visible, goals=options.goals, depth=options.depth)

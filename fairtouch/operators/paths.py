@@ -58,9 +58,18 @@ def last_listed_time() -> Column:
     return F.element_at("times", -1)
 
 
+def rejection_reason() -> Column:
+    """Why :func:`decode_paths` leaves a row out; null if it doesn't."""
+    return (
+        F.when(~has_items("user_pathr"), "no_path")
+        .when(~has_items("timeline"), "no_timeline")
+        .when(~is_timeline("timeline"), "bad_time")
+    )
+
+
 def rejected_paths(paths: DataFrame) -> DataFrame:
     """The rows that :func:`decode_paths` leaves out, with the ``reason``."""
-    return paths.withColumn("reason", _rejection()).filter(F.isnotnull("reason"))
+    return paths.withColumn("reason", rejection_reason()).filter(F.isnotnull("reason"))
 
 
 def audit_paths(paths: DataFrame) -> DataFrame:
@@ -70,7 +79,7 @@ def audit_paths(paths: DataFrame) -> DataFrame:
     )
     separator = F.lit(PATH_SEPARATOR)
     reason = (
-        _rejection()
+        rejection_reason()
         .when(F.col("channel_count") != F.col("time_count"), "length_mismatch")
         .when(F.array_contains(split_items("user_pathr"), ""), "empty_channel")
         .when(_times() != F.sort_array(_times()), "time_order")
@@ -82,14 +91,6 @@ def audit_paths(paths: DataFrame) -> DataFrame:
     return counted.withColumn("reason", reason).filter(F.isnotnull("reason"))
 
 
-def _rejection() -> Column:
-    return (
-        F.when(~has_items("user_pathr"), "no_path")
-        .when(~has_items("timeline"), "no_timeline")
-        .when(~is_timeline("timeline"), "bad_time")
-    )
-
-
 def _times() -> Column:
     return split_items("timeline").try_cast("array<bigint>")
 

@@ -12,7 +12,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fairtouch.operators.skew import SLICE, Slicing
+from fairtouch.operators.skew import CROSSES, SLICE, Slicing
 
 Aggregate = Callable[[Column], Column]
 
@@ -65,13 +65,22 @@ def running(
     over no values is null. ``rows`` is scanned a few times for its key and order columns, so it
     should be a table or a filter on one.
     """
-    return running_by_slice(rows, keys, order, **folds).drop(SLICE)
+    return running_by_slice(rows, keys, order, **folds).drop(SLICE, CROSSES)
 
 
 def running_by_slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **folds: Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    ends_group: Column | None = None,
+    /,
+    **folds: Fold,
 ) -> DataFrame:
-    """:func:`running`, but if a key was hot the rows keep their slice number for later steps."""
+    """:func:`running`, but if a key was hot the rows keep their slice number for later steps.
+
+    If a key's rows form groups that each close with a row that ``ends_group``, those between two
+    such rows of one slice are marked as not crossing a cut.
+    """
     slicing = Slicing.measure(rows, keys, order)
     if slicing.cuts is None:
         return _fold_groups(rows, keys, order, folds)
@@ -81,11 +90,16 @@ def running_by_slice(
     folded = _fold_groups(slicing.split(thinned), group, order, folds)
     if not folds:
         return folded
+    position = F.struct(*order)
+    end = F.when(F.lit(False) if ends_group is None else ends_group, position)
+    ends = {"first_end": Fold(F.min, end, "own"), "last_end": Fold(F.max, end, "own")}
     # One row per slice of a hot key, which the slicing bounds.
-    carried = F.broadcast(_other_slices(rows, slicing, folds))
-    return folded.join(carried, group, "left").select(
+    carried = _other_slices(rows, slicing, folds | ends).withColumn("_hot", F.lit(True))
+    enclosed = (position > F.col("_first_end")) & (position <= F.col("_last_end"))
+    return folded.join(F.broadcast(carried), group, "left").select(
         *rows.columns,
         SLICE,
+        F.coalesce(~enclosed, "_hot", F.lit(False)).alias(CROSSES),
         *(fold.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, fold in folds.items()),
     )
 
@@ -145,6 +159,8 @@ def _counts_rows(folds: dict[str, Fold]) -> bool:
 
 
 def _frame(span: str, forward: WindowSpec, backward: WindowSpec, main: WindowSpec) -> WindowSpec:
+    if span == "own":
+        return main.rowsBetween(Window.currentRow, Window.currentRow)
     window, end = {
         "before": (forward, -1),
         "onward": (backward, Window.currentRow),

@@ -7,7 +7,7 @@ other keys stay whole, so evenly spread data pays for nothing but the sample.
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +18,11 @@ from fairtouch import settings
 from fairtouch.runtime import local_frame, materialize, materialize_with, parallelism
 
 SLICE = "_slice"
+# Whether a row's group, such as its journey, may go on in another slice.
+CROSSES = "_crosses"
 
 _CUTS = "_cuts"
+_GROUP = "_group"
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
 # Slices are hashed to tasks, so it takes many per task to even out.
@@ -49,17 +52,20 @@ class Slicing:
         slice. They affect how work is spread, never a result.
         """
         spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
-        total = rows.count()
-        slices = min(_SLICES_PER_TASK * parallelism(spark), _MOST_SLICES)
-        slice_rows = max(settings.MIN_SLICE_ROWS.get(spark), math.ceil(total / slices))
-        if total < _SLICES_OF_A_HOT_KEY * slice_rows:
+        least_rows = settings.MIN_SLICE_ROWS.get(spark)
+        step = min(_SAMPLES_PER_SLICE, least_rows)
+        # One scan stores a sample that is fine enough for the smallest slices. Its size tells how
+        # far to thin it out before it is collected.
+        sample = rows.select(*keys, *order).sample(step / least_rows, seed=0)
+        sample, size = materialize_with(sample, rows=F.count("*"))
+        too_many = _SLICES_OF_A_HOT_KEY * step
+        if size["rows"] < too_many:
             return cls(keys, order)
 
-        step = min(_SAMPLES_PER_SLICE, slice_rows)
+        slices = min(_SLICES_PER_TASK * parallelism(spark), _MOST_SLICES)
         sampled = defaultdict(list)
-        for row in rows.select(*keys, *order).sample(step / slice_rows, seed=0).collect():
+        for row in sample.sample(min(step * slices / size["rows"], 1.0), seed=1).collect():
             sampled[row[: len(keys)]].append(row[len(keys) :])
-        too_many = _SLICES_OF_A_HOT_KEY * step
         hot = {key: sorted(own) for key, own in sampled.items() if len(own) >= too_many}
         if not hot:
             return cls(keys, order)
@@ -136,16 +142,36 @@ def is_sliced(rows: DataFrame) -> bool:
     return SLICE in rows.columns
 
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], may_be_hot: bool, **totals: Column
-) -> DataFrame:
-    """Give each row aggregates of its group: by a window, or by a join if groups ``may_be_hot``."""
-    if not may_be_hot:
-        group = Window.partitionBy(*keys)
-        return rows.withColumns({name: total.over(group) for name, total in totals.items()})
-    rows = materialize(rows)
-    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return Lookup(groups).join(rows, keys)
+def with_window_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Give each row aggregates of its group, where every group is known to fit a task."""
+    group = Window.partitionBy(*keys)
+    return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Give each row aggregates of its group, which may be of any size, by a salted join.
+
+    ``rows`` are read twice, so they should be stored or come straight from an aggregation.
+    """
+    # Sums of doubles may differ between the two readings, and so can't be part of the salt.
+    stable = [name for name, kind in rows.dtypes if kind != "double"]
+    salt = F.pmod(F.xxhash64(*stable), _SLICES_OF_A_HOT_KEY * parallelism(rows.sparkSession))
+    salted = rows.withColumns({_GROUP: F.struct(*keys), _SALT: salt})
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    groups = salted.groupBy(_GROUP).agg(F.collect_set(_SALT).alias(_SALT), *aggregates)
+    joined = salted.join(groups.withColumn(_SALT, F.explode(_SALT)), [_GROUP, _SALT], "left")
+    return joined.drop(_GROUP, _SALT)
+
+
+def per_group(rows: DataFrame, keys: Sequence[str], step: Callable[..., DataFrame]) -> DataFrame:
+    """Run ``step(rows, keys, with_totals)`` so that only the groups at a cut are shuffled again.
+
+    All other groups lie within one slice, and get their totals from a window where they are.
+    """
+    if not is_sliced(rows):
+        return step(rows, keys, with_window_totals)
+    within = step(rows.filter(~F.col(CROSSES)), [*keys, SLICE], with_window_totals)
+    return within.drop(SLICE).unionByName(step(rows.filter(CROSSES), keys, with_group_totals))
 
 
 def _width(field: StructField) -> str:

@@ -11,6 +11,8 @@ from fairtouch.functions.times import ADVERTISER_ZONE
 
 # A date as it is found inside an option: yyyy-MM-dd.
 DATE_PATTERN = r"[12]\d{3}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
+# In a list of products, this stands for all, and for events without one.
+ANY_PRODUCT = "*"
 
 
 def find_date(text: str | date) -> date:
@@ -52,7 +54,10 @@ class ReportWindow:
 
 @dataclass(frozen=True)
 class PathOptions:
-    """Which events make up journeys, which journeys to keep and how finely to name channels."""
+    """Which events make up journeys, which journeys to keep and how finely to name channels.
+
+    With ``strict``, an event from a platform without a channel rule fails the job before it writes.
+    """
 
     window: ReportWindow
     goals: tuple[str, ...]
@@ -60,6 +65,7 @@ class PathOptions:
     platforms: tuple[str, ...]
     converting: bool
     depth: str
+    strict: bool = False
 
     def __post_init__(self) -> None:
         missing = [name for name, value in vars(self).items() if value in (None, "", ())]
@@ -82,6 +88,7 @@ class PathOptions:
         mode: str | bool,
         depth: str,
         zone: str = ADVERTISER_ZONE,
+        strict: bool = False,
     ) -> "PathOptions":
         """Read options as people type them.
 
@@ -92,7 +99,7 @@ class PathOptions:
         if converting is None:
             raise ValueError(f"mode must be true or false, not {mode!r}")
         window = ReportWindow.parse(hold, start, finish, zone)
-        return cls(window, listed(goals), listed(products), listed(platforms), converting, depth)
+        return cls(window, *map(listed, (goals, products, platforms)), converting, depth, strict)
 
 
 def listed(values: str | Iterable[str] | None) -> tuple[str, ...]:

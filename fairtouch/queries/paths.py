@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from fairtouch.functions.sql import register_sql_functions
 from fairtouch.functions.times import LABELLED_GRAINS, RAW, time_label
 from fairtouch.operators import paths
-from fairtouch.operators.credit import credit_report, date_path_touches, path_touches
+from fairtouch.operators.credit import (
+    bucket_path_touches,
+    credit_report,
+    date_path_touches,
+    path_touches,
+)
 from fairtouch.queries.presets import converting_paths, pooled_paths
 
 
@@ -95,4 +100,4 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_report(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
-    return credit_report(date_path_touches(_decoded(spark, data_dir), "day"), report)
+    return credit_report(bucket_path_touches(_decoded(spark, data_dir), "day"), report, "day")

@@ -62,7 +62,8 @@ def restated_credit(
     """
     on_time = (epoch_ms_floor("received_at") < cutoff_ms).alias("on_time")
     keyed = key_events(events.filter(F.col("ts_ms") < cutoff_ms), on_time, goals=goals)
-    linked = converting_events(keyed, reported=next_terminal(F.expr("is_conversion AND on_time")))
+    reported = "is_conversion AND on_time"
+    linked = converting_events(keyed, sure_end=reported, reported=next_terminal(F.expr(reported)))
     both_runs = (
         linked.withColumn("is_final", F.expr("explode(array(true, false))"))
         .filter("is_final OR (on_time AND reported IS NOT NULL)")

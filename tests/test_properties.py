@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fairtouch.functions.times import HOUR_MS
-from fairtouch.operators.credit import credit_reports, date_journey_touches
+from fairtouch.operators.credit import bucket_journey_touches, credit_reports
 from fairtouch.operators.events import key_events
 from fairtouch.operators.journeys import JOURNEY, conversion_paths, converting_events
 from fairtouch.plans.attribution import path_reports
@@ -35,8 +35,8 @@ def test_credit_survives_encoding_copies_shuffling_and_slicing(spark, log, rando
 
     untidy = frame(spark, "touch_events", random.sample(rows * 2, 2 * len(rows)))
     with configured(spark, LARGE_DATA_WAYS):
-        touches = date_journey_touches(converting_events(key_events(untidy)), JOURNEY, "day")
-        assert_same_rows(credit_reports(touches), from_paths)
+        touches = bucket_journey_touches(converting_events(key_events(untidy)), JOURNEY, "day")
+        assert_same_rows(credit_reports(touches, "day"), from_paths)
 
 
 @few_examples
