@@ -1,5 +1,6 @@
 """Who was reached: persons behind ids, retargeting audiences, and sketches of reach."""
 
+import math
 from collections.abc import Iterable
 from datetime import date
 
@@ -12,11 +13,12 @@ from fairtouch.operators.components import connected_components
 from fairtouch.operators.events import CONTRACT, drop_missing, key_events
 from fairtouch.operators.journeys import link_conversions
 from fairtouch.operators.running import after, overall
-from fairtouch.runtime import parallelism
+from fairtouch.runtime import materialize_with, parallelism
 
 # 2**14 registers or samples give a relative standard error of about 0.8%.
 _SKETCH_BITS = 14
-_SOURCE_BLOCKS = 4
+# A block of full sketches takes 32 MiB.
+_SOURCES_PER_BLOCK = 256
 
 
 def persons(links: DataFrame) -> DataFrame:
@@ -88,31 +90,40 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
 def audience_overlap(events: DataFrame) -> DataFrame:
     """For every two sources, the estimated users that either and that both reached.
 
-    The events shrink to one theta sketch per source in a single pass. Only these sketches meet,
-    in a grid of blocks that spreads the pairs of the result over tasks.
+    The events shrink to one theta sketch per source in a single pass, and only these meet. They are
+    hashed into blocks, as many as their number and the cluster call for, and every two blocks are
+    a task's worth of the result's pairs.
     """
-    sketches = (
+    sketches, size = materialize_with(
         drop_missing(events.filter(F.isnotnull("user_id")), ["utm_source"])
         .groupBy("utm_source")
-        .agg(F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"))
+        .agg(F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("sketch")),
+        sources=F.count("*"),
     )
+    tasks = parallelism(events.sparkSession)
+    blocks = max(math.isqrt(8 * tasks), math.ceil(size["sources"] / _SOURCES_PER_BLOCK))
+    sketches = sketches.withColumn("block", F.pmod(F.hash("utm_source"), blocks))
 
-    def side(own: str, other: str) -> DataFrame:
+    def side(own: str, other: str, partners: str) -> DataFrame:
         return sketches.selectExpr(
-            f"utm_source AS source_{own}",
+            f"utm_source AS name_{own}",
             f"sketch AS sketch_{own}",
-            f"pmod(hash(utm_source), {_SOURCE_BLOCKS}) AS block_{own}",
-            f"explode(sequence(0, {_SOURCE_BLOCKS - 1})) AS block_{other}",
-        ).repartition(parallelism(events.sparkSession), "block_a", "block_b")
+            f"block AS block_{own}",
+            f"explode(sequence({partners})) AS block_{other}",
+        ).repartition(tasks, "block_a", "block_b")
 
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        side("a", "b")
-        .join(side("b", "a").hint("merge"), ["block_a", "block_b"])
-        .filter("source_a < source_b")
-        .select("source_a", "source_b", either.alias("either_users"), both.alias("both_users"))
-        .withColumn("both_users", F.least("both_users", "either_users"))
+        side("a", "b", f"block, {blocks - 1}")
+        .join(side("b", "a", "0, block").hint("merge"), ["block_a", "block_b"])
+        .filter("block_a < block_b OR name_a < name_b")
+        .select(
+            F.least("name_a", "name_b").alias("source_a"),
+            F.greatest("name_a", "name_b").alias("source_b"),
+            either.alias("either_users"),
+            F.least(both, either).alias("both_users"),
+        )
     )
 
 

@@ -18,27 +18,33 @@ _TILE_WIDTH = 64
 def pair_interaction(paths: DataFrame) -> DataFrame:
     """For channels that share a path: the paths holding both, their interaction index and lift.
 
-    Equal channel sets are merged first, and pairs are summed in the task that forms them, so only
-    rows of the result are shuffled.
+    Equal channel sets are merged first, and their members learn how many paths hold them. Pairs are
+    formed last and summed in the task that forms them, so only rows of the result are shuffled.
     """
     sets = with_channels(paths).groupBy(as_set("channels").alias("members"))
-    sets, total = materialize_with(sets.agg(F.count("*").alias("paths")), paths=F.sum("paths"))
-    shared = sets.filter("size(members) > 1")
-    pairs = (
-        _tiles(shared.withColumn("interaction", F.expr("paths / (size(members) - 1)")))
-        .withColumn("channel_a", F.explode("rows"))
-        .withColumn("channel_b", F.explode("columns"))
+    sets = sets.agg(F.count("*").alias("paths")).withColumn("set", F.monotonically_increasing_id())
+    sets, total = materialize_with(sets, paths=F.zeroifnull(F.sum("paths")))
+    members = sets.select("set", "paths", F.explode("members").alias("channel"))
+    holders = Lookup(members.groupBy("channel").agg(F.sum("paths").alias("holders")))
+    shared = materialize(
+        holders.join(members, ["channel"])
+        .groupBy("set", "paths")
+        .agg(F.sort_array(F.collect_list(F.struct("channel", "holders"))).alias("members"))
+        .filter("size(members) > 1")
+        .selectExpr("members", "paths", "paths / (size(members) - 1) AS interaction")
+    )
+    return (
+        _tiles(shared)
+        .select("*", F.inline("rows").alias("channel_a", "holders_a"))
+        .select("*", F.inline("columns").alias("channel_b", "holders_b"))
         .filter("channel_a < channel_b")
         .groupBy("channel_a", "channel_b")
-        .agg(F.sum("paths").alias("paths"), F.sum("interaction").alias("interaction"))
-        .withColumn("lift", F.col("paths") * float(total["paths"] or 0))
+        .agg(
+            F.sum("paths").alias("paths"),
+            F.sum("interaction").alias("interaction"),
+            (F.expr("sum(paths / holders_a / holders_b)") * total["paths"]).alias("lift"),
+        )
     )
-    members = sets.select(F.explode("members").alias("channel"), "paths")
-    holders = Lookup(members.groupBy("channel").agg(F.sum("paths").alias("holders")))
-    for side in ("channel_a", "channel_b"):
-        joined = holders.join(pairs.withColumn("channel", F.col(side)), ["channel"], rescanned=True)
-        pairs = joined.withColumn("lift", F.expr("lift / holders")).drop("channel", "holders")
-    return pairs
 
 
 def coalition_worth(paths: DataFrame, leaders: int = 10) -> DataFrame:

@@ -11,6 +11,7 @@ from fairtouch.functions.spelling import normalized_channels
 from fairtouch.functions.times import bucket_label, day_of, time_bucket
 from fairtouch.operators.credit import credit_where, path_shares, path_touches
 from fairtouch.operators.paths import aligned_paths, decode_paths, last_listed_time, with_channels
+from fairtouch.operators.skew import with_group_totals
 from fairtouch.runtime import materialize, spread
 
 
@@ -96,47 +97,59 @@ def credit_trend(paths: DataFrame) -> DataFrame:
     """Daily credit per channel, with its share of the day, its last 7 days and the 7 before."""
     calendar = Window.partitionBy("channel").orderBy(F.unix_date("date_conv"))
     total = F.sum("credit")
-    return (
+    daily = materialize(
         path_shares(aligned_paths(paths), _conversion_day())
         .groupBy("channel", "date_conv")
         .agg(F.sum("share").alias("credit"))
-        .withColumns(
-            {
-                "day_share": F.col("credit") / total.over(Window.partitionBy("date_conv")),
-                "credit_7d": total.over(calendar.rangeBetween(-6, 0)),
-                "previous_7d": F.zeroifnull(total.over(calendar.rangeBetween(-13, -7))),
-            }
-        )
+    )
+    return with_group_totals(daily, ["date_conv"], day_total=total).select(
+        *daily.columns,
+        F.expr("credit / day_total AS day_share"),
+        total.over(calendar.rangeBetween(-6, 0)).alias("credit_7d"),
+        F.zeroifnull(total.over(calendar.rangeBetween(-13, -7))).alias("previous_7d"),
     )
 
 
-def credit_anomalies(paths: DataFrame, baseline_days: int = 14, threshold: float = 3) -> DataFrame:
+def credit_anomalies(
+    paths: DataFrame, baseline_days: int = 14, threshold: float = 3, longest_run: int = 7
+) -> DataFrame:
     """The days on which a source's credit is ``threshold`` deviations off the days before.
 
-    Days without credit count as 0, so a feed that breaks shows up. The deviation is never taken to
-    be below that of pure chance, or below one conversion. A source needs a full baseline first.
+    Days without credit count as 0, so a feed that breaks shows up. A small source may need several
+    low days to stand out, so runs of up to ``longest_run`` of them are tested by their mean too, and
+    the most extreme is reported with its ``days``. The deviation of a day is never taken to be below
+    that of pure chance, or below one conversion. A baseline counts only if the source had credit
+    when it began, or within as many days before.
     """
     daily = materialize(
         path_shares(aligned_paths(paths), _conversion_day())
         .groupBy(source_of("channel").alias("source"), "date_conv")
-        .agg(F.sum("share").alias("credit"))
+        .agg(F.sum("share").alias("earned"))
     )
-    variance = f"sum(IF(age > 0, credit * credit, 0)) / {baseline_days} - expected * expected"
-    return (
-        daily.withColumn("since", F.min("date_conv").over(Window.partitionBy("source")))
-        .withColumn("age", F.expr(f"explode(sequence(0, {baseline_days}))"))
-        .withColumn("date_conv", F.date_add("date_conv", "age"))
-        .filter(F.date_diff("date_conv", "since") >= baseline_days)
+    # A day's age is counted from the last day of a baseline, so the days of the run are negative.
+    in_run = "IF(age < 0, earned, 0)"
+    in_baseline = f"IF(age >= 0 AND age < {baseline_days}, earned, 0)"
+    variance = f"sum(pow({in_baseline}, 2)) / {baseline_days} - expected * expected"
+    strength = F.round(F.abs("score"), 6)
+    alerts = (
+        daily.withColumn("days", F.expr(f"explode(sequence(1, {longest_run}))"))
+        .withColumn("age", F.expr(f"explode(sequence(-days, {2 * baseline_days - 1}))"))
+        .withColumn("date_conv", F.expr("date_conv + (age + days)"))
         .filter(F.col("date_conv") <= daily.select(F.max("date_conv")).scalar())
-        .groupBy("source", "date_conv")
+        .groupBy("source", "date_conv", "days")
         .agg(
-            F.expr("sum(IF(age = 0, credit, 0)) AS credit"),
-            F.expr(f"sum(IF(age > 0, credit, 0)) / {baseline_days} AS expected"),
-            F.expr(f"sqrt(greatest({variance}, expected, 1)) AS deviation"),
+            F.expr(f"sum({in_run}) / days AS credit"),
+            F.expr(f"sum({in_baseline}) / {baseline_days} AS expected"),
+            F.expr(f"sqrt(greatest({variance}, expected, 1) / days) AS deviation"),
+            F.expr(f"max(age) >= {baseline_days - 1} AS established"),
+            F.expr(f"round(max({in_run}) - expected, 6) < 0 AS all_low"),
         )
         .withColumn("score", F.expr("(credit - expected) / deviation"))
-        .filter(F.round(F.abs("score"), 6) >= threshold)
+        .filter(F.expr("established AND (days = 1 OR all_low)") & (strength >= threshold))
     )
+    alert = F.struct("credit", "expected", "deviation", "score", F.expr("bigint(days) AS days"))
+    strongest = F.max_by(alert, F.struct(strength, -F.col("days"))).alias("alert")
+    return alerts.groupBy("source", "date_conv").agg(strongest).select("source", "date_conv", "alert.*")
 
 
 def converted_versus_open(pooled: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from fairtouch.functions.paths import NO_TOUCH_CHANNEL, PATH_SEPARATOR
 from fairtouch.operators.paths import aligned_paths, count_outcomes, with_channels, with_sources
 from fairtouch.operators.patterns import frequent_subsequences
 from fairtouch.operators.ranking import exact_median, top_per_group
+from fairtouch.operators.skew import with_group_totals
 
 START, CONVERSION, OPEN = "(start)", "(conversion)", "(open)"
 
@@ -61,14 +62,14 @@ def transitions(pooled: DataFrame) -> DataFrame:
         F.array_prepend("channels", START).alias("from_state"),
         F.array_append("channels", outcome).alias("to_state"),
     )
-    moves_out = F.sum("moves").over(Window.partitionBy("from_state"))
-    return (
+    counted = (
         with_channels(pooled)
         .select(F.inline(moves))
         .groupBy("from_state", "to_state")
         .agg(F.count("*").alias("moves"))
-        .withColumn("probability", F.col("moves") / moves_out)
     )
+    totalled = with_group_totals(counted, ["from_state"], moves_out=F.sum("moves"))
+    return totalled.select(*counted.columns, F.expr("moves / moves_out AS probability"))
 
 
 def frequency_response(pooled: DataFrame) -> DataFrame:

@@ -4,9 +4,15 @@ import re
 
 import pytest
 
+from fairtouch import settings
 from fairtouch.cli import ready_made_queries
-from fairtouch.plans.attribution import path_reports
-from fairtouch.queries.presets import STANDARD_WINDOW, converting_paths
+from fairtouch.plans.attribution import event_reports, path_reports
+from fairtouch.queries.presets import (
+    STANDARD_OPTIONS,
+    STANDARD_WINDOW,
+    converting_paths,
+    touch_events,
+)
 from fairtouch.runtime import configured
 from tests.support import data_dir, physical_plan
 
@@ -20,6 +26,18 @@ def shuffles(plan):
     return re.findall(r"- Exchange (.*)", plan)
 
 
+def shuffled_rows(executed):
+    """The rows that each shuffle of a collected DataFrame wrote."""
+    nodes = [executed._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        children = node.children()
+        nodes += [children.apply(index) for index in range(children.size())]
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+
+
 def test_all_three_reports_take_one_scan_and_one_shuffle(spark):
     plan = physical_plan(path_reports(converting_paths(spark, data_dir("sf0.001")), "day"))
     assert plan.count("FileScan") == len(shuffles(plan)) == 1
@@ -50,6 +68,36 @@ def test_hot_users_are_shuffled_by_slice(spark, as_if_large):
     assert "_slice" in shuffles(plan_of(spark, "journey_split"))[0]
 
 
+def test_with_a_hot_user_only_the_journeys_at_a_cut_are_shuffled_again(spark):
+    limits = {settings.MIN_SLICE_ROWS.key: 1_000, settings.BROADCAST_BYTES.key: 0}
+    with configured(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        reports = event_reports(touch_events(spark, data_dir("sf0.1")), STANDARD_OPTIONS, "day")
+        reports.collect()
+    plan = physical_plan(reports)
+    assert "_slice" in plan and "ExistingRDD" not in plan
+    events, sums, *others = sorted(shuffled_rows(reports), reverse=True)
+    assert sums < events / 2 and sum(others) < events / 10
+
+
+def test_missing_values_are_dropped_in_the_scan(spark):
+    assert "IsNotNull(utm_source)" in plan_of(spark, "missing_value_filter").split("PushedFilters")[1]
+
+
+@pytest.mark.parametrize(("name", "hot_key"), [("credit_trend", "date_conv"), ("channel_transitions", "from_state")])
+def test_no_shuffle_is_by_a_hot_key_alone(spark, name, hot_key):
+    assert not re.search(rf"hashpartitioning\({hot_key}#\d+, \d+\)", plan_of(spark, name))
+
+
+def test_channel_pairs_are_never_joined(spark, as_if_large):
+    plan = plan_of(spark, "channel_pair_interaction")
+    assert "Generate" in plan and "Join" not in plan
+
+
+def test_only_sums_are_labelled(spark):
+    plan = physical_plan(path_reports(converting_paths(spark, data_dir("sf0.001")), "day"))
+    assert plan.rindex("to_csv") < plan.index("Exchange")
+
+
 def test_top_routes_are_cut_before_their_shuffle(spark):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(spark, "top_conversion_paths"))
 
