@@ -1,29 +1,36 @@
 """The main jobs: from path files or raw events to the three credit reports.
 
-Both replace the CSV folders ``general`` (per channel), ``date_touch`` (per channel and time of the
+All replace the CSV folders ``general`` (per channel), ``date_touch`` (per channel and time of the
 touch) and ``date_conv`` (per channel and time of the path's last touch) under the output root.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fairtouch.functions.paths import split_items
 from fairtouch.functions.times import UTC, grain_named
 from fairtouch.operators.credit import (
     REPORTS,
+    bucket_journey_touches,
+    bucket_path_touches,
     credit_reports,
-    date_journey_touches,
-    date_path_touches,
 )
 from fairtouch.operators.journeys import JOURNEY, window_journeys
-from fairtouch.operators.paths import decode_paths, rejected_paths
+from fairtouch.operators.paths import decode_paths, rejected_paths, rejection_reason
 from fairtouch.options import PathOptions
+from fairtouch.runtime import materialize
 from fairtouch.sources.csv_files import read_paths, write_reports
+from fairtouch.sources.deliveries import read_records
 from fairtouch.sources.files import require_apart
-from fairtouch.sources.tables import QUARANTINE, read_as, write_table
+from fairtouch.sources.tables import QUARANTINE, read_as, write_table, write_tables
+
+CREDITED = "credited"
+_ACCOUNT = "account"
 
 
 def path_reports(paths: DataFrame, grain: str, zone: str = UTC) -> DataFrame:
     """The three reports of a table of paths, stacked."""
-    return credit_reports(date_path_touches(decode_paths(paths), grain, zone=zone))
+    return credit_reports(bucket_path_touches(decode_paths(paths), grain, zone=zone), grain)
 
 
 def event_reports(
@@ -31,19 +38,49 @@ def event_reports(
 ) -> DataFrame:
     """The three reports of the journeys in a raw event log, stacked."""
     journeys = window_journeys(events, options)
-    return credit_reports(date_journey_touches(journeys, JOURNEY, grain, zone))
+    return credit_reports(bucket_journey_touches(journeys, JOURNEY, grain, zone), grain)
 
 
 def attribute_path_files(
-    spark: SparkSession, input_path: str, output_root: str, grain: str, zone: str = UTC
+    spark: SparkSession,
+    input_path: str,
+    output_root: str,
+    grain: str,
+    zone: str = UTC,
+    multiline: bool = False,
 ) -> None:
     """Report on a CSV file or folder of paths. Unreadable rows go to ``quarantine``."""
     _check(spark, input_path, output_root, grain)
-    paths = read_paths(spark, input_path)
+    paths = read_paths(spark, input_path, multiline)
     write_reports(path_reports(paths, grain, zone), output_root)
     write_table(rejected_paths(paths), f"{output_root}/{QUARANTINE}", replace=True)
 
 
+def attribute_delivered_files(
+    spark: SparkSession, input_path: str, output_root: str, grain: str, zone: str = UTC
+) -> DataFrame:
+    """Report on CSV files that each have a header of their own, and account for every record.
+
+    Records that earn no credit go to ``quarantine`` with their file, text and status. Returns the
+    stored ``account``: the records and credited touches per file and status.
+    """
+    _check(spark, input_path, output_root, grain)
+    fault = F.when(~F.col("has_columns"), "bad_header").otherwise(rejection_reason())
+    credited = F.col("status") == CREDITED
+    records = materialize(
+        read_records(spark, input_path)
+        .withColumn("status", F.coalesce(fault, F.lit(CREDITED)))
+        .withColumn("text", F.when(~credited, F.col("text")))
+    )
+    write_reports(path_reports(records.filter(credited), grain, zone), output_root)
+    touches = F.sum(F.when(credited, F.size(split_items("user_pathr"))).otherwise(0))
+    account = records.groupBy("file", "status").agg(
+        F.count("*").alias("records"), touches.alias("touches")
+    )
+    quarantined = records.filter(~credited).select("file", "text", "status")
+    return write_tables(output_root, {_ACCOUNT: account, QUARANTINE: quarantined})[_ACCOUNT]
+
+
 def attribute_events(
     spark: SparkSession,
     input_path: str,
@@ -60,4 +97,5 @@ def attribute_events(
 
 def _check(spark: SparkSession, input_path: str, output_root: str, grain: str) -> None:
     grain_named(grain)
-    require_apart(spark, input_path, *(f"{output_root}/{name}" for name in (*REPORTS, QUARANTINE)))
+    outputs = (*REPORTS, QUARANTINE, _ACCOUNT)
+    require_apart(spark, input_path, *(f"{output_root}/{name}" for name in outputs))

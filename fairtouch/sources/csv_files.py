@@ -1,9 +1,14 @@
-"""Path and report CSV folders. Any text survives a round trip, and empty stays apart from null."""
+"""Path and report CSV folders. Any text survives a round trip, and empty stays apart from null.
+
+Path files are read line by line, so a large one is split among tasks and a faulty line harms no
+other. Line breaks inside quoted values, as our own exports write them, need ``multiline``.
+"""
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fairtouch.operators.credit import REPORTS
 from fairtouch.runtime import materialize, run_together
@@ -11,14 +16,14 @@ from fairtouch.runtime import materialize, run_together
 # The header of a path file, by the name each column has in tables.
 PATH_HEADER = {"user_pathr": "user_pathR", "timeline": "timeline"}
 
-# A field in double quotes, inside which a backslash escapes the next character.
-_QUOTED_FIELD = r'"(?:[^"\\]++|\\.)*+"'
-_WHOLE_RECORD = rf'(?s)\A(?:(?:{_QUOTED_FIELD}|(?!"))[^,]*+(?:,|\z))*+\z'
-
 # With its default the reader also takes a quoted empty field for null. No real value is this one.
 _NEVER_A_VALUE = "\x00no value\x00"
-_LARGEST_UNSPLIT_FILE = 64 * 2**20
-_TOLERATED_IMBALANCE = 1.5
+_READER_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "columnPruning": False,
+    "nullValue": _NEVER_A_VALUE,
+}
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -33,13 +38,7 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 def csv_reader(spark: SparkSession, multiline: bool = True) -> DataFrameReader:
     """A reader for what :func:`csv_writer` writes. It fails on files whose headers disagree."""
-    return spark.read.options(
-        header=True,
-        enforceSchema=False,
-        columnPruning=False,
-        multiLine=multiline,
-        nullValue=_NEVER_A_VALUE,
-    )
+    return spark.read.options(**_READER_OPTIONS, multiLine=multiline)
 
 
 def write_paths(paths: DataFrame, folder: str) -> None:
@@ -47,13 +46,9 @@ def write_paths(paths: DataFrame, folder: str) -> None:
     csv_writer(paths.select(*PATH_HEADER).toDF(*PATH_HEADER.values())).csv(folder)
 
 
-def read_paths(
-    spark: SparkSession, folder: str, largest_unsplit_file: int = _LARGEST_UNSPLIT_FILE
-) -> DataFrame:
+def read_paths(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """Read the two strings of each path from a CSV file or folder, ignoring other columns."""
-    rows = csv_reader(spark, not _must_and_can_split(spark, folder, largest_unsplit_file)).csv(
-        folder
-    )
+    rows = csv_reader(spark, multiline).csv(folder)
     spelled = {name.lower(): name for name in rows.columns}
     absent = [header for name, header in PATH_HEADER.items() if name not in spelled]
     if absent:
@@ -61,6 +56,12 @@ def read_paths(
     return rows.select(*(spelled[name] for name in PATH_HEADER)).toDF(*PATH_HEADER)
 
 
+def stream_paths(reader: DataStreamReader, folder: str, multiline: bool = False) -> DataFrame:
+    """Follow a folder of CSV files that have just the two columns, as exports do."""
+    reader = reader.schema(", ".join(f"{name} string" for name in PATH_HEADER.values()))
+    return reader.options(**_READER_OPTIONS, multiLine=multiline).csv(folder).toDF(*PATH_HEADER)
+
+
 def write_reports(reports: DataFrame, root: str) -> None:
     """Replace the three report folders. If computing them fails, the old ones stay."""
     reports = materialize(reports)
@@ -87,14 +88,3 @@ def read_reports(spark: SparkSession, root: str) -> DataFrame:
         )
 
     return reduce(DataFrame.unionByName, (read(*entry) for entry in REPORTS.items()))
-
-
-def _must_and_can_split(spark: SparkSession, folder: str, largest_unsplit_file: int) -> bool:
-    """Whether to read by lines, which spreads an outsize file but cuts values with line breaks."""
-    files = spark.read.format("binaryFile").load(folder)
-    ((largest, total),) = files.select(F.max("length"), F.sum("length")).fillna(0).collect()
-    fair_share = total / spark.sparkContext.defaultParallelism
-    if largest <= max(largest_unsplit_file, _TOLERATED_IMBALANCE * fair_share):
-        return False
-    quoted_lines = spark.read.text(folder).filter(F.col("value").contains('"'))
-    return quoted_lines.filter(~F.col("value").rlike(_WHOLE_RECORD)).count() == 0

@@ -1,12 +1,13 @@
-"""Path files from agencies, which arrive as table rows with a whole CSV file in ``csv_text``.
+"""Path files from agencies, as a folder or as table rows with a whole CSV file in ``csv_text``.
 
 Each file has a header of its own, which Spark's CSV reader cannot follow from file to file.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtouch.functions.arrays import bind, items_after
+from fairtouch.operators.skew import Lookup
 from fairtouch.runtime import spread
 from fairtouch.sources.csv_files import PATH_HEADER
 
@@ -30,37 +31,82 @@ def delivered_records(deliveries: DataFrame, *columns: str) -> DataFrame:
 
     Empty lines are skipped and surplus fields ignored. Empty and absent fields are null.
     """
-    places = [_place_of(header).alias(f"_{name}") for name, header in PATH_HEADER.items()]
     text = F.replace("csv_text", F.lit("\r\n"), F.lit("\n"))
     lines = F.array_remove(F.split(text, "\n"), "").alias("_lines")
+    # Lines are parsed before they become rows, or a filter on a value would parse them again.
+    records = F.transform(items_after(F.col("_lines"), F.lit(1)), _pick)
+    return (
+        spread(deliveries)
+        .select(*columns, *_places(_first_line()), lines)
+        .select(*columns, F.inline(F.when(_has_columns(), records)))
+        .withColumns({name: _unquote(F.col(name)) for name in PATH_HEADER})
+    )
 
-    def pick(fields: Column) -> Column:
-        return F.struct(*(F.get(fields, F.col(f"_{name}") - 1).alias(name) for name in PATH_HEADER))
 
-    is_usable = F.least(*(f"_{name}" for name in PATH_HEADER)) > 0
-    # Lines are parsed before they become rows, or a filter on a value would parse them again.
-    records = F.transform(
-        items_after(F.col("_lines"), F.lit(1)), lambda line: bind(_fields(line), pick)
+def write_deliveries(deliveries: DataFrame, folder: str) -> None:
+    """Write each ``csv_text`` as a file in ``file_id=<id>``. A CRLF behind it changes no line."""
+    files = spread(deliveries.select("csv_text", "file_id"))
+    files.write.partitionBy("file_id").text(folder, lineSep="\r\n")
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record under ``folder``: its ``file``, ``text``, ``has_columns`` and both strings.
+
+    Lines end in LF or CRLF and are parsed each by itself, under the first non-empty line of their
+    file. Files of any size are split among tasks.
+    """
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file",
+        "IF(endswith(value, '\\r'), left(value, length(value) - 1), value) AS text",
+        "_metadata.file_block_start AS block",
     )
+    lines = lines.filter("text != ''")
+    ordered = lines.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
+    headers = ordered.groupBy("file").agg(F.min_by("text", "place").alias("header"))
+    headers = Lookup(headers.select("*", *_places(F.col("header"))))
+    lines = headers.join(lines.drop("block"), ["file"], rescanned=True)
+
+    # Of the lines that equal the header, all but one are records.
+    repeats = lines.filter("text = header").groupBy(*lines.columns).count()
+    repeats = repeats.selectExpr("*", "explode(array_repeat(0, int(count) - 1))")
     return (
-        spread(deliveries)
-        .select(*columns, *places, lines)
-        .select(*columns, F.inline(F.when(is_usable, records)))
+        lines.filter("text != header")
+        .union(repeats.select(lines.columns))
+        .select("file", "text", _has_columns(), F.inline(F.array(_pick(F.col("text")))))
         .withColumns({name: _unquote(F.col(name)) for name in PATH_HEADER})
     )
 
 
 def _fault() -> Column:
-    return F.coalesce(
-        *(F.when(_place_of(header) == 0, f"no_{name}") for name, header in PATH_HEADER.items())
-    )
+    places = zip(PATH_HEADER, _places(_first_line()))
+    return F.coalesce(*(F.when(place == 0, f"no_{name}") for name, place in places))
+
+
+def _first_line() -> Column:
+    return F.regexp_extract("csv_text", _FIRST_LINE, 1)
+
+
+def _places(header_line: Column) -> list[Column]:
+    """Where a header first names each of the two columns, from 1; 0 if it doesn't."""
+
+    def place(header: str) -> Column:
+        pattern = rf'(?i)\A("?){header}\1\z'
+        return F.array_position(F.transform(_fields(header_line), lambda x: x.rlike(pattern)), True)
 
+    return [place(header).cast("int").alias(f"_{name}") for name, header in PATH_HEADER.items()]
+
+
+def _has_columns() -> Column:
+    return (F.least(*(f"_{name}" for name in PATH_HEADER)) > 0).alias("has_columns")
+
+
+def _pick(line: Column) -> Column:
+    """The fields of a line that stand at the row's :func:`_places`."""
+
+    def both(fields: Column) -> Column:
+        return F.struct(*(F.get(fields, F.col(f"_{name}") - 1).alias(name) for name in PATH_HEADER))
 
-def _place_of(header: str) -> Column:
-    """Where a file's header first names a column, from 1; 0 if it doesn't."""
-    names = _fields(F.regexp_extract("csv_text", _FIRST_LINE, 1))
-    matches = F.transform(names, lambda name: name.rlike(rf'(?i)\A("?){header}\1\z'))
-    return F.array_position(matches, True).cast("int")
+    return bind(_fields(line), both)
 
 
 def _fields(line: Column) -> Column:

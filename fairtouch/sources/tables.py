@@ -35,6 +35,12 @@ SCHEMAS = {
         "achieve_mode string, channel_depth string"
     ),
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string",
+    "trial_events": (
+        "event_id bigint, user_id bigint, ts_ms bigint, received_at timestamp_ntz, src string, "
+        "interaction_type string, utm_source string, utm_medium string, utm_campaign string, "
+        "goal string"
+    ),
+    "campaign_holdouts": "user_id bigint, utm_campaign string, assigned_ms bigint, held_out boolean",
 }
 SCHEMAS["open_paths"] = SCHEMAS["conversion_paths"]
 
@@ -88,7 +94,7 @@ def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
 
 
 def write_tables(root: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write several new tables under ``root`` side by side, and return them as stored."""
+    """Replace several tables under ``root`` side by side, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
-    writes = [partial(write_table, rows, f"{root}/{name}") for name, rows in tables.items()]
+    writes = [partial(write_table, rows, f"{root}/{name}", True) for name, rows in tables.items()]
     return dict(zip(tables, run_together(spark, writes)))

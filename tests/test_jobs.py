@@ -6,8 +6,14 @@ from datetime import date
 import pytest
 
 from fairtouch.functions.times import DAY_MS
+from fairtouch.options import ReportWindow
 from fairtouch.plans import publishing
-from fairtouch.plans.attribution import attribute_events, attribute_path_files
+from fairtouch.plans.attribution import (
+    attribute_delivered_files,
+    attribute_events,
+    attribute_path_files,
+    event_reports,
+)
 from fairtouch.plans.backfill import WeeklyReports, consecutive_weeks
 from fairtouch.plans.ingest import EventStore
 from fairtouch.plans.path_export import export_event_paths, export_history_paths
@@ -132,6 +138,31 @@ def test_deliveries_are_read_by_their_own_headers(spark, tmp_path):
     assert_same_rows(quarantined, [(1, "no_user_pathr"), (2, "no_user_pathr")])
 
 
+def test_every_delivered_record_is_credited_or_quarantined(spark, tmp_path):
+    header = "TIMELINE,user_pathR"
+    texts = [f"\n{header}\r\n0=>0,A=>B\n{header}\n\n0,\n,A\n0\r,A", "user_path,timeline\nA,0\n", ""]
+    source, out = csv_folder(tmp_path / "in", *texts), str(tmp_path / "out")
+    for _ in range(2):
+        account = attribute_delivered_files(spark, source, out, "year")
+
+    statuses = [("credited", 1, 2), ("bad_time", 2, 0)]
+    statuses += [(status, 1, 0) for status in ("no_path", "no_timeline", "bad_header")]
+    assert_same_rows(account.drop("file"), statuses)
+    quarantined = spark.read.parquet(f"{out}/quarantine").selectExpr("right(file, 5)", "text")
+    faulty = [("0.csv", text) for text in (header, "0,", ",A", "0\r,A")] + [("1.csv", "A,0")]
+    assert_same_rows(quarantined, faulty)
+    assert_same_rows(read_reports(spark, out).select("shapley_value"), [[0.5]] * 6)
+
+
+def test_a_path_is_dated_by_its_last_touch_when_clocks_go_back(spark):
+    change_ms = 1_729_990_800_000
+    events = [event(1, 1, change_ms - 600_000), event(2, 1, change_ms + 600_000)]
+    events.append(event(3, 1, change_ms + 700_000, goal="1"))
+    options = replace(STANDARD_OPTIONS, window=ReportWindow(0, 0, 2 * change_ms))
+    reports = event_reports(frame(spark, "touch_events", events), options, "minute", "Europe/Berlin")
+    assert reports.filter("report = 'date_conv'").first().bucket == "2024-10-27:02-10"
+
+
 def test_every_request_gets_a_report_or_a_reason(spark, tmp_path):
     requests = read_table(spark, data_dir("sf0.001"), "report_requests")
     events = read_table(spark, data_dir("sf0.001"), "touch_events")

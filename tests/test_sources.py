@@ -7,31 +7,38 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from fairtouch.runtime import CHECKPOINT_SETTING, shared_folder
+from fairtouch.runtime import CHECKPOINT_SETTING, configured, shared_folder
 from fairtouch.sources.csv_files import read_paths, write_paths
+from fairtouch.sources.deliveries import read_records
 from fairtouch.sources.files import Folder
 from fairtouch.sources.ledger import Ledger
 from fairtouch.sources.tables import conform
 from tests.support import assert_same_rows, frame, path_frame
 
 
-@pytest.mark.parametrize("largest_unsplit_file", [1, 2**30])
-@pytest.mark.parametrize("breaks", [[], ["\n", "\r", "\r\n"]])
-def test_any_text_survives_a_csv_round_trip(spark, tmp_path, breaks, largest_unsplit_file):
+@pytest.mark.parametrize(("breaks", "multiline"), [([], False), (["\n", "\r", "\r\n"], True)])
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path, breaks, multiline):
     # Made-up noise out of the characters that CSV treats specially.
     pick, pieces = random.Random(5), ["a", " ", "\t", '"', "\\", ",", "#", "я", "null", *breaks]
     texts = ["".join(pick.choices(pieces, k=pick.randint(1, 5))) for _ in range(600)]
     texts += [None, ""] * 20
     paths = [(pick.choice(texts), pick.choice(texts)) for _ in range(1500)]
     write_paths(path_frame(spark, paths).coalesce(2), str(tmp_path / "paths"))
-    assert_same_rows(read_paths(spark, str(tmp_path / "paths"), largest_unsplit_file), paths)
+    assert_same_rows(read_paths(spark, str(tmp_path / "paths"), multiline), paths)
 
 
-def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
-    (tmp_path / "paths.csv").write_text("user_pathR,timeline\n" + f'"{"A," * 500}",1\n' * 9_000)
-    paths = read_paths(spark, str(tmp_path), largest_unsplit_file=2**20)
-    assert paths.select(F.spark_partition_id()).distinct().count() > 1
-    assert paths.count() == 9_000
+@pytest.mark.parametrize("read", [read_paths, read_records])
+@pytest.mark.parametrize("repeats", [1, 3_000])
+def test_a_dirty_file_gives_the_same_rows_at_any_size(spark, tmp_path, read, repeats):
+    # Mixed line ends, and a line that was cut inside its quotes.
+    records = 'A,1\n"B,x",2\r\n"cut\nC,3\n' * repeats
+    (tmp_path / "paths.csv").write_bytes(f"user_pathR,timeline\r\n{records}".encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        paths = read(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    whole = [(row.user_pathr, row.timeline) for row in paths if row.timeline]
+    assert_same_rows(whole, [("A", "1"), ("B,x", "2"), ("C", "3")] * repeats)
+    assert len(paths) == 4 * repeats
+    assert (len({row.task for row in paths}) > 1) == (repeats > 1)
 
 
 def test_conform_names_absent_and_mistyped_columns(spark):
@@ -107,3 +114,12 @@ def test_a_long_run_does_not_pile_up_replaced_state(spark, tmp_path):
         load.commit()
     assert_same_rows(ledger.read("state"), [[13]])
     assert len(list(tmp_path.glob("state/*"))) == len(list(tmp_path.glob("_commits/0*"))) == 11
+
+
+def test_what_earlier_runs_replaced_is_listed_for_removal(spark, tmp_path):
+    for number in range(13):
+        load = Ledger(spark, tmp_path).begin(str(number))
+        load.replace("state", spark.range(1, numPartitions=1))
+        load.commit()
+    oldest = sorted(map(str, tmp_path.glob("state/*")))[:2]
+    assert Ledger(spark, tmp_path).unused_folders() == oldest
