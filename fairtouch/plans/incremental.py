@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtouch.functions.times import month_of_label
-from fairtouch.operators.credit import date_path_touches, path_shares
+from fairtouch.operators.credit import bucket_path_touches, label_dates, path_shares
 from fairtouch.operators.events import key_events
-from fairtouch.operators.journeys import EVENT_ORDER, USER, conversion_paths, converting_events
 from fairtouch.operators.paths import decode_paths, rejected_paths, with_channels
-from fairtouch.operators.ranking import top_per_group
-from fairtouch.operators.running import before
-from fairtouch.operators.skew import Lookup
+from fairtouch.plans.history import changed_paths, latest_versions
 from fairtouch.runtime import materialize
 from fairtouch.sources.deliveries import delivered_records, unusable_deliveries, usable_deliveries
-from fairtouch.sources.ledger import Ledger, Load
+from fairtouch.sources.ledger import Ledger, Load, part_labels
 from fairtouch.sources.replay import DEFAULT_LOADS, split_by_arrival
 from fairtouch.sources.tables import QUARANTINE
 
@@ -38,8 +35,9 @@ class IncrementalTable(ABC):
             load.commit()
 
     def replay(self, rows: DataFrame, loads: int = DEFAULT_LOADS) -> None:
-        """Backfill from a stored table, in arrival order."""
-        for load_id, load in split_by_arrival(rows, self.arrival_column, loads):
+        """Backfill from a stored table, in arrival order, taking only what no replay took yet."""
+        done = self.ledger.state()["loads"]
+        for load_id, load in split_by_arrival(rows, self.arrival_column, loads, done):
             self.apply(load, load_id)
 
     @abstractmethod
@@ -61,13 +59,14 @@ class TouchDateReport(IncrementalTable):
         exported = decode_paths(paths).withColumn("last_export", F.col("exported_at").cast("date"))
         keys = ("channels", "date_touch")
         gained = (
-            date_path_touches(exported, "day", "last_export")
+            bucket_path_touches(exported, "day", "last_export")
             .groupBy(*keys)
             .agg(
                 F.sum("shapley_value").alias("shapley_value"),
                 F.max("last_export").alias("last_export"),
             )
         )
+        gained = label_dates(gained, "day")
         load.add("report", gained, keys, month_of_label("date_touch"), last_export=F.max)
         load.append(QUARANTINE, rejected_paths(paths))
 
@@ -80,7 +79,8 @@ class DeliveredCredit(IncrementalTable):
     """The channel report over delivered files, of which only each name's latest delivery counts.
 
     What each delivery contributed is kept, so that a resent file can take it back. Amounts are
-    stored as decimals, which makes that exact however many loads pass.
+    stored as decimals, which makes that exact however many loads pass. Versions and contributions
+    are only appended, in buckets by file name, and a load reads the buckets of its own files.
     """
 
     table = "path_files"
@@ -92,18 +92,21 @@ class DeliveredCredit(IncrementalTable):
         arrived = usable_deliveries(deliveries).select(
             "file_name", F.struct("delivered_at", "file_id").alias("version")
         )
-        versions = materialize(
-            load.stored("files", like=arrived)
+        bucket = load.bucket("file_name")
+        changed = materialize(
+            load.stored("files", arrived, part_labels(arrived, bucket))
+            .join(arrived, "file_name", "semi")
             .withColumn("previous", F.col("version"))
             .unionByName(arrived, allowMissingColumns=True)
             .groupBy("file_name")
             .agg(F.max("version").alias("version"), F.max("previous").alias("previous"))
+            .filter("NOT version <=> previous")
         )
-        changed = versions.filter("NOT version <=> previous")
         winners = deliveries.join(changed.select("version.file_id"), "file_id", "semi")
         gained = materialize(self._contributions(winners))
-        lost = load.stored("contributions", like=gained).join(
-            changed.select("previous.file_id"), "file_id", "semi"
+        resent = changed.dropna(subset="previous")
+        lost = load.stored("contributions", gained, part_labels(resent, bucket)).join(
+            resent.select("previous.file_id"), "file_id", "semi"
         )
         changes = gained.selectExpr("channels", "amount", "1L AS files").unionByName(
             lost.selectExpr("channels", "-amount AS amount", "-1L AS files")
@@ -114,8 +117,8 @@ class DeliveredCredit(IncrementalTable):
             .groupBy("channels")
             .agg(F.sum("amount").alias("amount"), F.sum("files").alias("files"))
         )
-        load.replace("files", versions.drop("previous"))
-        load.append("contributions", gained)
+        load.append("files", changed.drop("previous"), bucket)
+        load.append("contributions", gained, bucket)
         load.replace("report", report.filter("files > 0"))
         load.append(QUARANTINE, unusable_deliveries(deliveries))
 
@@ -125,9 +128,10 @@ class DeliveredCredit(IncrementalTable):
         return report.selectExpr("channels", "double(amount) AS shapley_value", "files")
 
     def _contributions(self, deliveries: DataFrame) -> DataFrame:
+        file = ("file_id", "file_name")
         return (
-            path_shares(with_channels(delivered_records(deliveries, "file_id")), "file_id")
-            .groupBy("file_id", F.col("channel").alias("channels"))
+            path_shares(with_channels(delivered_records(deliveries, *file)), *file)
+            .groupBy(*file, F.col("channel").alias("channels"))
             .agg(F.sum("share").cast(self._AMOUNT).alias("amount"))
         )
 
@@ -143,17 +147,7 @@ class ConversionPathTable(IncrementalTable):
     arrival_column = "received_at"
 
     def _stage(self, events: DataFrame, load: Load) -> None:
-        new = key_events(events).withColumn("load", F.lit(load.number))
-        history = load.stored("events", like=new).unionByName(new)
-        reopened = self._reopened(history, new)
-
-        # A path changes if it gains an event, or if a new conversion cuts off its beginning.
-        opener = before(F.max, F.when(F.col("is_conversion"), F.struct(*EVENT_ORDER, "load")))
-        linked = converting_events(reopened, opener=opener)
-        dated = linked.withColumn("load", F.greatest("load", "opener.load"))
-        paths = conversion_paths(dated, greatest=["load"])
-        load.append("events", new)
-        load.append("paths", paths.filter(F.col("load") == load.number))
+        load.append("paths", changed_paths(key_events(events), load))
 
     def compact(self, load_id: str) -> None:
         """Rewrite the paths without their outdated versions, which speeds up reading."""
@@ -167,25 +161,4 @@ class ConversionPathTable(IncrementalTable):
         return self._latest().select("event_id", "user_id", "touches", "user_pathr", "timeline")
 
     def _latest(self) -> DataFrame:
-        versions = self.ledger.read("paths")
-        return top_per_group(versions, ["event_id"], [F.desc("load")], places=1).drop("place")
-
-    @staticmethod
-    def _reopened(history: DataFrame, new: DataFrame) -> DataFrame:
-        """The events of the converted journeys that end at or after a new event of their user."""
-        position = F.struct(*EVENT_ORDER)
-        earliest = new.groupBy(*USER).agg(F.min("ts_ms").alias("earliest_ms"))
-        untouched = F.col("ts_ms") < F.col("earliest_ms")
-        ranges = (
-            Lookup(earliest)
-            .join(history.filter("is_conversion").select(*USER, *EVENT_ORDER), USER)
-            .groupBy(*USER)
-            .agg(
-                F.max(F.when(untouched, position)).alias("settled"),
-                F.max(F.when(~untouched, F.col("ts_ms"))).alias("until_ms"),
-            )
-            .filter(F.isnotnull("until_ms"))
-        )
-        unsettled = F.isnull("settled") | (position > F.col("settled"))
-        in_range = unsettled & F.expr("ts_ms <= until_ms")
-        return materialize(Lookup(ranges).join(history, USER).filter(in_range).select(new.columns))
+        return latest_versions(self.ledger.read("paths"))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from fairtouch.operators.histories import history_journeys, rejected_histories
 from fairtouch.operators.journeys import JOURNEY, encode_journeys, window_journeys
 from fairtouch.options import PathOptions
-from fairtouch.runtime import materialize, run_together
+from fairtouch.runtime import materialize, materialize_with, run_together
 from fairtouch.sources.csv_files import write_paths
-from fairtouch.sources.files import require_apart
+from fairtouch.sources.files import Folder, require_apart
 from fairtouch.sources.tables import QUARANTINE, read_as, write_table
 
+_DIGEST = "_digest"
+
 
 def export_event_paths(
     spark: SparkSession, input_path: str, output_path: str, options: PathOptions
@@ -24,9 +26,32 @@ def export_event_paths(
     """
     require_apart(spark, input_path, output_path)
     events = window_journeys(read_as(spark, input_path, "touch_events"), options)
-    paths = materialize(encode_journeys(events, JOURNEY))
-    write_paths(_unambiguous(paths), output_path)
-    paths.filter("ambiguous").write.parquet(f"{output_path}/_{QUARANTINE}")
+    _write_export(materialize(encode_journeys(events, JOURNEY)), output_path)
+
+
+def deliver_event_paths(events: DataFrame, inbox: str, options: PathOptions) -> bool:
+    """Add one window's export as a subfolder of ``inbox``, which a stream may be following.
+
+    Returns whether the window is new. One that was delivered before is left alone, so it is never
+    credited twice; if its paths have changed since, that is an error.
+    """
+    digest = F.expr("zeroifnull(sum(decimal(hash(user_pathr, timeline))))")
+    paths = encode_journeys(window_journeys(events, options), JOURNEY)
+    paths, found = materialize_with(paths, paths=F.count("*"), digest=digest)
+    content = "{paths} paths, digest {digest}".format(**found)
+    folder = Folder(events.sparkSession, inbox)
+    name = f"from-{options.window.start_ms}-until-{options.window.finish_ms}"
+    if folder.has(name):
+        if folder.read_text(f"{name}/{_DIGEST}") != content:
+            raise ValueError(f"{folder.child(name)} was delivered with other paths")
+        return False
+
+    def write(draft: str) -> None:
+        _write_export(paths, draft)
+        Folder(events.sparkSession, draft).publish_text(_DIGEST, content)
+
+    folder.publish_folder(name, write)
+    return True
 
 
 def export_history_paths(histories: DataFrame, output_root: str, start_ms: int) -> DataFrame:
@@ -48,5 +73,10 @@ def export_history_paths(histories: DataFrame, output_root: str, start_ms: int)
     return paths
 
 
+def _write_export(paths: DataFrame, folder: str) -> None:
+    write_paths(_unambiguous(paths), folder)
+    paths.filter("ambiguous").write.parquet(f"{folder}/_{QUARANTINE}")
+
+
 def _unambiguous(paths: DataFrame) -> DataFrame:
     return paths.filter(~F.col("ambiguous")).drop("ambiguous")

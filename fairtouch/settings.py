@@ -26,11 +26,11 @@ BROADCAST_BYTES = Setting("spark.fairtouch.broadcastBytes", 32 * 2**20)
 # A link graph is contracted across the cluster until at most this many edges remain.
 LOCAL_EDGES = Setting("spark.fairtouch.localEdges", 500_000)
 
-# A Markov chain is solved in memory up to this many distinct moves, and by joins beyond it.
+# A Markov chain is solved in memory up to this many distinct moves, and across tasks beyond it.
 LOCAL_MOVES = Setting("spark.fairtouch.localMoves", 2_000_000)
 
 # In memory, it is solved as a dense matrix up to this many states, and by iteration beyond it.
 DENSE_STATES = Setting("spark.fairtouch.denseStates", 2_000)
 
-# Every task gets a copy of a fitted model, so the names of its sources may take up at most this.
-VOCABULARY_BYTES = Setting("spark.fairtouch.vocabularyBytes", 8 * 2**20)
+# Tables that loads search by key get this many buckets when they are first written.
+KEY_BUCKETS = Setting("spark.fairtouch.keyBuckets", 16)

@@ -1,6 +1,7 @@
 """Small marker and commit files, on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -50,11 +51,13 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._path(name)
-        self._system.mkdirs(target.getParent())
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(self.child(name))
-        self._own_children.add(name)
+        self._put_in_place(draft, name)
+
+    def publish_folder(self, name: str, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a subfolder that readers don't see before it is whole."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        write(self.child(draft))
+        self._put_in_place(self._path(draft), name)
 
     def new_child(self, prefix: str) -> str:
         """A name for a subfolder that nobody else uses, and that :meth:`discard` may remove."""
@@ -68,6 +71,13 @@ class Folder:
             self._system.delete(self._path(name), True)
             self._own_children.remove(name)
 
+    def _put_in_place(self, draft, name: str) -> None:
+        target = self._path(name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(draft, target):
+            raise FileExistsError(self.child(name))
+        self._own_children.add(name)
+
     def _qualified(self, uri: str) -> str:
         path = self._new_path(uri)
         qualified = path.getFileSystem(self._configuration).makeQualified(path)

@@ -18,16 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairtouch.runtime import local_frame, materialize, run_together
+from fairtouch.settings import KEY_BUCKETS
 from fairtouch.sources.files import Folder
 
 _COMMITS = "_commits"
-_PART = "part"
+_PART, _NULL_PART = "part", "None"
 # Readers of an earlier state keep their files for this many further loads.
 _RETAINED_COMMITS = 10
 
 Aggregate = Callable[[str], Column]
 
 
+def part_labels(rows: DataFrame, part: Column) -> list:
+    """The values that a coarse ``part``, such as a day or a bucket, takes in ``rows``."""
+    return [row[0] for row in rows.select(part).distinct().collect()]
+
+
 class Ledger:
     """The tables under one root folder."""
 
@@ -43,14 +49,12 @@ class Ledger:
             return {"loads": [], "tables": {}, "notes": {}}
         return json.loads(self.folder.read_text(f"{_COMMITS}/{commits[-1]}"))
 
-    def read(self, *tables: str) -> DataFrame:
-        """The committed rows of a table, or of several with the same columns as of one commit."""
-        stored = self.state()["tables"]
-        entries = [stored[table] for table in tables if table in stored]
-        if not entries:
-            raise LookupError(f"no load has written {' or '.join(tables)} in {self.folder.uri}")
-        folders = [folder for entry in entries for folder in entry["parts"].values()]
-        return self.scan(folders, StructType.fromJson(entries[0]["schema"]))
+    def read(self, table: str) -> DataFrame:
+        """The committed rows of a table."""
+        entry = self.state()["tables"].get(table)
+        if entry is None:
+            raise LookupError(f"no load has written {table} in {self.folder.uri}")
+        return self.scan(entry["parts"], StructType.fromJson(entry["schema"]))
 
     def scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         """The rows in some of the ledger's folders."""
@@ -59,6 +63,17 @@ class Ledger:
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no recent commit refers to, which may be deleted while no load runs.
+
+        A job removes only what it wrote itself, so those of earlier runs are left to their owner.
+        """
+        recent = self.folder.names(_COMMITS)[-_RETAINED_COMMITS - 1 :]
+        states = [json.loads(self.folder.read_text(f"{_COMMITS}/{name}")) for name in recent]
+        tables = self.state()["tables"]
+        present = {f"{table}/{name}" for table in tables for name in self.folder.names(table)}
+        return sorted(map(self.folder.child, present.difference(*map(_folders_in, states))))
+
     def begin(self, load_id: str) -> "Load | None":
         """Start a load, or return None if one of that id was already applied."""
         state = self.state()
@@ -91,17 +106,22 @@ class Load:
         """Whether an earlier load wrote the table."""
         return bool(self._parts(table))
 
-    def stored(self, table: str, like: DataFrame) -> DataFrame:
-        """The table before this load, in the columns of ``like``; empty before the first."""
-        return self._ledger.scan(self._parts(table).values(), like.schema)
+    def bucket(self, *keys: str) -> Column:
+        """A part for tables that are searched by these keys. The first load fixes the number."""
+        buckets = self.notes.setdefault("buckets", KEY_BUCKETS.get(self._ledger.spark))
+        return F.pmod(F.xxhash64(*keys), buckets)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table."""
-        self._writes.append(partial(self._write, table, rows, self._parts(table)))
+    def stored(self, table: str, like: DataFrame, parts: Iterable | None = None) -> DataFrame:
+        """The table before this load, or only some of its ``parts``, in the columns of ``like``."""
+        return self._ledger.scan(self._parts(table, parts), like.schema)
+
+    def append(self, table: str, rows: DataFrame, part: Column | None = None) -> None:
+        """Add rows to a table, divided by ``part`` if later loads are to read only some."""
+        self._writes.append(partial(self._write, table, rows, self._parts(table), part))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace all rows of a table."""
-        self._writes.append(partial(self._write, table, rows, {}))
+        self._writes.append(partial(self._write, table, rows, []))
 
     def add(
         self, table: str, rows: DataFrame, keys: Sequence[str], part: Column, **merge: Aggregate
@@ -118,19 +138,26 @@ class Load:
         run_together(self._ledger.spark, self._writes)
         self._ledger.publish(self._previous, self._state)
 
-    def _parts(self, table: str) -> dict[str, str]:
-        return self._previous["tables"].get(table, {}).get("parts", {})
-
-    def _new_folder(self, table: str) -> str:
-        return self._ledger.folder.new_child(f"{table}/{self.number:06d}")
+    def _parts(self, table: str, labels: Iterable | None = None) -> list[str]:
+        folders = self._previous["tables"].get(table, {}).get("parts", [])
+        if labels is None:
+            return folders
+        wanted = {f"{_PART}={label}" for label in labels}
+        return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
 
-    def _record(self, table: str, rows: DataFrame, parts: dict[str, str]) -> None:
-        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": parts}
-
-    def _write(self, table: str, rows: DataFrame, kept: dict[str, str]) -> None:
-        folder = self._new_folder(table)
-        rows.write.parquet(self._ledger.folder.child(folder))
-        self._record(table, rows, kept | {str(self.number): folder})
+    def _write(
+        self, table: str, rows: DataFrame, kept: list[str], part: Column | None = None
+    ) -> None:
+        root = self._ledger.folder
+        folder = root.new_child(f"{table}/{self.number:06d}")
+        if part is None:
+            rows.write.parquet(root.child(folder))
+            written = [folder]
+        else:
+            labelled = rows.withColumn(_PART, F.coalesce(part.cast("string"), F.lit(_NULL_PART)))
+            labelled.hint("rebalance", _PART).write.parquet(root.child(folder), partitionBy=_PART)
+            written = [f"{folder}/{name}" for name in root.names(folder) if name.startswith(_PART)]
+        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": kept + written}
 
     def _add(
         self,
@@ -140,19 +167,16 @@ class Load:
         part: Column,
         merge: dict[str, Aggregate],
     ) -> None:
-        label = F.coalesce(part.cast("string"), F.lit("none"))
-        rows, folder, parts = materialize(rows), self._new_folder(table), self._parts(table)
-        touched = [f"{_PART}={row[0]}" for row in rows.select(label).distinct().collect()]
-        stored = self._ledger.scan(filter(None, map(parts.get, touched)), rows.schema)
+        rows = materialize(rows)
+        touched = self._parts(table, part_labels(rows, part)) if self.has(table) else []
+        stored = self._ledger.scan(touched, rows.schema)
         values = [name for name in rows.columns if name not in keys]
         merged = (
             stored.unionByName(rows)
             .groupBy(*keys)
             .agg(*(merge.get(name, F.sum)(name).alias(name) for name in values))
         )
-        writer = merged.withColumn(_PART, label).write.partitionBy(_PART)
-        writer.parquet(self._ledger.folder.child(folder))
-        self._record(table, merged, parts | {name: f"{folder}/{name}" for name in touched})
+        self._write(table, merged, sorted({*self._parts(table)} - {*touched}), part)
 
 
 def _commit_name(state: dict[str, Any]) -> str:
@@ -163,5 +187,5 @@ def _folders_in(state: dict[str, Any]) -> set[str]:
     return {
         folder.partition(f"/{_PART}=")[0]
         for entry in state["tables"].values()
-        for folder in entry["parts"].values()
+        for folder in entry["parts"]
     }

@@ -1,27 +1,47 @@
 """Replaying a stored table in arrival order, to backfill an incremental or streaming job."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LOADS = 3
 
+# A load's id tells the arrival time at which it ends, and how many rows had arrived by then.
+_LOAD_ID = re.compile(r"replay-(\d{8}T\d{12})-(\d+)")
+_TIME_FORMAT = "%Y%m%dT%H%M%S%f"
+_BEFORE_ANY_ROW = datetime(1900, 1, 1)
+
 
 def split_by_arrival(
-    rows: DataFrame, arrival: str, loads: int = DEFAULT_LOADS
+    rows: DataFrame, arrival: str, loads: int = DEFAULT_LOADS, done: Iterable[str] = ()
 ) -> Iterator[tuple[str, DataFrame]]:
-    """Cut all rows into ``loads`` equally long spans of the timestamp ``arrival``, each with an id.
+    """Cut rows into up to ``loads`` equally long spans of the timestamp ``arrival``, each with an id.
 
-    The same table always gives the same spans and ids, so a replay can be resumed. The spans are
-    plain filters, which reach the scan.
+    Only the rows after the loads whose ids are ``done`` are taken, so a replay can be repeated,
+    resumed, or run again once the table has grown. It fails if the table has gained or lost rows
+    within the spans already taken. The spans are plain filters, which reach the scan.
     """
-    first, last = rows.select(F.min(arrival), F.max(arrival)).first()
-    borders = [first + (last - first) * part / loads for part in range(1, loads)] if first else []
-    for begin, end in zip([None, *borders], [*borders, None]):
-        span = rows
-        if begin:
-            span = span.filter(F.col(arrival) >= F.lit(str(begin)).cast("timestamp_ntz"))
-        if end:
-            span = span.filter(F.col(arrival) < F.lit(str(end)).cast("timestamp_ntz"))
-        yield f"{begin or ''}..{end or ''}", span
+
+    def by(time: datetime | None) -> Column:
+        return F.col(arrival) <= F.lit(str(time)).cast("timestamp_ntz") if time else F.lit(False)
+
+    ids = filter(None, map(_LOAD_ID.fullmatch, done))
+    marks = [(datetime.strptime(found[1], _TIME_FORMAT), int(found[2])) for found in ids]
+    begin, taken = max(marks, default=(None, 0))
+    waiting = F.when(~by(begin), F.col(arrival))
+    first, last, present = rows.select(F.min(waiting), F.max(waiting), F.count_if(by(begin))).first()
+    if present != taken:
+        raise ValueError(f"{taken} rows up to {begin} were replayed, but now there are {present}")
+    if first is None:
+        if marks:
+            return
+        # An empty first load gives the job its empty tables.
+        first = last = _BEFORE_ANY_ROW
+
+    ends = sorted({first + (last - first) * part / loads for part in range(1, loads + 1)})
+    for end, count in zip(ends, rows.select(*(F.count_if(by(end)) for end in ends)).first()):
+        yield f"replay-{end:{_TIME_FORMAT}}-{count}", rows.filter(~by(begin) & by(end))
+        begin = end

@@ -1,11 +1,11 @@
 """Jobs on the raw event stream that need no order: keying events, and counting them by hour."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fairtouch.functions.channels import (
     AD_SERVERS,
@@ -14,23 +14,21 @@ from fairtouch.functions.channels import (
     comes_from,
     or_null_text,
 )
-from fairtouch.functions.times import HOUR_MS, epoch_micros, month_of_label, time_label
+from fairtouch.functions.times import HOUR_MS, bucket_label, month_of_label, time_bucket
 from fairtouch.operators.events import CONTRACT, reaches, received_late, unattributable_reason
-from fairtouch.sources.ledger import Load
-from fairtouch.sources.tables import SCHEMAS
+from fairtouch.runtime import materialize
+from fairtouch.sources.ledger import Load, part_labels
 from fairtouch.streaming.job import StreamJob
 
-_SET_ASIDE = "set_aside"
-# How far files may arrive out of the order in which their events were received.
-_DELIVERY_SLACK = "24 hours"
+_SET_ASIDE, _SEEN = "set_aside", "seen"
 
 
 @dataclass
 class EventStreamJob(StreamJob):
-    """A job on raw events, which arrive in the order of ``received_at``.
+    """A job on raw events, whose files may come in any order and more than once.
 
     Events without a user or a channel rule, and those received more than ``lateness_ms`` after
-    their own time, go to a side output.
+    their own time, go to a side output. Every other event counts.
     """
 
     table = "touch_events"
@@ -42,80 +40,70 @@ class EventStreamJob(StreamJob):
 
     def set_aside(self) -> DataFrame:
         """The side output: the unusable rows as they came, with the ``reason``."""
-        reader = self.spark.read.schema(f"{SCHEMAS[self.table]}, reason string")
-        return reader.parquet(self.ledger.folder.child(_SET_ASIDE))
-
-    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        unusable = stream.withColumn("reason", self._reason()).filter(F.isnotnull("reason"))
-        side = unusable.writeStream.format("parquet")
-        side = side.option("path", self.ledger.folder.child(_SET_ASIDE))
-        return super()._writers(stream) | {_SET_ASIDE: side}
-
-    def _reason(self) -> Column:
-        return unattributable_reason().when(received_late(self.lateness_ms), "too_late")
-
-    def _usable(self, events: DataFrame) -> DataFrame:
-        return events.filter(self._reason().isNull())
-
-    def _once_each(self, stream: DataFrame, *columns: str | Column) -> DataFrame:
-        """``event_id`` and ``columns`` of each usable event, in the first micro-batch that has it.
-
-        This needs update mode. It is an aggregation because that merges copies before the shuffle,
-        where ``dropDuplicates`` would send a flood of them to one task. Copies share their arrival
-        time, so the watermark on it lets Spark forget old ids and still drop their late copies.
-        """
-        arrival = F.timestamp_micros(epoch_micros("received_at")).alias("arrival")
-        events = self._usable(stream).select("event_id", *columns, arrival)
-        return (
-            events.withWatermark("arrival", _DELIVERY_SLACK)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*events.columns)
-            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-            .filter("is_new")
-            .drop("arrival", "is_new")
-        )
+        return self.ledger.read(_SET_ASIDE)
+
+    @abstractmethod
+    def _take(self, events: DataFrame, load: Load) -> None:
+        """Declare what the usable events of a micro-batch change."""
+
+    def _stage(self, batch: DataFrame, load: Load) -> None:
+        reason = unattributable_reason().when(received_late(self.lateness_ms), "too_late")
+        load.append(_SET_ASIDE, batch.withColumn("reason", reason).dropna(subset="reason"))
+        self._take(batch.filter(reason.isNull()), load)
 
 
 class KeyedEventStream(EventStreamJob):
     """Appends every usable event exactly once, with its channel and whether it converts."""
 
-    output_mode = "update"
-
     def read(self) -> DataFrame:
         """All events so far."""
         return self.ledger.read("events")
 
-    def _transform(self, stream: DataFrame) -> DataFrame:
+    def _take(self, events: DataFrame, load: Load) -> None:
         channel = channel_key(self.depth).alias("channel")
         is_conversion = reaches(self.goals).alias("is_conversion")
-        return self._once_each(stream, "user_id", "ts_ms", channel, is_conversion)
-
-    def _stage(self, batch: DataFrame, load: Load) -> None:
-        load.append("events", batch)
+        load.append("events", _unseen(events, load, "user_id", "ts_ms", channel, is_conversion))
 
 
 class HourlyActivityStream(EventStreamJob):
     """Counts events, ad views, ad clicks and conversions per source and UTC hour of event time."""
 
-    output_mode = "update"
-
     def read(self) -> DataFrame:
         """The counts so far, those of hours still filling included."""
         return self.ledger.read("activity")
 
-    def _transform(self, stream: DataFrame) -> DataFrame:
-        ad_contact = F.when(comes_from(AD_SERVERS), F.col("interaction_type")).alias("ad_contact")
-        is_conversion = reaches(self.goals).alias("is_conversion")
-        return self._once_each(stream, "utm_source", "ts_ms", ad_contact, is_conversion)
-
-    def _stage(self, batch: DataFrame, load: Load) -> None:
-        counts = batch.groupBy(
+    def _take(self, events: DataFrame, load: Load) -> None:
+        columns = [
             or_null_text("utm_source").alias("utm_source"),
-            time_label(F.col("ts_ms"), "hour").alias("hour"),
-        ).agg(
-            F.count("*").alias("events"),
-            F.expr("count_if(ad_contact = 'view') AS ad_views"),
-            F.expr("count_if(ad_contact = 'click') AS ad_clicks"),
-            F.count_if("is_conversion").alias("conversions"),
+            time_bucket(F.col("ts_ms"), "hour").alias("hour"),
+            F.when(comes_from(AD_SERVERS), F.col("interaction_type")).alias("ad_contact"),
+            reaches(self.goals).alias("is_conversion"),
+        ]
+        counts = (
+            _unseen(events, load, *columns)
+            .groupBy("utm_source", "hour")
+            .agg(
+                F.count("*").alias("events"),
+                F.expr("count_if(ad_contact = 'view') AS ad_views"),
+                F.expr("count_if(ad_contact = 'click') AS ad_clicks"),
+                F.count_if("is_conversion").alias("conversions"),
+            )
+            .withColumn("hour", bucket_label(F.col("hour"), "hour"))
         )
         load.add("activity", counts, ["utm_source", "hour"], month_of_label("hour"))
+
+
+def _unseen(events: DataFrame, load: Load, *columns: str | Column) -> DataFrame:
+    """``event_id`` and ``columns`` of each event that no earlier micro-batch had.
+
+    Copies share their arrival time, so ids are stored by arrival day and only the batch's own days
+    are searched. Unlike state behind a watermark, this never takes a delayed event for a copy.
+    """
+    day = F.col("arrival_day")
+    fresh = events.select("event_id", *columns, F.expr("date(received_at) AS arrival_day")).distinct()
+    if load.has(_SEEN):
+        days = part_labels(events, F.expr("date(received_at)"))
+        fresh = fresh.join(load.stored(_SEEN, fresh.select("event_id"), days), "event_id", "anti")
+    fresh = materialize(fresh)
+    load.append(_SEEN, fresh.select("event_id", day), day)
+    return fresh.drop("arrival_day")

@@ -6,20 +6,19 @@ from dataclasses import dataclass, field, fields
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from fairtouch.runtime import configured, is_single_machine
+from fairtouch.sources.files import Folder
 from fairtouch.sources.ledger import Ledger, Load
 from fairtouch.sources.replay import DEFAULT_LOADS, split_by_arrival
 from fairtouch.sources.tables import SCHEMAS
 
 _SETTINGS = "settings"
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass
 class StreamJob(ABC):
-    """Follows a folder of Parquet files and keeps its results and checkpoints under ``root``.
+    """Follows the files under a folder and keeps its results and checkpoints under ``root``.
 
     Each micro-batch is one load of a ledger, so a job that is started again on the same folders
     goes on where it stopped and neither loses nor doubles a row.
@@ -27,7 +26,6 @@ class StreamJob(ABC):
 
     table: ClassVar[str]
     arrival_column: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
 
     spark: SparkSession
     input_folder: str
@@ -38,35 +36,30 @@ class StreamJob(ABC):
     def __post_init__(self) -> None:
         self.ledger = Ledger(self.spark, self.root)
 
-    def start(self, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start the job's queries with a trigger such as ``processingTime="10 minutes"``."""
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start the job with a trigger such as ``processingTime="10 minutes"``."""
         earlier = self.ledger.state()["notes"].get(_SETTINGS, self._settings())
         if earlier != self._settings():
             raise ValueError(f"{self.root} holds results for other settings: {earlier}")
-        reader = self.spark.readStream.schema(SCHEMAS[self.table]).options(**self.reader_options)
-        writers = self._writers(reader.parquet(self.input_folder))
-        with configured(self.spark, _stream_configuration(self.spark)):
-            return [
-                writer.trigger(**trigger).start(
-                    checkpointLocation=self.ledger.folder.child(f"_checkpoints/{name}")
-                )
-                for name, writer in writers.items()
-            ]
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **self.reader_options)
+        writer = self._source(reader).writeStream.foreachBatch(self._commit).trigger(**trigger)
+        return writer.start(checkpointLocation=self.ledger.folder.child("_checkpoint"))
 
     def catch_up(self) -> None:
         """Process the files that have arrived, then stop."""
-        queries = self.start(availableNow=True)
+        query = self.start(availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
     def replay(self, rows: DataFrame, loads: int = DEFAULT_LOADS) -> None:
-        """Backfill from a stored table, delivering it to the input folder in arrival order."""
-        for _, load in split_by_arrival(rows, self.arrival_column, loads):
-            load.write.parquet(self.input_folder, mode="append")
+        """Backfill from a stored table, delivering each row once, in arrival order."""
+        inbox = Folder(self.spark, self.input_folder)
+        if delivered := inbox.names():
+            self.catch_up()
+        for load_id, load in split_by_arrival(rows, self.arrival_column, loads, delivered):
+            inbox.publish_folder(load_id, load.write.parquet)
             self.catch_up()
 
     @abstractmethod
@@ -77,34 +70,17 @@ class StreamJob(ABC):
     def _stage(self, batch: DataFrame, load: Load) -> None:
         """Declare what a micro-batch changes."""
 
-    def _transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose output becomes the micro-batches."""
-        return stream
-
-    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = self._transform(stream).writeStream.outputMode(self.output_mode)
-        return {"results": writer.foreachBatch(self._commit)}
+    def _source(self, reader: DataStreamReader) -> DataFrame:
+        return reader.schema(SCHEMAS[self.table]).parquet(self.input_folder)
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        load = self.ledger.begin(f"batch {batch_id}")
-        if load is None:
-            # The stop came after this commit and before Spark's. Its operator state must catch up.
-            batch.write.format("noop").mode("append").save()
-            return
-        load.notes[_SETTINGS] = self._settings()
-        self._stage(batch, load)
-        load.commit()
+        # A batch is known already if a stop came after its commit here and before Spark's.
+        if load := self.ledger.begin(f"batch {batch_id}"):
+            load.notes[_SETTINGS] = self._settings()
+            self._stage(batch, load)
+            load.commit()
 
     def _settings(self) -> str:
         """The job and the fields that it adds, which must not change under stored results."""
         own = fields(self)[len(fields(StreamJob)) :]
         return json.dumps({type(self).__name__: {f.name: getattr(self, f.name) for f in own}})
-
-
-def _stream_configuration(spark: SparkSession) -> dict[str, object]:
-    # No result here waits for a watermark, so a batch without data would be wasted.
-    values = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
-    # State partitions are never coalesced, and Spark's default of 200 swamps a single machine.
-    if is_single_machine(spark) and spark.conf.get(_PARTITIONS, None) is None:
-        values[_PARTITIONS] = spark.sparkContext.defaultParallelism
-    return values

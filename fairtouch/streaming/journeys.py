@@ -1,144 +1,109 @@
 """Jobs on the raw event stream that need each user's events in order.
 
 Spark's per-key state would put a whole user into one task, and a shared default id can be a large
-part of the stream. These jobs keep their pending events in a table instead and run the sliced batch
-operators over it. Results take days to become final, so triggers of minutes to hours suit them.
+part of the stream. These jobs append their events to a table instead. A micro-batch fetches the
+stored events that its own can affect, runs the sliced batch operators over those, and writes only
+what changed. No event is held back or expires, so a delayed file corrects the results.
 """
 
-from abc import abstractmethod
+import time
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairtouch.functions.channels import AD_SERVERS, WEB_ANALYTICS, comes_from
-from fairtouch.functions.times import DAY_MS, WEEK_MS, day_of, epoch_ms_ceiling
+from fairtouch.functions.times import HOUR_MS, WEEK_MS, day_of, epoch_ms_ceiling
 from fairtouch.operators.credit import journey_shares
 from fairtouch.operators.events import flag_conversions, key_events, reaches
-from fairtouch.operators.journeys import (
-    EVENT_ORDER,
-    JOURNEY,
-    USER,
-    conversion_paths,
-    link_conversions,
-    touch_lag_ms,
-)
+from fairtouch.operators.journeys import EVENT_ORDER, USER, converting_events, touch_lag_ms
 from fairtouch.operators.running import after, before, running
-from fairtouch.operators.skew import Lookup
+from fairtouch.plans.history import (
+    after_and_before,
+    changed_paths,
+    latest_versions,
+    with_nearby_events,
+    with_reopened_journeys,
+)
 from fairtouch.runtime import materialize
 from fairtouch.sources.ledger import Load
 from fairtouch.streaming.events import EventStreamJob
 
-_PENDING, _PARKED, _OVERDUE = "pending", "parked", "overdue"
-_FINAL, _PROVISIONAL = "final", "provisional"
 _WATERMARK = "watermark_ms"
 _BEFORE_ANY_EVENT = -(2**62)
+_SIGNED_USER = (*USER, "sign")
 
 
-class OrderedEventJob(EventStreamJob):
-    """Holds events until the watermark, the latest arrival less the allowed lateness, settles them.
+class WatermarkedJob(EventStreamJob):
+    """Knows up to when events should all be in: the latest arrival less the allowed lateness.
 
-    Settled results are appended once. Those that a late event could still change are replaced by
-    every micro-batch, so the output is always complete and needs no flush at the end. A row that
-    comes from behind the watermark is a redelivered copy or out of order; it goes to ``overdue``.
+    The watermark only selects among stored results, and never rejects an event. An arrival time
+    that lies in the future doesn't move it.
     """
 
-    def read(self) -> DataFrame:
-        """The final results, and the provisional ones as they stand."""
-        return self.ledger.read(_FINAL, _PROVISIONAL)
-
-    def read_final(self) -> DataFrame:
-        """Only the results that no later event can change."""
-        return self.ledger.read(_FINAL)
-
-    @abstractmethod
-    def _prepare(self, events: DataFrame) -> DataFrame:
-        """The rows and columns of usable events that the job has to hold."""
-
-    @abstractmethod
-    def _advance(self, pending: DataFrame, watermark_ms: int, load: Load) -> DataFrame:
-        """Stage the results, given that all events before the watermark are in.
-
-        Returns the rows that stay pending.
-        """
+    def watermark_ms(self) -> int:
+        """The watermark as of the latest micro-batch."""
+        return self.ledger.state()["notes"].get(_WATERMARK, _BEFORE_ANY_EVENT)
 
     def _stage(self, batch: DataFrame, load: Load) -> None:
-        previous = load.notes.get(_WATERMARK, _BEFORE_ANY_EVENT)
-        is_overdue = F.col("ts_ms") < previous
-        watermark, overdue = batch.select(
-            F.greatest(F.max(epoch_ms_ceiling("received_at")) - self.lateness_ms, F.lit(previous)),
-            F.count_if(is_overdue & self._reason().isNull()),
-        ).first()
-        load.notes[_WATERMARK] = watermark
-        usable = self._usable(batch)
-        if overdue:
-            load.append(_OVERDUE, usable.filter(is_overdue))
-
-        arrived = self._prepare(usable.filter(~is_overdue))
-        pending = load.stored(_PENDING, like=arrived).unionByName(arrived)
-        load.replace(_PENDING, self._advance(pending, watermark, load).select(arrived.columns))
-
-
-class JourneyPathStream(OrderedEventJob):
-    """The path of every conversion.
-
-    Most journeys stay open for ever. So their settled touches are parked, written once and fetched
-    only for users who convert, and just the events ahead of the watermark stay pending.
-    """
+        arrival = epoch_ms_ceiling("received_at")
+        latest = F.max(F.when(arrival <= 1000 * time.time() + HOUR_MS, arrival))
+        previous = F.lit(load.notes.get(_WATERMARK, _BEFORE_ANY_EVENT))
+        load.notes[_WATERMARK] = batch.agg(F.greatest(latest - self.lateness_ms, previous)).first()[0]
+        super()._stage(batch, load)
 
-    def _prepare(self, events: DataFrame) -> DataFrame:
-        return key_events(events, goals=self.goals, depth=self.depth)
 
-    def _advance(self, pending: DataFrame, watermark_ms: int, load: Load) -> DataFrame:
-        events = pending.withColumn("parked", F.lit(False))
-        if load.has(_PARKED):
-            converting = Lookup(pending.filter("is_conversion").select(*USER).distinct())
-            fetched = materialize(converting.join(load.stored(_PARKED, like=pending), USER, "semi"))
-            events = events.unionByName(fetched.withColumn("parked", F.lit(True)))
-        linked = materialize(link_conversions(events, carry=["parked"]))
+class JourneyPathStream(WatermarkedJob):
+    """The path of every conversion."""
 
-        unreported = linked.filter("NOT terminal.parked")
-        closed = F.col("terminal.ts_ms") < watermark_ms
-        load.append(_FINAL, conversion_paths(unreported.filter(closed)))
-        load.replace(_PROVISIONAL, conversion_paths(unreported.filter(~closed)))
+    def read(self) -> DataFrame:
+        """All paths as they stand."""
+        return latest_versions(self.ledger.read("paths")).drop("load", "ts_ms")
 
-        # Settled conversions are parked too, to fence off the touches that they used up.
-        settled = F.col("ts_ms") < watermark_ms
-        still_needed = F.col("is_conversion") | F.isnull("terminal") | ~closed
-        to_park = linked.filter(~F.col("parked") & settled & still_needed)
-        load.append(_PARKED, to_park.select(pending.columns))
-        return linked.filter(~settled)
+    def read_final(self) -> DataFrame:
+        """The paths behind the watermark, which only a file that was held up can still change."""
+        settled = self.ledger.read("paths").filter(F.col("ts_ms") < self.watermark_ms())
+        return latest_versions(settled).drop("load", "ts_ms")
 
+    def _take(self, events: DataFrame, load: Load) -> None:
+        keyed = key_events(events, goals=self.goals, depth=self.depth)
+        load.append("paths", changed_paths(keyed, load))
 
-@dataclass
-class DailyCreditStream(OrderedEventJob):
-    """Credit per channel and UTC day of the conversion, for touches within the look-back."""
 
-    lookback_ms: int = WEEK_MS
+@dataclass
+class DailyCreditStream(EventStreamJob):
+    """Credit per channel and UTC day of the conversion, for touches within the look-back.
 
-    def _prepare(self, events: DataFrame) -> DataFrame:
-        return key_events(events, goals=self.goals, depth=self.depth)
+    The report counts how often each share was earned, so credit is taken back without round-off.
+    """
 
-    def _advance(self, pending: DataFrame, watermark_ms: int, load: Load) -> DataFrame:
-        # Days settle whole, so each row of the report is appended once and never added to.
-        open_day_ms = watermark_ms - watermark_ms % DAY_MS
-        linked = materialize(link_conversions(pending))
-        settled = F.col("terminal.ts_ms") < open_day_ms
-        load.append(_FINAL, self._credit(linked.filter(settled)))
-        load.replace(_PROVISIONAL, self._credit(linked.filter(~settled)))
-        within_reach = F.col("ts_ms") >= open_day_ms - self.lookback_ms
-        return linked.filter(within_reach & (F.isnull("terminal") | ~settled))
+    lookback_ms: int = WEEK_MS
 
-    def _credit(self, linked: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The credit so far."""
         return (
-            journey_shares(linked.filter(touch_lag_ms() <= self.lookback_ms), JOURNEY)
-            .groupBy("channel", day_of(F.col("terminal.ts_ms")).alias("conversion_date"))
-            .agg(F.sum("share").alias("credit"))
+            self.ledger.read("shares")
+            .filter("times != 0")
+            .groupBy("channel", "conversion_date")
+            .agg(F.expr("sum(share * times) AS credit"))
         )
 
+    def _take(self, events: DataFrame, load: Load) -> None:
+        keyed = key_events(events, goals=self.goals, depth=self.depth)
+        signed = after_and_before(with_nearby_events(keyed, load, self.lookback_ms), load)
+        linked = converting_events(signed, _SIGNED_USER).filter(touch_lag_ms() <= self.lookback_ms)
+        keys = ("channel", "conversion_date", "share")
+        changes = (
+            journey_shares(linked, [*_SIGNED_USER, "terminal"])
+            .withColumn("conversion_date", day_of(F.col("terminal.ts_ms")))
+            .groupBy(*keys)
+            .agg(F.sum("sign").alias("times"))
+        )
+        load.add("shares", changes.filter("times != 0"), keys, F.trunc("conversion_date", "week"))
+
 
 @dataclass
-class PostClickStream(OrderedEventJob):
+class PostClickStream(EventStreamJob):
     """Each web conversion with the user's latest ad click within the click window, if any.
 
     A range join would pair every conversion of a user with every click. Here the two streams are
@@ -147,20 +112,23 @@ class PostClickStream(OrderedEventJob):
 
     click_window_ms: int = WEEK_MS
 
-    def _prepare(self, events: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        """All conversions with their match as it stands."""
+        return latest_versions(self.ledger.read("matches")).drop("load")
+
+    def _take(self, events: DataFrame, load: Load) -> None:
         converts = comes_from(WEB_ANALYTICS) & reaches(self.goals)
         clicks = comes_from(AD_SERVERS) & (F.col("interaction_type") == "click")
-        return events.filter(converts | clicks).select(
+        new = events.filter(converts | clicks).select(
             *USER, *EVENT_ORDER, converts.alias("is_conversion"), "utm_campaign"
         )
-
-    def _advance(self, pending: DataFrame, watermark_ms: int, load: Load) -> DataFrame:
-        click = F.when(~F.col("is_conversion"), F.struct(*EVENT_ORDER, "utm_campaign"))
+        nearby = with_nearby_events(new, load, self.click_window_ms)
+        click = F.when(~F.col("is_conversion"), F.struct(*EVENT_ORDER, "utm_campaign", "load"))
         # At equal times the clicks come first, so that they count.
         order = ("ts_ms", "is_conversion", "event_id")
         in_window = F.expr("ts_ms - click.ts_ms") <= self.click_window_ms
-        matches = materialize(
-            running(pending, USER, order, click=before(F.max, click))
+        matches = (
+            running(nearby, USER, order, click=before(F.max, click))
             .filter("is_conversion")
             .withColumn("click", F.when(in_window, F.col("click")))
             .selectExpr(
@@ -169,61 +137,47 @@ class PostClickStream(OrderedEventJob):
                 "click.event_id AS click_id",
                 "click.utm_campaign",
                 "ts_ms - click.ts_ms AS lag_ms",
-                "ts_ms",
+                "greatest(load, click.load) AS load",
             )
         )
-        settled = F.col("ts_ms") < watermark_ms
-        load.append(_FINAL, matches.filter(settled).drop("ts_ms"))
-        load.replace(_PROVISIONAL, matches.filter(~settled).drop("ts_ms"))
-        can_match = F.col("ts_ms") >= watermark_ms - self.click_window_ms
-        return pending.filter(F.when(F.col("is_conversion"), ~settled).otherwise(can_match))
+        load.append("matches", matches.filter(F.col("load") == load.number))
 
 
 @dataclass
-class AbandonedJourneyStream(OrderedEventJob):
-    """Signals each touch after which its user stayed silent, once the watermark proves it.
+class AbandonedJourneyStream(WatermarkedJob):
+    """Signals each touch after which its user stayed silent, once the watermark has passed its deadline.
 
-    Of the touches already ``judged``, a journey keeps one row, weighted by their number.
+    A signal is stored as soon as a touch is its user's last, and taken back if an event follows.
     """
 
     silence_ms: int = WEEK_MS
 
-    def _prepare(self, events: DataFrame) -> DataFrame:
-        fresh = [F.lit(1).cast("long").alias("weight"), F.lit(False).alias("judged")]
-        return flag_conversions(events, *fresh, goals=self.goals)
-
-    def _advance(self, pending: DataFrame, watermark_ms: int, load: Load) -> DataFrame:
-        is_due = F.col("ts_ms") < watermark_ms - self.silence_ms
-        linked = link_conversions(pending, next_ms=after(F.min, F.col("ts_ms")))
-        spans = materialize(self._spans(linked.filter(is_due & F.col("is_touch"))))
-
-        so_far = F.sum("weight").over(Window.partitionBy(*JOURNEY).orderBy("span"))
-        signals = spans.withColumn("touches", so_far).filter("silent")
-        load.append(_FINAL, signals.select("event_id", "user_id", "ts_ms", "touches"))
-
-        may_resume = F.isnull("terminal") | (
-            F.col("terminal.ts_ms") >= watermark_ms - self.silence_ms
-        )
-        judged = (
-            spans.filter(may_resume)
-            .groupBy(*USER)
-            .agg(*(F.max(name).alias(name) for name in EVENT_ORDER), _total_weight())
-            .withColumns({"is_conversion": F.lit(False), "judged": F.lit(True)})
+    def read(self) -> DataFrame:
+        """The signals whose deadline has passed."""
+        due = self.ledger.read("signals").filter(F.col("ts_ms") < self.watermark_ms() - self.silence_ms)
+        return _net(due).drop("sign")
+
+    def _take(self, events: DataFrame, load: Load) -> None:
+        new = flag_conversions(events, goals=self.goals)
+        signed = after_and_before(with_reopened_journeys(new, load, converted_only=False), load)
+        folds = {"earlier": before(F.sum, F.lit(1)), "next_ms": after(F.min, F.col("ts_ms"))}
+        silent = F.isnull("next_ms") | (F.expr("next_ms - ts_ms") > self.silence_ms)
+        ends = materialize(
+            running(signed, _SIGNED_USER, EVENT_ORDER, **folds)
+            .filter(F.col("is_conversion") | silent)
+            .withColumn("seq", F.zeroifnull("earlier") + 1)
+            .drop(*folds)
         )
-        return pending.filter(~is_due).unionByName(judged)
-
-    def _spans(self, touches: DataFrame) -> DataFrame:
-        """Sum touches over spans no longer than the silence, so only a span's last can signal."""
-        gap = F.expr("next_ms - ts_ms")
-        silent = ~F.col("judged") & (gap.isNull() | (gap > self.silence_ms))
-        span = F.floor(F.col("ts_ms") / self.silence_ms).alias("span")
-        return touches.groupBy(*JOURNEY, span).agg(
-            F.max("ts_ms").alias("ts_ms"),
-            F.max_by("event_id", silent).alias("event_id"),
-            F.bool_or(silent).alias("silent"),
-            _total_weight(),
+        opened = before(F.max, F.when(F.col("is_conversion"), F.col("seq")))
+        signals = (
+            running(ends, _SIGNED_USER, ["seq"], opened=opened)
+            .filter("NOT is_conversion")
+            .withColumn("touches", F.col("seq") - F.zeroifnull("opened"))
         )
+        load.append("signals", _net(signals))
 
 
-def _total_weight() -> Column:
-    return F.sum("weight").alias("weight")
+def _net(signals: DataFrame) -> DataFrame:
+    """The signals that weren't given and taken back equally often."""
+    alike = signals.groupBy("event_id", "user_id", "ts_ms", "touches")
+    return alike.agg(F.sum("sign").alias("sign")).filter("sign != 0")

@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamReader
 
 from fairtouch.functions.times import UTC, grain_named, month_of_label
 from fairtouch.operators.credit import REPORT_KEY
 from fairtouch.operators.paths import rejected_paths
 from fairtouch.plans.attribution import path_reports
+from fairtouch.sources.csv_files import stream_paths
 from fairtouch.sources.ledger import Load
 from fairtouch.sources.tables import QUARANTINE
 from fairtouch.streaming.job import StreamJob
@@ -42,3 +44,13 @@ class PathReportStream(StreamJob):
         gained = path_reports(batch, self.grain, self.zone)
         load.add("reports", gained, REPORT_KEY, month_of_label("bucket"))
         load.append(QUARANTINE, rejected_paths(batch))
+
+
+@dataclass
+class CsvPathReportStream(PathReportStream):
+    """The same reports from arriving path CSV, such as the exports of the path builder."""
+
+    multiline: bool = False
+
+    def _source(self, reader: DataStreamReader) -> DataFrame:
+        return stream_paths(reader, self.input_folder, self.multiline)

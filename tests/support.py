@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -90,6 +91,25 @@ def stopping_at_commit(published: bool):
         yield
 
 
+@contextmanager
+def scanned_folders():
+    """Collects the folders that ledgers read within the block."""
+    scan, seen = Ledger.scan, set()
+
+    def note(ledger, folders, schema):
+        seen.update(folders)
+        return scan(ledger, folders, schema)
+
+    with patch.object(Ledger, "scan", note):
+        yield seen
+
+
+def rows_in(root, folders) -> int:
+    """The Parquet rows under some folders of a root, which may be patterns."""
+    files = {file for folder in folders for file in root.glob(f"{folder}/**/*.parquet")}
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:

@@ -13,7 +13,9 @@ from tests.support import (
     event,
     frame,
     moment,
+    rows_in,
     run_sql,
+    scanned_folders,
     stopping_at_commit,
 )
 
@@ -32,6 +34,8 @@ def test_loads_may_be_stopped_repeated_and_swapped(spark, tmp_path, kind, defini
     kind(spark, tmp_path).apply(second, second_id)
     with stopping_at_commit(published=False):
         kind(spark, tmp_path).apply(first, first_id)
+    for load, load_id in ((first, first_id), (second, second_id)):
+        kind(spark, tmp_path).apply(load, load_id)
     kind(spark, tmp_path).replay(rows, loads=2)
 
     expected = run_sql(statements()[definition], data_dir("sf0.001"))
@@ -49,6 +53,7 @@ def test_a_resent_file_takes_back_all_that_it_gave(spark, tmp_path):
     deliver(2, "y", "user_pathR,timeline\nA,1")
     deliver(3, "y", "no,header")
     assert_same_rows(report.read(), [("A", 4 / 3, 2), ("B", 1 / 3, 1), ("C", 1 / 3, 1)])
+    assert_same_rows(report.ledger.read("quarantine").select("file_id"), [[3]])
     deliver(4, "x", "user_pathR,timeline\n")
     assert report.read().collect() == [("A", 1.0, 1)]
 
@@ -66,3 +71,32 @@ def test_late_events_recut_only_the_paths_they_change(spark, tmp_path):
     table.compact("compaction")
     assert table.ledger.read("paths").count() == 3
     assert_same_rows(table.read(), expected)
+
+
+def test_a_replay_takes_only_what_a_table_has_gained(spark, tmp_path):
+    rows = read_table(spark, data_dir("sf0.001"), "conversion_paths")
+    with stopping_at_commit(published=True):
+        TouchDateReport(spark, tmp_path).replay(rows.filter("exported_at < '2024-01-20'"))
+    report = TouchDateReport(spark, tmp_path)
+    for _ in range(2):
+        report.replay(rows, loads=2)
+    expected = run_sql(statements()["incremental_report_merge"], data_dir("sf0.001"))
+    assert_same_rows(report.read(), expected)
+    with pytest.raises(ValueError, match="were replayed"):
+        report.replay(rows.union(rows.limit(1)))
+
+
+@pytest.mark.parametrize(
+    ("kind", "latest"),
+    [(ConversionPathTable, "goal = '1' AND src = 'ga'"), (DeliveredCredit, "length(csv_text) > 500")],
+)
+def test_a_small_load_reads_and_writes_little_of_a_long_history(spark, tmp_path, kind, latest):
+    rows = read_table(spark, data_dir("sf0.01"), kind.table)
+    table, key = kind(spark, tmp_path), rows.columns[0]
+    table.apply(rows, "history")
+    one_more = rows.filter(latest).orderBy(key).tail(1)[0].asDict() | {key: 2**60}
+    with scanned_folders() as read:
+        table.apply(frame(spark, kind.table, [one_more]), "small")
+    stored = rows_in(tmp_path, ["*/000001-*"]) - rows_in(tmp_path, ["report/000001-*"])
+    assert 0 < rows_in(tmp_path, [name for name in read if not name.startswith("report")]) < stored / 5
+    assert rows_in(tmp_path, ["*/000002-*"]) - rows_in(tmp_path, ["report/000002-*"]) < stored / 20

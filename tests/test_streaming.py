@@ -1,9 +1,14 @@
 """Streaming jobs give the same results through stops, redeliveries and other batch borders."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from fairtouch.functions.times import DAY_MS, HOUR_MS
+from fairtouch.plans.path_export import deliver_event_paths
 from fairtouch.queries.definitions import statements
+from fairtouch.queries.presets import STANDARD_OPTIONS
 from fairtouch.sources.replay import split_by_arrival
 from fairtouch.sources.tables import read_table
 from fairtouch.streaming.events import HourlyActivityStream, KeyedEventStream
@@ -13,7 +18,7 @@ from fairtouch.streaming.journeys import (
     JourneyPathStream,
     PostClickStream,
 )
-from fairtouch.streaming.path_reports import PathReportStream
+from fairtouch.streaming.path_reports import CsvPathReportStream, PathReportStream
 from tests.support import (
     T0,
     assert_same_rows,
@@ -23,7 +28,9 @@ from tests.support import (
     frame,
     moment,
     path_frame,
+    rows_in,
     run_sql,
+    scanned_folders,
     stopping_at_commit,
 )
 
@@ -42,7 +49,7 @@ def deliver(spark, folders):
     return write_and_process
 
 
-@pytest.mark.parametrize(
+each_job = pytest.mark.parametrize(
     ("kind", "settings", "definition"),
     [
         (PathReportStream, {}, "stream_path_reports"),
@@ -54,6 +61,9 @@ def deliver(spark, folders):
         (AbandonedJourneyStream, {}, "stream_abandoned_journeys"),
     ],
 )
+
+
+@each_job
 def test_stops_and_redeliveries_change_nothing(spark, folders, kind, settings, definition):
     rows = read_table(spark, data_dir("sf0.001"), kind.table)
     (_, first), (_, second) = split_by_arrival(rows, kind.arrival_column, 2)
@@ -69,6 +79,69 @@ def test_stops_and_redeliveries_change_nothing(spark, folders, kind, settings, d
     assert_same_rows(job.read(), run_sql(statements()[definition], data_dir("sf0.001")))
 
 
+@each_job
+def test_a_file_delayed_by_weeks_loses_nothing(spark, folders, kind, settings, definition):
+    rows = read_table(spark, data_dir("sf0.001"), kind.table)
+    job = kind(spark, *folders, **settings)
+    delayed = F.hash(kind.arrival_column) % 3 == 0
+    for load in (rows.filter(~delayed), rows.filter(delayed)):
+        load.write.parquet(folders[0], mode="append")
+        job.catch_up()
+    assert_same_rows(job.read(), run_sql(statements()[definition], data_dir("sf0.001")))
+
+
+@pytest.mark.parametrize(
+    ("kind", "column", "expected"),
+    [(DailyCreditStream, "channel", [[channel("a")]]), (AbandonedJourneyStream, "event_id", [])],
+)
+def test_an_arrival_time_in_the_far_future_harms_nothing(spark, folders, deliver, kind, column, expected):
+    job = kind(spark, *folders)
+    deliver(job, event(1, None, T0, received_at=moment(T0 + 40_000 * DAY_MS)))
+    deliver(job, event(2, 1, T0, "a"), event(3, 1, T0 + 1, goal="1"), event(4, 2, T0))
+    assert_same_rows(job.read().select(column), expected)
+    assert_same_rows(job.set_aside().select("event_id"), [[1]])
+
+
+def test_a_small_batch_reads_and_writes_little_of_a_long_history(spark, tmp_path, folders, deliver):
+    job = DailyCreditStream(spark, *folders)
+    history = [event(n, n % 9, T0 + n * DAY_MS // 10, goal=str(n % 2)) for n in range(1000)]
+    deliver(job, *history)
+    with scanned_folders() as read:
+        deliver(job, event(-1, 1, T0 + 100 * DAY_MS, goal="1"))
+    assert 0 < rows_in(tmp_path / "results", read) < 100
+    assert rows_in(tmp_path / "results", ["*/000002-*"]) < 20
+    assert job.read().agg(F.sum("credit")).first()[0] == 501
+
+
+def test_a_replay_may_be_stopped_repeated_and_run_on_a_grown_table(spark, folders):
+    rows = read_table(spark, data_dir("sf0.001"), "conversion_paths")
+    job = PathReportStream(spark, *folders)
+    with stopping_at_commit(published=False):
+        job.replay(rows.filter("exported_at < '2024-01-20'"), loads=2)
+    for _ in range(2):
+        job.replay(rows, loads=2)
+    assert_same_rows(job.read(), run_sql(statements()["stream_path_reports"], data_dir("sf0.001")))
+
+
+def test_a_window_is_credited_once_however_often_it_is_exported(spark, tmp_path, folders):
+    noon = T0 + 12 * DAY_MS
+    events = [event(1, 1, noon, 'a,"\n'), event(2, 2, noon, "x=>y"), event(5, 3, noon, src=None)]
+    events += [event(2 + user, user, noon, goal="1") for user in (1, 2)]
+    log = frame(spark, "touch_events", events)
+    with pytest.raises(ValueError, match="unknown platform"):
+        deliver_event_paths(log, folders[0], replace(STANDARD_OPTIONS, strict=True))
+    assert not (tmp_path / "arrivals").exists()
+
+    job = CsvPathReportStream(spark, *folders, multiline=True)
+    for is_new in (True, False):
+        assert deliver_event_paths(log, folders[0], STANDARD_OPTIONS) == is_new
+        job.catch_up()
+    assert_same_rows(job.read().select("channels", "shapley_value"), [(channel('a,"\n'), 1.0)] * 3)
+    assert rows_in(tmp_path / "arrivals", ["*/_quarantine"]) == 1
+    with pytest.raises(ValueError, match="other paths"):
+        deliver_event_paths(log.filter("event_id > 1"), folders[0], STANDARD_OPTIONS)
+
+
 def test_unusable_events_go_to_the_side_output(spark, folders, deliver):
     job = KeyedEventStream(spark, *folders)
     limit = T0 + 72 * HOUR_MS
@@ -93,13 +166,12 @@ def test_a_path_stays_provisional_while_a_late_touch_may_come(spark, folders, de
     late_touch = event(2, 1, T0 - 5, "a", received_at=moment(T0 + DAY_MS))
     deliver(job, late_touch, event(3, 2, T0 + 4 * DAY_MS))
     assert_same_rows(job.read_final(), [(1, 1, 1, channel("a"), str(T0 - 5))])
-    assert_same_rows(job.ledger.read("pending").select("event_id"), [[3]])
 
 
-def test_a_parked_touch_serves_exactly_one_conversion(spark, folders, deliver):
+def test_an_old_touch_serves_exactly_one_conversion(spark, folders, deliver):
     job = JourneyPathStream(spark, *folders)
     deliver(job, event(1, 1, T0, "a"), event(2, None, T0 + 10 * DAY_MS))
-    assert job.ledger.read("pending").isEmpty()
+    assert job.read().isEmpty()
     for number in (3, 4, 5):
         deliver(job, event(number, 1, T0 + 10 * number * DAY_MS, goal="1"))
     paths = [(3, channel("a")), (4, "singleGoal"), (5, "singleGoal")]
@@ -109,7 +181,7 @@ def test_a_parked_touch_serves_exactly_one_conversion(spark, folders, deliver):
 def test_a_resumed_journey_is_signalled_again_with_all_its_touches(spark, folders, deliver):
     job = AbandonedJourneyStream(spark, *folders)
     deliver(job, event(1, 1, T0), event(2, 1, T0 + 7 * DAY_MS), event(3, 1, T0 + 20 * DAY_MS))
-    assert job.ledger.read("pending").count() == 2
+    assert_same_rows(job.read().select("event_id", "touches"), [(2, 2)])
     deliver(job, event(4, None, T0 + 40 * DAY_MS))
     assert_same_rows(job.read().select("event_id", "touches"), [(2, 2), (3, 3)])
 
@@ -117,7 +189,7 @@ def test_a_resumed_journey_is_signalled_again_with_all_its_touches(spark, folder
 def test_a_running_job_updates_its_tables_and_keeps_its_settings(spark, folders):
     path_frame(spark, [("A", "0"), ("B", "x")]).coalesce(1).write.parquet(folders[0])
     job = PathReportStream(spark, *folders, grain="year")
-    (query,) = job.start(processingTime="100 milliseconds")
+    query = job.start(processingTime="100 milliseconds")
     try:
         query.processAllAvailable()
         path_frame(spark, [("A=>B", "0=>0")]).write.parquet(folders[0], mode="append")
