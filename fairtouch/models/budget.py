@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from fairtouch.functions.channels import CAMPAIGN_TAGS
 from fairtouch.runtime import materialize_with
 
-# Returns are taken to be positive and diminishing, whatever a noisy fit says.
-_LEAST_ELASTICITY, _GREATEST_ELASTICITY = 0.05, 0.95
 _TRIALS_PER_PASS = 256
 _PASSES = 5
 
@@ -18,11 +16,13 @@ def reallocate_budget(curves: DataFrame, max_change: float = 0.3) -> DataFrame:
     ``curves`` come from :func:`~fairtouch.reports.spend.response_curves`. They hold only near the
     spend they were fitted to, so no campaign moves by more than the share ``max_change``. At the
     optimum, one more cent earns the same in every campaign that isn't at such a limit.
+
+    Only a curve with positive and diminishing returns can be followed. A campaign whose fitted
+    ``elasticity`` is not between 0 and 1 is ``held`` at its cost.
     """
-    elasticity = _clipped(F.col("elasticity"), _LEAST_ELASTICITY, _GREATEST_ELASTICITY)
     campaigns, returns = materialize_with(
-        curves.withColumn("elasticity", elasticity).withColumn(
-            "log_return", F.expr("ln(elasticity * typical_credit / typical_cost_cents)")
+        curves.withColumn("held", F.expr("(elasticity > 0 AND elasticity < 1) IS NOT TRUE")).withColumn(
+            "log_return", F.expr("IF(held, NULL, ln(elasticity * typical_credit / typical_cost_cents))")
         ),
         low=F.zeroifnull(F.min("log_return")),
         high=F.zeroifnull(F.max("log_return")),
@@ -30,7 +30,7 @@ def reallocate_budget(curves: DataFrame, max_change: float = 0.3) -> DataFrame:
 
     def factor(common_log_return: Column) -> Column:
         free = F.exp((F.col("log_return") - common_log_return) / (1 - F.col("elasticity")))
-        return _clipped(free, 1 - max_change, 1 + max_change)
+        return F.when(F.col("held"), 1.0).otherwise(_clipped(free, 1 - max_change, 1 + max_change))
 
     # Spend falls as the common return rises, so each pass narrows down where it meets the budget.
     low, step = returns["low"], returns["high"] - returns["low"]
@@ -49,6 +49,7 @@ def reallocate_budget(curves: DataFrame, max_change: float = 0.3) -> DataFrame:
         "typical_credit",
         (F.col("typical_cost_cents") * planned).alias("planned_cost_cents"),
         (F.col("typical_credit") * F.pow(planned, "elasticity")).alias("planned_credit"),
+        "held",
     )
 
 

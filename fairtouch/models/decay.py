@@ -3,12 +3,11 @@
 Users convert at a base rate, and every touch adds to that rate an effect that fades exponentially
 until the journey ends (Zhang, Wei and Ren, "Multi-touch Attribution in Online Advertising with
 Survival Theory", 2014). Open journeys are evidence too: their touches acted and brought nothing.
-The fit alternates between sharing each conversion by the current effects, on the cluster, and
-refitting a few numbers per source to its share.
+Every pass sums the likelihood and its gradient on the cluster, so only three numbers per source are
+ever in one place. A prior holds the parameters of rare sources near the common ones.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,201 +16,186 @@ from pyspark.sql import functions as F
 
 from fairtouch.functions.channels import or_null_text
 from fairtouch.functions.times import HOUR_MS, MINUTE_MS, epoch_ms_floor
-from fairtouch.models.vocabulary import source_vocabulary
+from fairtouch.models.solvers import minimise
+from fairtouch.models.vocabulary import numbered, with_values
 from fairtouch.operators.events import CONTRACT, attributable, flag_conversions, repair_clocks
-from fairtouch.operators.journeys import link_conversions
-from fairtouch.operators.running import overall
+from fairtouch.operators.journeys import USER, link_conversions
+from fairtouch.operators.running import after
+from fairtouch.operators.skew import Lookup
 from fairtouch.runtime import local_frame, materialize, materialize_with
 
 BASE_RATE = "(base rate)"
 
-# Ages are binned, so that a journey of any length is a bounded number of (source, age) cells.
+# Ages are binned, so that a journey of any length has a bounded number of cells per source.
 _BINS_PER_DOUBLING = 3
-_BINS = 24 * _BINS_PER_DOUBLING
-_BIN_AGE_HOURS = (2 ** ((np.arange(_BINS) + 0.5) / _BINS_PER_DOUBLING) - 1) / 60
 # Most conversions come minutes after the visit's last page. That immediate effect is fitted apart,
-# or it would hide the lasting one, whose half-life is sought between an hour and three months.
-_IMMEDIATE_HALF_LIFE_HOURS = np.array([0.1])
-_HALF_LIFE_HOURS = 2 ** np.linspace(0, 11, 89)
-# Robots and shared ids are not one person. In the fit, no id weighs more than this many events.
-_MOST_EVENTS_PER_USER = 100
-_WARM_UP_STEPS = 100
-_REFITS_PER_PASS = 10
-_TINY = 1e-100
+# or it would hide the lasting one, whose half-life is above an hour.
+_IMMEDIATE_FADE_PER_HOUR = np.log(2) / 0.1
+# A source's parameters are the logarithms of its immediate strength, its lasting strength and its
+# half-life beyond one hour. These are the variances of their normal prior around the common values.
+_PRIOR_VARIANCE = np.array([2.0, 2.0, 1.0])
+_COMMON_VARIANCE = 10.0
+_CELLS_PER_TASK = 200_000
 
 _RESULT = (
     "source string, touches long, immediate_strength double, strength double, "
     "half_life_hours double, credit double"
 )
-
-
-@dataclass(frozen=True)
-class _Effects:
-    base_rate: float
-    immediate_strength: np.ndarray
-    strength: np.ndarray
-    half_life_hours: np.ndarray
-
-    def hourly_rates(self) -> tuple[np.ndarray, np.ndarray]:
-        """What a touch adds to the rate at once and lastingly, per source and age bin."""
-        return (
-            self.immediate_strength[:, None] * _density(_IMMEDIATE_HALF_LIFE_HOURS),
-            self.strength[:, None] * _density(self.half_life_hours),
-        )
-
-    def share(self, journeys: pa.ListArray, weight: np.ndarray) -> np.ndarray:
-        """Credit per source and age bin, by what each cell added to the rate of its conversion."""
-        rates = sum(self.hourly_rates())
-        journey = journeys.value_parent_indices().to_numpy()
-        cell, touches = (field.to_numpy() for field in journeys.flatten().flatten())
-        effect = rates.ravel()[cell] * touches
-        per_effect = weight / (self.base_rate + np.bincount(journey, effect))
-        return np.bincount(cell, effect * per_effect[journey], rates.size).reshape(rates.shape)
-
-
-@dataclass(frozen=True)
-class _Evidence:
-    """Weighted totals over all journeys, the touches per source and age bin."""
-
-    touches: np.ndarray
-    conversions: float
-    user_hours: float
-
-    def first_guess(self) -> _Effects:
-        """Half the conversions for the base rate, and half for equal sources that fade in a day."""
-        ones = np.ones(len(self.touches))
-        strength = ones * self.conversions / 4 / max(self.touches.sum(), 1)
-        return _Effects(self.conversions / 2 / self.user_hours, strength, strength, ones * 24)
-
-    def refit(self, effects: _Effects, credit: np.ndarray) -> _Effects:
-        """Likelier effects, given each cell's credit under the present ones."""
-        immediate, lasting = effects.hourly_rates()
-        lasting_credit = credit * lasting / np.maximum(immediate + lasting, _TINY)
-        immediate_strength, _ = self._likeliest(credit - lasting_credit, _IMMEDIATE_HALF_LIFE_HOURS)
-        return _Effects(
-            max(self.conversions - credit.sum(), _TINY) / self.user_hours,
-            immediate_strength,
-            *self._likeliest(lasting_credit, _HALF_LIFE_HOURS),
-        )
-
-    def _likeliest(self, credit: np.ndarray, half_lives: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each source's strength and the best of ``half_lives`` for one kind of effect.
-
-        Every source also gets the evidence of one average conversion, which holds rare ones near
-        the common values.
-        """
-        total = max(credit.sum(), 1)
-        credit, touches = (cells + cells.sum(axis=0) / total for cells in (credit, self.touches))
-        fade = np.log(2) / half_lives
-        acted = touches @ -np.expm1(-np.outer(_BIN_AGE_HOURS, fade))
-        earned = credit.sum(axis=1, keepdims=True)
-        likelihood = earned * np.log(fade / acted) - np.outer(credit @ _BIN_AGE_HOURS, fade)
-        best = likelihood.argmax(axis=1)
-        return earned[:, 0] / acted[np.arange(len(best)), best], half_lives[best]
+_SUMS = ("immediate", "lasting", "immediate_due", "lasting_due", "pull", "log_rates")
 
 
 def learned_decay(
     events: DataFrame,
     goals: Iterable[str] = CONTRACT,
-    tolerance: float = 1e-3,
-    max_passes: int = 40,
+    robots: DataFrame | None = None,
+    tolerance: float = 2e-3,
+    max_passes: int = 500,
 ) -> DataFrame:
     """Per source: its touches, its fitted effects and the conversions credited by them.
 
     A touch brings ``immediate_strength`` conversions within minutes, and ``strength`` more if its
     lasting effect is left to fade. A last row holds the credit of the base rate, so that all credit
-    adds up to the number of conversions.
-    Fitting ends when less than ``tolerance`` of the credit changes hands in a pass.
+    adds up to the number of conversions. The ``user_id`` of ``robots``, such as shared ids, teach
+    the model nothing, but their conversions are credited too.
+
+    The fit ends when no parameter would change by the share ``tolerance``. It raises
+    :class:`~fairtouch.models.solvers.NotConverged` rather than stop short.
     """
-    spark = events.sparkSession
-    cells, total = _journey_cells(events, goals)
+    cells, total = _journey_cells(events, goals, robots)
     if not total["conversions"]:
-        return local_frame(spark, [], _RESULT)
-    sources = source_vocabulary(cells)
-    numbers = local_frame(spark, enumerate(sources), "number int, source string")
-    cells = cells.join(F.broadcast(numbers), "source").withColumn(
-        "cell", F.col("number") * _BINS + F.col("bin")
-    )
-    exposure = cells.selectExpr("cell", "touches", "touches * weight AS weighted")
-    touches, weighted_touches = _cell_totals(exposure, len(sources))
-    evidence = _Evidence(weighted_touches, total["weighted_conversions"], total["user_hours"])
-    journeys = materialize(
-        cells.filter(F.isnotnull("conversion"))
-        .groupBy("conversion", "weight")
-        .agg(F.collect_list(F.struct("cell", "touches")).alias("cells"))
+        return local_frame(events.sparkSession, [], _RESULT)
+    touched = cells.dropna(subset="source")
+    sources = numbered(touched.groupBy("source").agg(F.sum("touches").alias("all_touches")), "source")
+    evidence = _evidence(sources.join(touched, ["source"]))
+    teaching, count = evidence.filter("teaches"), sources.row_count
+
+    # Half the conversions for the base rate, and half for equal sources that fade in a day.
+    won, hours = total["teaching_conversions"], max(total["user_hours"], 1)
+    strength = (won + 1) / 4 / (total["teaching_events"] + 1)
+    guess = np.log([(won + 1) / 2 / hours, strength, strength, 23])
+
+    def evaluate(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The point holds the base rate, the common values and each source's offsets from them."""
+        sums = _sums(teaching, *_parameters(point))
+        offsets, base_due = point[4:].reshape(count, 3), np.exp(point[0]) * hours
+        earned = np.column_stack([sums["immediate"], sums["lasting"]])
+        due = np.column_stack([sums["immediate_due"], sums["lasting_due"]])
+        loss = base_due + due.sum() - sums["log_rates"].sum() - won * point[0]
+        slopes = np.column_stack([due - earned, -sums["pull"]])
+        bends = np.column_stack([due, due[:, 1]]) / 2
+        shared_slopes = np.append(base_due - won + earned.sum(), slopes.sum(axis=0))
+        drift = point[:4] - guess
+        return (
+            loss + (offsets**2 / _PRIOR_VARIANCE).sum() / 2 + drift @ drift / _COMMON_VARIANCE / 2,
+            np.append(shared_slopes + drift / _COMMON_VARIANCE, slopes + offsets / _PRIOR_VARIANCE),
+            np.append(np.append(base_due, bends.sum(axis=0)) + 1, bends + 1 / _PRIOR_VARIANCE),
+        )
+
+    start = np.append(guess, np.zeros(3 * count))
+    base_rate, fitted = _parameters(minimise(evaluate, start, tolerance, max_passes))
+    sums = _sums(evidence, base_rate, fitted)
+    credit = sums["immediate"] + sums["lasting"]
+    columns = dict(zip(("immediate_strength", "strength", "half_life_hours"), fitted.T))
+    rest = (BASE_RATE, 0, None, None, None, max(total["conversions"] - credit.sum(), 0))
+    return local_frame(events.sparkSession, [rest], _RESULT).union(
+        with_values(sources, **columns, credit=credit).select(
+            "source", "all_touches", *columns, "credit"
+        )
     )
 
-    effects, weighted_credit = evidence.first_guess(), 0
-    for number in range(max_passes):
-        previous = weighted_credit
-        shared = _share(journeys, effects, evidence, warm_up_steps=0 if number else _WARM_UP_STEPS)
-        credit, weighted_credit = _cell_totals(shared, len(sources))
-        for _ in range(_REFITS_PER_PASS):
-            effects = evidence.refit(effects, weighted_credit)
-        if np.abs(weighted_credit - previous).sum() / 2 < tolerance * evidence.conversions:
-            break
 
-    fitted = (effects.immediate_strength, effects.strength, effects.half_life_hours)
-    rows = zip(sources, touches.sum(axis=1).astype(int), *fitted, credit.sum(axis=1))
-    unexplained = (BASE_RATE, 0, None, None, None, max(total["conversions"] - credit.sum(), 0))
-    return local_frame(spark, [*rows, unexplained], _RESULT)
+def _parameters(point: np.ndarray) -> tuple[float, np.ndarray]:
+    """The base rate per hour, and each source's two strengths and half-life."""
+    return np.exp(point[0]), np.exp(point[1:4] + point[4:].reshape(-1, 3)) + [0, 0, 1]
 
 
-def _journey_cells(events: DataFrame, goals: Iterable[str]) -> tuple[DataFrame, dict]:
+def _journey_cells(
+    events: DataFrame, goals: Iterable[str], robots: DataFrame | None
+) -> tuple[DataFrame, dict]:
     """Touches per conversion (null if open), source and age at the journey's end, and totals."""
     arrival = epoch_ms_floor("received_at")
     begin_ms, end_ms = (ms or 0 for ms in events.select(F.min(arrival), F.max(arrival)).first())
     source = or_null_text("utm_source").alias("source")
     flagged = flag_conversions(repair_clocks(attributable(events)), source, goals=goals)
+    linked = link_conversions(flagged, followed=after(F.max, F.lit(True)))
+    teaches = F.lit(True)
+    if robots is not None:
+        listed = Lookup(robots.select(*USER, F.lit(True).alias("robot")).distinct())
+        linked, teaches = listed.join(linked, USER, "left"), F.isnull("robot")
     age_minutes = F.expr(f"greatest(coalesce(terminal.ts_ms, {end_ms}) - ts_ms, 0) / {MINUTE_MS}")
-    age_bin = F.least(F.floor(F.log2(1 + age_minutes) * _BINS_PER_DOUBLING), F.lit(_BINS - 1))
+    age_bin = F.floor(F.log2(1 + age_minutes) * _BINS_PER_DOUBLING)
     return materialize_with(
-        link_conversions(flagged, user_events=overall(F.sum, F.lit(1)))
-        .groupBy(
+        linked.groupBy(
+            teaches.alias("teaches"),
             F.col("terminal.event_id").alias("conversion"),
             F.expr("IF(is_touch, source, NULL) AS source"),
-            age_bin.alias("bin"),
-            F.expr(f"least({_MOST_EVENTS_PER_USER} / user_events, 1) AS weight"),
-        )
-        .agg(F.count("*").alias("touches"), F.expr("sum(1 / user_events) AS users")),
+            ((F.pow(2, (age_bin + 0.5) / _BINS_PER_DOUBLING) - 1) / 60).alias("age_hours"),
+        ).agg(F.count("*").alias("touches"), F.expr("count_if(followed IS NULL) AS users")),
         conversions=F.expr("count_if(source IS NULL)"),
-        weighted_conversions=F.expr("sum(IF(source IS NULL, weight, 0))"),
-        user_hours=F.expr("sum(users * weight)") * max((end_ms - begin_ms) / HOUR_MS, 1),
+        teaching_conversions=F.expr("count_if(teaches AND source IS NULL)"),
+        teaching_events=F.expr("sum(IF(teaches, touches, 0))"),
+        user_hours=F.expr("sum(IF(teaches, users, 0))") * max((end_ms - begin_ms) / HOUR_MS, 1),
     )
 
 
-def _cell_totals(rows: DataFrame, sources: int) -> np.ndarray:
-    """The sums of two value columns, each as a matrix of source and age bin."""
-    summed = rows.groupBy("cell").sum(*rows.columns[1:]).toArrow()
-    cell, *sums = (column.to_numpy() for column in summed.columns)
-    totals = np.zeros((len(sums), sources * _BINS))
-    totals[:, cell] = sums
-    return totals.reshape(len(sums), sources, _BINS)
-
+def _evidence(cells: DataFrame) -> DataFrame:
+    """Lists of cells: one for each conversion, and one for each source with all its touches."""
+    listed = F.collect_list(F.struct("number", "age_hours", "touches")).alias("cells")
+    conversions = cells.dropna(subset="conversion").groupBy("teaches", "conversion").agg(listed)
+    exposures = (
+        cells.groupBy("teaches", "number", "age_hours")
+        .agg(F.sum("touches").alias("touches"))
+        .groupBy("teaches", "number")
+        .agg(listed)
+    )
+    evidence, size = materialize_with(
+        conversions.selectExpr("teaches", "true AS converts", "cells").union(
+            exposures.selectExpr("teaches", "false", "cells")
+        ),
+        cells=F.zeroifnull(F.sum(F.size("cells"))),
+    )
+    return materialize(evidence.repartition(size["cells"] // _CELLS_PER_TASK + 1))
 
-def _share(
-    journeys: DataFrame, effects: _Effects, evidence: _Evidence, warm_up_steps: int
-) -> DataFrame:
-    """Each task's credit per cell, plain and weighted.
 
-    Warming up fits the model to each batch as if it stood for all, which saves most later passes.
-    """
+def _sums(evidence: DataFrame, base_rate: float, parameters: np.ndarray) -> dict[str, np.ndarray]:
+    """One pass: each source's total of every one of :func:`_terms`."""
+    shared = evidence.sparkSession.sparkContext.broadcast(parameters)
 
-    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plain, weighted = np.zeros((2, evidence.touches.size))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, weight, fitted = batch["cells"], batch["weight"].to_numpy(), effects
-            scaled = weight * evidence.conversions / weight.sum()
-            for _ in range(warm_up_steps):
-                fitted = evidence.refit(fitted, fitted.share(cells, scaled))
-            plain += fitted.share(cells, np.ones_like(weight)).ravel()
-            weighted += fitted.share(cells, weight).ravel()
-        cell = plain.nonzero()[0]
-        yield pa.record_batch({"cell": cell, "plain": plain[cell], "weighted": weighted[cell]})
+            number, terms = _terms(batch, base_rate, shared.value)
+            numbers, group = np.unique(number, return_inverse=True)
+            totals = [np.bincount(group, term) for term in terms]
+            yield pa.record_batch([numbers, *totals], ["number", *_SUMS])
 
-    return journeys.mapInArrow(share, "cell long, plain double, weighted double")
+    schema = ", ".join(["number int", *(f"{name} double" for name in _SUMS)])
+    summed = evidence.mapInArrow(add_up, schema).groupBy("number").sum(*_SUMS).toArrow()
+    shared.destroy()
+    number, *totals = (column.to_numpy() for column in summed.columns)
+    return {name: np.bincount(number, total, len(parameters)) for name, total in zip(_SUMS, totals)}
 
 
-def _density(half_life_hours: np.ndarray) -> np.ndarray:
-    fade = np.log(2) / half_life_hours[:, None]
-    return fade * np.exp(-fade * _BIN_AGE_HOURS)
+def _terms(batch: pa.RecordBatch, base_rate: float, parameters: np.ndarray) -> tuple:
+    """Each cell's source, and its parts in the likelihood.
+
+    These are the conversions credited to its two effects, those that the effects should have brought,
+    the pull on the half-life, and its share of the logarithm of its conversion's rate.
+    """
+    row = batch["cells"].value_parent_indices().to_numpy()
+    number, age, touches = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+    converts = batch["converts"].to_numpy(zero_copy_only=False)[row]
+    immediate_strength, strength, half_life = parameters[number].T
+    quick, fade = _IMMEDIATE_FADE_PER_HOUR, np.log(2) / half_life
+
+    immediate = touches * immediate_strength * quick * np.exp(-quick * age)
+    lasting = touches * strength * fade * np.exp(-fade * age)
+    rate = base_rate + np.bincount(row, immediate + lasting)[row]
+    pull = lasting * np.where(converts, (fade * age - 1) / rate, age) * (1 - 1 / half_life)
+    return number, (
+        converts * immediate / rate,
+        converts * lasting / rate,
+        ~converts * touches * immediate_strength * -np.expm1(-quick * age),
+        ~converts * touches * strength * -np.expm1(-fade * age),
+        pull,
+        converts * np.log(rate / base_rate) / np.bincount(row)[row],
+    )

@@ -1,78 +1,103 @@
 """The conversions that ad campaigns caused, by comparing exposed users with similar others.
 
-On the day a user first meets a campaign, they are matched with all users who, in the same week, had
-not met it yet and were alike in recent activity, earlier conversions and the other ads of the day
-(Iacus, King and Porro, "Causal Inference without Balance Checking: Coarsened Exact Matching",
-2012). This is no experiment: targeting by traits that the log doesn't show still counts as lift.
+At the moment a user first meets a campaign, they are matched with all moments of the same week at
+which users had not met it yet and were alike in how lately and how often they had visited, seen ads
+and converted (Iacus, King and Porro, "Causal Inference without Balance Checking: Coarsened Exact
+Matching", 2012). Only what came before a moment describes it, and only what came after is its
+outcome. This is no experiment: targeting by traits that the log doesn't show still counts as lift,
+and controls who meet the campaign soon afterwards hide some.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairtouch.functions.channels import AD_SERVERS, campaign_columns, comes_from
-from fairtouch.functions.times import DAY_MS
-from fairtouch.operators.events import CONTRACT, attributable, reaches, repair_clocks
+from fairtouch.functions.times import HOUR_MS, WEEK_MS
+from fairtouch.operators.events import (
+    CONTRACT,
+    attributable,
+    flag_conversions,
+    reaches,
+    repair_clocks,
+)
+from fairtouch.operators.journeys import EVENT_ORDER, USER
+from fairtouch.operators.running import after, before, running
 from fairtouch.operators.skew import Lookup
 from fairtouch.runtime import materialize, materialize_with
 
 _Z_95 = 1.96
+# A control user stands in several strata, with much the same outcome.
+_STRATA_PER_USER = 4
+_KINDS = {
+    "visit": "campaign IS NULL",
+    "ad": "campaign IS NOT NULL",
+    "conversion": "is_conversion",
+}
 
 
 def exposure_lift(
-    events: DataFrame,
-    history_days: int = 7,
-    outcome_days: int = 7,
-    goals: Iterable[str] = CONTRACT,
+    events: DataFrame, outcome_ms: int = WEEK_MS, goals: Iterable[str] = CONTRACT
 ) -> DataFrame:
-    """Per campaign, how much likelier its users were to convert within ``outcome_days``.
+    """Per campaign, how much likelier its users were to convert within ``outcome_ms`` after it.
 
-    Only users who were seen in the ``history_days`` before their exposure, and whose outcome lies
-    within the log, can be among the ``matched_users``. ``lift`` is ``exposed_rate`` minus
-    ``control_rate``; ``extra_conversions`` is that for all matched users, with a 95% interval.
+    ``lift`` is ``exposed_rate`` minus ``control_rate``. It is measured on the ``matched_users``:
+    those who were in the log before their exposure, have controls, and whose outcome lies within the
+    log. ``extra_conversions`` takes it to hold for all ``exposed_users``, with a 95% interval.
     """
-    contacts, log = materialize_with(_daily_contacts(events, goals), last_day=F.max("day"))
-    observed = F.col("day") + outcome_days - 1 <= log["last_day"]
-    panel = materialize(_user_days(contacts, history_days, outcome_days).filter(observed))
-    exposures = (
-        contacts.dropna().groupBy("user_id", "campaign").agg(F.min("day").alias("exposure_day"))
+    history, log = materialize_with(_histories(events, goals), end=F.zeroifnull(F.max("ts_ms")))
+    observed_until = log["end"] - outcome_ms
+    won = F.expr(f"(next_conversion_ms - moment <= {outcome_ms}) IS TRUE").cast("int")
+
+    stratum = F.when(F.col("moment") < observed_until, _stratum())
+    contact = F.struct(*EVENT_ORDER, stratum.alias("stratum"), won.alias("won"))
+    exposures = materialize(
+        history.dropna(subset="campaign")
+        .withColumn("moment", F.col("ts_ms"))
+        .groupBy(*USER, "campaign")
+        .agg(F.min(contact).alias("contact"))
+        .select(*USER, "campaign", "contact.*")
     )
-
-    # The controls of a campaign are all user days minus those from an exposure on. A user brings at
-    # most days times campaigns rows to this join.
-    roles = F.array(
-        _role(F.expr("day = exposure_day"), F.col("campaigns") - 1, "exposed"),
-        _role(F.lit(True), F.col("campaigns"), "spoiled"),
+    # However many events a user has, their moments merge into a few rows per hour.
+    panel = materialize(
+        _moments(history, observed_until)
+        .groupBy(*USER, _hour().alias("hour"), _stratum().alias("stratum"))
+        .agg(F.sum("hours").alias("hours"), F.sum(F.col("hours") * won).alias("won"))
     )
+
+    # The controls of a campaign are all moments minus those from the hour of an exposure on.
+    since = Lookup(exposures.select(*USER, "campaign", _hour().alias("exposure_hour")))
+    spoiled = since.join(panel, USER).filter("hour >= exposure_hour")
     strata = (
-        exposures.join(panel, "user_id")
-        .filter("day >= exposure_day")
-        .select("campaign", "outcome", F.inline(F.array_compact(roles)))
+        exposures.dropna(subset="stratum")
         .groupBy("campaign", "stratum")
-        .agg(*_counts("exposed"), *_counts("spoiled"))
-    )
-    everyone = panel.groupBy(_stratum(F.col("campaigns")).alias("stratum")).agg(
-        F.count("*").alias("days"), F.count_if("outcome").alias("days_won")
+        .agg(F.count("*").alias("exposed"), F.sum("won").alias("exposed_won"))
+        .join(spoiled.groupBy("campaign", "stratum").agg(_time("spoiled")), ["campaign", "stratum"], "left")
     )
+    controls = {
+        name: F.expr(f"everyone.{name} - zeroifnull(spoiled.{name})")
+        for name in ("spells", "hours", "won", "squares")
+    }
     matched = (
-        Lookup(everyone)
+        Lookup(panel.groupBy("stratum").agg(_time("everyone")))
         .join(strata, ["stratum"])
-        .filter("exposed > 0 AND days > spoiled")
-        .withColumn("rate", F.expr("(days_won - spoiled_won) / (days - spoiled)"))
+        .withColumns(controls)
+        .filter("spells > 0")
+        .withColumn("rate", F.expr("least(greatest(try_divide(won, hours), 0), 1)"))
         .groupBy("campaign")
         .agg(
             F.sum("exposed").alias("matched_users"),
             F.expr("sum(exposed_won) / sum(exposed) AS exposed_rate"),
             F.expr("sum(exposed * rate) / sum(exposed) AS control_rate"),
-            # A control user can stand on up to seven days of a week, with much the same outcome.
-            F.expr("sum(pow(exposed, 2) * rate * (1 - rate) * 7 / (days - spoiled)) AS variance"),
+            F.expr("sum(rate * (1 - rate) * squares * pow(try_divide(exposed, hours), 2)) AS spread"),
         )
         .withColumn("lift", F.expr("exposed_rate - control_rate"))
     )
     # Smoothing keeps a handful of users who all did the same from looking certain.
     smoothed = "((exposed_rate * matched_users + 1) / (matched_users + 2))"
-    margin = f"{_Z_95} * sqrt(variance + matched_users * {smoothed} * (1 - {smoothed}))"
+    variance = f"{_STRATA_PER_USER} * spread + matched_users * {smoothed} * (1 - {smoothed})"
+    margin = f"{_Z_95} * sqrt({variance}) / matched_users"
     return (
         exposures.groupBy("campaign")
         .agg(F.count("*").alias("exposed_users"))
@@ -84,77 +109,72 @@ def exposure_lift(
             "exposed_rate",
             "control_rate",
             "lift",
-            "lift * matched_users AS extra_conversions",
-            f"lift * matched_users - {margin} AS extra_low",
-            f"lift * matched_users + {margin} AS extra_high",
+            "lift * exposed_users AS extra_conversions",
+            f"(lift - {margin}) * exposed_users AS extra_low",
+            f"(lift + {margin}) * exposed_users AS extra_high",
         )
     )
 
 
-def _daily_contacts(events: DataFrame, goals: Iterable[str]) -> DataFrame:
-    """What happened at all, per user and day; ``campaign`` is null for anything but an ad."""
-    converted = reaches(goals)
-    campaign = F.when(comes_from(AD_SERVERS) & ~converted, F.struct(*campaign_columns()))
+def _histories(events: DataFrame, goals: Iterable[str]) -> DataFrame:
+    """Each event with the last time and the number of every kind before it, and with what follows."""
+    campaign = F.when(comes_from(AD_SERVERS) & ~reaches(goals), F.struct(*campaign_columns()))
+    usable = repair_clocks(attributable(events))
+    time = F.col("ts_ms")
+    folds = {
+        "next_ms": after(F.min, time),
+        "next_conversion_ms": after(F.min, F.when(F.col("is_conversion"), time)),
+    }
+    for kind, condition in _KINDS.items():
+        folds[f"{kind}_ms"] = before(F.max, F.when(F.expr(condition), time))
+        folds[f"{kind}s"] = before(F.sum, F.expr(f"int({condition})"))
+    flagged = flag_conversions(usable, campaign.alias("campaign"), goals=goals)
+    return running(flagged, USER, EVENT_ORDER, **folds)
+
+
+def _moments(history: DataFrame, until_ms: int) -> DataFrame:
+    """The silence after each event, in spells of doubling length: their middle and their ``hours``."""
+    including_this = {}
+    for kind, condition in _KINDS.items():
+        including_this[f"{kind}_ms"] = F.expr(f"IF({condition}, ts_ms, {kind}_ms)")
+        including_this[f"{kind}s"] = F.expr(f"zeroifnull({kind}s) + int({condition})")
+    silence = (F.least("next_ms", F.lit(until_ms)) - F.col("ts_ms")) / HOUR_MS
+    begin = F.pow(2, "spell") - 1
+    end = F.least(2 * begin + 1, silence)
     return (
-        repair_clocks(attributable(events))
-        .select(
-            "user_id",
-            F.floor(F.col("ts_ms") / DAY_MS).alias("day"),
-            campaign.alias("campaign"),
-            converted.alias("converted"),
-        )
-        .distinct()
+        history.filter(silence > 0)
+        .withColumns(including_this)
+        .withColumn("spell", F.explode(F.sequence(F.lit(0), F.floor(F.log2(1 + silence)))))
+        .withColumns({"hours": end - begin, "moment": F.col("ts_ms") + (begin + end) / 2 * HOUR_MS})
+        .filter("hours > 0")
     )
 
 
-def _user_days(contacts: DataFrame, history_days: int, outcome_days: int) -> DataFrame:
-    """Every day, quiet or not, on which a user had lately been seen, with traits and outcome."""
-    calendar = Window.partitionBy("user_id").orderBy("day")
-    recently = calendar.rangeBetween(-history_days, -1)
-    last_covered = F.least(F.col("day") + history_days, F.lead("day").over(calendar) - 1)
-    days = (
-        contacts.groupBy("user_id", "day")
-        .agg(
-            F.count("campaign").alias("campaigns"),
-            F.bool_or(F.isnull("campaign")).alias("visited"),
-            F.bool_or("converted").alias("converted"),
-        )
-        .withColumn("last_covered", last_covered)
-        .withColumn("covered", F.explode(F.sequence("day", "last_covered")))
-        .selectExpr(
-            "user_id",
-            "covered AS day",
-            "IF(covered = day, day, NULL) AS active_day",
-            "IF(covered = day, campaigns, 0) AS campaigns",
-            "covered = day AND visited AS visited",
-            "covered = day AND converted AS converted",
-        )
-    )
-    ever = calendar.rangeBetween(Window.unboundedPreceding, -1)
-    traits = F.struct(
-        F.floor(F.col("day") / 7).alias("week"),
-        F.floor(F.log2(F.col("day") - F.max("active_day").over(recently))).alias("silence"),
-        F.least(F.count_if("visited").over(recently), F.lit(3)).alias("visit_days"),
-        F.least(F.sum("campaigns").over(recently), F.lit(3)).alias("recent_ads"),
-        (F.count_if("converted").over(ever) > 0).alias("converted_before"),
-    )
-    outcome = F.bool_or("converted").over(calendar.rangeBetween(0, outcome_days - 1))
-    return days.select(
-        "user_id", "day", "campaigns", traits.alias("traits"), outcome.alias("outcome")
-    ).filter(F.isnotnull("traits.silence"))
+def _stratum() -> Column:
+    """The coarsened past of a user at the row's ``moment``. It stays the same throughout a spell."""
+    last_event = F.greatest("visit_ms", "ad_ms")
+
+    def how_long(span_ms: Column, base: float) -> Column:
+        return F.floor(F.log(base, 1 + span_ms / HOUR_MS))
 
+    def how_many(count: str, base: float) -> Column:
+        return F.floor(F.log(base, 1.5 + F.zeroifnull(count)))
 
-def _stratum(other_campaigns: Column) -> Column:
-    return F.struct("traits", F.least(other_campaigns, F.lit(3)).alias("other_ads"))
+    return F.struct(
+        F.floor(last_event / WEEK_MS).alias("week"),
+        how_long(F.col("moment") - last_event, 2.0).alias("silence"),
+        how_long(last_event - F.col("visit_ms"), 8.0).alias("since_visit"),
+        how_long(last_event - F.col("conversion_ms"), 32.0).alias("since_conversion"),
+        how_many("visits", 2.0).alias("visits"),
+        how_many("ads", 2.0).alias("ads"),
+    )
 
 
-def _role(applies: Column, other_campaigns: Column, name: str) -> Column:
-    stratum = _stratum(other_campaigns).alias("stratum")
-    return F.when(applies, F.struct(stratum, F.lit(name).alias("role")))
+def _hour() -> Column:
+    return F.floor(F.col("ts_ms") / HOUR_MS)
 
 
-def _counts(role: str) -> list[Column]:
-    return [
-        F.expr(f"count_if(role = '{role}') AS {role}"),
-        F.expr(f"count_if(role = '{role}' AND outcome) AS {role}_won"),
-    ]
+def _time(name: str) -> Column:
+    """Totals of panel rows, as a struct."""
+    sums = "count(*) AS spells, sum(hours) AS hours, sum(won) AS won, sum(hours * hours) AS squares"
+    return F.expr(f"struct({sums}) AS {name}")

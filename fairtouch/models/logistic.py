@@ -9,14 +9,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairtouch.functions.paths import PATH_SEPARATOR
-from fairtouch.models.vocabulary import source_vocabulary
+from fairtouch.models.vocabulary import numbered, sparse_vector, with_values
 from fairtouch.operators.paths import paths_per_source, source_sets
-from fairtouch.runtime import local_frame, materialize_with
+from fairtouch.operators.skew import Lookup
+from fairtouch.runtime import materialize, materialize_with
 
 _LARGEST_EXACT_SET = 10
 _SAMPLED_ORDERS = 256
@@ -28,16 +28,14 @@ class SourceModel:
     """The log-odds of converting are the intercept plus the weight of each source touched."""
 
     intercept: float
-    weights: dict[str, float]
 
     @property
     def baseline(self) -> float:
         """The probability of converting without any source."""
         return float(_sigmoid(self.intercept))
 
-    def explain(self, source_lists: pd.Series) -> pd.DataFrame:
-        """Each set's ``score``, and its members' Shapley values as ``contribution``."""
-        weights = source_lists.map(lambda names: [self.weights.get(name, 0.0) for name in names])
+    def explain(self, weights: pd.Series) -> pd.DataFrame:
+        """From its members' weights, each set's ``score`` and their Shapley ``contribution``."""
         contribution = pd.Series(None, weights.index, object)
         for size, alike in weights.groupby(weights.map(len)):
             solve = self._exact_values if size <= _LARGEST_EXACT_SET else self._sampled_values
@@ -72,59 +70,62 @@ class SourceModel:
         return values / len(orders)
 
 
-def fit_source_model(pooled: DataFrame, penalty: float = 0.0005) -> tuple[SourceModel, DataFrame]:
+def fit_source_model(
+    pooled: DataFrame, penalty: float = 0.0005
+) -> tuple[SourceModel, DataFrame, DataFrame]:
     """Minimize the mean log loss plus ``penalty`` times the sum of squared weights.
 
-    Returns the model and the source sets it was fitted to. Without paths of both outcomes there is
-    nothing to learn about sources, and the model has no weights.
+    Returns the model, each ``source`` with its ``paths`` and ``weight``, and the members of the source
+    sets it was fitted to. Without paths of both outcomes there is nothing to learn about sources,
+    and none has a weight.
     """
     sets, total = materialize_with(
-        source_sets(pooled), won=F.sum("conversions"), lost=F.expr("sum(paths - conversions)")
+        source_sets(pooled).withColumn("set", F.monotonically_increasing_id()),
+        won=F.zeroifnull(F.sum("conversions")),
+        lost=F.expr("zeroifnull(sum(paths - conversions))"),
+    )
+    members = sets.select("set", "paths", "conversions", F.explode("sources").alias("source"))
+    if not total["won"] or not total["lost"]:
+        nothing = paths_per_source(sets).withColumn("weight", F.lit(0.0)).limit(0)
+        return SourceModel(math.log((total["won"] + 1) / (total["lost"] + 1))), nothing, members
+
+    sources = numbered(paths_per_source(sets).withColumnRenamed("paths", "holders"), "source")
+    examples = (
+        sources.join(members, ["source"])
+        .groupBy("set", "paths", "conversions")
+        .agg(sparse_vector(sources.row_count, F.lit(1)).alias("features"))
+        .selectExpr("features", "stack(2, 1D, conversions, 0D, paths - conversions) AS (label, weight)")
     )
-    won, lost = total["won"] or 0, total["lost"] or 0
-    if not won or not lost:
-        return SourceModel(math.log((won + 1) / (lost + 1)), {}), sets
-
-    sources = source_vocabulary(paths_per_source(sets))
-    encoder = CountVectorizerModel.from_vocabulary(sources, "sources", "features")
-    examples = sets.selectExpr(
-        "sources", "stack(2, 1D, conversions, 0D, paths - conversions) AS (label, weight)"
-    ).filter("weight > 0")
     fitted = LogisticRegression(
         weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500
-    ).fit(encoder.transform(examples))
-    weights = dict(zip(sources, fitted.coefficients.toArray().tolist()))
-    return SourceModel(fitted.intercept, weights), sets
+    ).fit(materialize(examples.filter("weight > 0")))
+    weights = with_values(sources, weight=fitted.coefficients.toArray())
+    return SourceModel(fitted.intercept), weights.withColumnRenamed("holders", "paths"), members
 
 
 def source_effects(pooled: DataFrame) -> DataFrame:
     """Per source, its paths and the factor by which touching it changes the odds of converting."""
-    model, sets = fit_source_model(pooled)
-    weights = local_frame(sets.sparkSession, model.weights.items(), "source string, weight double")
-    return (
-        paths_per_source(sets)
-        .join(weights, "source")
-        .select(
-            "source",
-            "paths",
-            F.exp("weight").alias("odds_ratio"),
-            F.lit(math.exp(model.intercept)).alias("base_odds"),
-        )
-    )
+    model, weights, _ = fit_source_model(pooled)
+    base_odds = F.lit(math.exp(model.intercept)).alias("base_odds")
+    return weights.select("source", "paths", F.exp("weight").alias("odds_ratio"), base_odds)
 
 
 def model_attribution(pooled: DataFrame) -> DataFrame:
     """For each set of sources that occurs, what each member adds to its modelled probability."""
-    model, sets = fit_source_model(pooled)
-    explained = sets.withColumn("fit", F.pandas_udf(model.explain, _EXPLANATION)("sources"))
-    members = F.arrays_zip(F.col("sources").alias("source"), "fit.contribution")
-    return explained.select("sources", "conversions", "fit.score", F.inline(members)).select(
-        F.array_join("sources", PATH_SEPARATOR).alias("sources"),
-        "source",
-        "conversions",
-        "score",
-        F.lit(model.baseline).alias("baseline"),
-        "contribution",
+    model, weights, members = fit_source_model(pooled)
+    member = F.struct("source", F.zeroifnull("weight").alias("weight"))
+    explained = (
+        Lookup(weights.select("source", "weight"))
+        .join(members, ["source"], "left")
+        .groupBy("set", "conversions")
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .withColumn("fit", F.pandas_udf(model.explain, _EXPLANATION)("members.weight"))
+        .withColumn("sources", F.array_join("members.source", PATH_SEPARATOR))
+    )
+    shares = F.inline(F.arrays_zip("members.source", "fit.contribution"))
+    baseline = F.lit(model.baseline).alias("baseline")
+    return explained.select("sources", "conversions", "fit.score", shares).select(
+        "sources", "source", "conversions", "score", baseline, "contribution"
     )
 
 

@@ -1,24 +1,30 @@
 """First-order Markov chains over journeys, which end in conversion or drop-out.
 
 See Anderl et al., "Mapping the customer journey" (2016). Spark reduces the paths to a table of
-moves. A chain measured to be small is then solved in memory, and any other by repeated joins.
+moves between numbered states. A chain measured to be small is then solved in memory. The moves of any
+other stay on the cluster, which multiplies them with a vector some tens of times.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairtouch import settings
 from fairtouch.functions.arrays import items_after
+from fairtouch.models.solvers import solve_linear
+from fairtouch.models.vocabulary import numbered, with_values
 from fairtouch.operators.paths import count_outcomes, with_channels, with_sources
-from fairtouch.operators.skew import Lookup
-from fairtouch.runtime import local_frame, materialize, materialize_with, parallelism
+from fairtouch.runtime import materialize, materialize_with, parallelism
 
-# Iteration stops once one more move adds no more than this to any value.
-_TOLERANCE = 1e-11
+# Iteration stops once no state's equation is off by more than this.
+_TOLERANCE = 1e-12
+# Bounds the values that a block of targets has for all states, or for all moves in memory.
+_BLOCK_VALUES = 2**20
 _NEGLIGIBLE_EFFECT = 1e-9
 
 
@@ -56,120 +62,144 @@ def _solve(pooled: DataFrame, column: str, with_visits: bool = False) -> DataFra
         count_outcomes(pooled.select("converted", F.inline(steps)), "state", "successor"),
         moves=F.count("*"),
     )
-    states = Lookup(
+    states = numbered(
         moves.groupBy("state").agg(
             F.sum("paths").alias("touches"),
             F.expr("sum(IF(successor <=> state, 0, paths)) AS departures"),
             F.expr("sum(IF(successor IS NULL, conversions, 0)) AS conversions"),
-        )
+        ),
+        "state",
     )
     # Staying in a state changes no outcome, so the solvers' walks only ever move on.
-    onward = states.join(moves.filter("successor != state"), ["state"]).selectExpr(
-        "state", "successor", "paths / departures AS chance"
+    leaving = states.join(moves.filter("successor != state"), ["state"], rescanned=True).selectExpr(
+        "number AS origin", "successor AS state", "paths / departures AS chance"
     )
-    fits = states.is_small and size["moves"] <= settings.LOCAL_MOVES.get(pooled.sparkSession)
-    solved = (_solve_in_memory if fits else _solve_by_joins)(states.table, onward, with_visits)
+    onward = states.join(leaving, ["state"]).selectExpr("origin", "number AS successor", "chance")
+    counts = states.table.select("number", "departures", "conversions").toArrow().sort_by("number")
+    departures = counts["departures"].to_numpy()
+    direct = (counts["conversions"].to_numpy() / departures)[:, None]
+
+    spark = pooled.sparkSession
+    if size["moves"] > settings.LOCAL_MOVES.get(spark):
+        solver = _solve_on_cluster
+    else:
+        is_dense = states.row_count <= settings.DENSE_STATES.get(spark)
+        solver = _solve_by_squaring if is_dense else _solve_in_memory
+    chances, arrivals = solver(onward, departures, direct, with_visits)
+    solved = with_values(states, conversion_probability=chances[:, 0].clip(0, 1), arrivals=arrivals)
+    return solved.withColumn("visits", F.expr("arrivals * touches / departures"))
+
+
+class _Moves(NamedTuple):
+    """The chances of moves between numbered states."""
+
+    origin: np.ndarray
+    successor: np.ndarray
+    chance: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table | pa.RecordBatch) -> "_Moves":
+        return cls(*(column.to_numpy() for column in table.sort_by("origin").columns))
+
+    def expected(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The origins, and the values that each can expect one move on."""
+        starts = np.flatnonzero(np.diff(self.origin, prepend=-1))
+        weighted = self.chance[:, None] * values[self.successor]
+        return self.origin[starts], np.add.reduceat(weighted, starts)
+
+
+def _solve_by_squaring(
+    onward: DataFrame, departures: np.ndarray, direct: np.ndarray, with_visits: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each state's chance to convert, and how often a walk from it arrives there, its start included.
+
+    Each step doubles the moves looked ahead. Unlike inversion this never subtracts, so what can't be
+    reached stays exactly 0. It also avoids LU factorization, which deadlocks in some OpenBLAS builds
+    after a fork.
+    """
+    moves, count = _Moves.of(onward.toArrow()), len(departures)
+    reach, gathered = np.zeros((count, count)), np.eye(count) if with_visits else direct
+    reach[moves.origin, moves.successor] = moves.chance
+    while reach.sum(axis=1).max(initial=0) > _TOLERANCE:
+        gathered, reach = gathered + reach @ gathered, reach @ reach
+    return (gathered @ direct, gathered.diagonal()) if with_visits else (gathered, np.ones(count))
+
+
+def _solve_in_memory(
+    onward: DataFrame, departures: np.ndarray, direct: np.ndarray, with_visits: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a sparse chain. Tasks get a copy of it, and share out the blocks of targets."""
+    spark, moves = onward.sparkSession, _Moves.of(onward.toArrow())
+    arrivals = np.ones(len(departures))
     if with_visits:
-        solved = solved.withColumn("visits", F.expr("arrivals * touches / departures"))
-    return solved
+        shared = spark.sparkContext.broadcast((*moves, departures))
 
+        def count_arrivals(targets: pa.Array) -> pa.Array:
+            *own, weights = shared.value
+            size = max(len(own[0]), len(weights))
+            return pa.array(_arrivals(_Moves(*own).expected, weights, targets.to_numpy(), size))
 
-class _Matrix(NamedTuple):
-    """The chances of all moves between numbered states."""
+        targets = _passed_through(onward).repartition(parallelism(spark))
+        found = targets.select("*", F.arrow_udf(count_arrivals, "double")("origin")).toArrow()
+        arrivals[found[0].to_numpy()] = found[1].to_numpy()
+    return _gather(moves.expected, departures, direct), arrivals
 
-    states: int
-    state: np.ndarray
-    successor: np.ndarray
-    chance: np.ndarray
 
-    def gather_by_squaring(self, rewards: np.ndarray) -> np.ndarray:
-        """Per state, the rewards that a walk gathers. Each step doubles the moves looked ahead.
-
-        Unlike inversion this never subtracts, so what can't be reached stays exactly 0. It also
-        avoids LU factorization, which deadlocks in some OpenBLAS builds after a fork.
-        """
-        reach = np.zeros((self.states, self.states))
-        reach[self.state, self.successor] = self.chance
-        while reach.sum(axis=1).max(initial=0) > _TOLERANCE:
-            rewards, reach = rewards + reach @ rewards, reach @ reach
-        return rewards
-
-    def gather_by_steps(self, rewards: np.ndarray) -> np.ndarray:
-        """The same for one reward per state, move by move and without a dense matrix."""
-        gain = rewards
-        while gain.max(initial=0) > _TOLERANCE:
-            gain = np.bincount(self.state, self.chance * gain[self.successor], self.states)
-            rewards = rewards + gain
-        return rewards
-
-    def arrivals(self, state: int) -> float:
-        """How often a walk from a state is expected to arrive there, its start included."""
-        return self.gather_by_steps(np.eye(1, self.states, state)[0])[state]
-
-
-def _solve_in_memory(states: DataFrame, onward: DataFrame, with_visits: bool) -> DataFrame:
-    spark, rows = states.sparkSession, sorted(states.collect())
-    numbers = local_frame(spark, enumerate(row.state for row in rows), "number int, state string")
-    moves = (
-        onward.join(F.broadcast(numbers), "state")
-        .join(F.broadcast(numbers.toDF("next_number", "successor")), "successor")
-        .select("number", "next_number", "chance")
-    )
-    matrix = _Matrix(len(rows), *(column.to_numpy() for column in moves.toArrow().columns))
-    is_dense = len(rows) <= settings.DENSE_STATES.get(spark)
-    gather = matrix.gather_by_squaring if is_dense else matrix.gather_by_steps
-
-    direct = np.array([row.conversions / row.departures for row in rows])
-    values = {
-        "number int": range(len(rows)),
-        "conversion_probability double": gather(direct).clip(max=1),
-    }
-    if with_visits and is_dense:
-        values["arrivals double"] = gather(np.eye(len(rows))).diagonal()
-    solved = local_frame(
-        spark,
-        ((*row, *own) for row, *own in zip(rows, *values.values())),
-        ", ".join([states.schema.toDDL(), *values]),
-    )
-    if is_dense or not with_visits:
-        return solved
+def _solve_on_cluster(
+    onward: DataFrame, departures: np.ndarray, direct: np.ndarray, with_visits: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a chain of any number of moves, which are partitioned by their origin."""
+    onward = materialize(onward.repartition("origin").sortWithinPartitions("origin"))
+    expected, arrivals = partial(_expected_on_cluster, onward), np.ones(len(departures))
+    if with_visits:
+        targets = _passed_through(onward).toArrow()[0].to_numpy()
+        arrivals[targets] = _arrivals(expected, departures, targets, len(departures))
+    return _gather(expected, departures, direct), arrivals
+
 
-    # Each state needs a walk of its own, so the tasks share them out.
-    shared = spark.sparkContext.broadcast(tuple(matrix))
+def _expected_on_cluster(onward: DataFrame, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shared = onward.sparkSession.sparkContext.broadcast(values)
 
-    @F.pandas_udf("double")
-    def arrivals(numbers: pd.Series) -> pd.Series:
-        return numbers.map(_Matrix(*shared.value).arrivals)
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            origins, sums = _Moves.of(batch).expected(shared.value)
+            lists = pa.FixedSizeListArray.from_arrays(sums.ravel(), sums.shape[1])
+            yield pa.record_batch({"origin": origins, "sums": lists.cast(pa.list_(pa.float64()))})
 
-    return solved.repartition(parallelism(spark)).withColumn("arrivals", arrivals("number"))
+    found = onward.mapInArrow(multiply, "origin int, sums array<double>").toArrow()
+    shared.destroy()
+    sums = found["sums"].combine_chunks().flatten().to_numpy()
+    return found["origin"].to_numpy(), sums.reshape(-1, values.shape[1])
 
 
-def _solve_by_joins(states: DataFrame, onward: DataFrame, with_visits: bool) -> DataFrame:
-    onward = materialize(onward.toDF("predecessor", "state", "chance"))
-    direct = states.selectExpr("state", "'' AS target", "conversions / departures AS value")
-    absorbed = _gather_by_joins(direct, onward)
-    solved = states.join(absorbed.selectExpr("state", "value AS conversion_probability"), "state")
-    if not with_visits:
-        return solved
-    present = states.selectExpr("state", "state AS target", "1D AS value")
-    returns = _gather_by_joins(present, onward).filter("state = target")
-    return solved.join(returns.selectExpr("state", "value AS arrivals"), "state")
+def _passed_through(onward: DataFrame) -> DataFrame:
+    """The states with moves both in and out. No walk returns to any other."""
+    return onward.select("origin").intersect(onward.select("successor").distinct())
 
 
-def _gather_by_joins(rewards: DataFrame, onward: DataFrame) -> DataFrame:
-    """Per ``state`` and ``target``, the ``value`` that a walk from the state gathers in all.
+def _gather(expected: Callable, departures: np.ndarray, rewards: np.ndarray) -> np.ndarray:
+    """Per state and column of ``rewards``, what a walk from the state gathers in all.
 
-    Each step looks one move further ahead and passes on only what the step before gained.
+    Weighted by the departures that it was fitted to, a chain never amplifies values, so this converges.
     """
-    known = Lookup(rewards.withColumn("gain", F.col("value")), gain=F.max("gain"))
-    while (known.metrics["gain"] or 0) > _TOLERANCE:
-        passed_on = known.join(onward, ["state"]).selectExpr(
-            "predecessor AS state", "target", "chance * gain AS value", "chance * gain AS gain"
-        )
-        known = Lookup(
-            passed_on.unionByName(known.table.withColumn("gain", F.lit(0.0)))
-            .groupBy("state", "target")
-            .agg(F.sum("value").alias("value"), F.sum("gain").alias("gain")),
-            gain=F.max("gain"),
-        )
-    return known.table
+
+    def net_of_next_move(values: np.ndarray) -> np.ndarray:
+        net = values.copy()
+        np.subtract.at(net, *expected(values))
+        return net
+
+    return solve_linear(net_of_next_move, rewards, departures, _TOLERANCE)
+
+
+def _arrivals(
+    expected: Callable, departures: np.ndarray, targets: np.ndarray, values_per_target: int
+) -> np.ndarray:
+    """How often a walk from each target is expected to arrive there, solved block by block."""
+    arrivals, width = np.ones(len(targets)), _BLOCK_VALUES // max(values_per_target, 1) + 1
+    for start in range(0, len(targets), width):
+        block = targets[start : start + width]
+        own = (block, np.arange(len(block)))
+        rewards = np.zeros((len(departures), len(block)))
+        rewards[own] = 1
+        arrivals[start : start + width] = _gather(expected, departures, rewards)[own]
+    return arrivals

@@ -1,7 +1,7 @@
 """How likely a journey is to convert, judged by its path."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from fairtouch.operators.paths import with_sources
 from fairtouch.runtime import local_frame, materialize
-from fairtouch.sources.files import Folder
+from fairtouch.sources.tables import write_table
 
 _SLOTS = 2**12
-_MODEL_FILE = "model.json"
 _SCORE_MARGIN = 1e-6
 _SCORE_BINS = 10_000
 
@@ -55,11 +54,12 @@ class PropensityModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PropensityModel":
         """Read a model that :meth:`save` wrote."""
-        return cls(**json.loads(Folder(spark, folder).read_text(_MODEL_FILE)))
+        return cls(*spark.read.parquet(str(folder)).first())
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model to a folder that doesn't hold one yet."""
-        Folder(spark, folder).publish_text(_MODEL_FILE, json.dumps(asdict(self)))
+        """Replace ``folder`` with the model, as a table of one row."""
+        row = local_frame(spark, [astuple(self)], "intercept double, weights array<double>")
+        write_table(row, str(folder), replace=True)
 
     def score(self, paths: DataFrame, *columns: str) -> DataFrame:
         """``columns`` and a ``score`` strictly between 0 and 1, for every path with a channel."""

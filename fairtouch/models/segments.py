@@ -8,14 +8,16 @@ from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, SQLTransformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairtouch.models.vocabulary import source_vocabulary
+from fairtouch.functions.arrays import item_counts
+from fairtouch.models.vocabulary import numbered, sparse_vector
 from fairtouch.operators.paths import with_sources
 from fairtouch.operators.ranking import top_per_group
-from fairtouch.runtime import local_frame, materialize, materialize_with, run_together
+from fairtouch.operators.skew import Lookup
+from fairtouch.runtime import materialize, materialize_with, run_together
 
 _MIXES_PER_PARTITION = 50_000
 _FEW_MIXES = 1_000
@@ -31,33 +33,37 @@ class Segmentation(NamedTuple):
 
 def segment_paths(paths: DataFrame, segments: int = 8, restarts: int = 2) -> Segmentation:
     """Group paths by the best of several seeded fits. Reruns give the same grouping."""
-    spark, paths = paths.sparkSession, with_sources(paths)
-    sources = source_vocabulary(paths.select(F.explode_outer("sources").alias("source")))
-    if not sources:
-        return Segmentation(
-            local_frame(spark, [], "path_id long, touches long, segment long"),
-            local_frame(spark, [], "segment long, paths long, source string, mean_share double"),
-        )
-    counted = CountVectorizerModel.from_vocabulary(sources, "sources", "counts").transform(paths)
-    mixed = Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counted)
+
+    def as_share(entry: Column) -> Column:
+        share = entry["count"] / F.size("sources")
+        return F.struct(entry["item"].alias("source"), share.alias("share"))
+
+    shares = F.transform(item_counts("sources"), as_share).alias("shares")
+    touches = F.size("sources").cast("long").alias("touches")
+    paths = with_sources(paths).select("path_id", touches, shares)
+    paths = paths.withColumn("mix", F.xxhash64("shares"))
     mixes, size = materialize_with(
-        mixed.groupBy("features").agg(F.count("*").alias("paths")), mixes=F.count("*")
+        paths.groupBy("mix", "shares").agg(F.count("*").alias("paths")), mixes=F.count("*")
     )
-    model = _cluster(mixes, size["mixes"], segments, restarts)
-    segment = _fill_unused_segments(model, mixes, segments).cast("long").alias("segment")
+    parts = mixes.select("mix", "paths", F.inline("shares"))
+    sources = numbered(parts.select("source").distinct(), "source")
+    features = sparse_vector(sources.row_count, F.col("share")).alias("features")
+    points = sources.join(parts, ["source"]).groupBy("mix", "paths").agg(features)
+    # Seeding draws by position, so the layout is made to depend on nothing but the mixes.
+    partitions = size["mixes"] // _MIXES_PER_PARTITION + 1
+    points = materialize(points.repartition(partitions, "mix").sortWithinPartitions("mix"))
 
-    touches = F.size("sources").cast("long").alias("touches")
-    members = model.transform(mixed).select("path_id", touches, segment)
-    return Segmentation(members, _profiles(model.transform(mixes).select("*", segment), sources))
+    predicted = _cluster(points, size["mixes"], segments, restarts).transform(points)
+    segment = _fill_unused_segments(predicted, segments).cast("long").alias("segment")
+    assigned = Lookup(predicted.select("mix", segment))
+    members = assigned.join(paths.drop("shares"), ["mix"]).select("path_id", "touches", "segment")
+    return Segmentation(members, _profiles(assigned.join(mixes, ["mix"])))
 
 
 def _cluster(mixes: DataFrame, count: int, segments: int, restarts: int) -> Transformer:
     if count <= segments:
         return SQLTransformer(statement="SELECT *, 0 AS prediction FROM __THIS__")
-    # Seeding draws by position, so the layout is made to depend on nothing but the mixes. Among few
-    # of them it takes more steps to draw enough distinct ones.
-    partitions = count // _MIXES_PER_PARTITION + 1
-    mixes = materialize(mixes.repartition(partitions, _mix_id()).sortWithinPartitions(_mix_id()))
+    # Among few mixes it takes more steps to draw enough distinct ones.
     steps = 2 if count > _FEW_MIXES else segments
     estimator = partial(
         KMeans, k=segments, weightCol="paths", initSteps=steps, tol=_CENTRE_TOLERANCE
@@ -68,32 +74,25 @@ def _cluster(mixes: DataFrame, count: int, segments: int, restarts: int) -> Tran
     )
 
 
-def _fill_unused_segments(model: Transformer, mixes: DataFrame, segments: int) -> Column:
+def _fill_unused_segments(predicted: DataFrame, segments: int) -> Column:
     """The predicted segment, except that each one left empty gets a mix to itself."""
-    predicted = model.transform(mixes).select("prediction", "paths", _mix_id().alias("mix"))
+    predicted = predicted.select("prediction", "paths", "mix")
     leading = top_per_group(predicted, ["prediction"], [F.desc("paths"), "mix"], segments).collect()
     unused = sorted(set(range(segments)) - {row.prediction for row in leading})
     spare = sorted((-row.paths, row.mix) for row in leading if row.place > 1)
     segment = F.col("prediction")
     for number, (_, mix) in zip(unused, spare):
-        segment = F.when(_mix_id() == mix, number).otherwise(segment)
+        segment = F.when(F.col("mix") == mix, number).otherwise(segment)
     return segment
 
 
-def _profiles(mixes: DataFrame, sources: list[str]) -> DataFrame:
-    names = local_frame(mixes.sparkSession, enumerate(sources), "indices int, source string")
-    shares = (
-        mixes.withColumn("vector", F.unwrap_udt("features"))
-        .select("segment", "paths", F.inline(F.arrays_zip("vector.indices", "vector.values")))
-        .groupBy("segment", "indices")
-        .agg(F.sum(F.col("paths") * F.col("values")).alias("total"))
-    )
+def _profiles(mixes: DataFrame) -> DataFrame:
+    # There is a row for each segment.
+    sizes = F.broadcast(mixes.groupBy("segment").agg(F.sum("paths").alias("paths")))
     return (
-        shares.join(mixes.groupBy("segment").agg(F.sum("paths").alias("paths")), "segment")
-        .join(names, "indices")
+        mixes.select("segment", "paths", F.inline("shares"))
+        .groupBy("segment", "source")
+        .agg(F.expr("sum(paths * share) AS total"))
+        .join(sizes, "segment")
         .selectExpr("segment", "paths", "source", "total / paths AS mean_share")
     )
-
-
-def _mix_id() -> Column:
-    return F.xxhash64("features")

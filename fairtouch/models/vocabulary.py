@@ -1,22 +1,35 @@
-"""The list of sources that a model has parameters for."""
+"""Numbers for the names that a model has parameters for. The names stay on the cluster."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fairtouch.runtime import materialize_with
-from fairtouch.settings import VOCABULARY_BYTES
-
-
-def source_vocabulary(rows: DataFrame) -> list[str]:
-    """The distinct values of ``source``, sorted. Fails rather than leave any out."""
-    sources, size = materialize_with(
-        rows.select("source").dropna().distinct(),
-        count=F.count("*"),
-        bytes=F.sum(F.octet_length("source") + 16),
-    )
-    if (size["bytes"] or 0) > VOCABULARY_BYTES.get(rows.sparkSession):
-        raise ValueError(
-            f"{size['count']} sources are too many to model; "
-            f"normalize the tags or raise {VOCABULARY_BYTES.key}"
-        )
-    return sorted(row.source for row in sources.collect())
+from fairtouch.operators.running import before, running
+from fairtouch.operators.skew import Lookup
+from fairtouch.runtime import materialize
+
+
+def numbered(names: DataFrame, column: str) -> Lookup:
+    """Give rows with distinct values of ``column`` a ``number`` from 0, the same in every run."""
+    rows = materialize(names.withColumns({"_all": F.lit(0), "_hash": F.xxhash64(column)}))
+    counted = running(rows, ["_all"], ["_hash", column], number=before(F.sum, F.lit(1)))
+    return Lookup(counted.select(*names.columns, F.zeroifnull("number").cast("int").alias("number")))
+
+
+def with_values(numbers: Lookup, **values: np.ndarray) -> DataFrame:
+    """The :func:`numbered` rows, each with its entry of these arrays."""
+    table = pa.table({"number": np.arange(numbers.row_count, dtype=np.int32), **values})
+    return numbers.join(numbers.table.sparkSession.createDataFrame(table), ["number"])
+
+
+def sparse_vector(size: int, value: Column) -> Column:
+    """Aggregate rows with distinct ``number`` into an MLlib vector."""
+    entries = F.sort_array(F.collect_list(F.struct("number", value.cast("double").alias("value"))))
+    fields = {"type": 0, "size": size, "indices": entries["number"], "values": entries["value"]}
+    stored = F.struct(*(F.lit(field).alias(name) for name, field in fields.items()))
+    # JSON is the one way from a struct to a vector that needs no Python worker.
+    text = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fairtouch import settings
 from fairtouch.functions.times import DAY_MS, HOUR_MS
-from fairtouch.models import logistic, markov
+from fairtouch.models import decay, logistic, markov
 from fairtouch.models.bootstrap import credit_intervals
 from fairtouch.models.budget import reallocate_budget
 from fairtouch.models.decay import BASE_RATE, learned_decay
@@ -21,8 +21,9 @@ from fairtouch.models.next_source import NextSourceModel
 from fairtouch.models.propensity import PropensityModel, holdout_quality
 from fairtouch.models.sampled_shapley import sampled_rate_shapley
 from fairtouch.models.segments import segment_paths
+from fairtouch.models.solvers import NotConverged
 from fairtouch.queries import models as queries
-from fairtouch.queries.presets import converting_paths, pooled_paths
+from fairtouch.queries.presets import converting_paths, pooled_paths, touch_events
 from fairtouch.runtime import configured, local_frame
 from tests.awkward_tables import write_awkward_tables
 from tests.support import T0, assert_same_rows, data_dir, event, frame, pooled_frame
@@ -96,6 +97,15 @@ def test_markov_removal_effect(spark, each_solver):
     assert_same_rows(markov.removal_effect(pooled), expected)
 
 
+def test_the_markov_solvers_agree_on_a_chain_with_a_robots_loop(spark):
+    loop = pooled_frame(spark, ["x=>y=>z=>" * 3_000], [])
+    pooled = pooled_paths(spark, data_dir("sf0.01")).select(loop.columns).union(loop)
+    dense = markov.removal_effect(pooled).collect()
+    for limit in (settings.DENSE_STATES, settings.LOCAL_MOVES):
+        with configured(spark, {limit.key: 0}):
+            assert_same_rows(markov.removal_effect(pooled), dense, tolerance=1e-7)
+
+
 def test_nothing_is_lost_by_removal_if_nothing_converts(spark):
     effects = markov.removal_effect(pooled_frame(spark, [], ["a=>b"]))
     assert_same_rows(effects, [("a", 0.0, 0.0), ("b", 0.0, 0.0)])
@@ -169,18 +179,21 @@ def test_one_outcome_alone_teaches_nothing_about_sources(spark):
     assert [row.contribution for row in logistic.model_attribution(pooled).collect()] == [0, 0]
 
 
-def test_too_many_sources_are_refused_not_dropped(spark):
-    low_limit = configured(spark, {settings.VOCABULARY_BYTES.key: 20})
-    with low_limit, pytest.raises(ValueError, match="too many"):
-        logistic.source_effects(pooled_frame(spark, WON, LOST))
+def test_source_names_may_be_of_any_total_size(spark, as_if_large):
+    # Made-up junk tags, 9 MiB in all.
+    names = [f"{number}{'x' * 9_500}" for number in range(1_000)]
+    pooled = pooled_frame(spark, names[:600], names[400:])
+    assert logistic.source_effects(pooled).count() == 1_000
+    assert segment_paths(pooled).members.count() == 1_200
 
 
 def test_model_contributions_are_shapley_values_of_the_probability(spark):
     pooled = pooled_frame(spark, [*WON, "=>".join("abcdefghijk")], LOST)
-    model, _ = logistic.fit_source_model(pooled)
+    model, weights, _ = logistic.fit_source_model(pooled)
+    weights = dict(weights.select("source", "weight").collect())
 
     def probability(sources):
-        return 1 / (1 + math.exp(-model.intercept - sum(map(model.weights.get, sources))))
+        return 1 / (1 + math.exp(-model.intercept - sum(map(weights.get, sources))))
 
     result = logistic.model_attribution(pooled).toPandas()
     assert set(result.sources) == {"=>".join(sorted(set(s))) for _, s, _ in parsed(pooled)}
@@ -261,7 +274,8 @@ def test_learned_decay_recovers_simulated_effects_despite_a_shared_id(spark):
     events += [(-1, T0 + step * 600_000, "idle", "0" if step % 9 else "1") for step in range(5_000)]
     rows = [event(number, *row[:3], goal=row[3]) for number, row in enumerate(events)]
 
-    result = learned_decay(frame(spark, "touch_events", rows * 2))
+    shared_id = local_frame(spark, [[-1]], "user_id long")
+    result = learned_decay(frame(spark, "touch_events", rows * 2), robots=shared_id)
     fitted = {row.source: row for row in result.collect()}
     for source in ("fast", "slow"):
         estimate = (fitted[source].strength, fitted[source].half_life_hours)
@@ -272,6 +286,30 @@ def test_learned_decay_recovers_simulated_effects_despite_a_shared_id(spark):
     assert sum(row.credit for row in fitted.values()) == pytest.approx(conversions)
 
 
+def test_learned_decay_does_not_depend_on_batches_and_does_not_stop_short(spark, monkeypatch):
+    events = touch_events(spark, data_dir("sf0.001"))
+    whole = learned_decay(events).collect()
+    monkeypatch.setattr(decay, "_CELLS_PER_TASK", 400)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert_same_rows(learned_decay(events.repartition(3)), whole, tolerance=1e-4)
+    with pytest.raises(NotConverged):
+        learned_decay(events, max_passes=2)
+
+
+def test_a_conversion_before_the_ad_is_not_its_effect(spark):
+    pick, events = random.Random(8), [(0, 20 * 24, {})]
+    for user in range(1, 4_000):
+        converts = pick.random() < 0.3
+        events += [(user, 24, {})] + [(user, 3 * 24 + 9, {"goal": "1"})] * converts
+        if pick.random() < (0.6 if converts else 0.05):
+            events.append((user, 3 * 24 + 18, {"src": "dcm", "utm_campaign": "evening"}))
+        if pick.random() < 0.05:
+            events.append((user, 6 * 24, {"goal": "1"}))
+    rows = [event(n, user, T0 + hour * HOUR_MS, **more) for n, (user, hour, more) in enumerate(events)]
+    (lift,) = exposure_lift(frame(spark, "touch_events", rows)).collect()
+    assert -50 < lift.extra_low < 0 < lift.extra_high < 50
+
+
 def test_lift_tells_a_working_campaign_from_one_that_only_targets_keen_users(spark):
     pick, events = random.Random(7), [(0, 20, {})]
     for user in range(1, 12_000):
@@ -298,14 +336,18 @@ def test_lift_tells_a_working_campaign_from_one_that_only_targets_keen_users(spa
 
 
 def test_no_split_of_the_budget_on_a_fine_grid_beats_the_plan(spark):
-    fits = [("a", 0.8, 900.0, 7.0), ("", 0.6, 500.0, 5.0), ("null", -2.0, 300.0, 4.0)]
+    fits = [("a", 0.8, 900.0, 7.0), ("", 0.6, 500.0, 5.0), ("null", 0.05, 300.0, 4.0)]
+    unusable = [("falling", -2.0, 300.0, 4.0), ("soaring", 1.4, 200.0, 9.0)]
     curves = local_frame(
         spark,
-        [("s", "m", *fit) for fit in fits],
+        [("s", "m", *fit) for fit in fits + unusable],
         "utm_source string, utm_medium string, utm_campaign string, elasticity double, "
         "typical_cost_cents double, typical_credit double",
     )
-    plan = reallocate_budget(curves).toPandas()
+    plan = reallocate_budget(curves)
+    planned = ("utm_campaign", "elasticity", "planned_cost_cents", "planned_credit")
+    assert_same_rows(plan.filter("held").select(*planned), unusable)
+    plan = plan.filter("NOT held").toPandas()
     cost, credit = plan.typical_cost_cents.to_numpy(), plan.typical_credit.to_numpy()
     grid = np.array(list(product(np.linspace(0.7, 1.3, 601), repeat=2)))
     factors = np.column_stack([(cost.sum() - grid @ cost[1:]) / cost[0], grid])
@@ -319,8 +361,8 @@ def test_no_split_of_the_budget_on_a_fine_grid_beats_the_plan(spark):
 
 def test_event_models_cope_with_awkward_rows(spark, tmp_path):
     folder = write_awkward_tables(tmp_path)
-    decay = queries.learned_decay_attribution(spark, folder).toPandas().set_index("source")
-    assert np.isfinite(decay.drop(BASE_RATE)).all(axis=None)
+    fitted = queries.learned_decay_attribution(spark, folder).toPandas().set_index("source")
+    assert np.isfinite(fitted.drop(BASE_RATE)).all(axis=None)
     lift = queries.ad_exposure_lift(spark, folder).toPandas()
     assert (lift.matched_users <= lift.exposed_users).all()
     assert lift.control_rate.dropna().between(0, 1).all()
