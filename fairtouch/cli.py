@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairtouch.functions.channels import DEPTHS, PLATFORMS, TAGS_ONLY
 from fairtouch.functions.times import ADVERTISER_ZONE, GRAINS, UTC
+from fairtouch.models.propensity import PropensityModel
 from fairtouch.operators.events import CONTRACT
-from fairtouch.options import PathOptions, find_date, listed, midnight_ms
+from fairtouch.options import ANY_PRODUCT, PathOptions, find_date, listed, midnight_ms
 from fairtouch.plans import attribution, backfill, incremental, ingest, path_export, requests
+from fairtouch.plans.erasure import ErasableStore
 from fairtouch.queries import event_reports, events, jobs, models, path_reports, paths, streams
+from fairtouch.sources.files import require_apart
+from fairtouch.sources.ledger import Ledger
 from fairtouch.sources.tables import read_as, write_table
 from fairtouch.streaming import journeys
 from fairtouch.streaming.events import HourlyActivityStream, KeyedEventStream
 from fairtouch.streaming.job import StreamJob
-from fairtouch.streaming.path_reports import PathReportStream
+from fairtouch.streaming.path_reports import CsvPathReportStream, PathReportStream
 
 _INCREMENTAL_TABLES = {
     "touch-dates": incremental.TouchDateReport,
@@ -36,7 +40,7 @@ _PATH_OPTIONS = {
     "start": "first day on which conversions count",
     "finish": "first day after the report",
     "goals": "comma-separated goals that convert",
-    "products": "comma-separated products",
+    "products": f"comma-separated products, or {ANY_PRODUCT} for all",
     "platforms": f"comma-separated, out of {', '.join(PLATFORMS)}",
     "mode": "true for converting journeys, false for open ones",
     "depth": f"{', '.join(DEPTHS)} or {TAGS_ONLY}",
@@ -50,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "mode" in args:
         try:
             typed = {name: getattr(args, name) for name in _PATH_OPTIONS}
-            args.options = PathOptions.parse(**typed, zone=args.window_zone)
+            args.options = PathOptions.parse(**typed, zone=args.window_zone, strict=args.strict)
         except ValueError as error:
             parser.error(str(error))
     builder = SparkSession.builder.appName(f"fairtouch {args.command}")
@@ -71,7 +75,14 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _attribute_paths(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the three credit reports for a CSV folder of paths."""
-    attribution.attribute_path_files(spark, args.input, args.output, args.grain, args.zone)
+    attribution.attribute_path_files(
+        spark, args.input, args.output, args.grain, args.zone, args.multiline
+    )
+
+
+def _attribute_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """The same for files with differing headers, with an account of every record."""
+    attribution.attribute_delivered_files(spark, args.input, args.output, args.grain, args.zone)
 
 
 def _attribute_events(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,6 +97,12 @@ def _export_paths(spark: SparkSession, args: argparse.Namespace) -> None:
     path_export.export_event_paths(spark, args.input, args.output, args.options)
 
 
+def _deliver_paths(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add one window's paths, once, to the folder that stream-paths follows."""
+    raw = read_as(spark, args.input, "touch_events")
+    path_export.deliver_event_paths(raw, args.output, args.options)
+
+
 def _export_histories(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn archived histories into CSV folders of converting and open paths."""
     histories = read_as(spark, args.input, "tagged_histories")
@@ -117,8 +134,12 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream_paths(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep the three credit reports current while Parquet files of paths arrive."""
-    _follow(PathReportStream(spark, args.input, args.output, args.grain, args.zone), args.every)
+    """Keep the three credit reports current while Parquet or CSV files of paths arrive."""
+    common = (spark, args.input, args.output, args.grain, args.zone)
+    if args.format == "csv":
+        _follow(CsvPathReportStream(*common, args.multiline), args.every)
+    else:
+        _follow(PathReportStream(*common), args.every)
 
 
 def _stream_events(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,9 +148,38 @@ def _stream_events(spark: SparkSession, args: argparse.Namespace) -> None:
     _follow(job, args.every)
 
 
+def _store_erasable(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store events, identity links and their channel report, so that people can be erased."""
+    raw = read_as(spark, args.input, "touch_events")
+    ErasableStore(spark, args.output).fill(raw, spark.read.parquet(args.links))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the user ids of a table, and all ids linked to them, from such a store."""
+    print(ErasableStore(spark, args.output).erase(spark.read.parquet(args.input)))
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score a table of paths with a saved propensity model, into the table scores."""
+    require_apart(spark, args.input, f"{args.output}/scores")
+    model = PropensityModel.load(spark, args.model)
+    scores = model.score(read_as(spark, args.input, "open_paths"), "path_id")
+    write_table(scores, f"{args.output}/scores", replace=True)
+
+
+def _list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of an incremental or streaming job that its results no longer need."""
+    for folder in Ledger(spark, args.input).unused_folders():
+        print(folder)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query over a folder of tables, into a new Parquet table."""
-    write_table(ready_made_queries()[args.name](spark, args.input), args.output)
+    """Run a ready-made query over a folder of tables. Its rows go to result, beside its files."""
+    require_apart(spark, args.input, f"{args.output}/result")
+    query = ready_made_queries()[args.name]
+    has_files = "output" in inspect.signature(query).parameters
+    rows = query(spark, args.input, args.output) if has_files else query(spark, args.input)
+    write_table(rows, f"{args.output}/result", replace=True)
 
 
 def _follow(job: StreamJob, interval: str | None) -> None:
@@ -141,8 +191,8 @@ def _follow(job: StreamJob, interval: str | None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    places, labels, building, following = (
-        argparse.ArgumentParser(add_help=False) for _ in range(4)
+    places, labels, building, following, lines = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
     )
     places.add_argument("--input", required=True, help="path or URI to read")
     places.add_argument("--output", required=True, help="path or URI to write")
@@ -151,6 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, meaning in _PATH_OPTIONS.items():
         building.add_argument(f"--{name}", required=True, help=meaning)
     building.add_argument("--window-zone", default=ADVERTISER_ZONE, help="time zone of the dates")
+    building.add_argument("--strict", action="store_true", help="fail on an unknown platform")
+    lines.add_argument("--multiline", action="store_true", help="quoted CSV values may span lines")
     following.add_argument("--every", help="such as '10 minutes'; without it, catch up and stop")
 
     parser = argparse.ArgumentParser(prog="fairtouch", description="Multi-touch attribution jobs.")
@@ -161,9 +213,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("attribute-paths", _attribute_paths, labels)
+    command("attribute-paths", _attribute_paths, labels, lines)
+    command("attribute-deliveries", _attribute_deliveries, labels)
     command("attribute-events", _attribute_events, building, labels)
     command("export-paths", _export_paths, building)
+    command("deliver-paths", _deliver_paths, building)
     histories = command("export-histories", _export_histories)
     histories.add_argument("--start", required=True, type=midnight_ms, help=_PATH_OPTIONS["start"])
     saved = command("run-requests", _run_requests)
@@ -176,11 +230,20 @@ def _parser() -> argparse.ArgumentParser:
     load = command("apply", _apply)
     load.add_argument("table", choices=_INCREMENTAL_TABLES)
     load.add_argument("--load-id", help="names the load; by default its input path")
-    command("stream-paths", _stream_paths, labels, following)
+    arriving = command("stream-paths", _stream_paths, labels, following, lines)
+    arriving.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     live = command("stream-events", _stream_events, following)
     live.add_argument("job", choices=_EVENT_STREAMS)
     live.add_argument("--goals", type=listed, default=CONTRACT, help=_PATH_OPTIONS["goals"])
     live.add_argument("--depth", default=TAGS_ONLY, help=_PATH_OPTIONS["depth"])
+    store = command("store-erasable", _store_erasable)
+    store.add_argument("--links", required=True, help="table of identity links")
+    command("erase", _erase)
+    scoring = command("score", _score)
+    scoring.add_argument("--model", required=True, help="as the query conversion_propensity saves it")
+    unused = commands.add_parser("list-unused", help=_list_unused.__doc__)
+    unused.add_argument("--input", required=True, help="the job's output folder")
+    unused.set_defaults(run=_list_unused)
     query = command("query", _query)
     names = sorted(ready_made_queries())
     query.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")

@@ -1,4 +1,4 @@
-"""Jobs that write a derived table, with the input they set aside, and return it as stored."""
+"""Jobs that replace a derived table, with the input they set aside, and return it as stored."""
 
 from pyspark.sql import DataFrame
 
@@ -38,7 +38,7 @@ def publish_touch_credit(paths: DataFrame, root: str, grain: str, zone: str = UT
 
 def publish_journeys(events: DataFrame, path: str) -> DataFrame:
     """One row per converting or open journey of a raw event log."""
-    return write_table(summarize_journeys(number_journeys(key_events(events))), path)
+    return write_table(summarize_journeys(number_journeys(key_events(events))), path, replace=True)
 
 
 def publish_audiences(audience: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ready-made runs of the jobs, reports and models, with the team's standard settings.
 
 Every query takes ``(spark, data_dir)``, reads the tables in that folder and returns a DataFrame.
-Those that write put their files into a new folder under ``spark.checkpoint.dir``. To choose other
-settings or destinations, call the function that the query calls.
+Those that write files take a folder ``output`` for them, and can be run on it again; without one
+they use a new folder under ``spark.checkpoint.dir``. To choose other settings, call the function
+that the query calls.
 """

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairtouch.options import midnight_ms
 from fairtouch.plans.publishing import publish_audiences
-from fairtouch.queries.presets import STANDARD_WINDOW, touch_events
-from fairtouch.reports import audiences, event_credit, spend, timing
-from fairtouch.runtime import new_work_folder
-from fairtouch.sources.tables import read_table, write_table
+from fairtouch.queries.presets import STANDARD_WINDOW, keep, output_folder, touch_events
+from fairtouch.reports import audiences, event_credit, holdouts, spend, timing
+from fairtouch.sources.tables import read_table
 
 
 def event_type_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,10 +19,12 @@ def late_event_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_credit.restated_credit(touch_events(spark, data_dir), STANDARD_WINDOW.finish_ms)
 
 
-def bot_filtered_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def bot_filtered_attribution(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the list of robots, and show credit from them and from everyone else."""
     events = touch_events(spark, data_dir)
-    robots = write_table(event_credit.find_robots(events), new_work_folder(spark, "robots"))
+    robots = keep(event_credit.find_robots(events), output, "robots")
     return event_credit.human_and_robot_credit(events, robots)
 
 
@@ -53,6 +54,12 @@ def campaign_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.return_on_spend(touch_events(spark, data_dir), costs)
 
 
+def holdout_calibrated_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts that each campaign of the experiment caused, against its attributed credit."""
+    draws = read_table(spark, data_dir, "campaign_holdouts")
+    return holdouts.calibrated_credit(read_table(spark, data_dir, "trial_events"), draws)
+
+
 def first_and_repeat_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit for winning customers against credit for their later contracts."""
     return event_credit.first_and_repeat_credit(touch_events(spark, data_dir))
@@ -68,10 +75,10 @@ def view_through_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_credit.view_through_credit(touch_events(spark, data_dir))
 
 
-def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored map from linked ids to persons."""
     persons = audiences.persons(read_table(spark, data_dir, "identity_links"))
-    return write_table(persons, new_work_folder(spark, "persons"))
+    return keep(persons, output, "persons")
 
 
 def cross_device_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,20 +87,22 @@ def cross_device_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_credit.cross_device_credit(touch_events(spark, data_dir), persons)
 
 
-def open_journey_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_journey_audience(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored retargeting lists as of 5 February 2024: open journeys of the last two weeks."""
     audience = audiences.open_journey_audience(
         touch_events(spark, data_dir),
         active_since_ms=midnight_ms("2024-01-22"),
         as_of_ms=midnight_ms("2024-02-05"),
     )
-    return publish_audiences(audience, new_work_folder(spark, "audiences"))
+    return publish_audiences(audience, output_folder(spark, output, "audiences"))
 
 
-def approx_source_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_source_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each source's users per day, per week and overall, from stored daily sketches."""
     sketches = audiences.daily_reach_sketches(touch_events(spark, data_dir))
-    return audiences.reach_by_period(write_table(sketches, new_work_folder(spark, "reach")))
+    return audiences.reach_by_period(keep(sketches, output, "reach"))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

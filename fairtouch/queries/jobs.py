@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtouch.functions.channels import TAGS_ONLY, WEB_ANALYTICS
+from fairtouch.operators.events import CALL, reaches
 from fairtouch.options import PathOptions
 from fairtouch.plans import attribution, incremental, publishing
 from fairtouch.plans.backfill import WeeklyReports, consecutive_weeks
+from fairtouch.plans.erasure import ErasableStore
 from fairtouch.plans.ingest import EventStore
 from fairtouch.plans.path_export import export_event_paths, export_history_paths
 from fairtouch.plans.requests import run_requests
@@ -18,38 +20,57 @@ from fairtouch.queries.presets import (
     STANDARD_OPTIONS,
     STANDARD_WINDOW,
     converting_paths,
+    output_folder,
     touch_events,
 )
 from fairtouch.runtime import new_work_folder
 from fairtouch.sources.csv_files import read_paths, read_reports, write_paths, write_reports
+from fairtouch.sources.deliveries import write_deliveries
 from fairtouch.sources.tables import read_table, table_path
 
 
-def attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job by day, on the converting paths as a CSV folder."""
-    folder = new_work_folder(spark, "attribution")
+    folder = output_folder(spark, output, "attribution")
     write_paths(converting_paths(spark, data_dir), f"{folder}/paths")
-    attribution.attribute_path_files(spark, f"{folder}/paths", f"{folder}/reports", "day")
-    return read_reports(spark, f"{folder}/reports")
+    reports = f"{folder}/reports"
+    attribution.attribute_path_files(spark, f"{folder}/paths", reports, "day", multiline=True)
+    return read_reports(spark, reports)
 
 
-def events_to_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivered_csv_attribution(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The main job by day on the delivered files: each file's credited and quarantined records."""
+    files = new_work_folder(spark, "delivered-files")
+    folder = output_folder(spark, output, "delivered-reports")
+    write_deliveries(read_table(spark, data_dir, "path_files"), files)
+    account = attribution.attribute_delivered_files(spark, files, folder, "day")
+    file_id = "bigint(regexp_extract(file, '/file_id=(-?[0-9]+)/[^/]*$')) AS file_id"
+    return account.selectExpr(file_id, "status", "records", "touches")
+
+
+def events_to_attribution(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The three daily reports of the standard window at profile depth, straight from events."""
-    folder = new_work_folder(spark, "event-reports")
+    folder = output_folder(spark, output, "event-reports")
     events = table_path(data_dir, "touch_events")
     attribution.attribute_events(spark, events, folder, STANDARD_OPTIONS, "day")
     return read_reports(spark, folder)
 
 
-def converting_paths_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def converting_paths_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The paths to banking contracts and applications, at creative depth."""
     options = replace(
         STANDARD_OPTIONS, goals=CONTRACT_OR_APPLICATION, products=BANKING_PRODUCTS, depth="creative"
     )
-    return _exported_paths(spark, data_dir, options)
+    return _exported_paths(spark, data_dir, output, options)
 
 
-def open_paths_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_paths_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The banking journeys that are open at the end of the window, at session depth."""
     options = replace(
         STANDARD_OPTIONS,
@@ -58,103 +79,126 @@ def open_paths_export(spark: SparkSession, data_dir: str) -> DataFrame:
         converting=False,
         depth="session",
     )
-    return _exported_paths(spark, data_dir, options)
+    return _exported_paths(spark, data_dir, output, options)
 
 
-def paths_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def paths_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The paths to contracts for any product, with the campaign tags as the channel."""
-    return _exported_paths(spark, data_dir, replace(STANDARD_OPTIONS, depth=TAGS_ONLY))
+    return _exported_paths(spark, data_dir, output, replace(STANDARD_OPTIONS, depth=TAGS_ONLY))
 
 
-def paths_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def paths_csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The converting paths as the main job reads them from CSV: unchanged."""
-    folder = new_work_folder(spark, "path-files")
+    folder = output_folder(spark, output, "path-files")
     write_paths(converting_paths(spark, data_dir), folder)
-    return read_paths(spark, folder)
+    return read_paths(spark, folder, multiline=True)
 
 
-def report_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The three monthly reports of the converting paths, written as CSV."""
-    folder = new_work_folder(spark, "monthly-reports")
+    folder = output_folder(spark, output, "monthly-reports")
     write_reports(attribution.path_reports(converting_paths(spark, data_dir), "month"), folder)
     return read_reports(spark, folder)
 
 
-def histories_to_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def histories_to_paths(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The converting and open paths of the archive, from the start of the standard window."""
     histories = read_table(spark, data_dir, "tagged_histories")
-    folder = new_work_folder(spark, "history-paths")
+    folder = output_folder(spark, output, "history-paths")
     return export_history_paths(histories, folder, STANDARD_WINDOW.start_ms)
 
 
-def decode_tagged_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_tagged_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The archive as plain event rows."""
     histories = read_table(spark, data_dir, "tagged_histories")
-    return publishing.publish_history_events(histories, new_work_folder(spark, "history-events"))
+    return publishing.publish_history_events(histories, output_folder(spark, output, "history-events"))
 
 
-def request_batch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_batch_attribution(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The channel report of every valid saved request."""
     requests = read_table(spark, data_dir, "report_requests")
-    return run_requests(requests, touch_events(spark, data_dir), new_work_folder(spark, "requests"))
+    return run_requests(requests, touch_events(spark, data_dir), output_folder(spark, output, "requests"))
 
 
-def path_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def path_files_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records of all delivered path files."""
     deliveries = read_table(spark, data_dir, "path_files")
-    return publishing.publish_delivered_paths(deliveries, new_work_folder(spark, "deliveries"))
+    return publishing.publish_delivered_paths(deliveries, output_folder(spark, output, "deliveries"))
 
 
-def touch_credit_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def touch_credit_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every touch of the converting paths with its credit, its day and its path's last day."""
-    folder = new_work_folder(spark, "touch-credit")
+    folder = output_folder(spark, output, "touch-credit")
     return publishing.publish_touch_credit(converting_paths(spark, data_dir), folder, "day")
 
 
-def journey_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def journey_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All journeys to contracts and all open ones, with size, time span and outer channels."""
-    folder = new_work_folder(spark, "journeys")
+    folder = output_folder(spark, output, "journeys")
     return publishing.publish_journeys(touch_events(spark, data_dir), folder)
 
 
-def event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the raw log into an event store, and account for every event."""
-    store = EventStore(spark, new_work_folder(spark, "event-store"))
+    store = EventStore(spark, output_folder(spark, output, "event-store"))
     store.load(touch_events(spark, data_dir))
     return store.account()
 
 
-def weekly_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_report_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The channel reports of the first five weeks of 2024."""
-    reports = WeeklyReports(spark, new_work_folder(spark, "weekly-reports"))
+    reports = WeeklyReports(spark, output_folder(spark, output, "weekly-reports"))
     reports.backfill(touch_events(spark, data_dir), consecutive_weeks(date(2024, 1, 1), 5))
     return reports.read()
 
 
-def incremental_report_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_report_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The touch-date report, built up export by export."""
-    return _replayed(incremental.TouchDateReport, spark, data_dir)
+    return _replayed(incremental.TouchDateReport, spark, data_dir, output)
 
 
-def redelivered_files_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def redelivered_files_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The channel report of the delivered files, built up as they arrive and are corrected."""
-    return _replayed(incremental.DeliveredCredit, spark, data_dir)
+    return _replayed(incremental.DeliveredCredit, spark, data_dir, output)
 
 
-def incremental_journey_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_journey_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The path of every contract, built up as events arrive."""
-    return _replayed(incremental.ConversionPathTable, spark, data_dir)
+    return _replayed(incremental.ConversionPathTable, spark, data_dir, output)
 
 
-def _exported_paths(spark: SparkSession, data_dir: str, options: PathOptions) -> DataFrame:
-    folder = new_work_folder(spark, "path-export")
+def person_erasure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Channel credit before and after erasing, as if they had asked for it, all who ever called."""
+    events = touch_events(spark, data_dir)
+    store = ErasableStore(spark, output_folder(spark, output, "erasable-store"))
+    store.fill(events, spark.read.parquet(table_path(data_dir, "identity_links")))
+    store.erase(events.filter(reaches(CALL)).select("user_id"))
+    return store.report()
+
+
+def _exported_paths(
+    spark: SparkSession, data_dir: str, output: str | None, options: PathOptions
+) -> DataFrame:
+    folder = output_folder(spark, output, "path-export")
     export_event_paths(spark, table_path(data_dir, "touch_events"), folder, options)
-    return read_paths(spark, folder)
+    return read_paths(spark, folder, multiline=True)
 
 
 def _replayed(
-    kind: type[incremental.IncrementalTable], spark: SparkSession, data_dir: str
+    kind: type[incremental.IncrementalTable], spark: SparkSession, data_dir: str, output: str | None
 ) -> DataFrame:
-    target = kind(spark, new_work_folder(spark, kind.__name__))
+    target = kind(spark, output_folder(spark, output, kind.__name__))
     target.replay(read_table(spark, data_dir, kind.table))
     return target.read()

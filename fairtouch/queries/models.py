@@ -1,7 +1,5 @@
 """Fits and estimates of the models."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +12,16 @@ from fairtouch.models.next_source import NextSourceModel
 from fairtouch.models.propensity import PropensityModel, holdout_quality
 from fairtouch.models.sampled_shapley import sampled_rate_shapley
 from fairtouch.models.segments import segment_paths
-from fairtouch.queries.presets import converting_paths, pooled_paths, touch_events
+from fairtouch.queries.presets import (
+    converting_paths,
+    keep,
+    output_folder,
+    pooled_paths,
+    touch_events,
+)
 from fairtouch.reports.spend import response_curves
-from fairtouch.runtime import new_work_folder
-from fairtouch.sources.files import Folder
-from fairtouch.sources.tables import read_table, write_table
+from fairtouch.runtime import local_frame
+from fairtouch.sources.tables import read_table
 
 _HELD_OUT_FROM = "2024-01-29"
 
@@ -43,16 +46,17 @@ def credit_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame
     return credit_intervals(converting_paths(spark, data_dir))
 
 
-def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_propensity(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train on the earlier exports and score all. Stores the model, scores and held-out quality."""
     paths = _with_holdout(spark, data_dir)
-    folder = Folder(spark, new_work_folder(spark, "propensity"))
     model = PropensityModel.train(paths.filter("NOT held_out"))
-    model.save(spark, folder.uri)
-    scores = model.score(paths, "converted", "path_id", "held_out")
-    stored = write_table(scores, folder.child("scores"))
-    folder.publish_text("quality.json", json.dumps(holdout_quality(stored)))
-    return stored
+    model.save(spark, output_folder(spark, output, "model"))
+    scores = keep(model.score(paths, "converted", "path_id", "held_out"), output, "scores")
+    quality = local_frame(spark, holdout_quality(scores).items(), "measure string, value double")
+    keep(quality, output, "quality")
+    return scores
 
 
 def logistic_source_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +69,10 @@ def model_based_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic.model_attribution(pooled_paths(spark, data_dir))
 
 
-def journey_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def journey_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The converting paths in eight segments. Stores each segment's size and mean mix."""
     segmentation = segment_paths(converting_paths(spark, data_dir))
-    write_table(segmentation.profiles, new_work_folder(spark, "segments"))
+    keep(segmentation.profiles, output, "segments")
     return segmentation.members
 
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtouch.functions.times import ADVERTISER_ZONE, LABELLED_GRAINS
-from fairtouch.queries.presets import converting_paths, pooled_paths
+from fairtouch.queries.presets import converting_paths, keep, pooled_paths
 from fairtouch.reports import coalitions, path_credit, path_shapes, rules, spend
-from fairtouch.runtime import new_work_folder
-from fairtouch.sources.tables import read_table, write_table
+from fairtouch.sources.tables import read_table
 
 
 def credit_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +84,10 @@ def conversion_rate_shapley(spark: SparkSession, data_dir: str) -> DataFrame:
     return coalitions.conversion_rate_shapley(pooled_paths(spark, data_dir))
 
 
-def path_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def path_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Both exports as one stored table of weighted distinct paths."""
     compacted = path_shapes.compact_paths(pooled_paths(spark, data_dir))
-    return write_table(compacted, new_work_folder(spark, "compact-paths"))
+    return keep(compacted, output, "compact-paths")
 
 
 def top_conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:

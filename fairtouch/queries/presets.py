@@ -6,7 +6,8 @@ from fairtouch.functions.channels import PLATFORMS
 from fairtouch.operators.events import APPLICATION, CONTRACT
 from fairtouch.operators.paths import pool
 from fairtouch.options import PathOptions, ReportWindow
-from fairtouch.sources.tables import read_table
+from fairtouch.runtime import new_work_folder
+from fairtouch.sources.tables import read_table, write_table
 
 CONTRACT_OR_APPLICATION = CONTRACT + APPLICATION
 BANKING_PRODUCTS = ("cards", "loans", "deposits")
@@ -31,3 +32,13 @@ def converting_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """All exported paths, with ``converted``."""
     return pool(converting_paths(spark, data_dir), read_table(spark, data_dir, "open_paths"))
+
+
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a query leaves its files: under ``output``, or without one in a new work folder."""
+    return f"{output}/{name}" if output else new_work_folder(spark, name)
+
+
+def keep(rows: DataFrame, output: str | None, name: str) -> DataFrame:
+    """Replace the table ``name`` among a query's files, and return it as stored."""
+    return write_table(rows, output_folder(rows.sparkSession, output, name), replace=True)

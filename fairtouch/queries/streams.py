@@ -3,54 +3,94 @@
 The job stops and starts again between deliveries, as a scheduled one does.
 """
 
+from dataclasses import replace
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fairtouch.queries.presets import CONTRACT_OR_APPLICATION
-from fairtouch.runtime import new_work_folder
+from fairtouch.functions.channels import TAGS_ONLY
+from fairtouch.options import ANY_PRODUCT, ReportWindow
+from fairtouch.plans.path_export import deliver_event_paths
+from fairtouch.queries.presets import (
+    CONTRACT_OR_APPLICATION,
+    STANDARD_OPTIONS,
+    STANDARD_WINDOW,
+    output_folder,
+    touch_events,
+)
 from fairtouch.sources.tables import read_table
 from fairtouch.streaming import events, journeys
 from fairtouch.streaming.job import StreamJob
-from fairtouch.streaming.path_reports import PathReportStream
+from fairtouch.streaming.path_reports import CsvPathReportStream, PathReportStream
+
+_EARLIEST_MS, _LATEST_MS = -(2**63), 2**63 - 1
 
 
-def stream_path_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_path_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The three credit reports by hour."""
-    return _replayed(PathReportStream, spark, data_dir, grain="hour")
+    return _replayed(PathReportStream, spark, data_dir, output, grain="hour")
+
+
+def stream_exported_paths(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The three daily reports, following the CSV exports before, of and after the standard window."""
+    folder = output_folder(spark, output, "exported-paths")
+    job = CsvPathReportStream(spark, f"{folder}/arrivals", f"{folder}/results", "day", multiline=True)
+    borders = (_EARLIEST_MS, STANDARD_WINDOW.start_ms, STANDARD_WINDOW.finish_ms, _LATEST_MS)
+    for start_ms, finish_ms in pairwise(borders):
+        window = ReportWindow(_EARLIEST_MS, start_ms, finish_ms)
+        options = replace(STANDARD_OPTIONS, window=window, products=(ANY_PRODUCT,), depth=TAGS_ONLY)
+        deliver_event_paths(touch_events(spark, data_dir), job.input_folder, options)
+        job.catch_up()
+    return job.read()
 
 
-def stream_keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_keyed_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every usable event once, at ad depth, with contracts and applications as conversions."""
     settings = {"goals": CONTRACT_OR_APPLICATION, "depth": "ad"}
-    return _replayed(events.KeyedEventStream, spark, data_dir, **settings)
+    return _replayed(events.KeyedEventStream, spark, data_dir, output, **settings)
 
 
-def stream_hourly_source_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_source_activity(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Events, ad views, ad clicks and contracts per source and hour."""
-    return _replayed(events.HourlyActivityStream, spark, data_dir)
+    return _replayed(events.HourlyActivityStream, spark, data_dir, output)
 
 
-def stream_journey_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_journey_paths(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The path of every contract."""
-    return _replayed(journeys.JourneyPathStream, spark, data_dir)
+    return _replayed(journeys.JourneyPathStream, spark, data_dir, output)
 
 
-def stream_event_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_attribution(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Daily channel credit with a look-back of seven days."""
-    return _replayed(journeys.DailyCreditStream, spark, data_dir)
+    return _replayed(journeys.DailyCreditStream, spark, data_dir, output)
 
 
-def stream_post_click_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_post_click_conversions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every web contract with the user's latest ad click of the seven days before."""
-    return _replayed(journeys.PostClickStream, spark, data_dir)
+    return _replayed(journeys.PostClickStream, spark, data_dir, output)
 
 
-def stream_abandoned_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_abandoned_journeys(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The touches that were followed by seven days of silence."""
-    return _replayed(journeys.AbandonedJourneyStream, spark, data_dir)
+    return _replayed(journeys.AbandonedJourneyStream, spark, data_dir, output)
 
 
-def _replayed(kind: type[StreamJob], spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    folder = new_work_folder(spark, kind.__name__)
+def _replayed(
+    kind: type[StreamJob], spark: SparkSession, data_dir: str, output: str | None, **settings
+) -> DataFrame:
+    folder = output_folder(spark, output, kind.__name__)
     job = kind(spark, f"{folder}/arrivals", f"{folder}/results", **settings)
     job.replay(read_table(spark, data_dir, kind.table))
     return job.read()

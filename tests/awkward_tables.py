@@ -39,6 +39,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         ad_costs=_costs(pick),
         report_requests=_requests(),
         events=_plain_log(pick),
+        trial_events=_touch_events(pick),
+        campaign_holdouts=_draws(pick),
     )
 
 
@@ -237,3 +239,18 @@ def _plain_log(pick: random.Random) -> list[dict]:
         }
         for _ in range(400)
     ]
+
+
+def _draws(pick: random.Random) -> list[dict]:
+    groups = {"winter": [True, False, None], "brand": [True, False], "null": [False], "x": [True]}
+    draws = [
+        {
+            "user_id": user_id,
+            "utm_campaign": campaign,
+            "assigned_ms": _time(pick),
+            "held_out": pick.choice(choices),
+        }
+        for campaign, choices in groups.items()
+        for user_id in range(-5, 50)
+    ]
+    return draws + draws[:20]

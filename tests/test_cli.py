@@ -5,7 +5,7 @@ import pytest
 from fairtouch.cli import main
 from fairtouch.sources.csv_files import read_paths, read_reports
 from fairtouch.sources.tables import read_table, table_path
-from tests.support import data_dir
+from tests.support import assert_same_rows, data_dir, rows_in
 
 OPTIONS = (
     "--hold 2024-01-03 --start 2024-01-10 --finish 2024-01-25 --goals 1,2 --products cards "
@@ -44,8 +44,49 @@ def test_job_writes_its_output(spark, tmp_path, command, table, written):
 
 
 def test_a_query_is_run_by_name(spark, tmp_path):
-    run("query event_type_attribution", data_dir("sf0.001"), tmp_path / "out")
-    assert spark.read.parquet(str(tmp_path / "out")).columns == ["channels", "shapley_value"]
+    run("query event_type_attribution", data_dir("sf0.001"), tmp_path)
+    assert spark.read.parquet(str(tmp_path / "result")).columns == ["channels", "shapley_value"]
+
+
+@pytest.mark.parametrize(
+    ("query", "written"),
+    [
+        ("bot_filtered_attribution", "robots"),
+        ("open_journey_audience", "audiences/list=cards"),
+        ("approx_source_reach", "reach"),
+        ("touch_credit_table", "touch-credit/quarantine"),
+        ("decode_tagged_history", "history-events/quarantine"),
+    ],
+)
+def test_a_query_leaves_its_files_under_the_output_and_can_be_rerun(spark, tmp_path, query, written):
+    counts = []
+    for _ in range(2):
+        run(f"query {query}", data_dir("sf0.01"), tmp_path)
+        counts.append(rows_in(tmp_path, [written]))
+    assert counts[0] == counts[1] > 0
+
+
+def test_a_saved_model_scores_other_paths(spark, tmp_path):
+    run("query conversion_propensity", data_dir("sf0.001"), tmp_path / "fit")
+    assert rows_in(tmp_path, ["fit/quality"]) == 4
+    paths = table_path(data_dir("sf0.001"), "open_paths")
+    run(f"score --model {tmp_path}/fit/model", paths, tmp_path)
+    fitted = spark.read.parquet(f"{tmp_path}/fit/result").filter("NOT converted")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/scores"), fitted.select("path_id", "score"))
+
+
+@pytest.mark.parametrize("export", ["export-paths", "deliver-paths"])
+def test_exported_paths_feed_the_stream(spark, tmp_path, export):
+    run(f"{export} {OPTIONS}", table_path(data_dir("sf0.001"), "touch_events"), tmp_path / "paths")
+    run("stream-paths --grain day --format csv", tmp_path / "paths", tmp_path / "out")
+    assert rows_in(tmp_path, ["out/reports"]) > 0 == rows_in(tmp_path, ["out/quarantine"])
+
+
+def test_a_strict_run_fails_on_an_unknown_platform(spark, tmp_path):
+    events = table_path(data_dir("sf0.001"), "touch_events")
+    with pytest.raises(ValueError, match="unknown platform"):
+        run(f"attribute-events {OPTIONS} --grain day --strict", events, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
 
 
 @pytest.mark.parametrize(
