@@ -240,7 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--links", required=True, help="table of identity links")
     command("erase", _erase)
     scoring = command("score", _score)
-    scoring.add_argument("--model", required=True, help="as the query conversion_propensity saves it")
+    scoring.add_argument("--model", required=True, help="as conversion_propensity saves it")
     unused = commands.add_parser("list-unused", help=_list_unused.__doc__)
     unused.add_argument("--input", required=True, help="the job's output folder")
     unused.set_defaults(run=_list_unused)

@@ -20,10 +20,10 @@ def reallocate_budget(curves: DataFrame, max_change: float = 0.3) -> DataFrame:
     Only a curve with positive and diminishing returns can be followed. A campaign whose fitted
     ``elasticity`` is not between 0 and 1 is ``held`` at its cost.
     """
+    held = F.expr("(elasticity > 0 AND elasticity < 1) IS NOT TRUE")
+    log_return = F.when(~held, F.expr("ln(elasticity * typical_credit / typical_cost_cents)"))
     campaigns, returns = materialize_with(
-        curves.withColumn("held", F.expr("(elasticity > 0 AND elasticity < 1) IS NOT TRUE")).withColumn(
-            "log_return", F.expr("IF(held, NULL, ln(elasticity * typical_credit / typical_cost_cents))")
-        ),
+        curves.withColumns({"held": held, "log_return": log_return}),
         low=F.zeroifnull(F.min("log_return")),
         high=F.zeroifnull(F.max("log_return")),
     )

@@ -65,7 +65,8 @@ def learned_decay(
     if not total["conversions"]:
         return local_frame(events.sparkSession, [], _RESULT)
     touched = cells.dropna(subset="source")
-    sources = numbered(touched.groupBy("source").agg(F.sum("touches").alias("all_touches")), "source")
+    per_source = touched.groupBy("source").agg(F.sum("touches").alias("all_touches"))
+    sources = numbered(per_source, "source")
     evidence = _evidence(sources.join(touched, ["source"]))
     teaching, count = evidence.filter("teaches"), sources.row_count
 
@@ -178,8 +179,8 @@ def _sums(evidence: DataFrame, base_rate: float, parameters: np.ndarray) -> dict
 def _terms(batch: pa.RecordBatch, base_rate: float, parameters: np.ndarray) -> tuple:
     """Each cell's source, and its parts in the likelihood.
 
-    These are the conversions credited to its two effects, those that the effects should have brought,
-    the pull on the half-life, and its share of the logarithm of its conversion's rate.
+    These are the conversions credited to its two effects, those that the effects should have
+    brought, the pull on the half-life, and its share of the logarithm of its conversion's rate.
     """
     row = batch["cells"].value_parent_indices().to_numpy()
     number, age, touches = (field.to_numpy() for field in batch["cells"].flatten().flatten())

@@ -43,8 +43,8 @@ def exposure_lift(
     """Per campaign, how much likelier its users were to convert within ``outcome_ms`` after it.
 
     ``lift`` is ``exposed_rate`` minus ``control_rate``. It is measured on the ``matched_users``:
-    those who were in the log before their exposure, have controls, and whose outcome lies within the
-    log. ``extra_conversions`` takes it to hold for all ``exposed_users``, with a 95% interval.
+    those who were in the log before their exposure, have controls, and whose outcome lies within
+    the log. ``extra_conversions`` extends it to all ``exposed_users``, with a 95% interval.
     """
     history, log = materialize_with(_histories(events, goals), end=F.zeroifnull(F.max("ts_ms")))
     observed_until = log["end"] - outcome_ms
@@ -69,11 +69,12 @@ def exposure_lift(
     # The controls of a campaign are all moments minus those from the hour of an exposure on.
     since = Lookup(exposures.select(*USER, "campaign", _hour().alias("exposure_hour")))
     spoiled = since.join(panel, USER).filter("hour >= exposure_hour")
+    spoiled = spoiled.groupBy("campaign", "stratum").agg(_time("spoiled"))
     strata = (
         exposures.dropna(subset="stratum")
         .groupBy("campaign", "stratum")
         .agg(F.count("*").alias("exposed"), F.sum("won").alias("exposed_won"))
-        .join(spoiled.groupBy("campaign", "stratum").agg(_time("spoiled")), ["campaign", "stratum"], "left")
+        .join(spoiled, ["campaign", "stratum"], "left")
     )
     controls = {
         name: F.expr(f"everyone.{name} - zeroifnull(spoiled.{name})")
@@ -85,12 +86,13 @@ def exposure_lift(
         .withColumns(controls)
         .filter("spells > 0")
         .withColumn("rate", F.expr("least(greatest(try_divide(won, hours), 0), 1)"))
+        .withColumn("weight", F.try_divide("exposed", "hours"))
         .groupBy("campaign")
         .agg(
             F.sum("exposed").alias("matched_users"),
             F.expr("sum(exposed_won) / sum(exposed) AS exposed_rate"),
             F.expr("sum(exposed * rate) / sum(exposed) AS control_rate"),
-            F.expr("sum(rate * (1 - rate) * squares * pow(try_divide(exposed, hours), 2)) AS spread"),
+            F.expr("sum(rate * (1 - rate) * squares * weight * weight) AS spread"),
         )
         .withColumn("lift", F.expr("exposed_rate - control_rate"))
     )
@@ -117,7 +119,7 @@ def exposure_lift(
 
 
 def _histories(events: DataFrame, goals: Iterable[str]) -> DataFrame:
-    """Each event with the last time and the number of every kind before it, and with what follows."""
+    """Each event with the last time and the count of every kind before it, and what follows."""
     campaign = F.when(comes_from(AD_SERVERS) & ~reaches(goals), F.struct(*campaign_columns()))
     usable = repair_clocks(attributable(events))
     time = F.col("ts_ms")
@@ -133,7 +135,7 @@ def _histories(events: DataFrame, goals: Iterable[str]) -> DataFrame:
 
 
 def _moments(history: DataFrame, until_ms: int) -> DataFrame:
-    """The silence after each event, in spells of doubling length: their middle and their ``hours``."""
+    """The silence after each event, in spells of doubling length: their middle and ``hours``."""
     including_this = {}
     for kind, condition in _KINDS.items():
         including_this[f"{kind}_ms"] = F.expr(f"IF({condition}, ts_ms, {kind}_ms)")
@@ -151,7 +153,7 @@ def _moments(history: DataFrame, until_ms: int) -> DataFrame:
 
 
 def _stratum() -> Column:
-    """The coarsened past of a user at the row's ``moment``. It stays the same throughout a spell."""
+    """The coarsened past of a user at the row's ``moment``. It is the same throughout a spell."""
     last_event = F.greatest("visit_ms", "ad_ms")
 
     def how_long(span_ms: Column, base: float) -> Column:

@@ -75,9 +75,9 @@ def fit_source_model(
 ) -> tuple[SourceModel, DataFrame, DataFrame]:
     """Minimize the mean log loss plus ``penalty`` times the sum of squared weights.
 
-    Returns the model, each ``source`` with its ``paths`` and ``weight``, and the members of the source
-    sets it was fitted to. Without paths of both outcomes there is nothing to learn about sources,
-    and none has a weight.
+    Returns the model, each ``source`` with its ``paths`` and ``weight``, and the members of the
+    source sets it was fitted to. Without paths of both outcomes there is nothing to learn about
+    sources, and none has a weight.
     """
     sets, total = materialize_with(
         source_sets(pooled).withColumn("set", F.monotonically_increasing_id()),
@@ -90,11 +90,12 @@ def fit_source_model(
         return SourceModel(math.log((total["won"] + 1) / (total["lost"] + 1))), nothing, members
 
     sources = numbered(paths_per_source(sets).withColumnRenamed("paths", "holders"), "source")
+    outcomes = "stack(2, 1D, conversions, 0D, paths - conversions)"
     examples = (
         sources.join(members, ["source"])
         .groupBy("set", "paths", "conversions")
         .agg(sparse_vector(sources.row_count, F.lit(1)).alias("features"))
-        .selectExpr("features", "stack(2, 1D, conversions, 0D, paths - conversions) AS (label, weight)")
+        .selectExpr("features", f"{outcomes} AS (label, weight)")
     )
     fitted = LogisticRegression(
         weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500

@@ -1,8 +1,8 @@
 """First-order Markov chains over journeys, which end in conversion or drop-out.
 
 See Anderl et al., "Mapping the customer journey" (2016). Spark reduces the paths to a table of
-moves between numbered states. A chain measured to be small is then solved in memory. The moves of any
-other stay on the cluster, which multiplies them with a vector some tens of times.
+moves between numbered states. A chain measured to be small is then solved in memory. The moves of
+any other stay on the cluster, which multiplies them with a vector some tens of times.
 """
 
 from collections.abc import Callable, Iterator
@@ -111,11 +111,11 @@ class _Moves(NamedTuple):
 def _solve_by_squaring(
     onward: DataFrame, departures: np.ndarray, direct: np.ndarray, with_visits: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each state's chance to convert, and how often a walk from it arrives there, its start included.
+    """Each state's chance to convert, and how often a walk from it is there, counting the start.
 
-    Each step doubles the moves looked ahead. Unlike inversion this never subtracts, so what can't be
-    reached stays exactly 0. It also avoids LU factorization, which deadlocks in some OpenBLAS builds
-    after a fork.
+    Each step doubles the moves looked ahead. Unlike inversion this never subtracts, so what can't
+    be reached stays exactly 0. It also avoids LU factorization, which deadlocks in some OpenBLAS
+    builds after a fork.
     """
     moves, count = _Moves.of(onward.toArrow()), len(departures)
     reach, gathered = np.zeros((count, count)), np.eye(count) if with_visits else direct
@@ -180,7 +180,7 @@ def _passed_through(onward: DataFrame) -> DataFrame:
 def _gather(expected: Callable, departures: np.ndarray, rewards: np.ndarray) -> np.ndarray:
     """Per state and column of ``rewards``, what a walk from the state gathers in all.
 
-    Weighted by the departures that it was fitted to, a chain never amplifies values, so this converges.
+    This converges because a chain amplifies nothing if states are weighted by their departures.
     """
 
     def net_of_next_move(values: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ def numbered(names: DataFrame, column: str) -> Lookup:
     """Give rows with distinct values of ``column`` a ``number`` from 0, the same in every run."""
     rows = materialize(names.withColumns({"_all": F.lit(0), "_hash": F.xxhash64(column)}))
     counted = running(rows, ["_all"], ["_hash", column], number=before(F.sum, F.lit(1)))
-    return Lookup(counted.select(*names.columns, F.zeroifnull("number").cast("int").alias("number")))
+    return Lookup(counted.selectExpr(*names.columns, "int(zeroifnull(number)) AS number"))
 
 
 def with_values(numbers: Lookup, **values: np.ndarray) -> DataFrame:

@@ -47,7 +47,7 @@ def path_touches(paths: DataFrame, *columns: str | Column, timed: bool = False)
 def bucket_path_touches(
     decoded: DataFrame, grain: str, *columns: str, zone: str = UTC
 ) -> DataFrame:
-    """The touches of decoded paths as the reports sum them, by time bucket of touch and path's end."""
+    """The touches of decoded paths as the reports sum them, with both dates as time buckets."""
     date_conv = time_bucket(last_listed_time(), grain, zone).alias("date_conv")
     return path_touches(decoded, *columns, date_conv, timed=True).select(
         *columns,
@@ -115,7 +115,7 @@ def touch_shares(
 def bucket_journey_touches(
     events: DataFrame, journey: Sequence[str], grain: str, zone: str = UTC
 ) -> DataFrame:
-    """What :func:`bucket_path_touches` would give for the journeys' paths, without building them."""
+    """What :func:`bucket_path_touches` gives for the journeys' paths, without building them."""
 
     def bucket(ms: str) -> Column:
         return time_bucket(F.coalesce(ms, F.lit(NO_TOUCH_TIME)), grain, zone)

@@ -34,8 +34,9 @@ def within_window(events: DataFrame, window: ReportWindow) -> DataFrame:
 
 def within_scope(events: DataFrame, platforms: Iterable[str], products: Sequence[str]) -> DataFrame:
     """Keep the events of the listed platforms and products."""
-    events = events.filter(F.col("src").isin(*platforms))
-    return events if ANY_PRODUCT in products else events.filter(F.col("product_name").isin(*products))
+    if ANY_PRODUCT not in products:
+        events = events.filter(F.col("product_name").isin(*products))
+    return events.filter(F.col("src").isin(*platforms))
 
 
 def unknown_platform_events(events: DataFrame) -> DataFrame:

@@ -24,10 +24,10 @@ _STAGED, _PLANS, _RECEIPTS = "_staged", "_plans", "receipts"
 class ErasableStore:
     """``events`` and ``links`` in buckets by user, their channel ``report``, and the ``receipts``.
 
-    An erasure first stages what remains of the buckets concerned, and only then replaces them. If it
-    is stopped, the tables are either untouched, with all links still there to be followed, or the
-    next call completes the replacement. Every erasure replaces the staged rows too, so no erased row
-    outlives it, and no file names who was erased. One writer at a time is assumed.
+    An erasure first stages what remains of the buckets concerned, and only then replaces them. If
+    it is stopped, the tables are either untouched, with all links still there to be followed, or
+    the next call completes the replacement. Every erasure replaces the staged rows too, so no
+    erased row outlives it, and no file lists who was erased. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -80,18 +80,24 @@ class ErasableStore:
         erased = Lookup(aliases.union(asking.table).distinct())
         buckets = part_labels(erased.table, _bucket(self._layout()["buckets"]))
         # Both ends of a link are one person, so its first id decides.
-        tables = {name: self._scan(name).filter(F.col("bucket").isin(buckets)) for name in _TABLES}
-        gone = {name: materialize(erased.join(rows, USER, "semi")) for name, rows in tables.items()}
+        concerned = F.col("bucket").isin(buckets)
+        tables = {table: self._scan(table).filter(concerned) for table in _TABLES}
+        gone = {table: erased.join(rows, USER, "semi") for table, rows in tables.items()}
 
         lost = _credit(gone["events"]).withColumnRenamed("credit", "lost")
-        report = self._spark.read.parquet(self._folder.child(_REPORT)).join(lost, "channel", "left")
-        report = report.withColumn("credit", _exact(F.expr("credit - zeroifnull(lost)"))).drop("lost")
+        report = (
+            self._spark.read.parquet(self._folder.child(_REPORT))
+            .join(lost, "channel", "left")
+            .withColumn("credit", _exact(F.expr("credit - zeroifnull(lost)")))
+            .drop("lost")
+        )
         writes = [
             partial(self._write, erased.join(rows, USER, "anti"), f"{_STAGED}/{table}", "static")
             for table, rows in tables.items()
         ]
         run_together(self._spark, [*writes, partial(self._write, report, f"{_STAGED}/{_REPORT}")])
-        plan = {"buckets": buckets, "removed": {table: rows.count() for table, rows in gone.items()}}
+        removed = {table: rows.count() for table, rows in gone.items()}
+        plan = {"buckets": buckets, "removed": removed}
         self._folder.publish_text(f"{_PLANS}/{name}", json.dumps(plan))
 
     def _finish(self, name: str) -> None:

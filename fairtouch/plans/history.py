@@ -1,4 +1,4 @@
-"""Events that loads only append to, and from which a load fetches what its new events can affect."""
+"""Events that are only appended, and of which a load fetches those that its own can affect."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def with_nearby_events(new: DataFrame, load: Load, reach_ms: int) -> DataFrame:
 
 
 def with_reopened_journeys(new: DataFrame, load: Load, converted_only: bool) -> DataFrame:
-    """Store ``new`` by user, and return the journeys that end at or after a new event of their user.
+    """Store ``new`` by user, and return its users' journeys that end at or after a new event.
 
     Each row has the number of the ``load`` that brought it. A small table of the conversions tells
     where those journeys begin, and only the buckets of their users are read.

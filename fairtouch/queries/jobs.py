@@ -113,7 +113,8 @@ def decode_tagged_history(
 ) -> DataFrame:
     """The archive as plain event rows."""
     histories = read_table(spark, data_dir, "tagged_histories")
-    return publishing.publish_history_events(histories, output_folder(spark, output, "history-events"))
+    folder = output_folder(spark, output, "history-events")
+    return publishing.publish_history_events(histories, folder)
 
 
 def request_batch_attribution(
@@ -121,13 +122,15 @@ def request_batch_attribution(
 ) -> DataFrame:
     """The channel report of every valid saved request."""
     requests = read_table(spark, data_dir, "report_requests")
-    return run_requests(requests, touch_events(spark, data_dir), output_folder(spark, output, "requests"))
+    folder = output_folder(spark, output, "requests")
+    return run_requests(requests, touch_events(spark, data_dir), folder)
 
 
 def path_files_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records of all delivered path files."""
     deliveries = read_table(spark, data_dir, "path_files")
-    return publishing.publish_delivered_paths(deliveries, output_folder(spark, output, "deliveries"))
+    folder = output_folder(spark, output, "deliveries")
+    return publishing.publish_delivered_paths(deliveries, folder)
 
 
 def touch_credit_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -34,14 +34,15 @@ def stream_path_reports(spark: SparkSession, data_dir: str, output: str | None =
 def stream_exported_paths(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The three daily reports, following the CSV exports before, of and after the standard window."""
+    """The daily reports, following the CSV exports before, of and after the standard window."""
     folder = output_folder(spark, output, "exported-paths")
-    job = CsvPathReportStream(spark, f"{folder}/arrivals", f"{folder}/results", "day", multiline=True)
+    inbox = f"{folder}/arrivals"
+    job = CsvPathReportStream(spark, inbox, f"{folder}/results", "day", multiline=True)
     borders = (_EARLIEST_MS, STANDARD_WINDOW.start_ms, STANDARD_WINDOW.finish_ms, _LATEST_MS)
     for start_ms, finish_ms in pairwise(borders):
         window = ReportWindow(_EARLIEST_MS, start_ms, finish_ms)
         options = replace(STANDARD_OPTIONS, window=window, products=(ANY_PRODUCT,), depth=TAGS_ONLY)
-        deliver_event_paths(touch_events(spark, data_dir), job.input_folder, options)
+        deliver_event_paths(touch_events(spark, data_dir), inbox, options)
         job.catch_up()
     return job.read()
 

@@ -38,7 +38,10 @@ def calibrated_credit(
             F.expr("avg(int(converted)) FILTER (WHERE held_out) AS held_out_rate"),
         )
     )
-    variances = (f"try_divide({g}_rate * (1 - {g}_rate), {g}_users)" for g in ("treated", "held_out"))
+    variances = [
+        f"try_divide({group}_rate * (1 - {group}_rate), {group}_users)"
+        for group in ("treated", "held_out")
+    ]
     return groups.join(credit, "utm_campaign", "left").selectExpr(
         "utm_campaign",
         "zeroifnull(earned) AS credit",

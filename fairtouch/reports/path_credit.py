@@ -116,10 +116,10 @@ def credit_anomalies(
     """The days on which a source's credit is ``threshold`` deviations off the days before.
 
     Days without credit count as 0, so a feed that breaks shows up. A small source may need several
-    low days to stand out, so runs of up to ``longest_run`` of them are tested by their mean too, and
-    the most extreme is reported with its ``days``. The deviation of a day is never taken to be below
-    that of pure chance, or below one conversion. A baseline counts only if the source had credit
-    when it began, or within as many days before.
+    low days to stand out, so runs of up to ``longest_run`` of them are tested by their mean too,
+    and the most extreme is reported with its ``days``. The deviation of a day is never taken to be
+    below that of pure chance, or below one conversion. A baseline counts only if the source had
+    credit when it began, or within as many days before.
     """
     daily = materialize(
         path_shares(aligned_paths(paths), _conversion_day())
@@ -149,7 +149,8 @@ def credit_anomalies(
     )
     alert = F.struct("credit", "expected", "deviation", "score", F.expr("bigint(days) AS days"))
     strongest = F.max_by(alert, F.struct(strength, -F.col("days"))).alias("alert")
-    return alerts.groupBy("source", "date_conv").agg(strongest).select("source", "date_conv", "alert.*")
+    day = ("source", "date_conv")
+    return alerts.groupBy(*day).agg(strongest).select(*day, "alert.*")
 
 
 def converted_versus_open(pooled: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ _BEFORE_ANY_ROW = datetime(1900, 1, 1)
 def split_by_arrival(
     rows: DataFrame, arrival: str, loads: int = DEFAULT_LOADS, done: Iterable[str] = ()
 ) -> Iterator[tuple[str, DataFrame]]:
-    """Cut rows into up to ``loads`` equally long spans of the timestamp ``arrival``, each with an id.
+    """Cut rows into up to ``loads`` equal spans of the timestamp ``arrival``, each with an id.
 
     Only the rows after the loads whose ids are ``done`` are taken, so a replay can be repeated,
     resumed, or run again once the table has grown. It fails if the table has gained or lost rows
@@ -32,7 +32,7 @@ def split_by_arrival(
     marks = [(datetime.strptime(found[1], _TIME_FORMAT), int(found[2])) for found in ids]
     begin, taken = max(marks, default=(None, 0))
     waiting = F.when(~by(begin), F.col(arrival))
-    first, last, present = rows.select(F.min(waiting), F.max(waiting), F.count_if(by(begin))).first()
+    first, last, present = rows.agg(F.min(waiting), F.max(waiting), F.count_if(by(begin))).first()
     if present != taken:
         raise ValueError(f"{taken} rows up to {begin} were replayed, but now there are {present}")
     if first is None:

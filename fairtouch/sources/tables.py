@@ -40,7 +40,9 @@ SCHEMAS = {
         "interaction_type string, utm_source string, utm_medium string, utm_campaign string, "
         "goal string"
     ),
-    "campaign_holdouts": "user_id bigint, utm_campaign string, assigned_ms bigint, held_out boolean",
+    "campaign_holdouts": (
+        "user_id bigint, utm_campaign string, assigned_ms bigint, held_out boolean"
+    ),
 }
 SCHEMAS["open_paths"] = SCHEMAS["conversion_paths"]
 

@@ -100,10 +100,11 @@ def _unseen(events: DataFrame, load: Load, *columns: str | Column) -> DataFrame:
     are searched. Unlike state behind a watermark, this never takes a delayed event for a copy.
     """
     day = F.col("arrival_day")
-    fresh = events.select("event_id", *columns, F.expr("date(received_at) AS arrival_day")).distinct()
+    events = events.withColumn("arrival_day", F.col("received_at").cast("date"))
+    fresh = events.select("event_id", *columns, day).distinct()
     if load.has(_SEEN):
-        days = part_labels(events, F.expr("date(received_at)"))
-        fresh = fresh.join(load.stored(_SEEN, fresh.select("event_id"), days), "event_id", "anti")
+        seen = load.stored(_SEEN, fresh.select("event_id"), part_labels(events, day))
+        fresh = fresh.join(seen, "event_id", "anti")
     fresh = materialize(fresh)
     load.append(_SEEN, fresh.select("event_id", day), day)
     return fresh.drop("arrival_day")

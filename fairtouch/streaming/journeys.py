@@ -47,9 +47,9 @@ class WatermarkedJob(EventStreamJob):
 
     def _stage(self, batch: DataFrame, load: Load) -> None:
         arrival = epoch_ms_ceiling("received_at")
-        latest = F.max(F.when(arrival <= 1000 * time.time() + HOUR_MS, arrival))
+        reached = F.max(F.when(arrival <= 1000 * time.time() + HOUR_MS, arrival - self.lateness_ms))
         previous = F.lit(load.notes.get(_WATERMARK, _BEFORE_ANY_EVENT))
-        load.notes[_WATERMARK] = batch.agg(F.greatest(latest - self.lateness_ms, previous)).first()[0]
+        load.notes[_WATERMARK] = batch.agg(F.greatest(reached, previous)).first()[0]
         super()._stage(batch, load)
 
 
@@ -145,7 +145,7 @@ class PostClickStream(EventStreamJob):
 
 @dataclass
 class AbandonedJourneyStream(WatermarkedJob):
-    """Signals each touch after which its user stayed silent, once the watermark has passed its deadline.
+    """Signals each touch after which its user stayed silent, once the watermark proves it.
 
     A signal is stored as soon as a touch is its user's last, and taken back if an event follows.
     """
@@ -154,8 +154,8 @@ class AbandonedJourneyStream(WatermarkedJob):
 
     def read(self) -> DataFrame:
         """The signals whose deadline has passed."""
-        due = self.ledger.read("signals").filter(F.col("ts_ms") < self.watermark_ms() - self.silence_ms)
-        return _net(due).drop("sign")
+        is_due = F.col("ts_ms") < self.watermark_ms() - self.silence_ms
+        return _net(self.ledger.read("signals").filter(is_due)).drop("sign")
 
     def _take(self, events: DataFrame, load: Load) -> None:
         new = flag_conversions(events, goals=self.goals)

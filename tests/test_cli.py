@@ -58,7 +58,7 @@ def test_a_query_is_run_by_name(spark, tmp_path):
         ("decode_tagged_history", "history-events/quarantine"),
     ],
 )
-def test_a_query_leaves_its_files_under_the_output_and_can_be_rerun(spark, tmp_path, query, written):
+def test_a_query_writes_under_the_output_and_can_be_rerun(spark, tmp_path, query, written):
     counts = []
     for _ in range(2):
         run(f"query {query}", data_dir("sf0.01"), tmp_path)

@@ -30,7 +30,7 @@ def asking(spark, *ids):
 
 def ids_on_disk(root):
     tables = (pq.ParquetFile(file).read().to_pydict() for file in root.rglob("*.parquet"))
-    return {value for table in tables for name in table if "user_id" in name for value in table[name]}
+    return set().union(*(table[name] for table in tables for name in table if "user_id" in name))
 
 
 @pytest.mark.parametrize("stop_at", ["_staged/links", "events", "report"])

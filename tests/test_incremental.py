@@ -88,7 +88,10 @@ def test_a_replay_takes_only_what_a_table_has_gained(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("kind", "latest"),
-    [(ConversionPathTable, "goal = '1' AND src = 'ga'"), (DeliveredCredit, "length(csv_text) > 500")],
+    [
+        (ConversionPathTable, "goal = '1' AND src = 'ga'"),
+        (DeliveredCredit, "length(csv_text) > 500"),
+    ],
 )
 def test_a_small_load_reads_and_writes_little_of_a_long_history(spark, tmp_path, kind, latest):
     rows = read_table(spark, data_dir("sf0.01"), kind.table)
@@ -98,5 +101,6 @@ def test_a_small_load_reads_and_writes_little_of_a_long_history(spark, tmp_path,
     with scanned_folders() as read:
         table.apply(frame(spark, kind.table, [one_more]), "small")
     stored = rows_in(tmp_path, ["*/000001-*"]) - rows_in(tmp_path, ["report/000001-*"])
-    assert 0 < rows_in(tmp_path, [name for name in read if not name.startswith("report")]) < stored / 5
+    history_read = [name for name in read if not name.startswith("report")]
+    assert 0 < rows_in(tmp_path, history_read) < stored / 5
     assert rows_in(tmp_path, ["*/000002-*"]) - rows_in(tmp_path, ["report/000002-*"]) < stored / 20

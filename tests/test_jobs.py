@@ -159,7 +159,8 @@ def test_a_path_is_dated_by_its_last_touch_when_clocks_go_back(spark):
     events = [event(1, 1, change_ms - 600_000), event(2, 1, change_ms + 600_000)]
     events.append(event(3, 1, change_ms + 700_000, goal="1"))
     options = replace(STANDARD_OPTIONS, window=ReportWindow(0, 0, 2 * change_ms))
-    reports = event_reports(frame(spark, "touch_events", events), options, "minute", "Europe/Berlin")
+    log = frame(spark, "touch_events", events)
+    reports = event_reports(log, options, "minute", "Europe/Berlin")
     assert reports.filter("report = 'date_conv'").first().bucket == "2024-10-27:02-10"
 
 

@@ -305,7 +305,7 @@ def test_a_conversion_before_the_ad_is_not_its_effect(spark):
             events.append((user, 3 * 24 + 18, {"src": "dcm", "utm_campaign": "evening"}))
         if pick.random() < 0.05:
             events.append((user, 6 * 24, {"goal": "1"}))
-    rows = [event(n, user, T0 + hour * HOUR_MS, **more) for n, (user, hour, more) in enumerate(events)]
+    rows = [event(n, user, T0 + at * HOUR_MS, **more) for n, (user, at, more) in enumerate(events)]
     (lift,) = exposure_lift(frame(spark, "touch_events", rows)).collect()
     assert -50 < lift.extra_low < 0 < lift.extra_high < 50
 

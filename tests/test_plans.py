@@ -80,10 +80,13 @@ def test_with_a_hot_user_only_the_journeys_at_a_cut_are_shuffled_again(spark):
 
 
 def test_missing_values_are_dropped_in_the_scan(spark):
-    assert "IsNotNull(utm_source)" in plan_of(spark, "missing_value_filter").split("PushedFilters")[1]
+    pushed = plan_of(spark, "missing_value_filter").split("PushedFilters")[1]
+    assert "IsNotNull(utm_source)" in pushed
 
 
-@pytest.mark.parametrize(("name", "hot_key"), [("credit_trend", "date_conv"), ("channel_transitions", "from_state")])
+@pytest.mark.parametrize(
+    ("name", "hot_key"), [("credit_trend", "date_conv"), ("channel_transitions", "from_state")]
+)
 def test_no_shuffle_is_by_a_hot_key_alone(spark, name, hot_key):
     assert not re.search(rf"hashpartitioning\({hot_key}#\d+, \d+\)", plan_of(spark, name))
 

@@ -94,7 +94,7 @@ def test_a_file_delayed_by_weeks_loses_nothing(spark, folders, kind, settings, d
     ("kind", "column", "expected"),
     [(DailyCreditStream, "channel", [[channel("a")]]), (AbandonedJourneyStream, "event_id", [])],
 )
-def test_an_arrival_time_in_the_far_future_harms_nothing(spark, folders, deliver, kind, column, expected):
+def test_an_arrival_in_the_far_future_is_harmless(spark, folders, deliver, kind, column, expected):
     job = kind(spark, *folders)
     deliver(job, event(1, None, T0, received_at=moment(T0 + 40_000 * DAY_MS)))
     deliver(job, event(2, 1, T0, "a"), event(3, 1, T0 + 1, goal="1"), event(4, 2, T0))
