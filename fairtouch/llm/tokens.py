@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from fairtouch.llm.batches import binary_array, boundaries, flat_bytes, ranges
@@ -15,7 +16,8 @@ from fairtouch.llm.words import in_range, is_ascii_letter, is_blank
 _REMEMBERED_PIECES = 1_000_000
 _REMEMBERED_BYTES = 32 * 2**20
 _PIECES_PER_CALL = 256
-_STOPS = b".,;:!?"
+# These follow letters inside special tokens such as <|endoftext|>, which must not be cut.
+_TOKEN_MARKS = b"|>]_"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -66,54 +68,55 @@ class Encoder:
 
     def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_edges = flat_bytes(texts)
-        cuts = _piece_edges(data, text_edges)
+        is_cut = _sure_cuts(data)
+        is_cut[text_edges] = True
+        cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
-        slots = self._slots_of(pieces.dictionary.to_numpy(zero_copy_only=False))
-        slots = slots[pieces.indices.to_numpy()]
+        slots = self._slots_of(pieces.dictionary)[pieces.indices.to_numpy()]
         starts = self._edges[slots]
         sizes = self._edges[slots + 1] - starts
         return self._ids[ranges(starts, sizes)], boundaries(sizes)[cuts.searchsorted(text_edges)]
 
-    def _slots_of(self, pieces: np.ndarray) -> np.ndarray:
+    def _slots_of(self, pieces: pa.Array) -> np.ndarray:
         """Where the ids of these distinct pieces are remembered, after encoding the new ones."""
-        if len(self._slots) > _REMEMBERED_PIECES or self._bytes > _REMEMBERED_BYTES:
+        if len(self._pieces) > _REMEMBERED_PIECES or self._pieces.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        slots = np.array([self._slots.get(piece, -1) for piece in pieces], np.int64)
-        new = pieces[slots < 0]
-        # Pieces like these split apart again when joined, so many can share one call.
-        chains = [piece[:1] == b" " and piece[1:2].isalpha() for piece in new]
-        chained, single = new[chains].tolist(), new[np.logical_not(chains)].tolist()
-
-        calls = range(0, len(chained), _PIECES_PER_CALL)
-        joined = [b"".join(chained[at : at + _PIECES_PER_CALL]).decode() for at in calls]
-        ids, _ = self._encode_whole(joined)
-        byte_edges = boundaries(list(map(len, chained)))
-        self._remember(chained, ids, boundaries(self._token_bytes[ids]).searchsorted(byte_edges))
-        self._remember(single, *self._encode_whole([piece.decode() for piece in single]))
-        slots[slots < 0] = [self._slots[piece] for piece in new]
+        found = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        slots = np.full(len(pieces), -1)
+        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = np.flatnonzero(slots < 0)
+        slots[new] = len(self._pieces) + np.arange(len(new))
+        self._remember(pieces.take(new))
         return slots
 
-    def _remember(self, pieces: list[bytes], ids: np.ndarray, edges: np.ndarray) -> None:
-        self._slots.update(zip(pieces, range(len(self._slots), len(self._slots) + len(pieces))))
-        self._edges = np.concatenate([self._edges, len(self._ids) + edges[1:]])
+    def _remember(self, pieces: pa.Array) -> None:
+        """Encode pieces. Neighbours that are sure to split apart again share a call."""
+        data, edges = flat_bytes(pieces)
+        ends_call = ~_sure_cuts(data)[edges]
+        ends_call[::_PIECES_PER_CALL] = ends_call[-1] = True
+        texts = binary_array(data, edges[ends_call]).cast(pa.string())
+        ids, _ = self._encode_whole(texts.to_pylist())
+        id_edges = boundaries(self._token_bytes[ids]).searchsorted(edges[1:])
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._edges = np.concatenate([self._edges, len(self._ids) + id_edges])
         self._ids = np.concatenate([self._ids, ids])
-        self._bytes += sum(map(len, pieces))
 
     def _forget(self) -> None:
-        self._slots: dict[bytes, int] = {}
-        self._ids, self._edges, self._bytes = np.empty(0, self.dtype), np.zeros(1, np.int64), 0
+        self._pieces = pa.array([], pa.binary())
+        self._ids, self._edges = np.empty(0, self.dtype), np.zeros(1, np.int64)
 
 
 def _splits_at_words(settings: dict) -> bool:
-    """Whether the tokenizer is sure to begin a new token at each of :func:`_piece_edges`."""
+    """Whether the tokenizer begins a new token at each of the :func:`_sure_cuts`."""
+
+    def stays_whole(token: dict) -> bool:
+        content = np.frombuffer(token["content"].encode(), np.uint8)
+        reaches_out = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return _is_visible(content).all() and not reaches_out and not _sure_cuts(content).any()
+
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
-    plain_added_tokens = all(
-        not (token["lstrip"] or token["rstrip"] or token["single_word"])
-        and all(0x20 < byte < 0x7F and byte not in _STOPS for byte in token["content"].encode())
-        for token in settings.get("added_tokens", [])
-    )
     return (
-        plain_added_tokens
+        all(map(stays_whole, settings.get("added_tokens", [])))
         and not settings.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
@@ -124,14 +127,17 @@ def _splits_at_words(settings: dict) -> bool:
     )
 
 
-def _piece_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-    """Places at which the byte-level split pattern cuts, whatever stands further away."""
-    visible = in_range(data, 0x21, 0x7E)
-    is_stop = np.logical_or.reduce([data == stop for stop in _STOPS])
+def _sure_cuts(data: np.ndarray) -> np.ndarray:
+    """Before which bytes the byte-level split pattern cuts, whatever stands further away."""
+    visible, letter = _is_visible(data), is_ascii_letter(data)
+    ends_word = visible & ~letter & np.logical_and.reduce([data != mark for mark in _TOKEN_MARKS])
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible[:-1] & is_blank(data[1:]) | is_ascii_letter(data[:-1]) & is_stop[1:]
+    cuts[1:-1] = visible[:-1] & is_blank(data[1:]) | letter[:-1] & ends_word[1:]
     # Of the characters beyond ASCII, only some that begin with C2, E1, E2 or E3 are white space.
     opens_word = visible | (data > 0xC2) & ~in_range(data, 0xE1, 0xE3)
     cuts[: len(data[1:])] |= (data[:-1] == 0x20) & opens_word[1:]
-    cuts[text_edges] = True
-    return np.flatnonzero(cuts)
+    return cuts
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return in_range(data, 0x21, 0x7E)
