@@ -35,11 +35,14 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, into: str) -> DataFr
     The table is measured: broadcast if small, and else joined with hot keys salted. A key that may
     be null finds its match if it is wrapped in a struct on both sides.
     """
-    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
-    joined = Lookup(table.toDF("key", "value")).join(keyed, ["key"], "left")
-    name = free_name(rows, f"{into}_value")
-    unpacked = joined.select("row.*", F.col("value").alias(name))
-    return unpacked.withColumn(into, F.col(name)).drop(name)
+    entries = Lookup(table.toDF("key", "value"))
+    return _unpacked(entries.join(_packed(rows, key), ["key"], "left"), into)
+
+
+def attach(rows: DataFrame, key: Column, table: DataFrame, into: str) -> DataFrame:
+    """:func:`look_up` in a table that has an entry per document, so always by a shuffle."""
+    entries = table.toDF("key", "value").hint("shuffle_hash")
+    return _unpacked(_packed(rows, key).join(entries, "key", "left"), into)
 
 
 def store_and_release(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -93,3 +96,11 @@ def sum_before(
         .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_{name}") for name in values})
         .drop("_key", "_range", *carries)
     )
+
+
+def _packed(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.select(key.alias("key"), F.struct("*").alias("row"))
+
+
+def _unpacked(joined: DataFrame, into: str) -> DataFrame:
+    return joined.select(F.col("row").withField(into, F.col("value")).alias("row")).select("row.*")

@@ -30,7 +30,7 @@ from fairtouch.llm.batches import (
     small_batches,
     text_portions,
 )
-from fairtouch.llm.frames import free_name, look_up, store_and_release, task_count, with_fields
+from fairtouch.llm.frames import attach, free_name, store_and_release, task_count, with_fields
 from fairtouch.llm.planes import byte_planes, from_byte_planes
 from fairtouch.llm.words import Words, combine
 
@@ -66,7 +66,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, first_window: in
     spans = search.later_spans().select(F.struct("doc_id", "variant"), "spans")
 
     removed = free_name(docs, "spans")
-    marked = look_up(docs, F.struct(F.col("doc_id").cast("long"), search.variant), spans, removed)
+    marked = attach(docs, F.struct(F.col("doc_id").cast("long"), search.variant), spans, removed)
     cut = F.arrow_udf(_cut_texts, "text string, n_words long, n_removed long")
     done = with_fields(marked, cut("text", removed))
     return done.withColumn("removed", F.coalesce(removed, F.array())).drop(removed)
