@@ -29,7 +29,7 @@ from fairtouch.llm.batches import (
     ranges,
     small_batches,
 )
-from fairtouch.llm.frames import look_up, sum_before
+from fairtouch.llm.frames import attach, sum_before
 from fairtouch.llm.tokens import Encoder, read_definition
 from fairtouch.runtime import materialize_with, new_work_folder, spread
 
@@ -72,7 +72,7 @@ def pack_documents(
     queued = sum_before(shuffled, ["queue"], ["copy", "draw", "doc_id"], before=F.col("n_tokens"))
     places = queued.select("row", F.struct("queue", "copy", "before"))
 
-    placed = look_up(tokens, F.col("row"), places, "place")
+    placed = attach(tokens, F.col("row"), places, "place")
     return placed.select("doc_id", "source", "n_tokens", "ids", "place.*").mapInArrow(
         partial(_cut, schedule, window),
         "doc_id long, copy long, source string, start long, length long, doc_tokens long, "
