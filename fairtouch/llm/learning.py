@@ -23,12 +23,19 @@ def is_held_out(doc_id: Column) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` for at most ``most`` ids. No text is shuffled.
 
-    Labels other than 0 and 1 are ignored, and an id that has both counts as 1.
+    Labels other than 0 and 1 are ignored, and an id that has both counts as 1. Exact copies are one
+    example, or a large group of them would outweigh all else.
     """
     known = labels.filter(F.col("label").cast("int").isin(0, 1)).dropna(subset="doc_id")
     known = known.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
     chosen = materialize(hashed_sample(materialize(known), "doc_id", most))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", "text")
+    originals = (
+        texts.join(F.broadcast(chosen), "doc_id")
+        .groupBy("label", F.xxhash64("text"))
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    return texts.join(F.broadcast(materialize(originals.select("doc_id", "label"))), "doc_id")
 
 
 def collect_examples(sample: DataFrame, features: Column) -> tuple[pa.Array, np.ndarray]:

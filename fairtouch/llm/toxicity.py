@@ -40,8 +40,13 @@ IDENTITY_TERMS = (
 
 # The G statistic that chance exceeds for one term in a hundred.
 _SIGNIFICANT = 6.63
-_SPARSITY = 10.0
-_RIDGE = 0.01
+_LEAST_RATIO = 2
+_SPARSITY = 50.0
+# Some texts are labelled toxic for nothing that their terms show. The fit needn't explain those.
+_UNEXPLAINED = 0.03
+_RIDGE = 0.003
+# With a lower bias, a term that the examples show only beside others would be too weak alone.
+_LEAST_BIAS = -3.5
 _SENTENCE_END = re.compile(r"[.!?\n]")
 
 
@@ -73,13 +78,13 @@ def train_toxicity(
     sample_rows: int = 50_000,
     vocabulary_size: int = 4096,
 ) -> ToxicityModel:
-    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``; 1 is toxic).
+    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 1 is toxic).
 
     At most ``sample_rows`` labelled documents, and as many kinds of counterfactual, are used. The
     features are the identity terms and up to ``vocabulary_size`` terms that are significantly more
     common in toxic texts. ``pairing`` weighs the counterfactual penalty; 0 turns it off.
 
-    Both classes weigh the same, however rare one is. Rows without an id or a label teach nothing.
+    The rarer class is weighted up, half way to balance. Rows without an id or a label teach nothing.
     Without a toxic example every score is below one half.
     """
     sample = labelled_sample(docs, labels, sample_rows)
@@ -101,7 +106,7 @@ def train_toxicity(
         .limit(sample_rows)
     )
     # The weaker the evidence for a term, the more its weight costs.
-    costs = _SPARSITY / np.array([strengths[term] for term in terms.tolist()])
+    costs = _SPARSITY / np.array([strengths[term] for term in terms.tolist()]) ** 2
     weights = _fit(examples, toxic, pairs.toArrow(), costs)
     used = weights[:-1] > 0
     return ToxicityModel(terms[used], weights[:-1][used], float(weights[-1]))
@@ -125,7 +130,7 @@ def _telling_terms(sample: DataFrame, most: int) -> dict[int, float]:
         sample.mapInArrow(_count_terms, "term long, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .filter(toxic * n_clean > clean * n_toxic)
+        .filter(toxic * n_clean > _LEAST_RATIO * clean * n_toxic)
         .select("term", statistic.alias("strength"))
         .filter(F.col("strength") > _SIGNIFICANT)
         .orderBy(F.desc("strength"), "term")
@@ -191,7 +196,7 @@ def _fit(examples: pa.Array, toxic: np.ndarray, pairs: pa.Table, costs: np.ndarr
     """The weights of the terms, followed by the bias."""
     size = len(costs)
     rows, features = _entries(examples)
-    importance = np.where(toxic == 1, (np.sum(toxic == 0) + 1) / (np.sum(toxic == 1) + 1), 1)
+    importance = ((np.sum(toxic == 0) + 1) / (np.sum(toxic == 1) + 1)) ** (toxic / 2)
     lost, gained = (_entries(pairs[name].combine_chunks()) for name in ("lost", "gained"))
     pair_rows, pair_features = map(np.concatenate, zip(lost, gained))
     signs = np.repeat([-1, 1], [len(lost[0]), len(gained[0])])
@@ -199,15 +204,16 @@ def _fit(examples: pa.Array, toxic: np.ndarray, pairs: pa.Table, costs: np.ndarr
 
     def gradient(values: np.ndarray) -> np.ndarray:
         weights, bias = values[:-1], values[-1]
-        logits = np.bincount(rows, weights[features], len(toxic)) + bias
-        errors = importance * (sigmoid(logits) - toxic)
+        chance = sigmoid(np.bincount(rows, weights[features], len(toxic)) + bias)
+        explained = toxic * chance / (chance + _UNEXPLAINED * (1 - chance))
+        errors = importance * (chance - explained)
         changes = pair_weights * np.bincount(pair_rows, signs * weights[pair_features], len(pairs))
         fit = np.bincount(features, errors[rows], size)
         fairness = 2 * np.bincount(pair_features, signs * changes[pair_rows], size)
         # The empty text counts as one clean example.
         return np.append(fit + fairness + costs + _RIDGE * weights, errors.sum() + sigmoid(bias))
 
-    return minimise(gradient, lowest=np.append(np.zeros(size), -np.inf))
+    return minimise(gradient, lowest=np.append(np.zeros(size), _LEAST_BIAS))
 
 
 def _entries(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
