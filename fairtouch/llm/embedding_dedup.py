@@ -109,7 +109,7 @@ def _members(vectors: DataFrame, cell_rows: int, probes: int | None, sample_rows
     return (
         store_and_release(assigned.drop("content"))[0]
         .withColumn("here", F.explode("cells"))
-        .withColumn("cell", F.xxhash64("scope", "here"))
+        .withColumns({"cell": F.xxhash64("scope", "here"), "is_guest": F.expr("here != cells[0]")})
         .drop("scope")
     )
 

@@ -76,8 +76,10 @@ def group_fingerprints(
 
     grids = _grids(found["rows"], max_distance, segment_bits)
     cells = [F.xxhash64(F.lit(mask), F.col("point").bitwiseAND(F.lit(mask))) for mask in grids]
-    members = distinct.withColumn("point", _popcounts(F.col("fingerprint"), segment_bits)).select(
-        F.explode(F.array(*cells)).alias("cell"), "id", "fingerprint", "point"
+    members = (
+        distinct.select("id", "fingerprint", F.lit(False).alias("is_guest"))
+        .withColumn("point", _popcounts(F.col("fingerprint"), segment_bits))
+        .withColumn("cell", F.explode(F.array(*cells)))
     )
     compare = partial(_links, max_distance, segment_bits)
     links = compare_in_cells(members, block_rows, compare, "id long, other long")

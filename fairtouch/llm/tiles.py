@@ -20,21 +20,28 @@ def compare_in_cells(
 ) -> DataFrame:
     """Hand batches of whole tiles to ``compare``; two members of a cell meet in exactly one tile.
 
-    ``members`` has a ``cell`` and an ``id``. A cell of more than ``block_rows`` is hashed into
-    blocks of about that size, and every two blocks make a tile, so a crowded cell is spread over
-    the cluster. Batches come sorted by ``tile``, and :func:`meet` tells by ``side`` which pairs of
-    a tile to compare.
+    ``members`` has a ``cell``, an ``id`` and ``is_guest``; two guests needn't meet. A cell of more
+    than ``block_rows`` is hashed into blocks of about that size, and every two blocks make a tile,
+    so a crowded cell is spread over the cluster. Batches come sorted by ``tile``, and :func:`meet`
+    tells by ``side`` which pairs of a tile to compare.
     """
-    crowded = members.groupBy("cell").count().filter(F.col("count") > block_rows)
-    counted = crowded.select("cell", F.ceil(F.col("count") / block_rows))
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("id"), blocks), F.col("other")
+    guest = F.col("is_guest")
+    kinds = {"own": ~guest, "guests": guest}
+    counts = [F.ceil(F.count_if(kind) / block_rows).alias(name) for name, kind in kinds.items()]
+    blocks = F.when(F.count("*") > block_rows, F.struct(*counts))
+    crowded = members.groupBy("cell").agg(blocks.alias("blocks")).dropna()
+
+    # The blocks of guests are numbered after the others, and are paired only with those.
+    draw, own_blocks, guest_blocks = F.xxhash64("id"), F.col("blocks.own"), F.col("blocks.guests")
+    own = F.when(guest, own_blocks + F.pmod(draw, guest_blocks)).otherwise(F.pmod(draw, own_blocks))
+    last_partner = own_blocks + F.when(guest, 0).otherwise(guest_blocks) - 1
+    own, other = F.zeroifnull(own), F.col("other")
     tiled = (
-        look_up(members, F.col("cell"), counted, "blocks")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        look_up(members, F.col("cell"), crowded, "blocks")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(last_partner, F.lit(0)))))
         .withColumn("tile", F.xxhash64("cell", F.least(own, other), F.greatest(own, other)))
         .withColumn("side", F.signum(own - other).cast("byte"))
-        .drop("cell", "blocks", "other")
+        .drop("cell", "blocks", "other", "is_guest")
     )
 
     def each_batch(batches: Batches) -> Batches:
