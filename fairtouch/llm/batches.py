@@ -39,11 +39,16 @@ def portions(sizes: np.ndarray, about: int) -> Iterator[slice]:
 
 def text_portions(texts: pa.Array) -> Iterator[slice]:
     """Slices of a string or binary array that are small enough to be worked on at once."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), _BATCH_BYTES)
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    total = int(sizes.sum())
+    return portions(sizes, total // max(round(total / _BATCH_BYTES), 1) + 1)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
-    """Cut batches by the size of their string or binary ``column``."""
+    """Cut a task's batches by the size of their string or binary ``column``."""
+    # Workers outlive tasks, and would hold on to the peaks of numpy's and of Arrow's allocator.
+    for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+        pool.release_unused()
     return (batch[part] for batch in batches for part in text_portions(batch[column]))
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from fairtouch.operators.skew import Lookup
 from fairtouch.runtime import configured, materialize, materialize_with, parallelism
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * 2**20}
 
 
 def free_name(rows: DataFrame, name: str) -> str:
@@ -45,9 +47,14 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, into: str) -> DataFra
     return _unpacked(_packed(rows, key).join(entries, "key", "left"), into)
 
 
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Python workers get text in small batches, which keeps their memory low."""
+    return configured(spark, _SMALL_BATCHES)
+
+
 def store_and_release(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` with metrics, and free the disk of the shuffles behind them at once."""
-    with configured(rows.sparkSession, _RELEASE_SHUFFLES):
+    with configured(rows.sparkSession, _RELEASE_SHUFFLES | _SMALL_BATCHES):
         return materialize_with(rows, **metrics) if metrics else (materialize(rows), {})
 
 

@@ -29,7 +29,7 @@ from fairtouch.llm.batches import (
     ranges,
     small_batches,
 )
-from fairtouch.llm.frames import attach, sum_before
+from fairtouch.llm.frames import attach, small_arrow_batches, sum_before
 from fairtouch.llm.tokens import Encoder, read_definition
 from fairtouch.runtime import materialize_with, new_work_folder, spread
 
@@ -164,7 +164,8 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         .withColumns({"row": F.monotonically_increasing_id(), "digest": F.xxhash64("ids")})
     )
     folder = new_work_folder(docs.sparkSession, "tokens")
-    tokens.write.parquet(folder, compression="zstd")
+    with small_arrow_batches(docs.sparkSession):
+        tokens.write.parquet(folder, compression="zstd")
     return docs.sparkSession.read.schema(tokens.schema).parquet(folder)
 
 

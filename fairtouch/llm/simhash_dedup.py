@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fairtouch.llm.frames import look_up, store_and_release
 from fairtouch.llm.tiles import compare_in_cells, meet, with_components
 from fairtouch.operators.components import merge_links
-from fairtouch.runtime import materialize, materialize_with
+from fairtouch.runtime import materialize_with
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**15
@@ -69,7 +69,7 @@ def group_fingerprints(
     """
     if 64 % segment_bits or not 0 <= max_distance < 64 // segment_bits:
         raise ValueError("segments must divide 64 bits, and be more than max_distance")
-    rows = materialize(rows.select(F.col("doc_id").cast("long"), "fingerprint"))
+    rows, _ = store_and_release(rows.select(F.col("doc_id").cast("long"), "fingerprint"))
     holders = [F.min("doc_id").alias("id"), F.max("doc_id").alias("last_id")]
     distinct = rows.dropna().groupBy("fingerprint").agg(*holders)
     distinct, found = materialize_with(distinct, rows=F.count("*"))

@@ -34,8 +34,8 @@ from fairtouch.llm.frames import attach, free_name, store_and_release, task_coun
 from fairtouch.llm.planes import byte_planes, from_byte_planes
 from fairtouch.llm.words import Words, combine
 
-_CHUNK_WINDOWS = 1_500_000
-_BUCKET_WINDOWS = 1_500_000
+_CHUNK_WINDOWS = 750_000
+_BUCKET_WINDOWS = 1_000_000
 _BYTES_PER_WORD = 6
 # Two short windows with one name only make a candidate too many, so their names can be short.
 _SHORT_NAME = np.uint64(2**48 - 1)
@@ -67,7 +67,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, first_window: in
 
     removed = free_name(docs, "spans")
     marked = attach(docs, F.struct(F.col("doc_id").cast("long"), search.variant), spans, removed)
-    cut = F.arrow_udf(_cut_texts, "text string, n_words long, n_removed long")
+    # Without the mark, a later filter on the result would make Spark cut every text twice.
+    cut = F.arrow_udf(_cut_texts, "text string, n_words long, n_removed long").asNondeterministic()
     done = with_fields(marked, cut("text", removed))
     return done.withColumn("removed", F.coalesce(removed, F.array())).drop(removed)
 
@@ -170,6 +171,7 @@ def _deal_texts(length: int, is_last: bool, buckets: int, batches: Batches) -> B
         if sum(len(part.docs) for part in chunk) >= _CHUNK_WINDOWS:
             full, chunk = _Windows.concat(chunk), []
             yield _deal(full, buckets)
+            del full
     yield _deal(_Windows.concat(chunk), buckets)
 
 
@@ -195,17 +197,24 @@ def _deal_stored(buckets: int, batches: Batches) -> Batches:
 
 
 def _deal(windows: _Windows, buckets: int) -> pa.RecordBatch:
-    """Address a chunk in document order: of each name, only the first and last occurrence ask."""
-    order, starts, sizes = _group(windows.names)
-    first, last = np.minimum.reduceat(order, starts), np.maximum.reduceat(order, starts)
-    kinds = np.full(len(order), _FOLLOWS, np.uint8)
-    kinds[order[windows.docs[order] > np.repeat(windows.docs[first], sizes)]] = _REPEATS
-    kinds[first] = kinds[last] = _ASKS
+    """Address the windows of a chunk: those that ask to their name's bucket, and the rest home."""
+    kinds = _kinds(windows)
     to = windows.names % np.uint64(buckets)
     to[kinds != _ASKS] = windows.take(kinds != _ASKS).homes(buckets)
     return _parcels(windows, to, kinds)
 
 
+def _kinds(windows: _Windows) -> np.ndarray:
+    """In a chunk that is in document order, only the first and last occurrence of a name ask."""
+    order, starts, sizes = _group(windows.names)
+    first, last = np.minimum.reduceat(order, starts), np.maximum.reduceat(order, starts)
+    is_later = windows.docs[order] > np.repeat(windows.docs[first], sizes)
+    kinds = np.full(len(windows.names), _ASKS, np.uint8)
+    kinds[order] = np.where(is_later, _REPEATS, _FOLLOWS)
+    kinds[first] = kinds[last] = _ASKS
+    return kinds
+
+
 def _answer(later_only: bool, buckets: int, batches: Batches) -> Batches:
     """Send home the windows of one bucket that another document, or an earlier one, also has."""
     asking = []
@@ -280,10 +289,13 @@ def _spans(length: int, batches: Batches) -> Batches:
 
 
 def _group(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order that brings equal names together, and the start and size of each group in it."""
+    """The indices of the names that occur repeatedly, grouped, and each group's start and size."""
     order = np.argsort(names)
+    in_pair = np.zeros(len(names) + 1, bool)
+    in_pair[1:-1] = np.diff(names[order]) == 0
+    order = order[in_pair[:-1] | in_pair[1:]]
     starts = run_starts(names[order])
-    return order, starts, np.diff(starts, append=len(names))
+    return order, starts, np.diff(starts, append=len(order))
 
 
 def _parcels(windows: _Windows, buckets: np.ndarray, kinds: np.ndarray | int) -> pa.RecordBatch:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtouch.llm.batches import Batches, binary_array, list_array, small_batches
-from fairtouch.llm.frames import look_up, sum_before
+from fairtouch.llm.frames import look_up, small_arrow_batches, sum_before
 from fairtouch.llm.planes import UNITS, compress_planes, decompress_planes
 from fairtouch.llm.tokens import Encoder, read_definition
 
@@ -69,9 +69,9 @@ def write_token_files(
         .sortWithinPartitions("doc_id", "digest")
         .mapInArrow(partial(_write_shard, encoder, chunk_ids, unit, level), _CHUNKS)
     )
-    chunks.write.option("parquet.enable.dictionary", "false").parquet(
-        f"{path}/chunks", compression="none"
-    )
+    with small_arrow_batches(spark):
+        writer = chunks.write.option("parquet.enable.dictionary", "false")
+        writer.parquet(f"{path}/chunks", compression="none")
 
     entries = _table(spark, f"{path}/chunks", _CHUNKS).selectExpr(
         "shard",
