@@ -30,7 +30,7 @@ from fairtouch.llm.batches import (
     small_batches,
 )
 from fairtouch.llm.frames import attach, small_arrow_batches, sum_before
-from fairtouch.llm.tokens import Encoder, read_definition
+from fairtouch.llm.tokens import Encoder
 from fairtouch.runtime import materialize_with, new_work_folder, spread
 
 # Credit is counted in fixed point, which leaves room for 2**47 tokens in a queue.
@@ -63,7 +63,7 @@ def pack_documents(
     """
     if window < 1 or min_quantum <= 0 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("window and min_quantum must be positive, and no weight negative")
-    tokens = _tokenized(docs, tokenizer_path, end_id)
+    tokens = _tokenized(docs, Encoder(tokenizer_path, end_id))
     queue, schedule = _queues(tokens, weights, window, min_quantum)
 
     rows = tokens.select("row", "doc_id", "source", "digest", "n_tokens", queue.alias("queue"))
@@ -147,12 +147,10 @@ class _Schedule(NamedTuple):
         return self.served(own, rounds), self.served(own, rounds + 1), output
 
 
-def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+def _tokenized(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """The ids of each row, stored as a table in which every ``row`` has a number of its own."""
-    definition = read_definition(tokenizer_path)
 
     def encode(batches: Batches) -> Batches:
-        encoder = Encoder(definition, end_id)
         for batch in small_batches(batches, "text"):
             ids, edges = encoder.encode(batch["text"])
             columns = [batch["doc_id"], batch["source"], np.diff(edges), binary_array(ids, edges)]
@@ -165,7 +163,7 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     )
     folder = new_work_folder(docs.sparkSession, "tokens")
     with small_arrow_batches(docs.sparkSession):
-        tokens.write.parquet(folder, compression="zstd")
+        tokens.write.option("parquet.enable.dictionary", "false").parquet(folder)
     return docs.sparkSession.read.schema(tokens.schema).parquet(folder)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from fairtouch.llm.batches import Batches, binary_array, list_array, small_batches
 from fairtouch.llm.frames import look_up, small_arrow_batches, sum_before
 from fairtouch.llm.planes import UNITS, compress_planes, decompress_planes
-from fairtouch.llm.tokens import Encoder, read_definition
+from fairtouch.llm.tokens import Encoder
 
 _CHUNKS = (
     "shard int, position long, n_ids int, unit string, planes array<binary>, "
@@ -60,10 +60,10 @@ def write_token_files(
     spark = docs.sparkSession
     text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     shards = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / shard_bytes))
-    encoder = partial(Encoder, read_definition(tokenizer_path), end_id)
+    encoder = Encoder(tokenizer_path, end_id)
     chunks = (
         # The input partition parts a heap of equal rows, whose order makes no difference.
-        docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), F.spark_partition_id(), "text")
+        docs.selectExpr("bigint(doc_id)", "xxhash64(text)", "spark_partition_id()", "text")
         .toDF("doc_id", "digest", "origin", "text")
         .repartitionByRange(shards, "doc_id", "digest", "origin")
         .sortWithinPartitions("doc_id", "digest")
@@ -110,11 +110,11 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def read_ids(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
     """The stream from ``start`` up to ``end``, as rows of ``start`` and ``ids`` (uint32).
 
-    The index tells which shards to scan, and only the chunks in question are decompressed.
+    The index tells which files to open, and only the chunks in question are decompressed.
     """
     wanted = chunk_index(spark, path).filter(f"start < {end:d} AND start + n_ids > {start:d}")
-    first, last = wanted.agg(F.min("shard"), F.max("shard")).first()
-    chunks = _table(spark, f"{path}/chunks", _CHUNKS).filter(F.col("shard").between(first, last))
+    files = [f"{path}/chunks/{row.file}" for row in wanted.select("file").distinct().collect()]
+    chunks = spark.read.schema(_CHUNKS).parquet(*files)
     key = F.struct("shard", "position")
     chunks = look_up(chunks, key, wanted.select(key, "start"), "start").dropna(subset="start")
 
@@ -131,9 +131,11 @@ def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _write_shard(new_encoder, chunk_ids: int, unit: str, level: int, batches: Batches) -> Batches:
+def _write_shard(
+    encoder: Encoder, chunk_ids: int, unit: str, level: int, batches: Batches
+) -> Batches:
     shard = TaskContext.get().partitionId()
-    for position, ids, docs in _chunks(new_encoder(), batches, chunk_ids):
+    for position, ids, docs in _chunks(encoder, batches, chunk_ids):
         yield pa.record_batch(
             {
                 "shard": pa.array([shard], pa.int32()),

@@ -25,27 +25,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def read_definition(path: str) -> str:
-    """The content of a tokenizer file. It is sent to the tasks, which needn't see the file."""
-    return Path(path).read_text(encoding="utf-8")
-
-
 class Encoder:
-    """Encodes texts without special tokens, and ends each with ``end_id``. One serves a task.
+    """Encodes texts without special tokens, and ends each with ``end_id``.
+
+    Every task gets a copy of the encoder, so executors needn't see the tokenizer's file.
 
     A byte-level BPE tokenizer never merges across words. With such a one, texts are cut into
     pieces at word borders and the library encodes each distinct piece once, which gives the same
     ids several times faster. Any other tokenizer gets the whole texts.
     """
 
-    def __init__(self, definition: str, end_id: int):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def __init__(self, tokenizer_path: str, end_id: int):
+        definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        settings = json.loads(definition)
-        self._by_piece = _splits_at_words(settings)
+        self._by_piece = _splits_at_words(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 2**16 else "<u4")
         # In a byte-level vocabulary every character stands for one byte.
@@ -62,6 +58,8 @@ class Encoder:
         return np.insert(ids, edges[1:], self._end_id), edges + np.arange(len(edges))
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         return np.fromiter(chain.from_iterable(ids), self.dtype), boundaries(list(map(len, ids)))

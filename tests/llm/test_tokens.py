@@ -11,16 +11,17 @@ from fairtouch.llm import tokens
 from fairtouch.llm.planes import UNITS, compress_planes, decompress_planes
 from fairtouch.llm.queries import TOKENIZER
 from fairtouch.llm.token_files import chunk_index, read_documents, read_ids, write_token_files
-from fairtouch.llm.tokens import Encoder, read_definition, tokenizer_file
+from fairtouch.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, token_ids, unpack_ids
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.,!?'aZ7é中🙂", "  ", "'s", "<|endoftext|>"]
-TEXTS = st.one_of(st.none(), st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
+SPACES = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000", "  "]
+FRAGMENTS = st.sampled_from([*SPACES, *".,!#|<'alZ7é中🙂", "'s", "'l", "<|endoftext|>"])
+TEXTS = st.one_of(st.none(), st.text(), st.lists(FRAGMENTS, max_size=30).map("".join))
 
 
 @pytest.fixture(scope="module")
 def encoder():
-    return Encoder(read_definition(tokenizer_file(TOKENIZER)), 0)
+    return Encoder(tokenizer_file(TOKENIZER), 0)
 
 
 def encode(encoder, texts):
@@ -42,7 +43,7 @@ def test_a_full_memory_starts_over(encoder, monkeypatch):
 
 def test_another_kind_of_tokenizer():
     name = "word_bpe_49k.json"
-    encoder = Encoder(read_definition(tokenizer_file(name)), 0)
+    encoder = Encoder(tokenizer_file(name), 0)
     assert encode(encoder, ODD_TEXTS) == [token_ids(text, name) for text in ODD_TEXTS]
 
 
@@ -59,8 +60,8 @@ def test_store_round_trip(spark, tmp_path, unit):
     texts = [*ODD_TEXTS, prose(rng, 20_000), *(prose(rng, rng.randrange(60)) for _ in range(200))]
     rows = sorted(zip(rng.sample(range(-999, 999), len(texts)), texts))
     rows = [(None, "no id"), rows[0], *rows]
-    store = str(tmp_path / "store")
-    write_token_files(documents(spark, rows), store, tokenizer_file(TOKENIZER), chunk_ids=256, unit=unit)
+    docs, store = documents(spark, rows), str(tmp_path / "store")
+    write_token_files(docs, store, tokenizer_file(TOKENIZER), chunk_ids=256, unit=unit)
 
     stream, expected = [], []
     for doc_id, text in rows:
