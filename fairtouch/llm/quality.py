@@ -94,8 +94,8 @@ def score_quality(
     mean = (total["good"] + 1) / (total["docs"] + 2)
 
     good, size = F.col("good"), F.col("docs")
-    paths = rows.groupBy("host", "folder").agg(F.count("*").alias("docs"), F.sum(good).alias("good"))
-    paths = materialize(paths)
+    counts = [F.count("*").alias("docs"), F.sum(good).alias("good")]
+    paths = materialize(rows.groupBy("host", "folder").agg(*counts))
     hosts = materialize(paths.groupBy("host").agg(*_summary()))
     path_weight = _concentration(hosts, mean)
     host_weight = _concentration(hosts.agg(*_summary()), mean)

@@ -69,7 +69,7 @@ def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality of each document. They have no URL: the source is the host, the language the path."""
+    """Each document's quality. For lack of a URL, its source is the host, its language the path."""
     docs = spread(_table(spark, data_dir, "documents"))
     model = train_quality(docs, _training_labels(spark, data_dir, "quality"))
     scored = score_quality(docs, model, F.col("source"), F.concat("lang", F.lit("/")))
@@ -100,7 +100,8 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     number = F.regexp_extract(url_path(F.col("url")), "/([0-9]+)[^0-9]*$", 1).try_cast("long")
     pages = _table(spark, data_dir, "pages").select("page_id", "url", number.alias("doc_id"))
     labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("good"))
-    judged = judge_urls(Lookup(labels).join(pages, ["doc_id"], "left"), F.expr("good = 0"), URL_RULES)
+    labelled = Lookup(labels).join(pages, ["doc_id"], "left", rescanned=True)
+    judged = judge_urls(labelled, F.expr("good = 0"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
 
 
@@ -129,11 +130,11 @@ def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of the corpus in windows of 1,024 tokens that each mirror its mix of sources."""
-    return packed_pieces(_table(spark, data_dir, "documents"))
+    return packed_pieces(_table(spark, data_dir, "documents")).drop("ids")
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The layout of ``docs`` in windows of 1,024 tokens, with a checksum of each piece's ids."""
+    """The pieces of ``docs`` in windows of 1,024 tokens, with their ids and a checksum of them."""
     return pack_documents(docs, tokenizer_file(TOKENIZER), window=1024).select(
         "doc_id",
         "start",
@@ -144,6 +145,7 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
         "offset",
         "source",
         "copy",
+        "ids",
     )
 
 

@@ -78,14 +78,14 @@ def train_toxicity(
     sample_rows: int = 50_000,
     vocabulary_size: int = 4096,
 ) -> ToxicityModel:
-    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 1 is toxic).
+    """Learn from ``docs`` with ``text`` and ``labels`` with ``label`` (1: toxic), by ``doc_id``.
 
     At most ``sample_rows`` labelled documents, and as many kinds of counterfactual, are used. The
     features are the identity terms and up to ``vocabulary_size`` terms that are significantly more
     common in toxic texts. ``pairing`` weighs the counterfactual penalty; 0 turns it off.
 
-    The rarer class is weighted up, half way to balance. Rows without an id or a label teach nothing.
-    Without a toxic example every score is below one half.
+    The rarer class is weighted up, half way to balance. Rows without an id or a label teach
+    nothing. Without a toxic example every score is below one half.
     """
     sample = labelled_sample(docs, labels, sample_rows)
     groups = [Words.terms(pa.array(group, pa.string())).hashes() for group in identity_terms]

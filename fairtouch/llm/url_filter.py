@@ -56,12 +56,12 @@ def judge_urls(
     significance: float = 3.0,
     levels: int = 6,
 ) -> DataFrame:
-    """Add to each row with a ``url`` its ``host``, ``path``, ``rule``, ``template``, ``bad_share``
-    and ``verdict``.
+    """Judge each row by its ``url``.
 
-    The longest fitting rule decides, and of two equally long a blocking one. Other pages are blocked
-    if ``bad_share`` reaches ``purity``. The tree learns from the rules' verdicts and, elsewhere,
-    from ``is_bad``, which is null for a page without a label. A prior counts as ``prior_pages``. A
+    Adds ``host``, ``path``, ``rule``, ``template``, ``bad_share`` and ``verdict``. The longest
+    fitting rule decides, and of two equally long a blocking one. Other pages are blocked if
+    ``bad_share`` reaches ``purity``. The tree learns from the rules' verdicts and, elsewhere, from
+    ``is_bad``, which is null for a page without a label. A prior counts as ``prior_pages``. A
     branch stands out with ``min_labels`` and a z-score of ``significance``. The last of the tree's
     ``levels`` holds all the rest of a path.
 
@@ -154,7 +154,8 @@ def _grow(shapes: DataFrame, level: int, min_labels: int, significance: float) -
 
     grown = look_up(shapes, edge, named.select("edge", "branch"), "branch")
     step = F.when(F.col("segment").isNotNull(), F.coalesce("branch", F.lit("*")))
-    return grown.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "branch")
+    template = F.concat_ws("/", "template", step)
+    return grown.withColumn("template", template).drop("segment", "branch")
 
 
 def _with_bad_share(shapes: DataFrame, overall: float, prior_pages: float) -> DataFrame:

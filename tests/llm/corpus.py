@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from fairtouch.llm.queries import TOKENIZER
 from fairtouch.llm.tokens import tokenizer_file
 from fairtouch.runtime import local_frame
+from tests.support import physical_plan
 
 DOCUMENTS = "doc_id long, text string, source string"
 # Names that the operators use for their own columns.
@@ -71,4 +72,4 @@ def unpack_ids(ids):
 
 
 def runs_python(frame) -> bool:
-    return bool(re.search("Python|Pandas|Arrow", frame._jdf.queryExecution().executedPlan().toString()))
+    return bool(re.search("Python|Pandas|Arrow", physical_plan(frame)))

@@ -9,8 +9,8 @@ UNUSABLE = [None, [], [0.0] * 8, [1.0] * 7 + [None], [float("nan")] * 8, [float(
 
 
 def groups(spark, rows, **options):
-    frame = with_clashes(local_frame(spark, rows, "vec_id long, embedding array<double>, label int"))
-    found = embedding_groups(frame, 0.93, "label", **options).collect()
+    frame = local_frame(spark, rows, "vec_id long, embedding array<double>, label int")
+    found = embedding_groups(with_clashes(frame), 0.93, "label", **options).collect()
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
     assert len(found) == len({row.vec_id for row in found})
     return {row.vec_id: (row.n_links, row.component_id) for row in found}

@@ -84,7 +84,7 @@ def test_junk_weighs_less_and_a_source_without_weight_gets_nothing(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_nothing_to_mix(spark, rows):
-    assert [(r.target, r.copies) for r in mix(documents(spark, rows)).collect()] == [(0, 0)] * len(rows)
+    assert mix(documents(spark, rows)).select("target", "copies").collect() == [(0, 0)] * len(rows)
 
 
 def test_running_sums_carry_across_ranges(spark):

@@ -40,7 +40,8 @@ def assert_exact_cover(pieces, rows, window):
 def test_every_window_is_full_and_mirrors_the_corpus(spark, either_size):
     rows = corpus(["web", "web", "web", "books", "code", None])
     rows += [(-at - 1, text, f"tiny {at}") for at, text in enumerate(ODD_TEXTS)]
-    rows += [(-20, "long " * 30_000, "books"), *rows[:3] * 2, (None, "a", "web"), (None, "b", "web")]
+    rows += [(-20, "long " * 30_000, "books"), *rows[:3] * 2]
+    rows += [(None, "a", "web"), (None, "b", "web")]
     pieces = in_order(pack(spark, rows, window=256))
     assert_exact_cover(pieces, rows, 256)
     assert in_order(pack(spark, rows[::-1], partitions=5, window=256)) == pieces

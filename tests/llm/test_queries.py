@@ -53,7 +53,10 @@ def test_every_row_of_the_table_is_answered(spark, query, table, key):
 
 @pytest.mark.parametrize(
     ("query", "label", "verdict", "least_recall"),
-    [(queries.toxicity, "toxic", "predicted", 0.75), (queries.document_quality, "quality", "kept", 0.9)],
+    [
+        (queries.toxicity, "toxic", "predicted", 0.85),
+        (queries.document_quality, "quality", "kept", 0.97),
+    ],
 )
 def test_held_out_accuracy(spark, query, label, verdict, least_recall):
     truth = held_out_labels("sf0.1", label)
@@ -86,7 +89,8 @@ def test_each_stage_acts_on_planted_cases_and_odd_rows(spark):
     assert Counter(row[0] for row in rows) - Counter(row.doc_id for row in harmless) == {5: 1}
     assert sorted(row.doc_id for row in unique) == [0, 3, 4, 6, *range(9, len(texts))]
     changed = [row for row in cut if row.text != texts[row.doc_id]]
-    assert [(r.doc_id, f"{passage} {r.text}", r.n_chars - len(r.text)) for r in changed] == [(4, texts[4], 0)]
+    rest = texts[4].removeprefix(f"{passage} ")
+    assert [(row.doc_id, row.text, row.n_chars) for row in changed] == [(4, rest, len(rest))]
     assert len(cut) == len(unique)
     assert Counter(row.doc_id for row in mixed if row.source == "b") == {41: 3, 42: 3}
     assert {(row.size, row.n_words, row.row) for row in mixed} == {("extra",) * 3}

@@ -21,7 +21,7 @@ def brute_force(queries, candidates):
         return {
             vec_id: vector
             for vec_id, vector in rows
-            if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector)
+            if None not in (vec_id, vector) and None not in vector and math.isfinite(sum(vector))
         }
 
     result = []
@@ -40,8 +40,8 @@ def test_ties_and_odd_rows_across_tiles_and_merge_levels(spark):
     rng = random.Random(1)
     rows = [(vec_id, [rng.randint(-2, 2) for _ in range(4)]) for vec_id in range(-100, 200)]
     rows += [(vec_id, [1, 1, 1, 1]) for vec_id in range(200, 350)]
-    rows += [(400, None), (410, []), (420, [1, None, 1, 1]), (430, [9]), (440, [1] * 9), (None, [9])]
-    rows += rows[:40]
+    rows += [(400, None), (410, []), (420, [1, None, 1, 1]), (430, [9]), (440, [1] * 9)]
+    rows += [*rows[:40], (None, [9])]
     queries = [row for row in rows if (row[0] or 0) % 10 == 0]
     assert search(spark, queries, rows, tile_values=150, fan_in=3) == brute_force(queries, rows)
 

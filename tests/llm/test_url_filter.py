@@ -22,7 +22,7 @@ def test_parsing_and_the_longest_rule(spark):
     deep = "/a" * 50_000
     cases = {
         "http://WWW.Example.ORG/es/1?x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
-        "http://example.org/en/17.html": ("example.org", "/en/17.html", "example.org/en/1", "block"),
+        "http://example.org/en/17/": ("example.org", "/en/17/", "example.org/en/1", "block"),
         "http://example.org/ES/2": ("example.org", "/ES/2", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
         "x://com/de/?u=http://b.org/": ("com", "/de/", "com/de/", "block"),
@@ -42,7 +42,7 @@ def test_templates_are_merged_and_rejected_by_smoothed_purity(spark, either_size
         return "".join(chr(ord("g") + int(digit)) for digit in str(number))
 
     rows = [(f"http://a.net/{part}/{n}", False) for part in ("news", "blog") for n in range(60)]
-    rows += [(f"http://a.net/{part}/{slug(n)}", n > 0) for part in ("ads", "tag") for n in range(30)]
+    rows += [(f"http://a.net/{top}/{slug(n)}", n > 0) for top in ("ads", "tag") for n in range(30)]
     rows += [
         (f"http://b.net/user/{slug(n)}/{tab}", tab == "likes")
         for n in range(40)
