@@ -54,7 +54,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         length = F.when(was_cut, F.length("text")).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", length)
-    return cut.filter(~was_cut | F.expr("n_removed < n_words")).select(row.alias("row")).select("row.*")
+    remaining = cut.filter(~was_cut | F.expr("n_removed < n_words"))
+    return remaining.select(row.alias("row")).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out every row, repeats included, in windows of 1,024 tokens: one row for each piece."""
+    """Pack every row, repeats included, into windows of 1,024 tokens: each piece with its ids."""
     return queries.packed_pieces(docs)
 
 
