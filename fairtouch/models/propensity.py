@@ -14,6 +14,7 @@ from fairtouch.runtime import local_frame, materialize
 from fairtouch.sources.tables import write_table
 
 _SLOTS = 2**12
+_TABLE = "coefficients"
 _SCORE_MARGIN = 1e-6
 _SCORE_BINS = 10_000
 
@@ -54,12 +55,12 @@ class PropensityModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PropensityModel":
         """Read a model that :meth:`save` wrote."""
-        return cls(*spark.read.parquet(str(folder)).first())
+        return cls(*spark.read.parquet(f"{folder}/{_TABLE}").first())
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Replace ``folder`` with the model, as a table of one row."""
+        """Store the model in ``folder``, in place of any that is there."""
         row = local_frame(spark, [astuple(self)], "intercept double, weights array<double>")
-        write_table(row, str(folder), replace=True)
+        write_table(row, f"{folder}/{_TABLE}", replace=True)
 
     def score(self, paths: DataFrame, *columns: str) -> DataFrame:
         """``columns`` and a ``score`` strictly between 0 and 1, for every path with a channel."""

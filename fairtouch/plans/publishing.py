@@ -9,7 +9,7 @@ from fairtouch.operators.histories import history_events, rejected_histories
 from fairtouch.operators.journeys import number_journeys, summarize_journeys
 from fairtouch.operators.paths import decode_paths, rejected_paths
 from fairtouch.sources.deliveries import delivered_records, unusable_deliveries
-from fairtouch.sources.tables import QUARANTINE, write_table, write_tables
+from fairtouch.sources.tables import QUARANTINE, write_tables
 
 
 def publish_delivered_paths(deliveries: DataFrame, root: str) -> DataFrame:
@@ -36,9 +36,10 @@ def publish_touch_credit(paths: DataFrame, root: str, grain: str, zone: str = UT
     return write_tables(root, tables)["touches"]
 
 
-def publish_journeys(events: DataFrame, path: str) -> DataFrame:
-    """One row per converting or open journey of a raw event log."""
-    return write_table(summarize_journeys(number_journeys(key_events(events))), path, replace=True)
+def publish_journeys(events: DataFrame, root: str) -> DataFrame:
+    """One row per converting or open journey of a raw event log as ``journeys``."""
+    journeys = summarize_journeys(number_journeys(key_events(events)))
+    return write_tables(root, {"journeys": journeys})["journeys"]
 
 
 def publish_audiences(audience: DataFrame, path: str) -> DataFrame:

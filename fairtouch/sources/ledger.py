@@ -167,7 +167,7 @@ class Load:
         part: Column,
         merge: dict[str, Aggregate],
     ) -> None:
-        rows = materialize(rows)
+        rows, part = materialize(rows), part.cast("string")
         touched = self._parts(table, part_labels(rows, part)) if self.has(table) else []
         stored = self._ledger.scan(touched, rows.schema)
         values = [name for name in rows.columns if name not in keys]

@@ -100,7 +100,7 @@ def _unseen(events: DataFrame, load: Load, *columns: str | Column) -> DataFrame:
     are searched. Unlike state behind a watermark, this never takes a delayed event for a copy.
     """
     day = F.col("arrival_day")
-    events = events.withColumn("arrival_day", F.col("received_at").cast("date"))
+    events = events.withColumn("arrival_day", F.expr("string(date(received_at))"))
     fresh = events.select("event_id", *columns, day).distinct()
     if load.has(_SEEN):
         seen = load.stored(_SEEN, fresh.select("event_id"), part_labels(events, day))
