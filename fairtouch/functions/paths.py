@@ -9,11 +9,12 @@ NO_TOUCH_CHANNEL = "singleGoal"
 NO_TOUCH_TIME = 0
 
 TIME_PATTERN = "[0-9]{1,13}"
+# Our own exports copy whatever time an event has.
+ANY_TIME_PATTERN = "-?[0-9]{1,15}"
 
 # The repeats are possessive, which keeps matching linear and off the stack on very long paths.
 _ONLY_SEPARATORS = rf"\A(?:{PATH_SEPARATOR})++\z"
 _TRAILING_SEPARATORS = rf"(?<!{PATH_SEPARATOR})(?:{PATH_SEPARATOR})++\z"
-_TIMELINE = rf"\A{TIME_PATTERN}(?:{PATH_SEPARATOR}{TIME_PATTERN})*+(?:{PATH_SEPARATOR})*+\z"
 
 
 def has_items(column: str) -> Column:
@@ -30,9 +31,9 @@ def split_items(column: str) -> Column:
     return F.split(F.when(text.endswith(PATH_SEPARATOR), stripped).otherwise(text), PATH_SEPARATOR)
 
 
-def is_timeline(column: str) -> Column:
-    """Whether every item of a joined string is epoch milliseconds: 1 to 13 ASCII digits."""
-    return F.col(column).rlike(_TIMELINE)
+def is_timeline(column: str, time: str = TIME_PATTERN) -> Column:
+    """Whether every item of a joined string is epoch milliseconds, by default 1 to 13 digits."""
+    return F.col(column).rlike(rf"\A{time}(?:{PATH_SEPARATOR}{time})*+(?:{PATH_SEPARATOR})*+\z")
 
 
 def path_columns(touches: Column) -> dict[str, Column]:

@@ -1,7 +1,7 @@
 """The conversions that ad campaigns caused, by comparing exposed users with similar others.
 
-At the moment a user first meets a campaign, they are matched with all moments of the same week at
-which users had not met it yet and were alike in how lately and how often they had visited, seen ads
+At the moment a user first meets a campaign, they are matched with all moments at which users had
+not met it yet, were last seen on the same day, and had as lately and as often visited, seen ads
 and converted (Iacus, King and Porro, "Causal Inference without Balance Checking: Coarsened Exact
 Matching", 2012). Only what came before a moment describes it, and only what came after is its
 outcome. This is no experiment: targeting by traits that the log doesn't show still counts as lift,
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairtouch.functions.channels import AD_SERVERS, campaign_columns, comes_from
-from fairtouch.functions.times import HOUR_MS, WEEK_MS
+from fairtouch.functions.times import DAY_MS, HOUR_MS, WEEK_MS
 from fairtouch.operators.events import (
     CONTRACT,
     attributable,
@@ -163,7 +163,7 @@ def _stratum() -> Column:
         return F.floor(F.log(base, 1.5 + F.zeroifnull(count)))
 
     return F.struct(
-        F.floor(last_event / WEEK_MS).alias("week"),
+        F.floor(last_event / DAY_MS).alias("day"),
         how_long(F.col("moment") - last_event, 2.0).alias("silence"),
         how_long(last_event - F.col("visit_ms"), 8.0).alias("since_visit"),
         how_long(last_event - F.col("conversion_ms"), 32.0).alias("since_conversion"),

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from fairtouch.functions.arrays import as_set
 from fairtouch.functions.channels import source_of
-from fairtouch.functions.paths import PATH_SEPARATOR, has_items, is_timeline, split_items
+from fairtouch.functions.paths import (
+    PATH_SEPARATOR,
+    TIME_PATTERN,
+    has_items,
+    is_timeline,
+    split_items,
+)
 
 
 def pool(converting: DataFrame, unconverted: DataFrame) -> DataFrame:
@@ -43,9 +49,9 @@ def paths_per_source(sets: DataFrame) -> DataFrame:
     return members.groupBy("source").agg(F.sum("paths").alias("paths"))
 
 
-def decode_paths(paths: DataFrame) -> DataFrame:
+def decode_paths(paths: DataFrame, time: str = TIME_PATTERN) -> DataFrame:
     """The paths with a channel and a readable timeline, with arrays ``channels`` and ``times``."""
-    return with_channels(paths).filter(is_timeline("timeline")).withColumn("times", _times())
+    return with_channels(paths).filter(is_timeline("timeline", time)).withColumn("times", _times())
 
 
 def aligned_paths(paths: DataFrame) -> DataFrame:
@@ -58,18 +64,18 @@ def last_listed_time() -> Column:
     return F.element_at("times", -1)
 
 
-def rejection_reason() -> Column:
+def rejection_reason(time: str = TIME_PATTERN) -> Column:
     """Why :func:`decode_paths` leaves a row out; null if it doesn't."""
     return (
         F.when(~has_items("user_pathr"), "no_path")
         .when(~has_items("timeline"), "no_timeline")
-        .when(~is_timeline("timeline"), "bad_time")
+        .when(~is_timeline("timeline", time), "bad_time")
     )
 
 
-def rejected_paths(paths: DataFrame) -> DataFrame:
+def rejected_paths(paths: DataFrame, time: str = TIME_PATTERN) -> DataFrame:
     """The rows that :func:`decode_paths` leaves out, with the ``reason``."""
-    return paths.withColumn("reason", rejection_reason()).filter(F.isnotnull("reason"))
+    return paths.withColumn("reason", rejection_reason(time)).filter(F.isnotnull("reason"))
 
 
 def audit_paths(paths: DataFrame) -> DataFrame:

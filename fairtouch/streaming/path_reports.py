@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
 
+from fairtouch.functions.paths import ANY_TIME_PATTERN, TIME_PATTERN
 from fairtouch.functions.times import UTC, grain_named, month_of_label
-from fairtouch.operators.credit import REPORT_KEY
-from fairtouch.operators.paths import rejected_paths
-from fairtouch.plans.attribution import path_reports
+from fairtouch.operators.credit import REPORT_KEY, bucket_path_touches, credit_reports
+from fairtouch.operators.paths import decode_paths, rejected_paths
 from fairtouch.sources.csv_files import stream_paths
 from fairtouch.sources.ledger import Load
 from fairtouch.sources.tables import QUARANTINE
@@ -24,6 +24,7 @@ class PathReportStream(StreamJob):
 
     table = "conversion_paths"
     arrival_column = "exported_at"
+    time_pattern = TIME_PATTERN
 
     grain: str = "hour"
     zone: str = UTC
@@ -41,15 +42,18 @@ class PathReportStream(StreamJob):
         return self.ledger.read(QUARANTINE)
 
     def _stage(self, batch: DataFrame, load: Load) -> None:
-        gained = path_reports(batch, self.grain, self.zone)
+        paths = decode_paths(batch, self.time_pattern)
+        gained = credit_reports(bucket_path_touches(paths, self.grain, zone=self.zone), self.grain)
         load.add("reports", gained, REPORT_KEY, month_of_label("bucket"))
-        load.append(QUARANTINE, rejected_paths(batch))
+        load.append(QUARANTINE, rejected_paths(batch, self.time_pattern))
 
 
 @dataclass
 class CsvPathReportStream(PathReportStream):
     """The same reports from arriving path CSV, such as the exports of the path builder."""
 
+    time_pattern = ANY_TIME_PATTERN
+
     multiline: bool = False
 
     def _source(self, reader: DataStreamReader) -> DataFrame:

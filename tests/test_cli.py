@@ -34,7 +34,7 @@ def test_exported_paths_feed_the_main_job(spark, tmp_path):
         ("backfill --first-week 2024-01-08 --weeks 1", "touch_events", "*=2024-01-08/*.csv"),
         ("apply touch-dates", "conversion_paths", "report/*/part=2024-01"),
         ("stream-paths --grain day", "conversion_paths", "reports/*/part=2024-01"),
-        ("stream-events post-click --goals 1,2", "touch_events", "final/*/*.parquet"),
+        ("stream-events post-click --goals 1,2", "touch_events", "matches/*/*.parquet"),
     ],
 )
 def test_job_writes_its_output(spark, tmp_path, command, table, written):
