@@ -97,7 +97,7 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A page whose path ends in the number of a labelled document has that document's quality label.
     """
-    number = F.regexp_extract(url_path(F.col("url")), "/([0-9]+)[^0-9]*$", 1).try_cast("long")
+    number = F.regexp_extract(url_path(F.col("url")), "/([0-9]++)[^0-9]*+$", 1).try_cast("long")
     pages = _table(spark, data_dir, "pages").select("page_id", "url", number.alias("doc_id"))
     labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("good"))
     labelled = Lookup(labels).join(pages, ["doc_id"], "left", rescanned=True)
@@ -175,6 +175,6 @@ def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFra
 
 def _paragraphs(html: Column) -> Column:
     """The text of a page without its head, scripts, menus, comments and tags."""
-    unread = r"(?is)<!--.*?-->|<(head|script|style|nav|aside|footer)\b.*?</\1\s*>"
+    unread = r"(?is)<!--.*?(?:-->|\z)|<(head|script|style|nav|aside|footer)\b.*?(?:</\1\s*>|\z)"
     lines = F.regexp_replace(F.regexp_replace(html, unread, ""), r"(?i)<(p|br|div)\b[^<>]*>", "\n")
     return F.regexp_replace(lines, "<[^<>]*>", "")

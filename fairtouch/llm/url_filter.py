@@ -22,7 +22,8 @@ from fairtouch.runtime import materialize, materialize_with
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_HEX_ID = r"(?i)\b(?=[a-f-]{0,15}[0-9])[0-9a-f-]{16,}+\b"
+# The bounds keep matching linear in the length of a path.
+_HEX_ID = r"(?i)\b(?=[a-f-]{0,15}[0-9])[0-9a-f-]{16,128}+\b"
 _BANDS = 4
 
 

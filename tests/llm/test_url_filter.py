@@ -19,7 +19,7 @@ def judge(spark, rows, rules=()):
 
 
 def test_parsing_and_the_longest_rule(spark):
-    deep = "/a" * 50_000
+    deep = "/a" * 50_000 + "/" + "1-" * 100_000 + "1z"
     cases = {
         "http://WWW.Example.ORG/es/1?x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/17/": ("example.org", "/en/17/", "example.org/en/1", "block"),
