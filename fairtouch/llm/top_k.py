@@ -6,6 +6,7 @@ then merged in a tree, so no task holds more than one tile, or a few lists of a
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -92,13 +93,12 @@ def _search_tile(
     vectors = [table["vector"].combine_chunks() for table in (queries, shard)]
     width = min(pc.max(pc.list_value_length(side)).as_py() or 0 for side in vectors)
     left, right = (matrix(side, width) for side in vectors)
-    working_type = _exact_type(left, right) if integers else np.float64
-    left, right = left.astype(working_type), right.astype(working_type).T
+    losses_of = _integer_losses(right) if integers else _float_losses(right)
 
     found = [(np.empty(0, np.int64), ids[:0], np.empty(0, np.int64 if integers else np.float64))]
     step = max(1, _SCORES_AT_ONCE // max(len(ids), 1))
     for start in range(0, len(left) if len(ids) else 0, step):
-        losses = _losses(left[start : start + step] @ right, integers)
+        losses = losses_of(left[start : start + step])
         # One more than k, as a query may find itself.
         worst = min(k, len(ids) - 1)
         row, column = np.nonzero(losses <= np.partition(losses, worst, axis=1)[:, [worst]])
@@ -116,16 +116,31 @@ def _search_tile(
     return pa.table({"query_id": query_ids, "shard": queries["shard"], "best": lists})
 
 
-def _exact_type(left: np.ndarray, right: np.ndarray) -> type:
-    """The fastest type in which the products of these integer matrices are exact."""
-    largest = [max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in (left, right)]
-    bound = largest[0] * largest[1] * left.shape[1]
-    return np.float64 if bound < 2**53 else np.int64 if bound <= _LARGEST_SCORE else object
+def _float_losses(candidates: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    negated = -candidates.astype(np.float64).T
+    return lambda queries: np.nan_to_num(queries @ negated, nan=np.inf)
 
 
-def _losses(scores: np.ndarray, integers: bool) -> np.ndarray:
-    if not integers:
-        return np.nan_to_num(-scores, nan=np.inf)
-    if scores.dtype == object:
-        scores = scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE)
-    return -scores.astype(np.int64)
+def _integer_losses(candidates: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Doubles are fast, and exact below 2**53. Only rows that could pass that take the slow way."""
+    limit = math.isqrt(2**53 // max(candidates.shape[1], 1))
+
+    def split(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        large = ((rows > limit) | (rows < -limit)).any(axis=1)
+        return np.where(large[:, None], 0.0, rows), large
+
+    def unbounded(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (left.astype(object) @ right.astype(object).T).clip(-_LARGEST_SCORE, _LARGEST_SCORE)
+
+    small_candidates, large_candidates = split(candidates)
+
+    def losses(queries: np.ndarray) -> np.ndarray:
+        small_queries, large_queries = split(queries)
+        scores = (small_queries @ small_candidates.T).astype(np.int64)
+        if large_queries.any():
+            scores[large_queries] = unbounded(queries[large_queries], candidates)
+        if large_candidates.any():
+            scores[:, large_candidates] = unbounded(queries, candidates[large_candidates])
+        return -scores
+
+    return losses
