@@ -11,7 +11,6 @@ round-robin at any token of any queue, with the deficits that one sequential pac
 there, and the result doesn't depend on the partitioning.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
