@@ -4,7 +4,6 @@ A small sample shows which keys are hot and where to cut each into slices of abo
 other keys stay whole, so evenly spread data pays for nothing but the sample.
 """
 
-import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence

@@ -82,6 +82,20 @@ def test_exported_paths_feed_the_stream(spark, tmp_path, export):
     assert rows_in(tmp_path, ["out/reports"]) > 0 == rows_in(tmp_path, ["out/quarantine"])
 
 
+def test_a_store_is_filled_and_erased_from(spark, tmp_path, capsys):
+    events, links = (table_path(data_dir("sf0.001"), t) for t in ("touch_events", "identity_links"))
+    run(f"store-erasable --links {links}", events, tmp_path)
+    run("erase", links, tmp_path)
+    assert f"'links': {spark.read.parquet(links).count()}" in capsys.readouterr().out
+    assert rows_in(tmp_path, ["links"]) == 0 < rows_in(tmp_path, ["events"])
+
+
+def test_delivered_files_are_attributed(spark, tmp_path):
+    (tmp_path / "paths.csv").write_text("timeline,user_pathR\n0,A\nsoon,B")
+    run("attribute-deliveries --grain day", tmp_path / "paths.csv", tmp_path / "out")
+    assert (rows_in(tmp_path, ["out/account"]), rows_in(tmp_path, ["out/quarantine"])) == (2, 1)
+
+
 def test_a_strict_run_fails_on_an_unknown_platform(spark, tmp_path):
     events = table_path(data_dir("sf0.001"), "touch_events")
     with pytest.raises(ValueError, match="unknown platform"):

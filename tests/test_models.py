@@ -184,7 +184,11 @@ def test_source_names_may_be_of_any_total_size(spark, as_if_large):
     names = [f"{number}{'x' * 9_500}" for number in range(1_000)]
     pooled = pooled_frame(spark, names[:600], names[400:])
     assert logistic.source_effects(pooled).count() == 1_000
+    assert logistic.model_attribution(pooled).count() == 1_000
     assert segment_paths(pooled).members.count() == 1_200
+    events = [event(user, user, T0, name) for user, name in enumerate(names)]
+    events += [event(-user, user, T0 + user * HOUR_MS, goal="1") for user in range(1, 100)]
+    assert learned_decay(frame(spark, "touch_events", events)).count() == 1_001
 
 
 def test_model_contributions_are_shapley_values_of_the_probability(spark):

@@ -96,6 +96,12 @@ def test_channel_pairs_are_never_joined(spark, as_if_large):
     assert "Generate" in plan and "Join" not in plan
 
 
+def test_source_pairs_are_spread_over_a_larger_cluster(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": 64}):
+        pairs = ready_made_queries()["approx_audience_overlap"](spark, data_dir("sf0.01"))
+        assert pairs.selectExpr("spark_partition_id()").distinct().count() > 48
+
+
 def test_only_sums_are_labelled(spark):
     plan = physical_plan(path_reports(converting_paths(spark, data_dir("sf0.001")), "day"))
     assert plan.rindex("to_csv") < plan.index("Exchange")
