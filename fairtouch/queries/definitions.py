@@ -8,12 +8,19 @@ import re
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
+_FOLDER = files(__package__) / "sql"
+
 
 def statements() -> dict[str, str]:
     """A self-contained statement for each query that has one, by the query's name."""
-    folder = files(__package__) / "sql"
-    shared = _texts(folder / "shared")
-    return {name: _with_steps(text, shared) for name, text in _texts(folder).items()}
+    return {name: with_shared_steps(text) for name, text in _texts(_FOLDER).items()}
+
+
+def with_shared_steps(text: str) -> str:
+    """Put the shared steps that a statement builds on in front of it."""
+    shared = _texts(_FOLDER / "shared")
+    steps = [f"{name} AS (\n{shared[name]})" for name in _steps_used(text, shared)]
+    return f"WITH {', '.join(steps)}\nSELECT * FROM (\n{text})" if steps else text
 
 
 def _texts(folder: Traversable) -> dict[str, str]:
@@ -21,11 +28,6 @@ def _texts(folder: Traversable) -> dict[str, str]:
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
 
 
-def _with_steps(text: str, shared: dict[str, str]) -> str:
-    steps = [f"{name} AS (\n{shared[name]})" for name in _steps_used(text, shared)]
-    return f"WITH {', '.join(steps)}\nSELECT * FROM (\n{text})" if steps else text
-
-
 def _steps_used(text: str, shared: dict[str, str]) -> list[str]:
     """The shared steps that a statement reads from, each after those that it reads from itself."""
     used = []

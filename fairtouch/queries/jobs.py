@@ -6,11 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtouch.functions.channels import TAGS_ONLY, WEB_ANALYTICS
-from fairtouch.operators.events import CALL, reaches
 from fairtouch.options import PathOptions
 from fairtouch.plans import attribution, incremental, publishing
 from fairtouch.plans.backfill import WeeklyReports, consecutive_weeks
-from fairtouch.plans.erasure import ErasableStore
 from fairtouch.plans.ingest import EventStore
 from fairtouch.plans.path_export import export_event_paths, export_history_paths
 from fairtouch.plans.requests import run_requests
@@ -182,15 +180,6 @@ def incremental_journey_upsert(
     return _replayed(incremental.ConversionPathTable, spark, data_dir, output)
 
 
-def person_erasure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Channel credit before and after erasing, as if they had asked for it, all who ever called."""
-    events = touch_events(spark, data_dir)
-    store = ErasableStore(spark, output_folder(spark, output, "erasable-store"))
-    store.fill(events, spark.read.parquet(table_path(data_dir, "identity_links")))
-    store.erase(events.filter(reaches(CALL)).select("user_id"))
-    return store.report()
-
-
 def _exported_paths(
     spark: SparkSession, data_dir: str, output: str | None, options: PathOptions
 ) -> DataFrame:
