@@ -7,6 +7,8 @@ import numpy as np
 
 _MEMORY = 20
 _LONGEST_STEP = 2.0
+# In a sum over very many rows, the gain from a rare parameter can be less than the round-off.
+_ROUND_OFF = 1e-12
 
 
 class NotConverged(RuntimeError):
@@ -65,7 +67,7 @@ def minimise(
 
         step *= share * min(1, _LONGEST_STEP / longest)
         trial = evaluate(point + step)
-        if trial[0] > loss:
+        if not trial[0] <= loss + _ROUND_OFF * abs(loss):
             share /= 3
             continue
         if step @ (trial[1] - gradient) > 0:

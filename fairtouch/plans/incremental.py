@@ -95,7 +95,7 @@ class DeliveredCredit(IncrementalTable):
         bucket = load.bucket("file_name")
         changed = materialize(
             load.stored("files", arrived, part_labels(arrived, bucket))
-            .join(arrived, "file_name", "semi")
+            .join(arrived.select("file_name").distinct(), "file_name", "semi")
             .withColumn("previous", F.col("version"))
             .unionByName(arrived, allowMissingColumns=True)
             .groupBy("file_name")

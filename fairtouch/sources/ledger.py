@@ -167,8 +167,10 @@ class Load:
         part: Column,
         merge: dict[str, Aggregate],
     ) -> None:
-        rows, part = materialize(rows), part.cast("string")
-        touched = self._parts(table, part_labels(rows, part)) if self.has(table) else []
+        touched = []
+        if self.has(table):
+            rows = materialize(rows)
+            touched = self._parts(table, part_labels(rows, part.cast("string")))
         stored = self._ledger.scan(touched, rows.schema)
         values = [name for name in rows.columns if name not in keys]
         merged = (
