@@ -4,14 +4,19 @@ Toxic documents go, one document of each near-duplicate group stays, repeated pa
 sources are mixed to their weights, and the mix is packed. Every stage takes ``(spark, docs,
 sf_dir)``, where ``sf_dir`` holds the input tables, and all but the last return the columns that
 they were given. Any column may be null, and an empty corpus stays empty.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtouch.llm import queries
 from fairtouch.llm.frames import free_name, look_up
 from fairtouch.llm.mixing import cyclic_weights, mix_sources, prose_weight, repeat_rows
+from fairtouch.llm.packing import assemble_windows
 from fairtouch.llm.simhash_dedup import simhash_groups
 from fairtouch.llm.substring_dedup import remove_repeated_passages
 from fairtouch.llm.words import word_count
@@ -90,6 +95,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and write its windows as a new Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where to write the windows")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.getOrCreate()
+    write_table(assemble_windows(run(spark, args.tables)), args.output)
+
+
 def _wrapped(docs: DataFrame, *columns: str) -> DataFrame:
     """Some columns beside the whole ``row``, whose names then can't clash with an operator's."""
     return docs.select(*columns, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
