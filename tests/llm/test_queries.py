@@ -103,7 +103,9 @@ def test_an_empty_corpus_stays_empty(spark):
         assert stage(spark, local_frame(spark, [], COLUMNS), folder()).collect() == []
 
 
-def test_the_pipeline_fills_its_windows(spark):
-    filled = corpus_pipeline.run(spark, folder()).groupBy("sequence_id").sum("length")
-    *full, last = (tokens for _, tokens in sorted(filled.collect()))
-    assert set(full) == {1024} and 0 < last <= 1024
+def test_the_pipeline_fills_its_windows(spark, tmp_path):
+    corpus_pipeline.main([folder(), str(tmp_path / "windows")])
+    windows = spark.read.parquet(str(tmp_path / "windows")).orderBy("sequence_id")
+    *full, last = windows.collect()
+    assert {(window.n_tokens, len(window.ids)) for window in full} == {(1024, 4096)}
+    assert last.sequence_id == len(full) and 0 < last.n_tokens <= 1024
