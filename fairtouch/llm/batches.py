@@ -1,7 +1,7 @@
 """Arrow and numpy helpers for code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +65,17 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
         yield held
 
 
+def for_each_group(work: Callable[[Batches], Batches], key: str, batches: Batches) -> Batches:
+    """Run ``work`` on the rows of one key after the other, given batches sorted by ``key``."""
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([*run_starts(batch[key].to_numpy()).tolist(), len(batch)])
+    )
+    for _, group in groupby(runs, lambda run: run[key][0].as_py()):
+        yield from work(group)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array, and the boundaries of its values. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -8,9 +8,11 @@ first. The doubling ends when no candidate survives or the wanted length is reac
 
 Windows travel as compressed parcels of about 8 bytes each, not as rows. However often a window
 occurs in a chunk of the input, two occurrences stand for it, so frequent ones make no hot bucket.
+With very many buckets, parcels are merged and split again on the way, so that they stay large.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -18,12 +20,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtouch.llm.batches import (
     Batches,
-    boundaries,
+    for_each_group,
     list_array,
     ranges,
     run_starts,
@@ -33,10 +35,13 @@ from fairtouch.llm.batches import (
 from fairtouch.llm.frames import attach, free_name, store_and_release, task_count, with_fields
 from fairtouch.llm.planes import byte_planes, from_byte_planes
 from fairtouch.llm.words import Words, combine
+from fairtouch.runtime import parallelism
 
 _CHUNK_WINDOWS = 750_000
 _BUCKET_WINDOWS = 1_000_000
 _BYTES_PER_WORD = 6
+_MOST_PARCELS_OF_A_CHUNK = 8192
+_TASKS_PER_PARTITION = 4
 # Two short windows with one name only make a candidate too many, so their names can be short.
 _SHORT_NAME = np.uint64(2**48 - 1)
 
@@ -100,8 +105,8 @@ class _Search:
         if spare_rows:
             docs, self.variant = docs.distinct(), F.hash("text")
         self.has_candidates = size > 0
-        self.buckets = task_count(docs.sparkSession, size // _BYTES_PER_WORD, _BUCKET_WINDOWS)
-        deal = partial(_deal_texts, length, length == last_length, self.buckets)
+        self.route = _Route.plan(docs.sparkSession, size // _BYTES_PER_WORD)
+        deal = partial(_deal_texts, length, length == last_length, self.route)
         # The order makes a repeated task form the same chunks, and so the same parcels.
         ordered = docs.withColumn("variant", self.variant).sortWithinPartitions("doc_id", "variant")
         self.parcels = ordered.mapInArrow(deal, _PARCELS)
@@ -111,27 +116,57 @@ class _Search:
         shorter = self.length
         self.length = min(2 * shorter, self.last_length or 2 * shorter)
         extend = partial(_extend, self.length - shorter, self.length == self.last_length)
-        extended = self._repeated(later_only=False).mapInArrow(extend, _CANDIDATES)
+        extended = self.route.deliver(self._repeated(later_only=False), extend, _CANDIDATES)
         stored, found = store_and_release(extended, windows=F.zeroifnull(F.sum("n_windows")))
         self.has_candidates = found["windows"] > 0
-        self.buckets = task_count(stored.sparkSession, found["windows"], _BUCKET_WINDOWS)
-        deal = partial(_deal_stored, self.buckets)
+        self.route = _Route.plan(stored.sparkSession, found["windows"])
+        deal = partial(_deal_stored, self.route)
         self.parcels = stored.select("windows").mapInArrow(deal, _PARCELS)
         return stored.select(F.explode("doc_ids").alias("doc_id"), F.lit(shorter).alias("words"))
 
     def later_spans(self) -> DataFrame:
         """Per text, the stretches under current windows that an earlier document has."""
         schema = "doc_id long, variant int, spans array<struct<start: int, end: int>>"
-        spans = self._repeated(later_only=True).mapInArrow(partial(_spans, self.length), schema)
-        return store_and_release(spans)[0]
+        later = self._repeated(later_only=True)
+        return store_and_release(self.route.deliver(later, partial(_spans, self.length), schema))[0]
 
     def _repeated(self, later_only: bool) -> DataFrame:
-        """Parcels of the windows that repeat, with all those of a document in one partition."""
-        return (
-            self.parcels.repartitionById(self.buckets, "bucket")
-            .mapInArrow(partial(_answer, later_only, self.buckets), _PARCELS)
-            .repartitionById(self.buckets, "bucket")
-        )
+        """Parcels of the windows that repeat, addressed to the buckets of their documents."""
+        return self.route.deliver(self.parcels, partial(_answer, later_only, self.route), _PARCELS)
+
+
+class _Route(NamedTuple):
+    """The way to ``buckets``: each shuffle brings a window into the right span of so many."""
+
+    buckets: int
+    spans: tuple[int, ...]
+
+    @classmethod
+    def plan(cls, spark: SparkSession, windows: int) -> "_Route":
+        buckets = task_count(spark, windows, _BUCKET_WINDOWS)
+        hops = max(math.ceil(math.log(buckets, _MOST_PARCELS_OF_A_CHUNK)), 1)
+        fan_out = math.ceil(buckets ** (1 / hops))
+        return cls(buckets, tuple(fan_out**hop for hop in reversed(range(hops))))
+
+    def deliver(self, parcels: DataFrame, work: Callable, schema: str) -> DataFrame:
+        """Shuffle parcels to their buckets, and run ``work`` on those of each."""
+        tasks = min(self.buckets, _TASKS_PER_PARTITION * parallelism(parcels.sparkSession))
+        arrived = parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
+        if len(self.spans) == 1:
+            return arrived.mapInArrow(partial(for_each_group, work, "bucket"), schema)
+        onward = _Route(self.buckets, self.spans[1:])
+        relay = partial(for_each_group, partial(_relay, onward), "bucket")
+        return onward.deliver(arrived.mapInArrow(relay, _PARCELS), work, schema)
+
+    def parcels(self, windows: "_Windows", kinds: np.ndarray | int) -> pa.RecordBatch:
+        """Address windows, in their order: those that ask by name, and the rest by document."""
+        homes = combine(windows.docs.view(np.uint64), np.uint64(0))
+        to = np.where(kinds == _ASKS, windows.names, homes) % np.uint64(self.buckets)
+        if (span := self.spans[0]) > 1:
+            # Which bucket of a span relays them depends on the windows, but not on their order.
+            to -= to % span
+            to += combine(to, windows.names.sum()) % np.minimum(self.buckets - to, span)
+        return _parcels(windows, to * 3 + kinds)
 
 
 class _Windows(NamedTuple):
@@ -159,20 +194,19 @@ class _Windows(NamedTuple):
     def take(self, which: np.ndarray) -> "_Windows":
         return _Windows(*(column[which] for column in self))
 
-    def homes(self, buckets: int) -> np.ndarray:
-        """The bucket in which the windows of each one's document come together."""
-        return combine(self.docs.view(np.uint64), np.uint64(0)) % np.uint64(buckets)
 
+def _deal_texts(length: int, is_last: bool, route: _Route, batches: Batches) -> Batches:
+    def deal() -> pa.RecordBatch:
+        windows = _Windows.concat(chunk)
+        chunk.clear()
+        return route.parcels(windows, _kinds(windows))
 
-def _deal_texts(length: int, is_last: bool, buckets: int, batches: Batches) -> Batches:
     chunk = []
-    for windows in _first_windows(batches, length, is_last):
-        chunk.append(windows)
-        if sum(len(part.docs) for part in chunk) >= _CHUNK_WINDOWS:
-            full, chunk = _Windows.concat(chunk), []
-            yield _deal(full, buckets)
-            del full
-    yield _deal(_Windows.concat(chunk), buckets)
+    for part in _first_windows(batches, length, is_last):
+        chunk.append(part)
+        if sum(len(held.docs) for held in chunk) >= _CHUNK_WINDOWS:
+            yield deal()
+    yield deal()
 
 
 def _first_windows(batches: Batches, length: int, is_last: bool) -> Iterator[_Windows]:
@@ -190,18 +224,24 @@ def _first_windows(batches: Batches, length: int, is_last: bool) -> Iterator[_Wi
         )
 
 
-def _deal_stored(buckets: int, batches: Batches) -> Batches:
+def _deal_stored(route: _Route, batches: Batches) -> Batches:
     for batch in batches:
         for block in batch["windows"].drop_null():
-            yield _deal(_Windows.unpack(block.as_py()), buckets)
+            windows = _Windows.unpack(block.as_py())
+            yield route.parcels(windows, _kinds(windows))
+
 
+def _relay(route: _Route, batches: Batches) -> Batches:
+    for kind, windows in enumerate(_by_kind(batches)):
+        yield route.parcels(windows, kind)
 
-def _deal(windows: _Windows, buckets: int) -> pa.RecordBatch:
-    """Address the windows of a chunk: those that ask to their name's bucket, and the rest home."""
-    kinds = _kinds(windows)
-    to = windows.names % np.uint64(buckets)
-    to[kinds != _ASKS] = windows.take(kinds != _ASKS).homes(buckets)
-    return _parcels(windows, to, kinds)
+
+def _by_kind(batches: Batches) -> list[_Windows]:
+    parcels = [[], [], []]
+    for batch in batches:
+        for kind, parcel in zip(batch["kind"].to_pylist(), batch["windows"].to_pylist()):
+            parcels[kind].append(parcel)
+    return [_Windows.concat(map(_Windows.unpack, own)) for own in parcels]
 
 
 def _kinds(windows: _Windows) -> np.ndarray:
@@ -215,7 +255,7 @@ def _kinds(windows: _Windows) -> np.ndarray:
     return kinds
 
 
-def _answer(later_only: bool, buckets: int, batches: Batches) -> Batches:
+def _answer(later_only: bool, route: _Route, batches: Batches) -> Batches:
     """Send home the windows of one bucket that another document, or an earlier one, also has."""
     asking = []
     for batch in batches:
@@ -230,17 +270,12 @@ def _answer(later_only: bool, buckets: int, batches: Batches) -> Batches:
         repeats = docs > np.repeat(earliest, sizes)
     else:
         repeats = np.repeat(np.maximum.reduceat(docs, starts) > earliest, sizes)
-    repeated = windows.take(np.sort(order[repeats]))
-    yield _parcels(repeated, repeated.homes(buckets), _REPEATS)
+    yield route.parcels(windows.take(np.sort(order[repeats])), _REPEATS)
 
 
 def _gather(batches: Batches) -> _Windows:
-    """The repeated windows of the documents at home in this task, in the order of their places."""
-    parcels = {_REPEATS: [], _FOLLOWS: []}
-    for batch in batches:
-        for kind, parcel in zip(batch["kind"].to_pylist(), batch["windows"].to_pylist()):
-            parcels[kind].append(parcel)
-    windows, followers = (_Windows.concat(map(_Windows.unpack, own)) for own in parcels.values())
+    """The repeated windows of the documents of one bucket, in the order of their places."""
+    _, windows, followers = _by_kind(batches)
     if len(windows.docs) and len(followers.docs):
         known, wanted = (combine(w.docs.view(np.uint64), w.names) for w in (windows, followers))
         known.sort()
@@ -298,16 +333,16 @@ def _group(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, starts, np.diff(starts, append=len(order))
 
 
-def _parcels(windows: _Windows, buckets: np.ndarray, kinds: np.ndarray | int) -> pa.RecordBatch:
-    """One row for each bucket and kind, in which the windows keep their order."""
-    labels = buckets.astype(np.int64) * 3 + kinds
-    sizes = np.bincount(labels)
-    order = np.argsort(labels.astype(np.min_scalar_type(len(sizes))), kind="stable")
-    used = np.flatnonzero(sizes).astype(np.int32)
+def _parcels(windows: _Windows, labels: np.ndarray) -> pa.RecordBatch:
+    """One row for each label, which is three times the bucket plus the kind."""
+    labels = labels.astype(np.min_scalar_type(labels.max(initial=0)))
+    order = np.argsort(labels, kind="stable")
+    starts = run_starts(labels[order])
+    used = labels[order[starts]].astype(np.int32)
     compressor = zstandard.ZstdCompressor(level=1)
     packed = [
         windows.take(order[start:end]).pack(compressor)
-        for start, end in pairwise(boundaries(sizes[used]))
+        for start, end in pairwise([*starts, len(order)])
     ]
     return pa.record_batch(
         {"bucket": used // 3, "kind": used % 3, "windows": pa.array(packed, pa.binary())}

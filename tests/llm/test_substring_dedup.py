@@ -55,6 +55,13 @@ def test_matches_brute_force_on_odd_and_repeated_rows(spark, either_size, monkey
     assert cut(spark, corpus()) == brute_force(corpus(), 13)
 
 
+def test_many_buckets_are_reached_by_relays_and_share_tasks(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_BUCKET_WINDOWS", 1000)
+    monkeypatch.setattr(substring_dedup, "_MOST_PARCELS_OF_A_CHUNK", 6)
+    monkeypatch.setattr(substring_dedup, "_TASKS_PER_PARTITION", 1)
+    assert cut(spark, corpus()) == brute_force(corpus(), 13)
+
+
 @pytest.mark.parametrize(("window", "first_window"), [(1, 4), (7, 1), (10, 5)])
 def test_any_window_on_text_full_of_chance_repeats(spark, window, first_window):
     rng = random.Random(window)
