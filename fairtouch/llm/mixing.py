@@ -3,7 +3,8 @@
 Each source gets a target size. As many complete epochs as fit are taken first. The rest is a
 weighted sample without replacement (Efraimidis and Spirakis, 2006): every document draws an
 exponential key divided by its quality, and a source's documents are taken in the order of their
-keys until the running sum of their sizes reaches what is left of the target.
+keys until the running sum of their sizes reaches what is left of the target. A document that is too
+long for the rest is passed over, so that the shorter ones after it can fill the gap.
 
 Sources are rows like any other, so there may be very many, and one may hold most of the corpus.
 """
@@ -17,6 +18,8 @@ from fairtouch.llm.frames import free_name, look_up, sum_before
 from fairtouch.runtime import materialize, materialize_with
 
 _LEAST_QUALITY = 1e-9
+# How much of a document must fit what is left of a target, in each pass over those not yet taken.
+_SHARES_TO_FIT = (1, 1, 0.5)
 _SYMBOL_RUNS = r"[!#$%&*+<=>@\\^_`{|}~]+"
 _BYTES_PER_SYMBOL_AT_HALF_WEIGHT = 100
 
@@ -61,33 +64,26 @@ def mix_sources(
     source = F.struct("source")
     drawn = materialize(
         docs.select(source.alias("source"), draw.alias("draw"), size.alias("size"))
-        .groupBy("source", "draw")
-        .agg(F.sum("size").alias("size"))
+        .groupBy("source", "draw", "size")
+        .agg(F.sum("size").alias("total"))
     )
     weights = weights.groupBy(source.alias("source")).agg(F.max("weight").alias("weight"))
-    targets = materialize(_targets(drawn, weights, budget_share, max_epochs))
-
-    left_over = F.col("target") - F.col("epochs") * F.col("source_size")
-    queued = sum_before(drawn, ["source"], ["draw"], before=F.col("size"))
-    last_draws = (
-        look_up(queued, F.col("source"), targets.select("source", left_over), "left_over")
-        .filter("before + size / 2 < left_over")
-        .groupBy("source")
-        .agg(F.max("draw").alias("last_draw"))
-    )
-    plans = targets.join(last_draws, "source", "left").select(
-        "source", F.struct("source_size", "target", "epochs", "last_draw")
-    )
-
-    name = free_name(docs, "plan")
-    plan = F.col(name)
+    plans = materialize(_targets(drawn, weights, budget_share, max_epochs))
+    for share in _SHARES_TO_FIT:
+        plans = materialize(_take_more(drawn, plans, share))
+    plans = plans.select("source", F.struct("source_size", "target", "epochs", "passes"))
+
+    # Measured apart, so that a text is read once however often its size and draw are used.
+    names = free_name(docs, "drawn"), free_name(docs, "plan")
+    own, plan = map(F.col, names)
+    measured = docs.withColumn(names[0], F.struct(size.alias("size"), draw.alias("draw")))
     added = {
-        "size": size,
+        "size": own["size"],
         "source_size": plan["source_size"],
         "target": plan["target"],
-        "copies": plan["epochs"] + F.when(draw <= plan["last_draw"], 1).otherwise(0),
+        "copies": plan["epochs"] + _is_taken(plan["passes"], own["draw"], own["size"]).cast("int"),
     }
-    return look_up(docs, source, plans, name).withColumns(added).drop(name)
+    return look_up(measured, source, plans, names[1]).withColumns(added).drop(*names)
 
 
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
@@ -102,8 +98,36 @@ def _exponential(size: Column, seed: int) -> Column:
     return -F.log((F.shiftrightunsigned(identity, 12) + 0.5) / 2**52)
 
 
+def _is_taken(passes: Column, draw: Column, size: Column) -> Column:
+    """Whether one of its source's ``passes`` got as far as a document, and had room for it."""
+    taken = F.lit(False)
+    for number in range(len(_SHARES_TO_FIT)):
+        limits = F.get(passes, number)
+        taken |= limits.isNotNull() & (draw <= limits["draw"]) & (size <= limits["size"])
+    return taken
+
+
+def _take_more(drawn: DataFrame, plans: DataFrame, share: float) -> DataFrame:
+    """Narrow each source's ``gap`` by its next documents of which this ``share`` fits."""
+    gap, size = F.col("plan.gap"), F.col("size")
+    progress = plans.select("source", F.struct("gap", "passes"))
+    planned = look_up(drawn, F.col("source"), progress, "plan")
+    is_waiting = ~_is_taken(F.col("plan.passes"), F.col("draw"), size) & (share * size <= gap)
+    waiting = planned.filter(is_waiting & (gap > 0)).select(*drawn.columns, gap)
+    limits = F.struct(F.max("draw").alias("draw"), F.max("size").alias("size"))
+    taken = (
+        sum_before(waiting, ["source"], ["draw", "size"], before=F.col("total"))
+        .filter(F.col("before") + share * F.col("total") <= F.col("gap"))
+        .groupBy("source")
+        .agg(limits.alias("limits"), F.sum("total").alias("taken"))
+    )
+    passes = F.concat("passes", F.array("limits"))
+    updated = {"gap": F.col("gap") - F.zeroifnull("taken"), "passes": passes}
+    return plans.join(taken, "source", "left").withColumns(updated).drop("limits", "taken")
+
+
 def _targets(drawn: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Each source's size, target and complete epochs.
+    """Each source's size, target and complete epochs, and the ``gap`` that these leave.
 
     A target is the least of the source's cap and its weight times a common level. Sources reach
     their caps in the order of cap per weight. Assuming any prefix of that order to be capped gives
@@ -112,7 +136,7 @@ def _targets(drawn: DataFrame, weights: DataFrame, share: float, max_epochs: int
     weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0)), F.lit(0))
     sources, total = materialize_with(
         drawn.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
+        .agg(F.sum("total").alias("source_size"))
         .join(weights, "source", "left")
         .withColumns({"weight": weight, "cap": max_epochs * F.col("source_size")}),
         size=F.zeroifnull(F.sum("source_size")),
@@ -127,4 +151,10 @@ def _targets(drawn: DataFrame, weights: DataFrame, share: float, max_epochs: int
 
     target = F.least(F.col("cap").cast("double"), level * F.col("weight"))
     epochs = F.zeroifnull(F.floor(F.try_divide(target, "source_size"))).cast("int")
-    return sources.select("source", "source_size", target.alias("target"), epochs.alias("epochs"))
+    plan = {
+        "target": target,
+        "epochs": epochs,
+        "gap": target - epochs * F.col("source_size"),
+        "passes": F.array().cast("array<struct<draw: double, size: long>>"),
+    }
+    return sources.withColumns(plan).drop("weight", "cap")

@@ -95,3 +95,11 @@ def test_running_sums_carry_across_ranges(spark):
     for row in result:
         assert row.before == sums[row.key]
         sums[row.key] += row.id
+
+
+def test_long_documents_at_the_end_of_a_budget_are_passed_over(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "id DIV 200 AS source")
+    size = F.expr("IF(doc_id % 50 = 0, 5000, 5 + doc_id % 40)")
+    mixed = mix_sources(docs, cyclic_weights(docs, [1]), size, F.lit(1.0), budget_share=0.05)
+    miss = F.abs(F.sum(F.expr("copies * size")) - F.max("target"))
+    assert max(row[1] for row in mixed.groupBy("source").agg(miss).collect()) <= 22
