@@ -1,8 +1,12 @@
 """Near-duplicate vectors: spherical k-means cells, and blocked cosine products within each cell.
 
 A vector lives in the cell of its nearest centroid and visits the next nearest ones, so that a pair
-on two sides of a border is still compared. Every link is verified in double precision; a link is
-missed only if neither vector visits the cell of the other. Exact copies are merged beforehand.
+on two sides of a border is still compared. Every link is certain in double precision; a link is
+missed only if neither vector visits the cell of the other.
+
+Exact copies are merged beforehand. Near copies stay in one cell, and where very many lie within
+half the threshold's angle of its centroid, they all link by the triangle inequality. Such a core is
+counted instead of compared with itself, so its cost grows with its size and not with its pairs.
 """
 
 import math
@@ -12,19 +16,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairtouch.llm.batches import list_array, matrix, run_starts
-from fairtouch.llm.frames import hashed_sample, look_up, store_and_release
+from fairtouch.llm.batches import matrix, run_starts
+from fairtouch.llm.cells import CellTree, visits
+from fairtouch.llm.frames import look_up, store_and_release
 from fairtouch.llm.tiles import compare_in_cells, meet, with_components
-from fairtouch.llm.vectors import is_finite, one_per_id
+from fairtouch.llm.vectors import is_finite, one_per_id, product_blocks, unit_rows
 from fairtouch.operators.components import merge_links
 
-_PRODUCTS_AT_ONCE = 2**20
-_KMEANS_PASSES = 10
-_SAMPLES_PER_CELL = 4
+_ROUND_OFF = 1e-9
 
 
 def embedding_groups(
@@ -47,9 +49,9 @@ def embedding_groups(
     component, links with nothing. Rows without an id are dropped; of rows that share one, the least
     counts.
 
-    The centroids are fitted on at most ``sample_rows`` vectors, and are enough for about
-    ``cell_rows`` per cell. Each vector goes to ``probes`` cells, by default one more than the
-    binary logarithm of their number. Cells of over ``block_rows`` are compared in tiles.
+    There is a cell for about every ``cell_rows`` vectors, and no k-means is fitted on much more
+    than ``sample_rows``. Each vector goes to ``probes`` cells, by default one more than the binary
+    logarithm of their number. Cells of over ``block_rows`` are compared in tiles.
     """
     scope = F.lit(0) if within is None else F.col(within)
     rows = vectors.select(F.col("vec_id").cast("long"), scope, "embedding")
@@ -69,10 +71,9 @@ def embedding_groups(
         )
     )
 
-    members = _members(distinct, cell_rows, probes, sample_rows)
-    compare = partial(_compare, threshold)
-    found = compare_in_cells(members, block_rows, compare, "id long, other long, links long")
-    found, _ = store_and_release(found)
+    tree = CellTree(cell_rows, sample_rows, block_rows, same_seed=threshold)
+    members = visits(tree.assign(distinct.drop("content"), probes))
+    found, _ = store_and_release(_links(members, threshold, block_rows))
 
     partners = found.groupBy("id").agg(F.sum("links").alias("links"))
     n_links = F.zeroifnull("links") + F.col("copies") - 1
@@ -91,51 +92,21 @@ def embedding_groups(
     )
 
 
-def _members(vectors: DataFrame, cell_rows: int, probes: int | None, sample_rows: int) -> DataFrame:
-    """One row for each vector and cell that it goes to. The first of its ``cells`` is its home."""
-    largest = vectors.groupBy("scope").count().agg(F.zeroifnull(F.max("count"))).first()[0]
-    sample = hashed_sample(vectors.select("id", "vector"), "id", sample_rows).toArrow()["vector"]
-    cells = max(1, min(math.ceil(largest / cell_rows), len(sample) // _SAMPLES_PER_CELL))
-    probes = min(cells, probes or math.ceil(math.log2(cells)) + 1)
-    fitted = _spherical_kmeans(sample.combine_chunks(), cells) if largest else None
-    centroids = vectors.sparkSession.sparkContext.broadcast(fitted)
-
-    def nearest_cells(batch: pa.Array) -> pa.Array:
-        points = _unit(matrix(batch, centroids.value.shape[1])).astype(np.float32)
-        best = _nearest(points, centroids.value, probes).astype(np.int32)
-        return list_array(best.ravel(), np.arange(len(batch) + 1) * probes)
-
-    assigned = vectors.withColumn("cells", F.arrow_udf(nearest_cells, "array<int>")("vector"))
-    return (
-        store_and_release(assigned.drop("content"))[0]
-        .withColumn("here", F.explode("cells"))
-        .withColumns({"cell": F.xxhash64("scope", "here"), "is_guest": F.expr("here != cells[0]")})
-        .drop("scope")
-    )
-
-
-def _spherical_kmeans(sample: pa.Array, cells: int) -> np.ndarray:
-    """Unit centroids, starting from the first vectors of a sample in random order."""
-    usual_length = int(np.median(pc.list_value_length(sample).to_numpy()))
-    points = _unit(matrix(sample, usual_length)).astype(np.float32)
-    centroids = points[:cells]
-    for _ in range(_KMEANS_PASSES):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest(points, centroids, 1)[:, 0], points)
-        centroids = np.where(sums.any(axis=1, keepdims=True), _unit(sums), centroids)
-        centroids = centroids.astype(np.float32)
-    return centroids
-
+def _links(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Rows of an ``id``, an ``other`` of its group and some of its ``links``, each counted once."""
+    at_home = F.expr("here = cells[0]")
+    central = at_home & (F.col("closeness") > math.sqrt((1 + threshold) / 2) + _ROUND_OFF)
+    core = F.struct(F.min("id").alias("id"), F.sum("copies").alias("copies"))
+    cores = members.filter(central).groupBy("cell").agg(F.count("*").alias("rows"), core)
+    cores = cores.filter(F.col("rows") > block_rows).drop("rows")
+    members = look_up(members, F.col("cell"), cores, "core")
 
-def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """For each point, the numbers of its ``count`` nearest centroids in order."""
-    nearest = np.empty((len(points), count), np.int64)
-    for block in _blocks(len(points), len(centroids)):
-        distances = -(points[block] @ centroids.T)
-        best = np.argpartition(distances, count - 1, axis=1)[:, :count]
-        order = np.take_along_axis(distances, best, axis=1).argsort(axis=1)
-        nearest[block] = np.take_along_axis(best, order, axis=1)
-    return nearest
+    has_core = F.col("core").isNotNull()
+    counted = members.filter(has_core & central).selectExpr("id", "core.id", "core.copies - copies")
+    is_guest = F.when(has_core, central).otherwise(~at_home).alias("is_guest")
+    members = members.select("cell", "id", "copies", "vector", "cells", "here", is_guest)
+    compare, schema = partial(_compare, threshold), "id long, other long, links long"
+    return compare_in_cells(members, block_rows, compare, schema).union(counted)
 
 
 def _compare(threshold: float, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -149,9 +120,9 @@ def _compare(threshold: float, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch
         residents = np.flatnonzero(home[start:end] == here[start])
         if end - start == 1 or not len(residents):
             continue
-        points = _unit(matrix(tiles["vector"][start:end]))
+        points = unit_rows(matrix(tiles["vector"][start:end]))
         at_home = points[residents].T
-        for block in _blocks(len(points), len(residents)):
+        for block in product_blocks(len(points), len(residents)):
             row, column = np.nonzero(points[block] @ at_home >= threshold)
             guest, host = start + block.start + row, start + residents[column]
             # A pair counts once: if each visits the other, then in the lower of the two cells.
@@ -165,16 +136,3 @@ def _compare(threshold: float, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch
             root = merge_links(root, guest, host)
     linked = links > 0
     yield pa.record_batch({"id": ids[linked], "other": ids[root[linked]], "links": links[linked]})
-
-
-def _blocks(rows: int, columns: int) -> Iterator[slice]:
-    step = max(1, _PRODUCTS_AT_ONCE // columns)
-    return (slice(start, start + step) for start in range(0, rows, step))
-
-
-def _unit(points: np.ndarray) -> np.ndarray:
-    """Rows scaled to length one in double precision, however large or small. Zero stays zero."""
-    points = points.astype(np.float64)
-    largest = np.abs(points).max(axis=1, keepdims=True, initial=0)
-    points /= np.where(largest > 0, largest, 1)
-    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)

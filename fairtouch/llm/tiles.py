@@ -20,10 +20,10 @@ def compare_in_cells(
 ) -> DataFrame:
     """Hand batches of whole tiles to ``compare``; two members of a cell meet in exactly one tile.
 
-    ``members`` has a ``cell``, an ``id`` and ``is_guest``; two guests needn't meet. A cell of more
-    than ``block_rows`` is hashed into blocks of about that size, and every two blocks make a tile,
-    so a crowded cell is spread over the cluster. Batches come sorted by ``tile``, and :func:`meet`
-    tells by ``side`` which pairs of a tile to compare.
+    ``members`` has a ``cell``, an ``id`` and ``is_guest``. A cell of more than ``block_rows`` is
+    hashed into blocks of about that size, and every two blocks make a tile, so a crowded cell is
+    spread over the cluster. There, two guests never meet. Batches come sorted by ``tile``, and
+    :func:`meet` tells by ``side`` which pairs of a tile to compare.
     """
     guest = F.col("is_guest")
     kinds = {"own": ~guest, "guests": guest}
@@ -38,7 +38,8 @@ def compare_in_cells(
     own, other = F.zeroifnull(own), F.col("other")
     tiled = (
         look_up(members, F.col("cell"), crowded, "blocks")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(last_partner, F.lit(0)))))
+        .filter("NOT blocks.own <=> 0")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.zeroifnull(last_partner))))
         .withColumn("tile", F.xxhash64("cell", F.least(own, other), F.greatest(own, other)))
         .withColumn("side", F.signum(own - other).cast("byte"))
         .drop("cell", "blocks", "other", "is_guest")

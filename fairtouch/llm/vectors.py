@@ -1,8 +1,13 @@
-"""Cleaning tables of embedding vectors."""
+"""Cleaning tables of embedding vectors, and preparing them for products."""
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_PRODUCTS_AT_ONCE = 2**20
+
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there, and none of its components is null, NaN or infinite."""
@@ -16,3 +21,17 @@ def one_per_id(rows: DataFrame) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name != "id"))
     least = rows.dropna(subset="id").groupBy("id").agg(F.min(rest).alias("rest"))
     return least.select("id", "rest.*")
+
+
+def product_blocks(rows: int, columns: int) -> Iterator[slice]:
+    """Slices of ``rows`` whose products with so many ``columns`` take little memory."""
+    step = max(1, _PRODUCTS_AT_ONCE // columns)
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def unit_rows(points: np.ndarray) -> np.ndarray:
+    """Rows scaled to length one in double precision, however large or small. Zero stays zero."""
+    points = points.astype(np.float64)
+    largest = np.abs(points).max(axis=1, keepdims=True, initial=0)
+    points /= np.where(largest > 0, largest, 1)
+    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)

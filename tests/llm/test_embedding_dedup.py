@@ -1,6 +1,9 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
+from fairtouch.llm.cells import CellTree
 from fairtouch.llm.embedding_dedup import embedding_groups
 from fairtouch.runtime import local_frame
 from tests.llm.corpus import components, with_clashes
@@ -37,7 +40,8 @@ def test_probing_every_cell_counts_each_link_once(spark, either_size):
     assert found == brute_force(points, labels)
 
 
-def test_recall_of_pairs_just_above_the_threshold(spark):
+@pytest.mark.parametrize("sample_rows", [50_000, 200], ids=["one level", "two levels"])
+def test_recall_of_pairs_just_above_the_threshold(spark, sample_rows):
     rng = np.random.default_rng(2)
     first, away = rng.normal(size=(2, 2000, 64))
     first /= np.linalg.norm(first, axis=1, keepdims=True)
@@ -45,7 +49,8 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
     away /= np.linalg.norm(away, axis=1, keepdims=True)
     points = np.concatenate([first, 0.931 * first + np.sqrt(1 - 0.931**2) * away])
     labels = np.zeros(len(points), int)
-    found, truth = groups(spark, as_rows(points, labels), cell_rows=32), brute_force(points, labels)
+    found = groups(spark, as_rows(points, labels), cell_rows=32, sample_rows=sample_rows)
+    truth = brute_force(points, labels)
     assert all(found[vec_id][0] <= links for vec_id, (links, _) in truth.items())
     assert sum(links for links, _ in found.values()) >= 0.97 * len(points)
 
@@ -62,3 +67,35 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, 1)]])
 def test_nothing_to_compare(spark, rows):
     assert groups(spark, rows) == {row[0]: (0, row[0]) for row in rows}
+
+
+def crowd(size, spread):
+    """Random vectors, of which every third is a near copy of one and the same."""
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(size, 32))
+    points[::3] = 1 + spread * points[::3]
+    points[3] = points[0]
+    return points, np.zeros(size, int)
+
+
+@pytest.mark.parametrize(("spread", "sample_rows"), [(0.05, 2000), (0.19, 2000), (0.19, 60)])
+def test_a_large_group_of_near_copies_keeps_all_its_links(spark, spread, sample_rows):
+    points, labels = crowd(1500, spread)
+    options = {"cell_rows": 15, "block_rows": 50, "sample_rows": sample_rows}
+    assert groups(spark, as_rows(points, labels), **options) == brute_force(points, labels)
+
+
+def test_a_cell_of_nothing_but_near_copies(spark, either_size):
+    points, labels = (column[::3] for column in crowd(300, 0.05))
+    assert groups(spark, as_rows(points, labels), block_rows=10) == brute_force(points, labels)
+
+
+def test_cells_stay_small_far_beyond_what_one_sample_supports(spark):
+    points = np.random.default_rng(4).normal(size=(6000, 16))
+    rows = as_rows(points, np.zeros(len(points), int))
+    vectors = local_frame(spark, rows, "id long, vector array<double>, scope long")
+    tree = CellTree(cell_rows=20, sample_rows=40, block_rows=500, same_seed=0.93)
+    assigned = tree.assign(vectors, probes=5).collect()
+    assert [len(set(row.cells)) for row in assigned] == [5] * len(points)
+    residents = Counter(row.cells[0] for row in assigned)
+    assert len(residents) >= 250 and max(residents.values()) <= 80
