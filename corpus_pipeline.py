@@ -33,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: that with the least id, and then the least text.
 
-    Rows without an id belong to no group and go. Null and empty texts are one group.
+    Rows without an id belong to no group and stay. Null and empty texts are one group.
     """
     groups = simhash_groups(docs, shingle_words=3, max_distance=3).dropna(subset="doc_id")
     exceptions, found = materialize_with(
@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         repeated_leaders=F.count_if("leads"),
     )
     leads = free_name(docs, "leads")
-    marked = look_up(docs.dropna(subset="doc_id"), F.col("doc_id"), exceptions.drop("count"), leads)
+    marked = look_up(docs, F.col("doc_id"), exceptions.drop("count"), leads)
     kept = marked.filter(F.col(leads).isNull()).drop(leads)
     if not found["repeated_leaders"]:
         return kept

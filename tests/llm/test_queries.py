@@ -87,8 +87,10 @@ def test_each_stage_acts_on_planted_cases_and_odd_rows(spark):
     harmless, unique, cut, mixed, pieces = kept
 
     assert Counter(row[0] for row in rows) - Counter(row.doc_id for row in harmless) == {5: 1}
-    assert sorted(row.doc_id for row in unique) == [0, 3, 4, 6, *range(9, len(texts))]
-    changed = [row for row in cut if row.text != texts[row.doc_id]]
+    survivors = [None, 0, 3, 4, 6, *range(9, len(texts))]
+    assert Counter(row.doc_id for row in unique) == Counter(survivors)
+    given = {row[0]: row[1] for row in rows}
+    changed = [row for row in cut if row.text != given[row.doc_id]]
     rest = texts[4].removeprefix(f"{passage} ")
     assert [(row.doc_id, row.text, row.n_chars) for row in changed] == [(4, rest, len(rest))]
     assert len(cut) == len(unique)
