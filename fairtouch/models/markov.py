@@ -18,6 +18,7 @@ from fairtouch import settings
 from fairtouch.functions.arrays import items_after
 from fairtouch.models.solvers import solve_linear
 from fairtouch.models.vocabulary import numbered, with_values
+from fairtouch.operators.components import strong_components
 from fairtouch.operators.paths import count_outcomes, with_channels, with_sources
 from fairtouch.runtime import materialize, materialize_with, parallelism
 
@@ -107,6 +108,19 @@ class _Moves(NamedTuple):
         weighted = self.chance[:, None] * values[self.successor]
         return self.origin[starts], np.add.reduceat(weighted, starts)
 
+    def on_cycles(self, states: int) -> tuple["_Moves", np.ndarray]:
+        """The moves by which a walk can return, and each state's place in its strong component.
+
+        Without the other moves the components are independent, so one solution serves all states
+        with the same place. A state that no walk returns to has the place -1.
+        """
+        component = strong_components(self.origin, self.successor, states)
+        order, places = np.argsort(component), np.empty(states, np.int64)
+        places[order] = np.arange(states) - component[order].searchsorted(component[order])
+        places[np.bincount(component)[component] == 1] = -1
+        inside = component[self.origin] == component[self.successor]
+        return _Moves(*(column[inside] for column in self)), places
+
 
 def _solve_by_squaring(
     onward: DataFrame, departures: np.ndarray, direct: np.ndarray, with_visits: bool
@@ -132,15 +146,19 @@ def _solve_in_memory(
     spark, moves = onward.sparkSession, _Moves.of(onward.toArrow())
     arrivals = np.ones(len(departures))
     if with_visits:
-        shared = spark.sparkContext.broadcast((*moves, departures))
+        circular, places = moves.on_cycles(len(departures))
+        shared = spark.sparkContext.broadcast((*circular, departures, places))
 
-        def count_arrivals(targets: pa.Array) -> pa.Array:
-            *own, weights = shared.value
+        def count_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            *own, weights, columns = shared.value
             size = max(len(own[0]), len(weights))
-            return pa.array(_arrivals(_Moves(*own).expected, weights, targets.to_numpy(), size))
+            for batch in batches:
+                targets = np.flatnonzero(np.isin(columns, batch["id"].to_numpy()))
+                counts = _arrivals(_Moves(*own).expected, weights, targets, columns[targets], size)
+                yield pa.record_batch({"number": targets, "arrivals": counts})
 
-        targets = _passed_through(onward).repartition(parallelism(spark))
-        found = targets.select("*", F.arrow_udf(count_arrivals, "double")("origin")).toArrow()
+        todo = spark.range(int(places.max(initial=-1)) + 1, numPartitions=parallelism(spark))
+        found = todo.mapInArrow(count_arrivals, "number long, arrivals double").toArrow()
         arrivals[found[0].to_numpy()] = found[1].to_numpy()
     return _gather(moves.expected, departures, direct), arrivals
 
@@ -153,7 +171,8 @@ def _solve_on_cluster(
     expected, arrivals = partial(_expected_on_cluster, onward), np.ones(len(departures))
     if with_visits:
         targets = _passed_through(onward).toArrow()[0].to_numpy()
-        arrivals[targets] = _arrivals(expected, departures, targets, len(departures))
+        columns = np.arange(len(targets))
+        arrivals[targets] = _arrivals(expected, departures, targets, columns, len(departures))
     return _gather(expected, departures, direct), arrivals
 
 
@@ -192,14 +211,21 @@ def _gather(expected: Callable, departures: np.ndarray, rewards: np.ndarray) ->
 
 
 def _arrivals(
-    expected: Callable, departures: np.ndarray, targets: np.ndarray, values_per_target: int
+    expected: Callable,
+    departures: np.ndarray,
+    targets: np.ndarray,
+    columns: np.ndarray,
+    values_per_column: int,
 ) -> np.ndarray:
-    """How often a walk from each target is expected to arrive there, solved block by block."""
-    arrivals, width = np.ones(len(targets)), _BLOCK_VALUES // max(values_per_target, 1) + 1
-    for start in range(0, len(targets), width):
-        block = targets[start : start + width]
-        own = (block, np.arange(len(block)))
-        rewards = np.zeros((len(departures), len(block)))
+    """How often a walk from each target is expected to arrive there, solved block by block.
+
+    Targets may share one of the ``columns`` if no walk leads from one to another.
+    """
+    arrivals, width = np.ones(len(targets)), _BLOCK_VALUES // max(values_per_column, 1) + 1
+    for block in np.unique(columns // width):
+        chosen = columns // width == block
+        own = (targets[chosen], columns[chosen] - columns[chosen].min())
+        rewards = np.zeros((len(departures), own[1].max() + 1))
         rewards[own] = 1
-        arrivals[start : start + width] = _gather(expected, departures, rewards)[own]
+        arrivals[chosen] = _gather(expected, departures, rewards)[own]
     return arrivals

@@ -40,6 +40,29 @@ def merge_links(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.n
     return root
 
 
+def strong_components(origin: np.ndarray, successor: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node of a directed in-memory graph, the greatest that shares a cycle with it.
+
+    The nodes of a cycle reach the same nodes, and are reached by the same. Edges whose ends differ
+    in the greatest of either are on no cycle, and are removed until none is left.
+    """
+    while True:
+        ahead = _greatest_reached(origin, successor, nodes)
+        behind = _greatest_reached(successor, origin, nodes)
+        alike = (ahead[origin] == ahead[successor]) & (behind[origin] == behind[successor])
+        if alike.all():
+            return ahead
+        origin, successor = origin[alike], successor[alike]
+
+
+def _greatest_reached(origin: np.ndarray, successor: np.ndarray, nodes: int) -> np.ndarray:
+    reached = np.arange(nodes)
+    while (reached[origin] < reached[successor]).any():
+        np.maximum.at(reached, origin, reached[successor])
+        reached = reached[reached]
+    return reached
+
+
 def _roots(edges: DataFrame) -> Lookup:
     """Map every ``node`` of the edges to one ``leader`` per component."""
     local_edges = settings.LOCAL_EDGES.get(edges.sparkSession)

@@ -22,6 +22,7 @@ from fairtouch.models.propensity import PropensityModel, holdout_quality
 from fairtouch.models.sampled_shapley import sampled_rate_shapley
 from fairtouch.models.segments import segment_paths
 from fairtouch.models.solvers import NotConverged
+from fairtouch.operators.components import strong_components
 from fairtouch.queries import models as queries
 from fairtouch.queries.presets import converting_paths, pooled_paths, touch_events
 from fairtouch.runtime import configured, local_frame
@@ -106,6 +107,25 @@ def test_the_markov_solvers_agree_on_a_chain_with_a_robots_loop(spark):
             assert_same_rows(markov.removal_effect(pooled), dense, tolerance=1e-7)
 
 
+@pytest.mark.parametrize("edges", [0, 40, 70, 200])
+def test_strong_components_equal_mutual_reach(edges):
+    origin, successor = np.random.default_rng(edges).integers(50, size=(2, edges))
+    reach = np.eye(50, dtype=bool)
+    reach[origin, successor] = True
+    reach = np.linalg.matrix_power(reach, 64)
+    expected = (np.arange(50) * (reach & reach.T)).max(axis=1)
+    assert strong_components(origin, successor, 50).tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("back", ["=>a{0}", ""], ids=["loops", "no loop"])
+def test_removal_effects_of_many_separate_loops(spark, back):
+    paths = [f"a{{0}}=>b{{0}}=>c{{0}}{back}=>a{{1}}".format(at, at // 3) for at in range(1, 90)]
+    pooled = pooled_frame(spark, paths[::2], paths)
+    dense = markov.removal_effect(pooled).collect()
+    with configured(spark, {settings.DENSE_STATES.key: 0}):
+        assert_same_rows(markov.removal_effect(pooled), dense)
+
+
 def test_nothing_is_lost_by_removal_if_nothing_converts(spark):
     effects = markov.removal_effect(pooled_frame(spark, [], ["a=>b"]))
     assert_same_rows(effects, [("a", 0.0, 0.0), ("b", 0.0, 0.0)])
