@@ -34,3 +34,6 @@ DENSE_STATES = Setting("spark.fairtouch.denseStates", 2_000)
 
 # Tables that loads search by key get this many buckets when they are first written.
 KEY_BUCKETS = Setting("spark.fairtouch.keyBuckets", 16)
+
+# What loads append is merged now and then, as long as its files are smaller than this on average.
+SMALL_FILE_BYTES = Setting("spark.fairtouch.smallFileBytes", 16 * 2**20)

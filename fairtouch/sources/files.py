@@ -35,6 +35,11 @@ class Folder:
         entries = self._system.listStatus(self._path(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def mean_file_bytes(self, name: str) -> float:
+        """How large the files anywhere under a subfolder are on average."""
+        summary = self._system.getContentSummary(self._path(name))
+        return summary.getLength() / max(summary.getFileCount(), 1)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path(name))

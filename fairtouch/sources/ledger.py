@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairtouch.runtime import local_frame, materialize, run_together
-from fairtouch.settings import KEY_BUCKETS
+from fairtouch.settings import KEY_BUCKETS, SMALL_FILE_BYTES
 from fairtouch.sources.files import Folder
 
 _COMMITS = "_commits"
 _PART, _NULL_PART = "part", "None"
 # Readers of an earlier state keep their files for this many further loads.
 _RETAINED_COMMITS = 10
+# After each run of so many loads, the small files that they appended are merged.
+_MERGED_LOADS = (4096, 256, 16)
 
 Aggregate = Callable[[str], Column]
 
@@ -116,8 +118,12 @@ class Load:
         return self._ledger.scan(self._parts(table, parts), like.schema)
 
     def append(self, table: str, rows: DataFrame, part: Column | None = None) -> None:
-        """Add rows to a table, divided by ``part`` if later loads are to read only some."""
-        self._writes.append(partial(self._write, table, rows, self._parts(table), part))
+        """Add rows to a table, divided by ``part`` if later loads are to read only some.
+
+        Some loads take in the small files of those just before them, so that a stream of
+        micro-batches leaves few files. No row is rewritten more than three times for that.
+        """
+        self._writes.append(partial(self._append, table, rows, part))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace all rows of a table."""
@@ -159,6 +165,21 @@ class Load:
             written = [f"{folder}/{name}" for name in root.names(folder) if name.startswith(_PART)]
         self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": kept + written}
 
+    def _append(self, table: str, rows: DataFrame, part: Column | None) -> None:
+        span = next((span for span in _MERGED_LOADS if self.number % span == 0), 1)
+        limit, parts = SMALL_FILE_BYTES.get(self._ledger.spark), self._parts(table)
+        small = {
+            folder
+            for folder in set(map(_load_folder, parts))
+            if _load_number(folder) > self.number - span
+            and self._ledger.folder.mean_file_bytes(folder) < limit
+        }
+        if small:
+            merged = [name for name in parts if _load_folder(name) in small]
+            rows = rows.union(self._ledger.scan(merged, rows.schema))
+            rows = rows.hint("rebalance") if part is None else rows
+        self._write(table, rows, [name for name in parts if _load_folder(name) not in small], part)
+
     def _add(
         self,
         table: str,
@@ -186,8 +207,12 @@ def _commit_name(state: dict[str, Any]) -> str:
 
 
 def _folders_in(state: dict[str, Any]) -> set[str]:
-    return {
-        folder.partition(f"/{_PART}=")[0]
-        for entry in state["tables"].values()
-        for folder in entry["parts"]
-    }
+    return {_load_folder(part) for entry in state["tables"].values() for part in entry["parts"]}
+
+
+def _load_folder(part: str) -> str:
+    return part.partition(f"/{_PART}=")[0]
+
+
+def _load_number(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])

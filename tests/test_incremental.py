@@ -19,15 +19,14 @@ from tests.support import (
     stopping_at_commit,
 )
 
+TABLES = [
+    (TouchDateReport, "incremental_report_merge"),
+    (DeliveredCredit, "redelivered_files_merge"),
+    (ConversionPathTable, "incremental_journey_upsert"),
+]
 
-@pytest.mark.parametrize(
-    ("kind", "definition"),
-    [
-        (TouchDateReport, "incremental_report_merge"),
-        (DeliveredCredit, "redelivered_files_merge"),
-        (ConversionPathTable, "incremental_journey_upsert"),
-    ],
-)
+
+@pytest.mark.parametrize(("kind", "definition"), TABLES)
 def test_loads_may_be_stopped_repeated_and_swapped(spark, tmp_path, kind, definition):
     rows = read_table(spark, data_dir("sf0.001"), kind.table)
     (first_id, first), (second_id, second) = split_by_arrival(rows, kind.arrival_column, 2)
@@ -42,6 +41,14 @@ def test_loads_may_be_stopped_repeated_and_swapped(spark, tmp_path, kind, defini
     assert_same_rows(kind(spark, tmp_path).read(), expected)
 
 
+@pytest.mark.parametrize(("kind", "definition"), TABLES)
+def test_merging_small_files_changes_no_result(spark, tmp_path, monkeypatch, kind, definition):
+    monkeypatch.setattr("fairtouch.sources.ledger._MERGED_LOADS", (4, 2))
+    table = kind(spark, tmp_path)
+    table.replay(read_table(spark, data_dir("sf0.001"), kind.table), loads=5)
+    assert_same_rows(table.read(), run_sql(statements()[definition], data_dir("sf0.001")))
+
+
 def test_a_resent_file_takes_back_all_that_it_gave(spark, tmp_path):
     report = DeliveredCredit(spark, tmp_path)
 

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairtouch.runtime import CHECKPOINT_SETTING, configured, shared_folder
+from fairtouch.settings import SMALL_FILE_BYTES
 from fairtouch.sources.csv_files import read_paths, write_paths
 from fairtouch.sources.deliveries import read_records
 from fairtouch.sources.files import Folder
 from fairtouch.sources.ledger import Ledger
 from fairtouch.sources.tables import conform
-from tests.support import assert_same_rows, frame, path_frame
+from tests.support import assert_same_rows, frame, path_frame, stopping_at_commit
 
 
 @pytest.mark.parametrize(("breaks", "multiline"), [([], False), (["\n", "\r", "\r\n"], True)])
@@ -123,3 +124,28 @@ def test_what_earlier_runs_replaced_is_listed_for_removal(spark, tmp_path):
         load.commit()
     oldest = sorted(map(str, tmp_path.glob("state/*")))[:2]
     assert Ledger(spark, tmp_path).unused_folders() == oldest
+
+
+def test_small_appends_are_merged_and_a_large_one_is_left_alone(spark, tmp_path):
+    def append(rows, load_id):
+        load = Ledger(spark, tmp_path).begin(load_id)
+        load.append("whole", rows)
+        load.append("divided", rows, F.expr("pmod(id, 2)"))
+        load.commit()
+
+    with configured(spark, {SMALL_FILE_BYTES.key: 2_000}):
+        append(spark.range(-5_000, 0, numPartitions=1), "backfill")
+        for number in range(14):
+            append(spark.range(number, number + 1, numPartitions=1), str(number))
+        with stopping_at_commit(published=False):
+            append(spark.range(14, 15), "last")
+        append(spark.range(14, 15), "last")
+
+    ledger = Ledger(spark, tmp_path)
+    for table, parts in {"whole": 1, "divided": 2}.items():
+        rows = ledger.read(table)
+        assert_same_rows(rows, spark.range(-5_000, 15))
+        loads = sorted(int(file.split(f"/{table}/")[1][:6]) for file in rows.inputFiles())
+        assert loads == [1] * parts + [16] * parts
+    even = ledger.begin("next").stored("divided", spark.range(0), parts=[0])
+    assert_same_rows(even, spark.range(-5_000, 15, 2))
