@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairtouch.operators.skew import Lookup
+
 _PRODUCTS_AT_ONCE = 2**20
 
 
@@ -17,10 +19,17 @@ def is_finite(vector: Column) -> Column:
 
 
 def one_per_id(rows: DataFrame) -> DataFrame:
-    """Drop rows without an ``id``, and keep the least of the rows that share one."""
+    """Drop rows without an ``id``, and keep the least of the rows that share one.
+
+    The ids alone are shuffled to find those, so a table without any moves no vector.
+    """
+    rows = rows.dropna(subset="id")
+    repeated = Lookup(rows.groupBy("id").count().filter("count > 1").select("id"))
+    if not repeated.row_count:
+        return rows
     rest = F.struct(*(name for name in rows.columns if name != "id"))
-    least = rows.dropna(subset="id").groupBy("id").agg(F.min(rest).alias("rest"))
-    return least.select("id", "rest.*")
+    least = repeated.join(rows, ["id"], "semi").groupBy("id").agg(F.min(rest).alias("rest"))
+    return repeated.join(rows, ["id"], "anti").unionByName(least.select("id", "rest.*"))
 
 
 def product_blocks(rows: int, columns: int) -> Iterator[slice]:
