@@ -9,6 +9,9 @@ runs dry, the others share its quantum.
 A queue's deficit after any round follows from the quanta alone. So a task can take up the
 round-robin at any token of any queue, with the deficits that one sequential packer would have
 there, and the result doesn't depend on the partitioning.
+
+Turns of a token or two would shred documents, so sources with such quanta pool them in one queue.
+Each keeps its own deficit there: its next document is due when its weight has earned it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -28,7 +31,7 @@ from fairtouch.llm.batches import (
     ranges,
     small_batches,
 )
-from fairtouch.llm.frames import attach, small_arrow_batches, sum_before
+from fairtouch.llm.frames import attach, look_up, small_arrow_batches, sum_before
 from fairtouch.llm.tokens import Encoder
 from fairtouch.runtime import materialize_with, new_work_folder, spread
 
@@ -53,22 +56,25 @@ def pack_documents(
     uint32. Every token lies in exactly one piece, and all windows but the last are full.
 
     The proportions are the ``weights``, or else the sources' shares of all tokens, with which every
-    queue lasts to the end. Sources that would get under ``min_quantum`` tokens of a window share
-    one queue, which bounds the number of queues. Sources without a weight join that queue.
+    queue lasts to the end. Sources that would get under ``min_quantum`` tokens of a window take
+    turns by whole documents in a shared queue, each within one document of what it has earned.
+    Sources without a weight come last, and take such turns by their shares of the tokens.
 
     A null text is empty, and null is a source like any other. Rows that share an id, or have none,
-    are all packed and numbered by ``copy``. A queue is shuffled by ``seed``, and holds all first
-    copies before any second one.
+    are all packed and numbered by ``copy``. A source is shuffled by ``seed``, and gives all its
+    first copies before any second one.
     """
     if window < 1 or min_quantum <= 0 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("window and min_quantum must be positive, and no weight negative")
     tokens = _tokenized(docs, Encoder(tokenizer_path, end_id))
-    queue, schedule = _queues(tokens, weights, window, min_quantum)
+    queue, paces, schedule = _queues(tokens, weights, window, min_quantum)
 
     rows = tokens.select("row", "doc_id", "source", "digest", "n_tokens", queue.alias("queue"))
     numbered = sum_before(rows, ["doc_id"], ["source", "digest", "row"], copy=F.lit(1))
     shuffled = numbered.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "copy"))
-    queued = sum_before(shuffled, ["queue"], ["copy", "draw", "doc_id"], before=F.col("n_tokens"))
+    queued = sum_before(shuffled, ["source"], ["copy", "draw", "doc_id"], before=F.col("n_tokens"))
+    if schedule.tokens[0] or schedule.tokens[-1]:
+        queued = _interleaved(queued, paces, seed)
     places = queued.select("row", F.struct("queue", "copy", "before"))
 
     placed = attach(tokens, F.col("row"), places, "place")
@@ -98,7 +104,7 @@ def assemble_windows(pieces: DataFrame, window: int = 1024, pad_id: int = 0) ->
 
 
 class _Schedule(NamedTuple):
-    """The round-robin in phases, each of which lasts until a queue runs dry."""
+    """The round-robin in phases, each of which lasts until a source runs dry."""
 
     # Per queue: its tokens. Per phase: its first round, and each queue's credit then and quantum.
     tokens: np.ndarray
@@ -107,18 +113,25 @@ class _Schedule(NamedTuple):
     quanta: np.ndarray
 
     @classmethod
-    def plan(cls, tokens: Sequence[int], weights: Sequence[float], window: int) -> "_Schedule":
-        tokens = np.array(tokens, np.int64)
+    def plan(
+        cls, shared: np.ndarray, tokens: Sequence[int], weights: Sequence[float], window: int
+    ) -> "_Schedule":
+        """Queue 0 holds the ``shared`` (tokens, weight) pairs, in the order that they run dry."""
+        ends, pooled = _pooled_weights(*shared.T)
+        tokens = np.array([ends[-1], *tokens], np.int64)
+        ends = ends << _FRACTION_BITS
         due, credit, now = tokens << _FRACTION_BITS, np.zeros_like(tokens), 0
         first_rounds, credits, quanta = [], [], []
         while (waiting := credit < due).any():
-            shares = waiting * np.array(weights)
+            dry = ends[:-1].searchsorted(credit[0], "right")
+            shares = waiting * np.array([pooled[dry], *weights])
             shares = shares if shares.any() else waiting
             quantum = np.ceil(shares / shares.sum() * (window << _FRACTION_BITS)).astype(np.int64)
             first_rounds.append(now)
             credits.append(credit)
             quanta.append(quantum)
-            rounds = (-((credit - due)[quantum > 0] // quantum[quantum > 0])).min()
+            goal = np.append(ends[dry], due[1:])
+            rounds = (-((credit - goal)[quantum > 0] // quantum[quantum > 0])).min()
             now, credit = now + rounds, np.minimum(credit + rounds * quantum, due)
         return cls(tokens, *map(np.array, (first_rounds, credits, quanta)))
 
@@ -146,6 +159,13 @@ class _Schedule(NamedTuple):
         return self.served(own, rounds), self.served(own, rounds + 1), output
 
 
+def _pooled_weights(tokens: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Up to which of its tokens the shared queue has which weight. The last weight is 0."""
+    pooled = np.append(weights[::-1].cumsum()[::-1], 0)
+    ends = np.append(tokens.cumsum() + tokens / weights * pooled[1:], tokens.sum())
+    return np.maximum.accumulate(ends.clip(max=ends[-1])).astype(np.int64), pooled
+
+
 def _tokenized(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """The ids of each row, stored as a table in which every ``row`` has a number of its own."""
 
@@ -168,23 +188,48 @@ def _tokenized(docs: DataFrame, encoder: Encoder) -> DataFrame:
 
 def _queues(
     tokens: DataFrame, weights: Mapping[str | None, float] | None, window: int, min_quantum: float
-) -> tuple[Column, _Schedule]:
-    """The number of each row's queue, where 0 is the shared one, and the schedule."""
+) -> tuple[Column, DataFrame, _Schedule]:
+    """The number of each row's queue, each source's pace within its queue, and the schedule.
+
+    The small sources share the first queue, and those without a weight the last.
+    """
     weight = F.col("tokens").cast("double")
     if weights is not None:
         weight = F.get(F.lit([0.0, *map(float, weights.values())]), _number_among(list(weights)))
     sources = tokens.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
     sources, total = materialize_with(
-        sources.withColumn("weight", weight), weight=F.zeroifnull(F.sum("weight"))
+        sources.withColumn("weight", weight),
+        weight=F.zeroifnull(F.sum("weight")),
+        unweighted=F.zeroifnull(F.sum(F.when(F.col("weight") == 0, F.col("tokens")))),
     )
     is_large = (F.col("weight") > 0) & (F.col("weight") * window >= min_quantum * total["weight"])
     # There are at most window / min_quantum of these.
     large = sources.filter(is_large).collect()
     large.sort(key=lambda row: (row.source is None, row.source))
-    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("tokens", "weight"))
-    queues = [sources.filter(~is_large).agg(*sums).first(), *large]
-    schedule = _Schedule.plan([q.tokens for q in queues], [q.weight for q in queues], window)
-    return _number_among([row.source for row in large]), schedule
+    # Sources that run dry together are one row, so there is one in all, or one per given weight.
+    small = sources.filter(~is_large & (F.col("weight") > 0))
+    small = small.groupBy(F.expr("tokens / weight")).agg(F.sum("tokens"), F.sum("weight"))
+    shared = np.array([row[1:] for row in sorted(small.collect())], float).reshape(-1, 2)
+    sizes = [*(row.tokens for row in large), total["unweighted"]]
+    schedule = _Schedule.plan(shared, sizes, [*(row.weight for row in large), 0], window)
+
+    queue = _number_among([row.source for row in large])
+    if weights is not None:
+        queue = F.when(weight > 0, queue).otherwise(len(large) + 1)
+    return queue, sources.selectExpr("struct(source)", "IF(weight > 0, weight, tokens)"), schedule
+
+
+def _interleaved(rows: DataFrame, paces: DataFrame, seed: int) -> DataFrame:
+    """Turn the tokens ``before`` each row in its source into those before it in its queue.
+
+    A document is due once its source has earned the earlier ones and a part of this one. Each
+    source draws that part, or else all sources with few documents would be due at the same times.
+    """
+    part = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 12) / 2**52
+    due = (F.col("before") + part * F.col("n_tokens")) / F.col("pace")
+    timed = look_up(rows, F.struct("source"), paces, "pace").withColumn("due", due)
+    timed = timed.selectExpr("row", "queue", "copy", "n_tokens", "due", "source", "before AS own")
+    return sum_before(timed, ["queue"], ["due", "source", "own"], before=F.col("n_tokens"))
 
 
 def _number_among(sources: Sequence[str | None]) -> Column:

@@ -86,3 +86,37 @@ def test_windows_are_padded_unless_a_power_of_two(spark, words, last_size):
 
 def test_empty_table(spark):
     assert pack(spark, []).collect() == []
+
+
+@pytest.mark.parametrize("hot_docs", [0, 6000])
+def test_small_sources_keep_their_proportions_throughout(spark, hot_docs):
+    text = "a b c d e f g"
+    rows = [(at, text, str(at // 4)) for at in range(4000) for _ in range(at // 4 % 3 + 1)]
+    rows += [(-at - 1, text, "hot") for at in range(hot_docs)]
+    pieces = in_order(pack(spark, rows))
+    assert_exact_cover(pieces, rows, 1024)
+
+    served = [piece.source for piece in pieces for _ in range(piece.length)]
+    kinds = [source if source == "hot" else int(source) % 3 for source in served]
+    stretch = len(served) // 6
+    for end in range(stretch, len(served) + 1, stretch):
+        held, so_far = Counter(kinds[end - stretch : end]), Counter(served[:end])
+        for kind, total in Counter(kinds).items():
+            assert held[kind] / stretch == pytest.approx(total / len(served), abs=0.02)
+        for source, total in Counter(served).items():
+            if source != "hot":
+                assert abs(so_far[source] - total * end / len(served)) < 1.2 * len(token_ids(text))
+
+
+def test_all_sources_share_the_quantum_of_a_small_one_that_runs_dry(spark):
+    counts = {"hot": 3000, "unweighted": 50} | {f"brief {at}": 2 for at in range(20)}
+    counts |= {f"lasting {at}": 100 for at in range(20)}
+    sources = [source for source, count in counts.items() for _ in range(count)]
+    rows = [(at, "a b c", source) for at, source in enumerate(sources)]
+    weights = dict.fromkeys(counts, 1) | {"hot": 40, "unweighted": 0}
+    pieces = in_order(pack(spark, rows, window=64, weights=weights))
+    assert_exact_cover(pieces, rows, 64)
+
+    served = [piece.source for piece in pieces for _ in range(piece.length)]
+    assert served[1280:14080].count("hot") / 12800 == pytest.approx(2 / 3, abs=0.01)
+    assert set(served[served.index("unweighted") :]) == {"unweighted"}
