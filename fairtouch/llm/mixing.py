@@ -56,34 +56,34 @@ def mix_sources(
     a document at most, and the same ``seed`` takes the same documents in any partitioning.
 
     Null is a source like any other. One without a positive weight gets nothing. A null or negative
-    size is 0, and rows without a positive quality are drawn last. Repeated rows each count, and
-    share their fate, as do rows without an id that are equal in size and quality.
+    size is 0, and rows without a positive quality are drawn last. Rows that share an id, or have
+    none, each count and are each drawn on their own.
     """
     size = F.greatest(size.cast("long"), F.lit(0))
-    draw = _exponential(size, seed) / F.greatest(F.nanvl(quality, F.lit(0)), F.lit(_LEAST_QUALITY))
+    quality = F.greatest(F.nanvl(quality, F.lit(0)), F.lit(_LEAST_QUALITY))
+    # Measured apart, so that a text is read once however often its size and draw are used.
+    names = [free_name(docs, name) for name in ("measures", "copy", "plan")]
+    own, copy, plan = map(F.col, names)
+    measured = docs.withColumn(names[0], F.struct(size.alias("size"), quality.alias("quality")))
+    measured = _number_repeats(measured, names[1])
+    draw = (_exponential(copy, seed) / own["quality"]).alias("draw")
+    measured = measured.withColumn(names[0], F.struct(draw, own["size"].alias("size")))
+
     source = F.struct("source")
-    drawn = materialize(
-        docs.select(source.alias("source"), draw.alias("draw"), size.alias("size"))
-        .groupBy("source", "draw", "size")
-        .agg(F.sum("size").alias("total"))
-    )
+    drawn = materialize(measured.select(source.alias("source"), f"{names[0]}.*"))
     weights = weights.groupBy(source.alias("source")).agg(F.max("weight").alias("weight"))
     plans = materialize(_targets(drawn, weights, budget_share, max_epochs))
     for share in _SHARES_TO_FIT:
         plans = materialize(_take_more(drawn, plans, share))
     plans = plans.select("source", F.struct("source_size", "target", "epochs", "passes"))
 
-    # Measured apart, so that a text is read once however often its size and draw are used.
-    names = free_name(docs, "drawn"), free_name(docs, "plan")
-    own, plan = map(F.col, names)
-    measured = docs.withColumn(names[0], F.struct(size.alias("size"), draw.alias("draw")))
     added = {
         "size": own["size"],
         "source_size": plan["source_size"],
         "target": plan["target"],
         "copies": plan["epochs"] + _is_taken(plan["passes"], own["draw"], own["size"]).cast("int"),
     }
-    return look_up(measured, source, plans, names[1]).withColumns(added).drop(*names)
+    return look_up(measured, source, plans, names[2]).withColumns(added).drop(*names)
 
 
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
@@ -92,9 +92,37 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array_repeat(F.lit(0), copies))).drop(name)
 
 
-def _exponential(size: Column, seed: int) -> Column:
-    """A standard exponential number that depends on nothing but the row and the seed."""
-    identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), size))
+def _number_repeats(docs: DataFrame, into: str) -> DataFrame:
+    """Number the rows of a source that share an id or have none. All others get null.
+
+    They are numbered by their content, so only equal rows can swap numbers between runs.
+    """
+    key = F.struct("source", "doc_id").alias("key")
+    repeated, found = materialize_with(
+        docs.groupBy("source", "doc_id")
+        .count()
+        .filter("count > 1 OR doc_id IS NULL")
+        .select(key, "count"),
+        ids=F.count("*"),
+    )
+    if not found["ids"]:
+        return docs.withColumn(into, F.lit(None).cast("long"))
+    marked = look_up(docs, key, repeated, into)
+    rows = marked.filter(F.col(into).isNotNull()).select(key, F.struct("*").alias("row"))
+    # The place lets a heap of equal rows be split among tasks.
+    order = {
+        "digest": F.xxhash64(F.col("row").cast("string")),
+        "place": F.monotonically_increasing_id(),
+    }
+    numbered = sum_before(materialize(rows.withColumns(order)), ["key"], [*order], copy=F.lit(1))
+    numbered = numbered.select(F.col("row").withField(into, F.col("copy")).alias("row"))
+    return marked.filter(F.col(into).isNull()).union(numbered.select("row.*"))
+
+
+def _exponential(copy: Column, seed: int) -> Column:
+    """A standard exponential number that depends on nothing but the row, its copy and the seed."""
+    repeat = F.when(copy.isNotNull(), F.struct(F.lit("copy"), "source", copy))
+    identity = F.xxhash64(F.lit(seed), "doc_id", repeat)
     return -F.log((F.shiftrightunsigned(identity, 12) + 0.5) / 2**52)
 
 
@@ -116,10 +144,10 @@ def _take_more(drawn: DataFrame, plans: DataFrame, share: float) -> DataFrame:
     waiting = planned.filter(is_waiting & (gap > 0)).select(*drawn.columns, gap)
     limits = F.struct(F.max("draw").alias("draw"), F.max("size").alias("size"))
     taken = (
-        sum_before(waiting, ["source"], ["draw", "size"], before=F.col("total"))
-        .filter(F.col("before") + share * F.col("total") <= F.col("gap"))
+        sum_before(waiting, ["source"], ["draw", "size"], before=size)
+        .filter(F.col("before") + share * size <= F.col("gap"))
         .groupBy("source")
-        .agg(limits.alias("limits"), F.sum("total").alias("taken"))
+        .agg(limits.alias("limits"), F.sum("size").alias("taken"))
     )
     passes = F.concat("passes", F.array("limits"))
     updated = {"gap": F.col("gap") - F.zeroifnull("taken"), "passes": passes}
@@ -136,7 +164,7 @@ def _targets(drawn: DataFrame, weights: DataFrame, share: float, max_epochs: int
     weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0)), F.lit(0))
     sources, total = materialize_with(
         drawn.groupBy("source")
-        .agg(F.sum("total").alias("source_size"))
+        .agg(F.sum("size").alias("source_size"))
         .join(weights, "source", "left")
         .withColumns({"weight": weight, "cap": max_epochs * F.col("source_size")}),
         size=F.zeroifnull(F.sum("source_size")),

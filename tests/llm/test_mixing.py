@@ -103,3 +103,20 @@ def test_long_documents_at_the_end_of_a_budget_are_passed_over(spark):
     mixed = mix_sources(docs, cyclic_weights(docs, [1]), size, F.lit(1.0), budget_share=0.05)
     miss = F.abs(F.sum(F.expr("copies * size")) - F.max("target"))
     assert max(row[1] for row in mixed.groupBy("source").agg(miss).collect()) <= 22
+
+
+def test_heaps_of_repeated_rows_are_taken_in_part(spark, either_size):
+    rows = [(7, "a b c d", "one id")] * 300 + [(at, "a b", "one id") for at in range(10, 30)]
+    rows += [(None, f"a b c w{at}", "no id") for at in range(300)]
+    rows += [(8, "a " * (at % 4 + 1), None) for at in range(300)]
+
+    def mixed(rows, partitions):
+        return mix(documents(spark, rows, partitions), budget_share=0.4).collect()
+
+    with configured(spark, MANY_RANGES):
+        result = mixed(rows, 3)
+    assert Counter((row.doc_id, row.text, row.source) for row in result) == Counter(rows)
+    for source in ("one id", "no id", None):
+        own = [row for row in result if row.source == source]
+        assert abs(sum(row.copies * row.size for row in own) - own[0].target) <= 2
+    assert sorted(map(str, mixed(rows[::-1], 7))) == sorted(map(str, result))
