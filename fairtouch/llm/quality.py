@@ -1,10 +1,11 @@
 """A quality classifier that also weighs where a document comes from, by empirical Bayes.
 
 A logistic model on the shape of the text gives each document's own evidence. The prior that this
-evidence updates is the quality of the other documents under the same path of the same host. That is
-shrunk toward the rest of the host, and the host toward the whole corpus, so a site with few
-documents says little. How strongly each level shrinks is estimated from how much its groups really
-differ (a beta-binomial model, fitted by moments). All of it is grouped aggregation over the corpus.
+evidence updates is the quality of the other documents in the same folder of the same host. That is
+shrunk toward the rest of the folder above, and so on up to the host, and the host toward the whole
+corpus, so a site with few documents says little. How strongly each level shrinks is estimated from
+how much its groups really differ (a beta-binomial model, fitted by moments). All of it is grouped
+aggregation over the corpus.
 """
 
 from dataclasses import dataclass
@@ -73,16 +74,16 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000)
 def score_quality(
     docs: DataFrame, model: QualityModel, host: Column, path: Column, id_column: str = "doc_id"
 ) -> DataFrame:
-    """Score each row's ``text`` in the light of its ``host`` and the first folder of its ``path``.
+    """Score each row's ``text`` in the light of its ``host`` and every folder of its ``path``.
 
-    Returns the id, ``host``, ``folder``, the ``text_score`` from the text alone, the mean quality
+    Returns the id, ``host``, whole ``folder``, ``text_score`` from the text alone, the mean quality
     of its host and folder as ``host_posterior`` and ``path_posterior``, and the final ``score``.
     All are probabilities of being good. A document is left out of the prior of its own score.
 
     Rows without a host are one site, and a null path is the top folder. The id is only carried
     along: every row is scored and counts for its site, also a repeated one.
     """
-    folder = F.regexp_extract(F.coalesce(path, F.lit("")), "^/?([^/]*)/", 1)
+    folder = F.regexp_extract(F.coalesce(path, F.lit("")), "(?s)^/?+(.*)/", 1)
     evidence = model.evidence(F.col("text"))
     rows = docs.select(id_column, F.struct(host.alias("name")), folder, evidence)
     rows = rows.toDF("id", "host", "folder", "evidence")
@@ -93,27 +94,14 @@ def score_quality(
     )
     mean = (total["good"] + 1) / (total["docs"] + 2)
 
-    good, size = F.col("good"), F.col("docs")
+    good = F.col("good")
     counts = [F.count("*").alias("docs"), F.sum(good).alias("good")]
-    paths = materialize(rows.groupBy("host", "folder").agg(*counts))
-    hosts = materialize(paths.groupBy("host").agg(*_summary()))
-    path_weight = _concentration(hosts, mean)
-    host_weight = _concentration(hosts.agg(*_summary()), mean)
-
-    def host_mean(good_docs: Column, all_docs: Column) -> Column:
-        return (good_docs + host_weight * mean) / (all_docs + host_weight)
-
-    site, whole = F.struct("host", "folder"), F.col("whole")
-    rest_of_host = host_mean(whole["good"] - good, whole["docs"] - size)
-    posterior = F.struct(
-        host_mean(whole["good"], whole["docs"]).alias("host_mean"),
-        (good + path_weight * rest_of_host).alias("good"),
-        (size + path_weight).alias("docs"),
-    )
-    paths = look_up(paths, F.col("host"), hosts.select("host", F.struct("docs", "good")), "whole")
+    site = F.struct("host", F.xxhash64("folder").alias("folder"))
+    paths = materialize(rows.groupBy("host", "folder").agg(*counts).withColumn("site", site))
+    posteriors = _levels(paths, mean).select("site", _posterior(F.col("levels"), mean))
     prior = (F.col("site.good") - good) / (F.col("site.docs") - 1)
     prior = F.least(F.greatest(prior, F.lit(1e-9)), F.lit(1 - 1e-9))
-    return look_up(rows, site, paths.select(site, posterior), "site").select(
+    return look_up(rows, site, materialize(posteriors), "site").select(
         F.col("id").alias(id_column),
         F.col("host.name").alias("host"),
         "folder",
@@ -124,6 +112,68 @@ def score_quality(
     )
 
 
+def _levels(paths: DataFrame, mean: float) -> DataFrame:
+    """Each ``site`` with its ``levels`` from the host down: their totals and their priors' weights.
+
+    The documents that lie directly in a folder are one more group beside its subfolders.
+    """
+    folder = F.when(F.col("folder") == "", "").otherwise(F.concat("folder", F.lit("/")))
+
+    def step(depth: Column) -> Column:
+        parent, prefix = (
+            F.xxhash64(F.call_function("substring_index", folder, F.lit("/"), count))
+            for count in (F.greatest(depth - 1, F.lit(0)), depth)
+        )
+        return F.struct(depth.alias("depth"), parent.alias("parent"), prefix.alias("prefix"))
+
+    depths = F.sequence(F.lit(0), F.size(F.split(folder, "/")))
+    steps = paths.select("site", "host", "docs", "good", F.inline(F.transform(depths, step)))
+    keys = ["host", "depth", "parent", "prefix"]
+    totals = (F.sum(name).alias(name) for name in ("docs", "good"))
+    groups = materialize(steps.groupBy(*keys).agg(*totals))
+    # At depth 0 the groups are the hosts, whose one parent is the corpus.
+    parents = groups.groupBy("depth", "parent", F.when(F.col("depth") > 0, F.col("host")))
+    weights = parents.agg(*_summary()).groupBy("depth").agg(_concentration(mean))
+    groups = look_up(groups, F.col("depth"), materialize(weights), "weight")
+
+    group, level = F.struct(*keys), F.struct("depth", "docs", "good", "weight")
+    return (
+        look_up(steps, group, groups.select(group, level), "level")
+        .groupBy("site")
+        .agg(F.sort_array(F.collect_list("level")).alias("levels"))
+    )
+
+
+def _posterior(levels: Column, mean: float) -> Column:
+    """The ``host_mean``, and the ``good`` and all ``docs`` of the last level with its prior.
+
+    A level's prior comes from the documents outside it, so none counts twice. That of a subfolder
+    is no surer than what is known of its parent, and an only child simply inherits its parent's.
+    """
+
+    def with_prior(level: Column, prior: Column, weight: Column) -> Column:
+        return level.withField("weight", weight).withField("prior", prior)
+
+    def descend(parent: Column, level: Column) -> Column:
+        others = parent["docs"] - level["docs"]
+        known = others + parent["weight"]
+        prior = (parent["good"] - level["good"] + parent["weight"] * parent["prior"]) / known
+        passed_on = F.greatest(1 / (1 / known + 1 / level["weight"]), F.lit(_LEAST_CONCENTRATION))
+        weight = F.when(level["depth"] == 1, level["weight"]).when(others == 0, known)
+        return with_prior(level, prior, weight.otherwise(passed_on))
+
+    def counts(level: Column) -> tuple[Column, Column]:
+        return level["good"] + level["weight"] * level["prior"], level["docs"] + level["weight"]
+
+    def finish(level: Column) -> Column:
+        (host_good, host_docs), (good, docs) = counts(host), counts(level)
+        host_mean = host_good / host_docs
+        return F.struct(host_mean.alias("host_mean"), good.alias("good"), docs.alias("docs"))
+
+    host = with_prior(levels[0], F.lit(mean), levels[0]["weight"])
+    return F.aggregate(F.slice(levels, 2, F.size(levels)), host, descend, finish)
+
+
 def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
@@ -139,14 +189,13 @@ def _summary() -> list[Column]:
     ]
 
 
-def _concentration(parents: DataFrame, mean: float) -> float:
-    """How many documents a parent's mean is worth as the prior of one of its groups."""
-    sums = (F.zeroifnull(F.sum(name)) for name in ("squares", "freedom", "reach"))
-    squares, freedom, reach = parents.agg(*sums).first()
+def _concentration(mean: float) -> Column:
+    """An aggregate over parents: how many documents their mean is worth as a group's prior."""
+    squares, freedom, reach = map(F.sum, ("squares", "freedom", "reach"))
     excess = squares / (mean * (1 - mean)) - freedom
-    if excess <= 0 or reach <= freedom:
-        return _MOST_CONCENTRATION
-    return min(max((reach - freedom) / excess - 1, _LEAST_CONCENTRATION), _MOST_CONCENTRATION)
+    least, most = F.lit(_LEAST_CONCENTRATION), F.lit(_MOST_CONCENTRATION)
+    estimate = F.least(F.greatest(F.try_divide(reach - freedom, excess) - 1, least), most)
+    return F.when((excess > 0) & (reach > freedom), estimate).otherwise(most)
 
 
 def _curves(measures: np.ndarray, knots: np.ndarray) -> np.ndarray:

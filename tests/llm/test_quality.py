@@ -63,3 +63,17 @@ def test_without_labels_or_rows(spark):
     model = train_quality(documents(spark, []), local_frame(spark, [], "doc_id long, label int"))
     assert by_url(spark, [], model) == []
     assert by_url(spark, [(1, "text", "a/b/")], model)[0].score == pytest.approx(0.5)
+
+
+@pytest.mark.parametrize("above", ["en", "en/a/b/c/d/e/f/g/h"])
+def test_a_bad_subfolder_gets_its_own_posterior(spark, either_size, above):
+    sites = {"docs/": (200, 6), "spam/": (60, -6), "": (40, 6)}
+    rows = [(0, str(ratio), site) for site, (count, ratio) in sites.items() for _ in range(count)]
+    doubtful = ["docs/", "docs/new/", "", "new/", "spam/new/", "spam/"]
+    rows += [(doc_id, "0", site) for doc_id, site in enumerate(doubtful, 1)]
+    rows = [(doc_id, text, f"host/{above}/{site}page") for doc_id, text, site in rows]
+    result = {row.doc_id: row for row in by_url(spark, rows, StatedEvidence())}
+    docs, under_docs, beside, unknown, under_spam, spam = (result[at].score for at in range(1, 7))
+    assert min(docs, under_docs, beside) > 0.95 and max(spam, under_spam) < 0.1
+    assert unknown == pytest.approx(0.8, abs=0.02)
+    assert result[6].folder == f"{above}/spam"
