@@ -23,7 +23,7 @@ from fairtouch.queries.presets import (
 )
 from fairtouch.runtime import new_work_folder
 from fairtouch.sources.csv_files import read_paths, read_reports, write_paths, write_reports
-from fairtouch.sources.deliveries import write_deliveries
+from fairtouch.sources.deliveries import write_deliveries, written_file_id
 from fairtouch.sources.tables import read_table, table_path
 
 
@@ -44,8 +44,7 @@ def delivered_csv_attribution(
     folder = output_folder(spark, output, "delivered-reports")
     write_deliveries(read_table(spark, data_dir, "path_files"), files)
     account = attribution.attribute_delivered_files(spark, files, folder, "day")
-    file_id = "bigint(regexp_extract(file, '/file_id=(-?[0-9]+)/[^/]*$')) AS file_id"
-    return account.selectExpr(file_id, "status", "records", "touches")
+    return account.select(written_file_id("file").alias("file_id"), "status", "records", "touches")
 
 
 def events_to_attribution(

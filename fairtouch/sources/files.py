@@ -28,6 +28,11 @@ class Folder:
         """Whether ``uri`` is this folder or lies inside it."""
         return self._qualified(uri).startswith(self._qualified(self.uri))
 
+    def mounted_path(self) -> str | None:
+        """The operating system's path to this folder; none if it lies in another kind of store."""
+        uri = self._system.makeQualified(self._new_path(self.uri)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder; none if it doesn't exist."""
         if not self.has(name):

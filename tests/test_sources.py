@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from fairtouch.runtime import CHECKPOINT_SETTING, configured, shared_folder
 from fairtouch.settings import SMALL_FILE_BYTES
 from fairtouch.sources.csv_files import read_paths, write_paths
-from fairtouch.sources.deliveries import read_records
+from fairtouch.sources.deliveries import read_records, write_deliveries, written_file_id
 from fairtouch.sources.files import Folder
 from fairtouch.sources.ledger import Ledger
 from fairtouch.sources.tables import conform
-from tests.support import assert_same_rows, frame, path_frame, stopping_at_commit
+from tests.support import assert_same_rows, frame, path_frame, physical_plan, stopping_at_commit
 
 
 @pytest.mark.parametrize(("breaks", "multiline"), [([], False), (["\n", "\r", "\r\n"], True)])
@@ -42,6 +42,37 @@ def test_a_dirty_file_gives_the_same_rows_at_any_size(spark, tmp_path, read, rep
     assert (len({row.task for row in paths}) > 1) == (repeats > 1)
 
 
+def test_small_files_share_tasks_and_are_not_opened_again(spark, tmp_path, either_size):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        (tmp_path / f"{number}.csv").write_text(f"timeline,user_pathR\n{number},A\n")
+    records = read_records(spark, str(tmp_path)).select("user_pathr", "timeline")
+    assert "FileScan" not in physical_plan(records)
+    assert records.rdd.getNumPartitions() <= 2 * cores
+    assert_same_rows(records, [("A", str(number)) for number in range(100 * cores)])
+
+
+def test_each_delivery_gets_a_file_but_no_folder_of_its_own(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    texts = [f"user_pathR,timeline\r\nя,{number}\n" for number in range(5 * cores)]
+    rows = [{"file_id": number, "csv_text": text} for number, text in enumerate(texts)]
+    write_deliveries(frame(spark, "path_files", rows), str(tmp_path / "new files"))
+    files = [path for path in (tmp_path / "new files").rglob("*") if path.is_file()]
+    assert len({file.parent for file in files}) <= cores
+    assert sorted(file.read_bytes().decode() for file in files) == sorted(f"{x}\r\n" for x in texts)
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_deliveries_keep_their_ids_in_any_store(spark, tmp_path, mounted):
+    texts = {-1: "user_pathR,timeline\nA,1", 2: "\ntimeline,user_pathR\n2,B\r", 3: "", 4: None}
+    rows = [{"file_id": file_id, "csv_text": text} for file_id, text in texts.items()]
+    folder = str(tmp_path / "files") if mounted else "viewfs://deliveries/in/files"
+    with configured(spark, {"fs.viewfs.mounttable.deliveries.link./in": tmp_path.as_uri()}):
+        write_deliveries(frame(spark, "path_files", rows), folder)
+        records = read_records(spark, folder).select(written_file_id("file"), "user_pathr")
+        assert_same_rows(records, [(-1, "A"), (2, "B\r")])
+
+
 def test_conform_names_absent_and_mistyped_columns(spark):
     events = frame(spark, "touch_events", []).drop("goal").withColumn("ts_ms", F.lit("1"))
     with pytest.raises(ValueError, match="ts_ms must be bigint but is string; goal .* absent"):
