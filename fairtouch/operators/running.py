@@ -83,11 +83,11 @@ def running_by_slice(
     """
     slicing = Slicing.measure(rows, keys, order)
     if slicing.cuts is None:
-        return _fold_groups(rows, keys, order, folds)
+        return _fold_groups(slicing.shuffle(rows, keys), keys, order, folds)
 
     group = [*keys, SLICE]
     thinned = rows.distinct() if slicing.heavy_copies else rows
-    folded = _fold_groups(slicing.split(thinned), group, order, folds)
+    folded = _fold_groups(slicing.shuffle(slicing.split(thinned), group), group, order, folds)
     if not folds:
         return folded
     position = F.struct(*order)
@@ -119,7 +119,6 @@ def _fold_groups(
         name: fold.aggregate(fold.value).over(_frame(fold.span, forward, backward, main))
         for name, fold in folds.items()
     }
-    rows = rows.repartition(*group)
     sorts_twice = looks_ahead and any(fold.span == "before" for fold in folds.values())
     if _counts_rows(folds) or sorts_twice:
         originals = rows.withColumn(_COPY, is_copy).filter(~F.col(_COPY)).drop(_COPY)

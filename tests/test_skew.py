@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def one_third_hot(spark):
         yield spark.range(90_000).selectExpr(key, "0 AS time", "id")
 
 
+def largest_task(rows):
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(Counter(tasks.to_pylist()).values())
+
+
 @pytest.mark.parametrize("aggregates", [{F.sum: sum}, {F.min: min, F.max: max}])
 @pytest.mark.parametrize("left_out", [(), (before,), (onward, after)])
 def test_every_fold_agrees_with_plain_python(spark, either_size, aggregates, left_out):
@@ -76,6 +81,15 @@ def test_no_task_gets_the_whole_hot_key(spark, one_third_hot):
         assert max(row["count"] for row in per_task.collect()) < 90_000 / 4
 
 
+@pytest.mark.parametrize("kept", ["true", "key >= 0"])
+def test_more_rows_get_more_tasks_and_not_larger_ones(spark, one_third_hot, kept):
+    rows = one_third_hot.filter(kept)
+    with configured(spark, {settings.TASK_ROWS.key: 1_000}):
+        numbered = running(rows, ["key"], ["id"], seq=before(F.sum, F.lit(1)))
+    assert largest_task(numbered) < 2_000
+    assert_same_rows(numbered, running(rows, ["key"], ["id"], seq=before(F.sum, F.lit(1))))
+
+
 def test_even_data_is_not_sliced(one_third_hot):
     assert Slicing.measure(one_third_hot.filter("key >= 0"), ["key"], ["id"]).cuts is None
 
