@@ -107,6 +107,16 @@ def test_lookup_equals_a_plain_join(spark, either_size, how):
     assert_same_rows(Lookup(table).join(rows, ["key"], how), rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("kept", ["true", "key >= 0"])
+def test_a_large_lookup_is_joined_in_small_tasks(spark, one_third_hot, kept):
+    rows, table = one_third_hot.filter(kept), spark.range(-1, 5_000).toDF("key")
+    limits = {settings.TASK_ROWS.key: 1_000, settings.BROADCAST_BYTES.key: 0}
+    with configured(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = Lookup(table).join(rows, ["key"])
+        assert largest_task(joined) < 2_000
+    assert_same_rows(joined, rows)
+
+
 def test_lookup_broadcasts_by_measured_bytes(spark):
     rows = spark.range(10)
     with configured(spark, {settings.BROADCAST_BYTES.key: 1_000}):
