@@ -47,6 +47,12 @@ def grain_named(name: str) -> str:
     return grain
 
 
+def is_within_minute(grain: str) -> bool:
+    """Whether every span of a grain lies within one minute."""
+    grain = grain_named(grain)
+    return grain == RAW or _SPANS_MS.get(grain, DAY_MS) <= MINUTE_MS
+
+
 def epoch_micros(column: str) -> Column:
     """Microseconds since 1970 of a timestamp without zone that means UTC."""
     return F.expr(f"(`{column}` - {EPOCH_SQL}) div INTERVAL 1 MICROSECOND")

@@ -1,6 +1,6 @@
 """The credit of exported paths, broken down by time, position and campaign hierarchy."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,24 +8,48 @@ from pyspark.sql import functions as F
 from fairtouch.functions.channels import CAMPAIGN_TAGS, campaign_of, or_null_text, source_of
 from fairtouch.functions.credit import touch_credits
 from fairtouch.functions.spelling import normalized_channels
-from fairtouch.functions.times import bucket_label, day_of, time_bucket
+from fairtouch.functions.times import bucket_label, day_of, is_within_minute, time_bucket
 from fairtouch.operators.credit import credit_where, path_shares, path_touches
 from fairtouch.operators.paths import aligned_paths, decode_paths, last_listed_time, with_channels
-from fairtouch.operators.skew import with_group_totals
+from fairtouch.operators.skew import CROSSES, SLICE, deal_by_key, with_group_totals
 from fairtouch.runtime import materialize, spread
 
 
 def credit_by_grain(paths: DataFrame, grains: Iterable[str], zone: str) -> DataFrame:
-    """The touch-date report at several grains, from one pass. Only the sums are labelled."""
+    """The touch-date report at several grains. Only the sums are labelled.
+
+    Fine grains have nearly a row per touch. So touches are shuffled once, by channel and minute,
+    and those grains are summed in place. Only the sums of longer spans and hot minutes move again.
+    """
     grains = list(grains)
-    buckets = F.array(*(time_bucket(F.col("ts_ms"), grain, zone) for grain in grains))
+    touches = path_touches(decode_paths(spread(paths)), timed=True).select(
+        "channel", time_bucket(F.col("ts_ms"), "minute", zone).alias("minute"), "ts_ms", "credit"
+    )
+    dealt = deal_by_key(touches, ["channel", "minute"])
+    whole_minute = F.isnotnull("minute") & ~F.col(CROSSES)
+
+    def buckets(wanted: Callable[[str], bool]) -> Column:
+        pairs = (
+            F.struct(F.lit(at), time_bucket(F.col("ts_ms"), grain, zone).alias("bucket"))
+            for at, grain in enumerate(grains)
+            if wanted(grain)
+        )
+        return F.array(*pairs).cast("array<struct<number: int, bucket: bigint>>")
+
+    def sums(own_buckets: Column, *place: str) -> DataFrame:
+        rows = dealt.select("*", F.inline(own_buckets))
+        groups = rows.groupBy("number", "channel", "bucket", *place)
+        return groups.agg(F.sum("credit").alias("shapley_value")).drop(*place)
+
+    # Filters in place of these conditions would move below the shuffle, and so repeat it.
+    finished = F.when(whole_minute, buckets(is_within_minute))
+    longer = buckets(lambda grain: not is_within_minute(grain))
+    others = F.when(whole_minute, longer).otherwise(buckets(lambda grain: True))
     number, bucket = F.col("number"), F.col("bucket")
     labels = (F.when(number == at, bucket_label(bucket, grain)) for at, grain in enumerate(grains))
     return (
-        path_touches(decode_paths(spread(paths)), timed=True)
-        .select("channel", "credit", F.posexplode(buckets).alias("number", "bucket"))
-        .groupBy("number", "channel", "bucket")
-        .agg(F.sum("credit").alias("shapley_value"))
+        sums(finished, "minute", SLICE)
+        .unionByName(sums(others))
         .select(
             F.lit(grains)[number].alias("grain"),
             F.col("channel").alias("channels"),

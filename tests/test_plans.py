@@ -1,11 +1,13 @@
 """Properties of the physical plans that matter on a cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from fairtouch import settings
 from fairtouch.cli import ready_made_queries
+from fairtouch.functions.times import GRAINS
 from fairtouch.plans.attribution import event_reports, path_reports
 from fairtouch.queries.presets import (
     STANDARD_OPTIONS,
@@ -13,8 +15,9 @@ from fairtouch.queries.presets import (
     converting_paths,
     touch_events,
 )
+from fairtouch.reports.path_credit import credit_by_grain
 from fairtouch.runtime import configured
-from tests.support import data_dir, physical_plan
+from tests.support import T0, assert_same_rows, data_dir, physical_plan
 
 
 def plan_of(spark, name):
@@ -79,6 +82,21 @@ def test_with_a_hot_user_only_the_journeys_at_a_cut_are_shuffled_again(spark):
     assert sums < events / 2 and sum(others) < events / 10
 
 
+@pytest.mark.parametrize("hot_paths", [0, 5_000])
+def test_fine_grains_are_summed_in_small_tasks_without_a_shuffle_of_their_own(spark, hot_paths):
+    time = f"string({T0} + IF(id < {hot_paths}, id % 7, id * 9001)) AS timeline"
+    paths = spark.range(20_000).selectExpr("IF(id % 1000 = 0, 'A=>B', 'A') AS user_pathr", time)
+    with configured(spark, {settings.MIN_SLICE_ROWS.key: 100, settings.TASK_ROWS.key: 500}):
+        report = credit_by_grain(paths, GRAINS, "+03:00")
+        report = report.selectExpr("*", "spark_partition_id() AS task")
+        rows = report.collect()
+    assert max(shuffled_rows(report)) <= 20_020
+    assert max(Counter(row.task for row in rows).values()) < 6_000
+    for grain in GRAINS:
+        alone = path_reports(paths, grain, "+03:00").filter("report = 'date_touch'").drop("report")
+        assert_same_rows([row[1:4] for row in rows if row.grain == grain], alone)
+
+
 def test_missing_values_are_dropped_in_the_scan(spark):
     pushed = plan_of(spark, "missing_value_filter").split("PushedFilters")[1]
     assert "IsNotNull(utm_source)" in pushed
