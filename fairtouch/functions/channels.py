stream_journey_paths: read the files of a micro-batch once

Symptom: Each micro-batch was read from its files seven times, for the watermark, the side output, the stored events and conversions, and the steps that cut journeys.
Evidence: 2.2 million events cost 29,119,750 rows read, 15.4 million of them in those passes. Spark prunes no columns inside foreachBatch, so each pass decoded all 18.
Fix: One pass stores the needed columns and takes the watermark. Later steps use that copy, which is deleted when the batch ends. stream_abandoned_journeys and stream_event_attribution share this and don't store the new events again with their history; stream_post_click_conversions now stores its new events first for the same reason.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1042 -> 1028 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 2.67 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4420 -> 3901 s, shuffle 20.06 -> 20.06 GB, spill 3.61 -> 3.61 GB, read 42.62 -> 18.32 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1040 -> 1064 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 2.67 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -60,6 +60,12 @@ def channel_key(depth: str | Column = TAGS_ONLY, strict: bool = False) -> Column
     return F.when(comes_from(PLATFORMS), key).otherwise(F.raise_error(message))
 
 
+def channel_columns(depth: str = TAGS_ONLY) -> tuple[str, ...]:
+    """The columns of an event that :func:`channel_key` needs at a depth."""
+    _, fields = DEPTHS.get(depth, (PLATFORMS, UTM_TAGS))
+    return ("src", *fields)
+
+
 def source_of(channel: str | Column) -> Column:
     """The first field of a channel key."""
     return F.substring_index(channel, FIELD_SEPARATOR, 1)

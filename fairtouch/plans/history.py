@@ -18,6 +18,7 @@ def with_nearby_events(new: DataFrame, load: Load, reach_ms: int) -> DataFrame:
     """Store ``new`` by day, and return it with its users' stored events within ``reach_ms`` of it.
 
     Each row has the number of the ``load`` that brought it. Only days within reach are read.
+    ``new`` is read several times, so it should be materialized.
     """
     day, reach = F.floor(F.col("ts_ms") / DAY_MS), -(-reach_ms // DAY_MS)
     new = new.withColumn("load", F.lit(load.number))
@@ -29,14 +30,15 @@ def with_nearby_events(new: DataFrame, load: Load, reach_ms: int) -> DataFrame:
     near = {own + shift for own in busy for shift in range(-reach, reach + 1)}
     stored = users.join(load.stored(EVENTS, new, near), USER)
     nearby = stored.filter(F.exists("days", lambda own: F.abs(own - day) <= reach))
-    return materialize(nearby.select(new.columns).union(new))
+    return materialize(nearby.select(new.columns)).union(new)
 
 
 def with_reopened_journeys(new: DataFrame, load: Load, converted_only: bool) -> DataFrame:
     """Store ``new`` by user, and return its users' journeys that end at or after a new event.
 
     Each row has the number of the ``load`` that brought it. A small table of the conversions tells
-    where those journeys begin, and only the buckets of their users are read.
+    where those journeys begin, and only the buckets of their users are read. ``new`` is read
+    several times, so it should be materialized or come from a table.
     """
     bucket, position = load.bucket(*USER), F.struct(*EVENT_ORDER)
     new = new.withColumn("load", F.lit(load.number))
@@ -47,21 +49,25 @@ def with_reopened_journeys(new: DataFrame, load: Load, converted_only: bool) ->
         return new
 
     users = Lookup(new.groupBy(*USER).agg(F.min("ts_ms").alias("earliest_ms")))
-    known = load.stored("conversions", conversions, part_labels(users.table, bucket))
-    untouched = F.col("ts_ms") < F.col("earliest_ms")
-    ranges = (
-        users.join(known.union(conversions), USER)
+    buckets = part_labels(users.table, bucket)
+    known = load.stored("conversions", conversions, buckets)
+    by_user = (
+        users.join(known.union(conversions) if converted_only else known, USER)
         .unionByName(users.table, allowMissingColumns=True)
         .groupBy(*USER)
-        .agg(
-            F.max(F.when(untouched, position)).alias("settled"),
-            F.max(F.when(~untouched, F.col("ts_ms"))).alias("until_ms"),
-        )
     )
-    in_range = F.isnull("settled") | (position > F.col("settled"))
-    if converted_only:
-        ranges, in_range = ranges.dropna(subset="until_ms"), in_range & F.expr("ts_ms <= until_ms")
-    ranges = Lookup(ranges)
+    untouched = F.col("ts_ms") < F.col("earliest_ms")
+    settled = F.max(F.when(untouched, position)).alias("settled")
+    reopened = F.isnull("settled") | (position > F.col("settled"))
+    if not converted_only:
+        # A new event that has a time lies after what is settled, so it needs no join and no copy.
+        history = load.stored(EVENTS, new, buckets).union(new.filter(F.isnull("ts_ms")))
+        joined = Lookup(by_user.agg(settled)).join(history, USER).filter(reopened)
+        return materialize(joined.select(new.columns)).union(new.filter(F.isnotnull("ts_ms")))
+
+    until = F.max(F.when(~untouched, F.col("ts_ms"))).alias("until_ms")
+    ranges = Lookup(by_user.agg(settled, until).dropna(subset="until_ms"))
+    in_range = reopened & F.expr("ts_ms <= until_ms")
     history = load.stored(EVENTS, new, part_labels(ranges.table, bucket)).union(new)
     return materialize(ranges.join(history, USER).filter(in_range).select(new.columns))
 

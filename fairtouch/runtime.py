@@ -61,6 +61,14 @@ def materialize_with(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame,
     return stored, {name: values.get(index) for index, name in enumerate(metrics)}
 
 
+def release(stored: DataFrame) -> None:
+    """Delete the files that :func:`materialize` wrote for ``stored``, once nothing reads it."""
+    spark = stored.sparkSession
+    written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    folder = spark._jvm.org.apache.hadoop.fs.Path(written)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -48,8 +48,13 @@ class EventStreamJob(StreamJob):
 
     def _stage(self, batch: DataFrame, load: Load) -> None:
         reason = unattributable_reason().when(received_late(self.lateness_ms), "too_late")
-        load.append(_SET_ASIDE, batch.withColumn("reason", reason).dropna(subset="reason"))
-        self._take(batch.filter(reason.isNull()), load)
+        usable, unusable = self._split(batch.withColumn("reason", reason), load)
+        load.append(_SET_ASIDE, unusable)
+        self._take(usable, load)
+
+    def _split(self, batch: DataFrame, load: Load) -> tuple[DataFrame, DataFrame]:
+        """The events without a ``reason`` to be set aside, and those with one."""
+        return batch.filter(F.isnull("reason")).drop("reason"), batch.dropna(subset="reason")
 
 
 class KeyedEventStream(EventStreamJob):

@@ -7,12 +7,13 @@ what changed. No event is held back or expires, so a delayed file corrects the r
 """
 
 import time
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairtouch.functions.channels import AD_SERVERS, WEB_ANALYTICS, comes_from
+from fairtouch.functions.channels import AD_SERVERS, WEB_ANALYTICS, channel_columns, comes_from
 from fairtouch.functions.times import HOUR_MS, WEEK_MS, day_of, epoch_ms_ceiling
 from fairtouch.operators.credit import journey_shares
 from fairtouch.operators.events import flag_conversions, key_events, reaches
@@ -25,7 +26,7 @@ from fairtouch.plans.history import (
     with_nearby_events,
     with_reopened_journeys,
 )
-from fairtouch.runtime import materialize
+from fairtouch.runtime import materialize, materialize_with, release
 from fairtouch.sources.ledger import Load
 from fairtouch.streaming.events import EventStreamJob
 
@@ -34,7 +35,35 @@ _BEFORE_ANY_EVENT = -(2**62)
 _SIGNED_USER = (*USER, "sign")
 
 
-class WatermarkedJob(EventStreamJob):
+class ReadOnceJob(EventStreamJob):
+    """Reads the files of a micro-batch once, and goes on from a narrow stored copy.
+
+    Spark prunes no columns from a micro-batch, so every pass over it would decode the whole files.
+    Only the rows for the side output keep all their columns in the copy, which is deleted when the
+    micro-batch ends.
+    """
+
+    def _columns(self) -> tuple[str, ...]:
+        """The columns that the job needs of a usable event."""
+        return (*USER, *EVENT_ORDER, "goal")
+
+    def _store(self, batch: DataFrame, load: Load) -> DataFrame:
+        """Make the copy. This is the one pass over the files."""
+        return materialize(batch)
+
+    def _split(self, batch: DataFrame, load: Load) -> tuple[DataFrame, DataFrame]:
+        unusable = F.when(F.isnotnull("reason"), F.struct(*batch.columns)).alias("unusable")
+        rows = self._store(batch.select(*self._columns(), unusable), load)
+        self._cleanup.callback(release, rows)
+        usable = rows.filter(F.isnull("unusable")).drop("unusable")
+        return usable, rows.filter(F.isnotnull("unusable")).select("unusable.*")
+
+    def _commit(self, batch: DataFrame, batch_id: int) -> None:
+        with ExitStack() as self._cleanup:
+            super()._commit(batch, batch_id)
+
+
+class WatermarkedJob(ReadOnceJob):
     """Knows up to when events should all be in: the latest arrival less the allowed lateness.
 
     The watermark only selects among stored results, and never rejects an event. An arrival time
@@ -45,12 +74,16 @@ class WatermarkedJob(EventStreamJob):
         """The watermark as of the latest micro-batch."""
         return self.ledger.state()["notes"].get(_WATERMARK, _BEFORE_ANY_EVENT)
 
-    def _stage(self, batch: DataFrame, load: Load) -> None:
+    def _columns(self) -> tuple[str, ...]:
+        return (*super()._columns(), "received_at")
+
+    def _store(self, batch: DataFrame, load: Load) -> DataFrame:
         arrival = epoch_ms_ceiling("received_at")
         reached = F.max(F.when(arrival <= 1000 * time.time() + HOUR_MS, arrival - self.lateness_ms))
         previous = F.lit(load.notes.get(_WATERMARK, _BEFORE_ANY_EVENT))
-        load.notes[_WATERMARK] = batch.agg(F.greatest(reached, previous)).first()[0]
-        super()._stage(batch, load)
+        stored, metrics = materialize_with(batch, watermark=F.greatest(reached, previous))
+        load.notes[_WATERMARK] = metrics["watermark"]
+        return stored
 
 
 class JourneyPathStream(WatermarkedJob):
@@ -65,13 +98,16 @@ class JourneyPathStream(WatermarkedJob):
         settled = self.ledger.read("paths").filter(F.col("ts_ms") < self.watermark_ms())
         return latest_versions(settled).drop("load", "ts_ms")
 
+    def _columns(self) -> tuple[str, ...]:
+        return (*super()._columns(), *channel_columns(self.depth))
+
     def _take(self, events: DataFrame, load: Load) -> None:
         keyed = key_events(events, goals=self.goals, depth=self.depth)
         load.append("paths", changed_paths(keyed, load))
 
 
 @dataclass
-class DailyCreditStream(EventStreamJob):
+class DailyCreditStream(ReadOnceJob):
     """Credit per channel and UTC day of the conversion, for touches within the look-back.
 
     The report counts how often each share was earned, so credit is taken back without round-off.
@@ -88,6 +124,9 @@ class DailyCreditStream(EventStreamJob):
             .agg(F.expr("sum(share * times) AS credit"))
         )
 
+    def _columns(self) -> tuple[str, ...]:
+        return (*super()._columns(), *channel_columns(self.depth))
+
     def _take(self, events: DataFrame, load: Load) -> None:
         keyed = key_events(events, goals=self.goals, depth=self.depth)
         signed = after_and_before(with_nearby_events(keyed, load, self.lookback_ms), load)
@@ -122,7 +161,7 @@ class PostClickStream(EventStreamJob):
         new = events.filter(converts | clicks).select(
             *USER, *EVENT_ORDER, converts.alias("is_conversion"), "utm_campaign"
         )
-        nearby = with_nearby_events(new, load, self.click_window_ms)
+        nearby = with_nearby_events(materialize(new), load, self.click_window_ms)
         click = F.when(~F.col("is_conversion"), F.struct(*EVENT_ORDER, "utm_campaign", "load"))
         # At equal times the clicks come first, so that they count.
         order = ("ts_ms", "is_conversion", "event_id")

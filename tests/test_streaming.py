@@ -1,14 +1,17 @@
 """Streaming jobs give the same results through stops, redeliveries and other batch borders."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from fairtouch.functions.channels import DEPTHS, channel_columns, channel_key
 from fairtouch.functions.times import DAY_MS, HOUR_MS
 from fairtouch.plans.path_export import deliver_event_paths
 from fairtouch.queries.definitions import statements
 from fairtouch.queries.presets import STANDARD_OPTIONS
+from fairtouch.sources.files import Folder
 from fairtouch.sources.replay import split_by_arrival
 from fairtouch.sources.tables import read_table
 from fairtouch.streaming.events import HourlyActivityStream, KeyedEventStream
@@ -113,6 +116,75 @@ def test_a_small_batch_reads_and_writes_little_of_a_long_history(spark, tmp_path
     assert job.read().agg(F.sum("credit")).first()[0] == 501
 
 
+@pytest.mark.parametrize("kind", [JourneyPathStream, DailyCreditStream, AbandonedJourneyStream])
+def test_the_files_of_a_batch_are_read_once(spark, folders, kind):
+    job = kind(spark, *folders)
+    for n in (10, 20):
+        events = [event(n, 1, T0 + n), event(n + 1, 1, T0 + n, goal="1"), event(n + 2, None, T0)]
+        frame(spark, "touch_events", events).write.parquet(folders[0], mode="append")
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len(events)
+
+
+def test_the_copy_of_a_batch_is_deleted_even_after_a_stop(spark, folders, deliver):
+    job = JourneyPathStream(spark, *folders)
+    store, copies = job._store, []
+
+    def note(batch, load):
+        stored = store(batch, load)
+        copies.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        return stored
+
+    with patch.object(job, "_store", note):
+        with stopping_at_commit(published=False):
+            deliver(job, event(1, 1, T0, goal="1"))
+        job.catch_up()
+    assert [Folder(spark, copy).has() for copy in copies] == [False, False]
+    assert_same_rows(job.read(), [(1, 1, 0, "singleGoal", "0")])
+
+
+@pytest.mark.parametrize("depth", [*DEPTHS, "unknown"])
+def test_the_columns_kept_of_a_batch_give_the_same_channel(spark, depth):
+    ids = {"ga_sessioncount": "2", "profile_id": "p", "ad_id": "d", "creative_id": "c"}
+    events = [event(1, 1, T0, src=src, interaction_type="view", **ids) for src in ("ga", "dcm")]
+    log = frame(spark, "touch_events", events)
+    kept = log.select(*channel_columns(depth))
+    assert_same_rows(kept.select(channel_key(depth)), log.select(channel_key(depth)))
+
+
+@pytest.mark.parametrize(
+    ("kind", "expected"),
+    [
+        (JourneyPathStream, [(2, 1, 1, channel("null") + "_>>_7", str(T0))]),
+        (DailyCreditStream, [(channel("null") + "_>>_7", moment(T0).date(), 1.0)]),
+        (AbandonedJourneyStream, [(3, 1, T0 + 2, 1)]),
+    ],
+)
+def test_nulls_copies_and_batches_without_usable_events(spark, folders, deliver, kind, expected):
+    job = kind(spark, *folders, depth="session")
+    untagged = event(1, 1, T0, None, goal=None, ga_sessioncount="7")
+    unusable = [
+        event(4, None, T0 + 30 * DAY_MS, revenue_cents=5, ad_id=""),
+        *[event(5, 1, T0, src=None)] * 2,
+        event(6, 1, T0, received_at=moment(T0 + 4 * DAY_MS)),
+        {},
+    ]
+    deliver(job)
+    deliver(job, untagged, untagged, *[event(2, 1, T0 + 1, goal="1")] * 2, event(3, 1, T0 + 2, ""))
+    deliver(job, *unusable)
+    assert_same_rows(job.read(), expected)
+    assert_same_rows(job.set_aside().drop("reason"), frame(spark, "touch_events", unusable))
+
+
+def test_an_event_without_a_time_belongs_to_the_first_journey(spark, folders, deliver, either_size):
+    job = AbandonedJourneyStream(spark, *folders)
+    deliver(job, event(1, 1, T0, goal="1"), event(2, None, T0 + 30 * DAY_MS))
+    untimed = [event(2 + user, user, T0) | {"ts_ms": None} for user in (1, 2)]
+    deliver(job, *untimed, event(5, 1, T0 + 1), event(6, 2, T0 + 1))
+    assert_same_rows(job.read().select("event_id", "touches"), [(5, 1), (6, 2)])
+
+
 def test_a_replay_may_be_stopped_repeated_and_run_on_a_grown_table(spark, folders):
     rows = read_table(spark, data_dir("sf0.001"), "conversion_paths")
     job = PathReportStream(spark, *folders)
