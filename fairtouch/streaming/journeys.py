stream_abandoned_journeys: sort each user's events once

Symptom: Besides rereading its files, each micro-batch sorted its events three times: backwards to drop copies, forwards to count them, and backwards again to find the next event.
Evidence: On 2.2 million events that stage had the job's largest task, 92 MB, and the plans held 28 sorts and 18 windows.
Fix: An event's number is now its user's total less the events after it, so all three steps share the backward sort. Hot users are sliced as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1262 -> 945 s, shuffle 2.02 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 2.61 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4419 -> 3442 s, shuffle 12.43 -> 10.78 GB, spill 0.31 -> 0.15 GB, read 41.57 -> 17.28 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 772 -> 906 MB; with hot keys, at 1 GB of input CPU 1349 -> 912 s, shuffle 2.11 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 2.59 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -18,7 +18,7 @@ from fairtouch.functions.times import HOUR_MS, WEEK_MS, day_of, epoch_ms_ceiling
 from fairtouch.operators.credit import journey_shares
 from fairtouch.operators.events import flag_conversions, key_events, reaches
 from fairtouch.operators.journeys import EVENT_ORDER, USER, converting_events, touch_lag_ms
-from fairtouch.operators.running import after, before, running
+from fairtouch.operators.running import after, before, overall, running
 from fairtouch.plans.history import (
     after_and_before,
     changed_paths,
@@ -199,12 +199,17 @@ class AbandonedJourneyStream(WatermarkedJob):
     def _take(self, events: DataFrame, load: Load) -> None:
         new = flag_conversions(events, goals=self.goals)
         signed = after_and_before(with_reopened_journeys(new, load, converted_only=False), load)
-        folds = {"earlier": before(F.sum, F.lit(1)), "next_ms": after(F.min, F.col("ts_ms"))}
+        # Events are counted from the end, so that one sort also serves to find the next.
+        folds = {
+            "events": overall(F.sum, F.lit(1)),
+            "later": after(F.sum, F.lit(1)),
+            "next_ms": after(F.min, F.col("ts_ms")),
+        }
         silent = F.isnull("next_ms") | (F.expr("next_ms - ts_ms") > self.silence_ms)
         ends = materialize(
             running(signed, _SIGNED_USER, EVENT_ORDER, **folds)
             .filter(F.col("is_conversion") | silent)
-            .withColumn("seq", F.zeroifnull("earlier") + 1)
+            .withColumn("seq", F.col("events") - F.zeroifnull("later"))
             .drop(*folds)
         )
         opened = before(F.max, F.when(F.col("is_conversion"), F.col("seq")))

@@ -11,6 +11,7 @@ from fairtouch.functions.times import DAY_MS, HOUR_MS
 from fairtouch.plans.path_export import deliver_event_paths
 from fairtouch.queries.definitions import statements
 from fairtouch.queries.presets import STANDARD_OPTIONS
+from fairtouch.runtime import materialize
 from fairtouch.sources.files import Folder
 from fairtouch.sources.replay import split_by_arrival
 from fairtouch.sources.tables import read_table
@@ -31,6 +32,7 @@ from tests.support import (
     frame,
     moment,
     path_frame,
+    physical_plan,
     rows_in,
     run_sql,
     scanned_folders,
@@ -258,6 +260,23 @@ def test_a_resumed_journey_is_signalled_again_with_all_its_touches(spark, folder
     assert_same_rows(job.read().select("event_id", "touches"), [(2, 2), (3, 3)])
 
 
+def test_silences_are_found_in_one_sort(spark, folders, deliver):
+    with patch("fairtouch.streaming.journeys.materialize", wraps=materialize) as stored:
+        deliver(AbandonedJourneyStream(spark, *folders), event(1, 1, T0), event(2, 1, T0 + 1))
+    (ends,) = stored.call_args.args
+    assert physical_plan(ends).partition("Initial Plan")[0].count("Sort [") == 1
+
+
+def test_touches_count_once_among_ties_and_copies(spark, folders, deliver, either_size):
+    job = AbandonedJourneyStream(spark, *folders)
+    # Three bursts of twenty events at one instant each, with a conversion inside the second.
+    bursts = [event(n, 1, T0 + n // 20 * 10 * DAY_MS, None, goal=None) for n in range(60)]
+    bursts[24]["goal"] = "1"
+    deliver(job, *bursts[::2], *bursts[::4])
+    deliver(job, *bursts[1::2], *bursts[::3], event(60, None, T0 + 40 * DAY_MS))
+    assert_same_rows(job.read().select("event_id", "touches"), [(19, 20), (39, 15), (59, 35)])
+
+
 def test_a_running_job_updates_its_tables_and_keeps_its_settings(spark, folders):
     path_frame(spark, [("A", "0"), ("B", "x")]).coalesce(1).write.parquet(folders[0])
     job = PathReportStream(spark, *folders, grain="year")
