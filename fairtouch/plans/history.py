@@ -15,7 +15,10 @@ EVENTS = "events"
 
 
 def with_nearby_events(new: DataFrame, load: Load, reach_ms: int) -> DataFrame:
-    """Store ``new`` by day, and return it with its users' stored events within ``reach_ms`` of it.
+    """Store ``new`` by day, and return it with the stored events of the conversions it can affect.
+
+    An event affects its user's conversions up to ``reach_ms`` after it. So stored events are
+    fetched around new conversions, and around new touches with a stored day that near ahead.
 
     Each row has the number of the ``load`` that brought it. Only days within reach are read.
     ``new`` is read several times, so it should be materialized.
@@ -25,7 +28,9 @@ def with_nearby_events(new: DataFrame, load: Load, reach_ms: int) -> DataFrame:
     load.append(EVENTS, new, day)
     if not load.has(EVENTS):
         return new
-    users = Lookup(new.groupBy(*USER).agg(F.collect_set(day).alias("days")))
+    reaching = {int(label) - shift for label in load.labels(EVENTS) for shift in range(reach + 1)}
+    affecting = new.filter(F.col("is_conversion") | day.isin(sorted(reaching)))
+    users = Lookup(affecting.groupBy(*USER).agg(F.collect_set(day).alias("days")))
     busy = part_labels(users.table, F.explode("days"))
     near = {own + shift for own in busy for shift in range(-reach, reach + 1)}
     stored = users.join(load.stored(EVENTS, new, near), USER)

@@ -108,6 +108,10 @@ class Load:
         """Whether an earlier load wrote the table."""
         return bool(self._parts(table))
 
+    def labels(self, table: str) -> set[str]:
+        """The parts that earlier loads wrote of a divided table, as text and without null."""
+        return {folder.rpartition(f"/{_PART}=")[2] for folder in self._parts(table)} - {_NULL_PART}
+
     def bucket(self, *keys: str) -> Column:
         """A part for tables that are searched by these keys. The first load fixes the number."""
         buckets = self.notes.setdefault("buckets", KEY_BUCKETS.get(self._ledger.spark))

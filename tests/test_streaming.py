@@ -118,6 +118,35 @@ def test_a_small_batch_reads_and_writes_little_of_a_long_history(spark, tmp_path
     assert job.read().agg(F.sum("credit")).first()[0] == 501
 
 
+def test_touches_after_all_stored_days_fetch_no_history(spark, tmp_path, folders, deliver):
+    job = DailyCreditStream(spark, *folders)
+    deliver(job, event(1, 1, T0, "a"))
+    with scanned_folders() as read:
+        deliver(job, event(2, 1, T0 + DAY_MS, "b"))
+    assert rows_in(tmp_path / "results", read) == 0
+    deliver(job, event(3, 1, T0 + 2 * DAY_MS, goal="1"))
+    shares = [(channel("a"), 0.5), (channel("b"), 0.5)]
+    assert_same_rows(job.read().select("channel", "credit"), shares)
+
+
+@pytest.mark.parametrize(
+    ("kind", "column", "expected"),
+    [
+        (DailyCreditStream, "channel", [[channel("null")], ["singleGoal"]]),
+        (PostClickStream, "click_id", [[3], [None]]),
+    ],
+)
+def test_a_late_touch_reaches_a_conversion_a_week_ahead(
+    spark, folders, deliver, kind, column, expected
+):
+    job = kind(spark, *folders)
+    click = {"src": "dcm", "interaction_type": "click"}
+    deliver(job, event(0, 1, T0, **click) | {"ts_ms": None})
+    deliver(job, *(event(user, user, T0 + 7 * DAY_MS, goal="1") for user in (1, 2)))
+    deliver(job, *[event(3, 1, T0, None, **click)] * 2, event(4, 2, T0 - 1, **click))
+    assert_same_rows(job.read().select(column), expected)
+
+
 @pytest.mark.parametrize("kind", [JourneyPathStream, DailyCreditStream, AbandonedJourneyStream])
 def test_the_files_of_a_batch_are_read_once(spark, folders, kind):
     job = kind(spark, *folders)
