stream_event_attribution: cut each micro-batch's journeys once

Symptom: Once a hot user was sliced, every micro-batch read, sorted and windowed its whole event shuffle twice: for the journeys inside a slice, and again for those at a cut.
Evidence: On 2.2 million events the job wrote 217 MB of shuffle and read 317 MB. In the largest batch the extra pass took in 1,341,009 rows and gave 650.
Fix: journey_shares has a new option, read_once, which stores each slice's distinct channels per journey and merges only the journeys at a cut from that copy. The stream uses it; other callers work as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1102 -> 949 s, shuffle 2.70 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 2.31 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 256 -> 222 MB; at 6 GB of input CPU 3705 -> 3210 s, shuffle 15.57 -> 14.49 GB, spill 0.00 -> 0.00 GB, read 26.10 -> 14.88 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1141 -> 957 s, shuffle 2.65 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.29 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 271 -> 235 MB.

@@ -75,18 +75,21 @@ def journey_shares(
     journey: Sequence[str],
     player: str = "channel",
     untouched: Column | None = None,
+    read_once: bool = False,
 ) -> DataFrame:
     """One row per journey and distinct ``player`` among its touches, with its ``share`` of 1/k.
 
     A journey in which no row ``is_touch`` gives all to ``untouched``, by default the placeholder
     channel. Rows are merged per player first, so the length of a journey doesn't matter.
+    If a user was cut, ``read_once`` stores the merged rows to spare a second pass over ``events``.
     """
 
     def count_players(rows: DataFrame, keys: Sequence[str], with_totals: Callable) -> DataFrame:
-        players = rows.select(*keys, _if_touch(player)).distinct()
+        players = rows.select(*keys, player).distinct()
         return with_totals(players, keys, _players=F.count(player))
 
-    return _share_equally(per_group(events, journey, count_players), player, untouched)
+    touches = events.withColumn(player, _if_touch(player))
+    return _share_equally(per_group(touches, journey, count_players, read_once), player, untouched)
 
 
 def touch_shares(

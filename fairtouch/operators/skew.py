@@ -191,14 +191,22 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return joined.drop(_GROUP, _SALT)
 
 
-def per_group(rows: DataFrame, keys: Sequence[str], step: Callable[..., DataFrame]) -> DataFrame:
+def per_group(
+    rows: DataFrame, keys: Sequence[str], step: Callable[..., DataFrame], read_once: bool = False
+) -> DataFrame:
     """Run ``step(rows, keys, with_totals)`` so that only the groups at a cut are shuffled again.
 
     All other groups lie within one slice, and get their totals from a window where they are.
+    Sliced ``rows`` are computed twice, once for each kind of group. To ``read_once`` instead, the
+    result of every slice is stored, and ``step`` must be able to merge its own results at a cut.
     """
     if not is_sliced(rows):
         return step(rows, keys, with_window_totals)
-    within = step(rows.filter(~F.col(CROSSES)), [*keys, SLICE], with_window_totals)
+    if read_once:
+        rows = materialize(step(rows, [*keys, SLICE, CROSSES], with_window_totals))
+        within = rows.filter(~F.col(CROSSES)).drop(CROSSES)
+    else:
+        within = step(rows.filter(~F.col(CROSSES)), [*keys, SLICE], with_window_totals)
     return within.drop(SLICE).unionByName(step(rows.filter(CROSSES), keys, with_group_totals))
 
 

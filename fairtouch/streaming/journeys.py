@@ -133,7 +133,7 @@ class DailyCreditStream(ReadOnceJob):
         linked = converting_events(signed, _SIGNED_USER).filter(touch_lag_ms() <= self.lookback_ms)
         keys = ("channel", "conversion_date", "share")
         changes = (
-            journey_shares(linked, [*_SIGNED_USER, "terminal"])
+            journey_shares(linked, [*_SIGNED_USER, "terminal"], read_once=True)
             .withColumn("conversion_date", day_of(F.col("terminal.ts_ms")))
             .groupBy(*keys)
             .agg(F.sum("sign").alias("times"))

@@ -13,6 +13,7 @@ from fairtouch.queries.definitions import statements
 from fairtouch.queries.presets import STANDARD_OPTIONS
 from fairtouch.runtime import materialize
 from fairtouch.sources.files import Folder
+from fairtouch.sources.ledger import Load
 from fairtouch.sources.replay import split_by_arrival
 from fairtouch.sources.tables import read_table
 from fairtouch.streaming.events import HourlyActivityStream, KeyedEventStream
@@ -306,6 +307,22 @@ def test_touches_count_once_among_ties_and_copies(spark, folders, deliver, eithe
     assert_same_rows(job.read().select("event_id", "touches"), [(19, 20), (39, 15), (59, 35)])
 
 
+def test_a_hot_user_is_credited_without_cutting_journeys_again(
+    spark, folders, deliver, as_if_large
+):
+    job = DailyCreditStream(spark, *folders)
+    # One journey across many slices, many of a single touch, and one without any.
+    long = [event(n, 1, T0 + n, ["a", None][n % 2], goal=None) for n in range(30)]
+    short = [event(n, 1, T0 + n, "b", goal=str(1 - n % 2)) for n in range(30, 51)]
+    other = [event(60, 2, T0, "a"), event(61, 2, T0, goal="1"), event(62, 3, T0)]
+    with patch.object(Load, "add", autospec=True, side_effect=Load.add) as added:
+        deliver(job, *long, *long[::3], *short, event(51, 1, T0 + 51, goal="1"), *other * 2)
+    shares = [(channel("a"), 1.5), (channel("null"), 0.5), (channel("b"), 10.0)]
+    assert_same_rows(job.read().select("channel", "credit"), [*shares, ("singleGoal", 1.0)])
+    _, _, changes, *_ = added.call_args.args
+    assert "Window" not in physical_plan(changes)
+
+
 def test_a_running_job_updates_its_tables_and_keeps_its_settings(spark, folders):
     path_frame(spark, [("A", "0"), ("B", "x")]).coalesce(1).write.parquet(folders[0])
     job = PathReportStream(spark, *folders, grain="year")
